@@ -1,0 +1,103 @@
+"""Reconciling the feed with the leagues' own register, which is an independent source."""
+
+from pyspark.sql import DataFrame
+
+from touchline.functions.columns import named
+from touchline.functions.results import match_points, result_of_score
+from touchline.models.dimensions import team_appearances, with_team_names
+from touchline.models.standings import with_position
+from touchline.operators.dedupe import latest_wins
+from touchline.operators.sides import mirror_unpivot
+from touchline.quality.rules import disagreements
+from touchline.schemas import GOAL_COLUMNS, MATCH, OFFICIAL_STANDINGS_SCHEMA, SLICE
+
+
+def trimmed_fixtures(fixtures: DataFrame) -> DataFrame:
+    """The register with its team names trimmed as staging trims them."""
+    return fixtures.selectExpr(
+        "* EXCEPT (home_team, away_team)",
+        "trim(home_team) AS home_team",
+        "trim(away_team) AS away_team",
+    )
+
+
+def official_scores(fixtures: DataFrame) -> DataFrame:
+    """The score that counts for each match of each slice: its last complete entry."""
+    complete = trimmed_fixtures(fixtures).dropna(subset=[*MATCH, *GOAL_COLUMNS])
+    latest = latest_wins(complete, [*MATCH, *SLICE], ["fixture_id"])
+    return latest.select(*SLICE, *MATCH, *GOAL_COLUMNS)
+
+
+def register_standings(fixtures: DataFrame) -> DataFrame:
+    """The tables that follow from the register's scores, in the form of the standings seed."""
+    result = result_of_score(*GOAL_COLUMNS)
+    sides = mirror_unpivot(
+        official_scores(fixtures),
+        shared=SLICE,
+        mirrored={
+            "team_name": ("home_team", "away_team"),
+            "scored": ("home_goals", "away_goals"),
+            "conceded": ("away_goals", "home_goals"),
+            "earned": (match_points(result, "H"), match_points(result, "A")),
+        },
+    )
+    totals = sides.groupBy(*SLICE, "team_name").agg(
+        *named(
+            points="sum(earned)",
+            goal_difference="sum(scored) - sum(conceded)",
+            goals_for="sum(scored)",
+        )
+    )
+    return with_position(totals, team="team_name").select(*OFFICIAL_STANDINGS_SCHEMA.names)
+
+
+def against_official(standings: DataFrame, teams: DataFrame, official: DataFrame) -> DataFrame:
+    """The teams whose computed position, points or goal difference isn't the official one.
+
+    Slices without an official table are not checked. A null differs from any number.
+    """
+    found = disagreements(with_team_names(standings, teams), official, SLICE, ["team_name"])
+    figures = {
+        f"{prefix}_{column}": f"{side}.{column}"
+        for column in ("position", "points", "goal_difference")
+        for prefix, side in (("my", "new"), ("official", "old"))
+    }
+    issue = _issue(added="only_computed", removed="only_official", changed="differs")
+    return found.select(*SLICE, "team_name", *named(issue=issue, **figures))
+
+
+def score_differences(staged: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """The matches on which feed and register disagree, in the slices that have official scores."""
+    found = disagreements(staged, official_scores(fixtures), SLICE, MATCH)
+    goals = {
+        f"{prefix}_{column}": f"{side}.{column}"
+        for prefix, side in (("feed", "new"), ("register", "old"))
+        for column in GOAL_COLUMNS
+    }
+    issue = _issue(added="only_feed", removed="only_register", changed="score_differs")
+    return found.select(*SLICE, *MATCH, *named(issue=issue, **goals))
+
+
+def completeness(staged: DataFrame, fixtures: DataFrame) -> DataFrame:
+    """Each slice's number of matches against the number that the calendar says were played."""
+    loaded = (
+        team_appearances(staged, *SLICE)
+        .groupBy(*SLICE)
+        .agg(*named(matches="count(*) DIV 2", teams="count(DISTINCT team_name)"))
+    )
+    decided_on = "if(status IN ('played', 'awarded'), match_date, NULL)"
+    calendar = (
+        trimmed_fixtures(fixtures)
+        .groupBy(*SLICE)
+        .agg(*named(expected=f"count(DISTINCT {decided_on}, home_team, away_team)", listed="true"))
+    )
+    status = """CASE WHEN listed IS NULL THEN 'no_calendar' WHEN matches = expected THEN 'complete'
+                     WHEN matches = 0 THEN 'empty' WHEN matches < expected THEN 'short'
+                     ELSE 'over' END"""
+    both = loaded.join(calendar, list(SLICE), "full").fillna(0)
+    return both.select(*SLICE, "matches", "teams", "expected", *named(status=status))
+
+
+def _issue(**labels: str) -> str:
+    cases = (f"WHEN '{change}' THEN '{label}'" for change, label in labels.items())
+    return f"CASE change {' '.join(cases)} END"
