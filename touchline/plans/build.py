@@ -5,7 +5,7 @@ from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import partial
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +21,7 @@ from touchline.quality.faults import split_quarantine
 from touchline.quality.suite import mart_suite, staging_suite
 from touchline.scratch import Scratch
 from touchline.session import small_frame, submit
-from touchline.settings import LOOKBACK_DAYS
+from touchline.settings import CURRENT_SEASON, LOOKBACK_DAYS, MIN_SEASON_MATCHES
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.parquet import ParquetTable
 from touchline.sources.run_log import Invocation
@@ -60,10 +60,20 @@ class Checks:
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
 
     @classmethod
-    def standard(cls, divisions: DataFrame, official_standings: DataFrame) -> "Checks":
-        """All forty checks with their default limits."""
-        tables = {"divisions": divisions, "official_standings": official_standings}
-        return cls([*staging_suite(), *mart_suite()], tables)
+    def standard(
+        cls,
+        divisions: DataFrame | None,
+        official_standings: DataFrame | None,
+        current_season: str = CURRENT_SEASON,
+        min_season_matches: int = MIN_SEASON_MATCHES,
+    ) -> Self:
+        """The forty checks, less the one that needs the divisions or the seed if that is None."""
+        given = {"divisions": divisions, "official_standings": official_standings}
+        tables = {name: rows for name, rows in given.items() if rows is not None}
+        for name in given.keys() - tables.keys():
+            log.warning("no %s were given, so the check against them is left out", name)
+        suite = [*staging_suite(), *mart_suite(current_season, min_season_matches)]
+        return cls([check for check in suite if check.needs in (None, *tables)], tables)
 
 
 @dataclass(frozen=True)

@@ -4,30 +4,26 @@ The inputs are never changed. A query sets up a warehouse of its own in a new sc
 the job there and returns the report or the table that the job leaves, so it also serves as a dry run.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import literal, named
+from touchline.models.derived import Models
 from touchline.operators.incremental import merge_metrics
 from touchline.operators.joins import stack
-from touchline.plans import load, maintenance
+from touchline.plans import load, maintenance, sandbox
 from touchline.plans.build import BuildOptions, Checks, build_warehouse
 from touchline.plans.daily import OTHER_SEASONS, run_daily
 from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import RawZone, with_landed
+from touchline.plans.sandbox import FIRST_RUN, NEXT_RUN
 from touchline.plans.target import Target, compare_targets, publish_head_to_head
-from touchline.models.derived import Models
 from touchline.quality.register import register_standings
-from touchline.scratch import materialize, scratch_path
+from touchline.scratch import materialize
 from touchline.session import run_together
 from touchline.sources.feed_audit import gate_downloads
 from touchline.sources.inputs import Inputs
-from touchline.sources.run_log import Invocation
-
-# The mornings before and after the fortnight that the landed loads and the requests cover.
-FIRST_RUN = Invocation("full-1", datetime(2026, 12, 15, 6, tzinfo=UTC))
-NEXT_RUN = Invocation("incremental-1", datetime(2026, 12, 29, 6, tzinfo=UTC))
 
 
 def season_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,13 +78,13 @@ def full_refresh_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def invalid_season_purge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Purge invalid seasons from the raw table and the fact; reports each slice's row counts."""
-    return maintenance.purge_invalid_seasons(*stored_raw_and_fact(Inputs(spark, data_dir).raw))
+    return maintenance.purge_invalid_seasons(*sandbox.with_fact(Inputs(spark, data_dir)))
 
 
 def season_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the requests for past seasons and merge them into the fact; reports per season."""
     inputs = Inputs(spark, data_dir)
-    zone, target = stored_raw_and_fact(inputs.raw)
+    zone, target = sandbox.with_fact(inputs)
     counts = []
 
     def measure(fact: DataFrame, source: DataFrame) -> None:
@@ -116,8 +112,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_build_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build behind the quality gate, without and with quarantine; reports how far each run got."""
     inputs = Inputs(spark, data_dir)
-    root = scratch_path(spark, "warehouse")
-    as_is, quarantined = Target(spark, root, "as_is"), Target(spark, root, "quarantined")
+    as_is, quarantined = Target.in_scratch(spark, "as_is"), Target.in_scratch(spark, "quarantined")
     checks = _checks(as_is, inputs)
 
     def gated(target: Target, quarantine: bool) -> DataFrame:
@@ -139,7 +134,7 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored team form after the landed loads have passed through a built warehouse."""
     inputs = Inputs(spark, data_dir)
-    zone, target = _built_warehouse(inputs)
+    zone, target = sandbox.with_all_models(inputs)
     zone.apply_landed(inputs.landed)
     build_warehouse(target, zone.matches, invocation=NEXT_RUN)
     return target.read("fct_team_form")
@@ -148,7 +143,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN.at) -> DataFrame:
     """The stored league tables after the current season is loaded and the warehouse updated."""
     inputs = Inputs(spark, data_dir)
-    zone, target = _built_warehouse(inputs)
+    zone, target = sandbox.with_all_models(inputs)
     options = BuildOptions(_checks(target, inputs))
     run_daily(zone, target, inputs.requests, inputs.downloads, as_of=as_of, options=options)
     return target.read("league_table")
@@ -157,8 +152,7 @@ def daily_run(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN.at)
 def isolated_target_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build `ci` with the landed loads beside `prod` without them; reports how they differ."""
     inputs = Inputs(spark, data_dir)
-    root = scratch_path(spark, "warehouse")
-    prod, ci = Target(spark, root, "prod"), Target(spark, root, "ci")
+    prod, ci = Target.in_scratch(spark, "prod"), Target.in_scratch(spark, "ci")
     reloaded = with_landed(inputs.raw, inputs.landed)
     run_together(
         spark,
@@ -179,26 +173,6 @@ def h2h_home_advantage_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_head_to_head(target)
 
 
-def stored_raw_and_fact(raw: DataFrame) -> tuple[RawZone, Target]:
-    """A scratch copy of `raw`, and a scratch target that holds its match fact."""
-    spark = raw.sparkSession
-    target = Target.in_scratch(spark)
-    zone, _ = run_together(
-        spark, lambda: RawZone.in_scratch(spark, raw), lambda: build_fact(target, raw, FIRST_RUN)
-    )
-    return zone, target
-
-
-def _built_warehouse(inputs: Inputs) -> tuple[RawZone, Target]:
-    target = Target.in_scratch(inputs.spark)
-    zone, _ = run_together(
-        inputs.spark,
-        lambda: RawZone.in_scratch(inputs.spark, inputs.raw),
-        lambda: build_warehouse(target, inputs.raw_table, invocation=FIRST_RUN),
-    )
-    return zone, target
-
-
 def _build_then_merge(target: Target, inputs: Inputs) -> DataFrame:
     """Build the fact, merge the landed loads into it, and return the raw rows it was merged from."""
     _, reloaded = run_together(

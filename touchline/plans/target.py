@@ -1,5 +1,6 @@
 """A build target: one environment's own staging view, marts and run log."""
 
+import uuid
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,13 +42,13 @@ CLUSTERING = {"fct_team_match": ("match_date", "team_key", "match_key")}
 
 
 class Target:
-    """The folder `<root>/<name>/`. Targets share code and raw data, and nothing else."""
+    """The folder `<root>/<name>/`, and a staging view that is by default `<name>_stg_matches`."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str = "prod"):
+    def __init__(self, spark: SparkSession, root: str, name: str = "prod", staging_view: str | None = None):
         self.spark = spark
         self.name = name
         self.path = f"{root.rstrip('/')}/{name}"
-        self.staging_view = f"{name}_stg_matches"
+        self.staging_view = staging_view or f"{name}_stg_matches"
         self.build_lock = WriterLock(spark, f"{self.path}/locks")
         self.fact = KeyedTable(spark, f"{self.path}/marts/fct_match", FACT_LAYOUT)
         self.clean = ParquetTable(spark, f"{self.path}/staging/clean")
@@ -57,8 +58,8 @@ class Target:
 
     @classmethod
     def in_scratch(cls, spark: SparkSession, name: str = "prod") -> Self:
-        """An empty target in a new scratch folder."""
-        return cls(spark, scratch_path(spark, "warehouse"), name)
+        """An empty target in a new scratch folder, whose view displaces no other target's."""
+        return cls(spark, scratch_path(spark, "warehouse"), name, f"{name}_stg_matches_{uuid.uuid4().hex}")
 
     def mart(self, model: str) -> ParquetTable:
         """One of the marts that are rebuilt whole, which is every one but the match fact."""

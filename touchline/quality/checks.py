@@ -19,13 +19,14 @@ class Check:
     """One rule on one column of a model, or on the `WHOLE_TABLE`.
 
     `finds` is a condition that the model's bad rows meet, or a function from the tables to the
-    violations.
+    violations. `needs` names a table that it reads which is not a model.
     """
 
     model: str
     column: str
     rule: str
     finds: str | Callable[[Tables], DataFrame]
+    needs: str | None = None
 
     def violations(self, tables: Tables) -> DataFrame:
         """The rows behind this check's failure count."""

@@ -1,7 +1,4 @@
-"""The warehouse's forty data checks.
-
-Besides the models, they read the tables `divisions` and `official_standings`.
-"""
+"""The warehouse's forty data checks."""
 
 from collections.abc import Sequence
 
@@ -55,7 +52,7 @@ def staging_suite(window: SeasonWindow = JULY_TO_JUNE) -> list[Check]:
         *_not_null("raw_matches", "home_team", "away_team"),
         *_key(staging, "match_key"),
         *_not_null(staging, "season", *MATCH, *GOAL_COLUMNS, "full_time_result"),
-        Check(staging, "div_code", "accepted_values", unknown_divisions),
+        Check(staging, "div_code", "accepted_values", unknown_divisions, needs="divisions"),
         _accepted(staging, "full_time_result", RESULT_CODES),
         Check(staging, "home_team", "not_same_team", rules.are_equal("home_team", "away_team")),
         Check(staging, "match_date", "in_season", is_out_of_season(window)),
@@ -96,7 +93,7 @@ def mart_suite(
         _row_count("fct_team_match", "is_double", "fct_match", factor=2),
         *_key("fct_team_form", "team_match_key"),
         Check("league_table", WHOLE_TABLE, "balance", imbalances),
-        Check("league_table", WHOLE_TABLE, "official", unofficial),
+        Check("league_table", WHOLE_TABLE, "official", unofficial, needs="official_standings"),
     ]
 
 

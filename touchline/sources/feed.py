@@ -77,7 +77,8 @@ def feed_lines(downloads: DataFrame, columns: Mapping[str, str] = FEED_COLUMNS)
         width="array_size(header)",
         places=f"array({', '.join(places)})",
     )
-    files = computed_once(files, is_malformed=f"exists(lines, text -> {has_more_fields('text', 'width')})")
+    overlong = f"text != '' AND {has_more_fields('text', 'width')}"
+    files = computed_once(files, is_malformed=f"exists(lines, text -> {overlong})")
 
     numbered = "transform(lines, (text, index) -> named_struct('line_no', index + 1, 'line', text))"
     data = f"filter({numbered}, entry -> entry.line_no > header_no AND entry.line != '')"

@@ -17,6 +17,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Self
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,7 @@ class Definition:
         return summary.getvalue()
 
     @classmethod
-    def from_bytes(cls, summary: bytes) -> "Definition":
+    def from_bytes(cls, summary: bytes) -> Self:
         properties = pq.read_schema(io.BytesIO(summary)).metadata
         schema = StructType.fromJson(json.loads(properties[_SCHEMA_PROPERTY]))
         return cls(schema, int(properties[_BUCKETS_PROPERTY]))
@@ -170,9 +171,10 @@ class KeyedTable:
                 self._placed(rows, definition.buckets).write.parquet(f"{change}/rows/incoming")
                 keys = self._staged(change) if replacing is None else replacing
                 partitions, replaced = self._locate(keys.drop(*PARTITION_COLUMNS))
-                kept = attach(self._stored(partitions), replaced, self.layout.keys, "left_anti")
-                kept.write.parquet(f"{change}/rows/kept")
-                self._mark_ready(change, set() if replacing is None else partitions)
+                if partitions:
+                    kept = attach(self._stored(partitions), replaced, self.layout.keys, "left_anti")
+                    kept.write.parquet(f"{change}/rows/kept")
+                    self._mark_ready(change, set() if replacing is None else partitions)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows with one of `keys`, which is used as in `lookup`."""
@@ -181,7 +183,7 @@ class KeyedTable:
 
     @contextmanager
     def _staging(self, definition: Definition) -> Iterator[str]:
-        """A new folder for one change, which is published and removed if the block succeeds."""
+        """A new folder for one change, which is published if the block marks it ready."""
         change = f"{self.work_path}/staged/{uuid.uuid4().hex}"
         self._define(change, definition)
         try:
@@ -189,7 +191,8 @@ class KeyedTable:
         except BaseException:
             self._discard(change)
             raise
-        self._publish(change)
+        if self._files.exists(f"{change}/READY"):
+            self._publish(change)
         self._discard(change)
 
     def _discard(self, change: str) -> None:
