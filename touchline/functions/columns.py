@@ -1,5 +1,6 @@
 """Turning expression text into named columns and literals."""
 
+import re
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ def named(**expressions: str) -> list[Column]:
 
 
 def literal(text: str) -> str:
-    """A string literal holding exactly `text`."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A string literal holding exactly `text`. Braces are escaped because Spark expands `${...}`."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def one_of(value: str, allowed: Iterable[str]) -> str:
