@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 
 import pytest
 
+from touchline.filesystem import FileSystem
 from touchline.scratch import Scratch, scratch_path
 from touchline.session import apply_preferred_settings, run_together
 
@@ -17,6 +18,12 @@ def test_scratch_tables_lie_in_the_checkpoint_folder_until_their_block_ends(spar
     assert not file.exists()
 
 
+def test_only_a_jobs_own_paths_can_be_removed(spark, tmp_path):
+    with pytest.raises(PermissionError):
+        FileSystem(spark, str(tmp_path)).remove(str(tmp_path))
+    assert tmp_path.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):

@@ -56,6 +56,14 @@ def test_the_bucket_count_belongs_to_the_table_and_not_to_the_session(spark, tab
     assert table.read().count() == 6
 
 
+def test_a_folder_of_other_files_is_never_taken_over(spark, tmp_path):
+    raw_frame(spark, *REPLACED).write.parquet(f"{tmp_path}/matches")
+    files = data_files(tmp_path)
+    with pytest.raises(FileExistsError):
+        open_table(spark, tmp_path).evolve(RAW_SCHEMA)
+    assert data_files(tmp_path) == files
+
+
 def test_deleting_can_empty_a_partition(spark, table):
     table.delete(raw_frame(spark, *REPLACED))
     assert_same_table(table.read(), raw_frame(spark, *UNTOUCHED))

@@ -13,6 +13,7 @@ class FileSystem:
         self._conf = spark.sparkContext._jsc.hadoopConfiguration()
         self._path = self._java_class("Path")
         self._store = self._path(path).getFileSystem(self._conf)
+        self._reserved: set[str] = set()
 
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
@@ -58,8 +59,16 @@ class FileSystem:
         if not self._store.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not rename {source} to {destination}")
 
+    def reserve(self, prefix: str) -> str:
+        """A new, unique path that starts with `prefix`. Only such paths can be removed again."""
+        path = f"{prefix}{uuid.uuid4().hex}"
+        self._reserved.add(path)
+        return path
+
     def remove(self, path: str) -> None:
-        """Remove a file or folder. Callers pass only uniquely named paths that they created."""
+        """Remove a path that this object reserved, or a file directly inside one."""
+        if self._reserved.isdisjoint((path, path.rpartition("/")[0])):
+            raise PermissionError(f"{path} was not created by this job")
         self._store.delete(self._path(path), True)
 
     def _rename_over(self, source: str, destination: str) -> None:

@@ -20,6 +20,7 @@ SLICE_LAYOUT = Layout(
     sort_by=("div_code", "season"),
     period=f"if({is_valid_season('season')}, {season_start_year('season')}, 0)",
     bucket_by="div_code",
+    unique=False,
 )
 
 

@@ -127,15 +127,10 @@ def check_against_official(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact rows whose season or team the landed loads would take out of the dimensions."""
     preview = _preview(spark, data_dir)
-    fact = preview.merged
     dimensions = {"dim_season": preview.after.seasons, "dim_team": preview.after.teams}
-    findings = (
-        rules.orphans(fact, column, dimensions[parent], key).select(
-            "match_key", *named(column_name=literal(column), value=column), "match_date", "div_code"
-        )
-        for column, (parent, key) in suite.FACT_PARENTS.items()
-    )
-    return stack(*findings)
+    parents = {column: dimensions[name].select(key) for column, (name, key) in suite.FACT_PARENTS.items()}
+    orphans = rules.orphaned_values(preview.merged, parents, ["match_key", "match_date", "div_code"])
+    return orphans.select("match_key", "column_name", "value", "match_date", "div_code")
 
 
 def check_layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -63,6 +63,18 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFr
     return attach(rows.where(f"{column} IS NOT NULL"), known, [column], "left_anti")
 
 
+def orphaned_values(rows: DataFrame, parents: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns with (column_name, value) for each value that its column's parent lacks.
+
+    Each parent is a table of one column. All of them are checked in one pass over `rows`.
+    """
+    used = rows.selectExpr(*keep, unpivot({"column_name": literal(name), "value": name} for name in parents))
+    known = stack(
+        *(keys.toDF("value").select("*", *named(column_name=literal(name))) for name, keys in parents.items())
+    )
+    return attach(used.where("value IS NOT NULL"), known, ["column_name", "value"], "left_anti")
+
+
 def group_sizes(rows: DataFrame, column: str, minimum: int, exempt: str) -> DataFrame:
     """Each group's `row_count` and `status`: `fail` below the minimum, unless it is `exempt`."""
     status = f"""CASE WHEN {column} = {literal(exempt)} THEN 'exempt'

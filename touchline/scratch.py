@@ -17,14 +17,19 @@ from touchline.filesystem import FileSystem
 from touchline.session import is_single_machine
 
 
+def scratch_root(spark: SparkSession) -> str:
+    """The session's checkpoint folder. Only a single machine may do with a temporary one instead."""
+    shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if shared:
+        return shared.rstrip("/")
+    if not is_single_machine(spark):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return _local_root()
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """A path under `spark.checkpoint.dir` that nothing else uses."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not root:
-        if not is_single_machine(spark):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        root = _local_root()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    """A path in the scratch folder that nothing else uses."""
+    return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,14 +41,15 @@ class Scratch:
     """A folder of intermediate tables that is removed when the `with` block ends."""
 
     def __init__(self, spark: SparkSession, label: str):
-        self._spark = spark
-        self._path = scratch_path(spark, label)
+        root = scratch_root(spark)
+        self._files = FileSystem(spark, root)
+        self._path = self._files.reserve(f"{root}/{label}-")
 
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *error) -> None:
-        FileSystem(self._spark, self._path).remove(self._path)
+        self._files.remove(self._path)
 
     def keep(self, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Compute `rows` once and return the stored copy."""

@@ -13,7 +13,6 @@ Spark prefers to the data files' own, so a new column needs no rewrite.
 import io
 import json
 import logging
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -54,13 +53,14 @@ class Layout:
     A table is partitioned by the expression `period` and by a hash of the column `bucket_by`. Either
     may be left out, and neither may differ between rows with the same keys. The number of
     partitions is thus bounded however large the table grows. Files are sorted by `sort_by`; without
-    buckets they also divide its range between them.
+    buckets they also divide its range between them. `unique` says that a key has a single row.
     """
 
     keys: tuple[str, ...]
     sort_by: tuple[str, ...]
     period: str = "0"
     bucket_by: str | None = None
+    unique: bool = True
 
 
 @dataclass(frozen=True)
@@ -147,9 +147,7 @@ class KeyedTable:
         placed = self._placed(rows, definition.buckets)
         with self.locked():
             if not self.exists():
-                # There is nothing to lose yet, and the table exists only once it is defined.
-                self._write_partitions(placed, "static")
-                self._define(self.path, definition)
+                self._create(placed, definition)
                 return
             with self._staging(definition) as change:
                 placed.write.parquet(f"{change}/rows/incoming")
@@ -181,10 +179,19 @@ class KeyedTable:
         with self.locked():
             self.upsert(self.read().limit(0), replacing=keys)
 
+    def _create(self, placed: DataFrame, definition: Definition) -> None:
+        """The first write needs no staging, because the table exists only once it is defined."""
+        claim = f"{self.work_path}/CLAIMED"
+        if not self._files.exists(claim) and self._files.children(self.path):
+            raise FileExistsError(f"{self.path} holds files that are not this table's")
+        self._files.touch(claim)
+        self._write_partitions(placed, "static")
+        self._define(self.path, definition)
+
     @contextmanager
     def _staging(self, definition: Definition) -> Iterator[str]:
         """A new folder for one change, which is published if the block marks it ready."""
-        change = f"{self.work_path}/staged/{uuid.uuid4().hex}"
+        change = self._files.reserve(f"{self.work_path}/staged/")
         self._define(change, definition)
         try:
             yield change
@@ -234,11 +241,13 @@ class KeyedTable:
     def _locate(self, keys: DataFrame) -> tuple[set[Partition], DataFrame]:
         """The partitions of `keys`, and the distinct keys, broadcast if they are few enough."""
         placed = self._placed(keys, self._definition(self.path).buckets)
-        distinct = placed.select(*self.layout.keys, *PARTITION_COLUMNS).distinct()
+        listed = placed.select(*self.layout.keys, *PARTITION_COLUMNS)
+        if not self.layout.unique:
+            listed = listed.distinct()
         length = " + ".join(f"octet_length(CAST({key} AS STRING))" for key in self.layout.keys)
         size = named(size=f"sum({KEY_OVERHEAD_BYTES} + coalesce({length}, 0))")
-        sizes = distinct.groupBy(*PARTITION_COLUMNS).agg(*size).collect()
-        listed = distinct.drop(*PARTITION_COLUMNS)
+        sizes = listed.groupBy(*PARTITION_COLUMNS).agg(*size).collect()
+        listed = listed.drop(*PARTITION_COLUMNS)
         if sum(partition.size for partition in sizes) <= BROADCAST_KEY_BYTES:
             listed = F.broadcast(listed)
         return {(period, bucket) for period, bucket, _ in sizes}, listed

@@ -3,7 +3,6 @@
 import random
 import threading
 import time
-import uuid
 from typing import Self
 
 from pyspark.sql import SparkSession
@@ -30,8 +29,7 @@ class WriterLock:
     def __init__(self, spark: SparkSession, folder: str):
         self._files = FileSystem(spark, folder)
         self._folder = folder
-        self._name = uuid.uuid4().hex
-        self._lease = f"{folder}/{self._name}"
+        self._lease = self._files.reserve(f"{folder}/")
         self._lease_seconds = int_setting(spark, "lock.leaseSeconds", LEASE_SECONDS)
         self._wait_seconds = int_setting(spark, "lock.waitSeconds", WAIT_SECONDS)
         self._threads = threading.RLock()
@@ -79,7 +77,7 @@ class WriterLock:
     def _try_lease(self) -> bool:
         self._renew()
         leases = self._files.children(self._folder)
-        now = leases.pop(self._name)
+        now = leases.pop(self._lease.rpartition("/")[2])
         if all(now - renewed > self._lease_seconds for renewed in leases.values()):
             return True
         self._files.remove(self._lease)

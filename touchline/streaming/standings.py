@@ -64,18 +64,27 @@ class StandingsStream(StreamJob):
 
     def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Enter the batch in the journal, and return what it adds to or takes from each team."""
-        path = f"{self.folder}/journal"
         versions = staging.latest_versions(staging.match_versions(batch, staging.THROUGH_RESULT))
-        arrived = ParquetTable(self.spark, f"{path}/batch={batch_id}").overwrite(versions)
-        journal = ParquetTable(self.spark, path, arrived.schema).read().where(f"batch < {batch_id}")
+        entry = ParquetTable(self.spark, f"{self.folder}/journal/batch={batch_id}")
+        arrived = entry.overwrite(versions.sortWithinPartitions("match_date"))
 
-        before = staging.latest_versions(journal.drop("batch").join(arrived, list(MATCH), "left_semi"))
+        before = staging.latest_versions(self._earlier_versions(arrived, batch_id))
         after = staging.latest_versions(stack(before, arrived))
         signed = stack(before.selectExpr("*", "-1L AS sign"), after.selectExpr("*", "1L AS sign"))
         sides = team_match_fact(match_fact(staging.with_match_key(signed), ["sign"]), ["sign"])
         sums = {name: f"sum(sign * {value})" for name, value in CONTRIBUTIONS.items()}
         return sides.groupBy(*SLICE, "team_key").agg(*named(**sums))
 
+    def _earlier_versions(self, arrived: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == SEED_BATCH:
+            return arrived.limit(0)
+        # The journal's files are in date order, so naming the batch's days lets the scan skip the rest.
+        days = arrived.selectExpr("collect_set(CAST(match_date AS STRING))").first()[0]
+        on_those_days = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
+        journal = ParquetTable(self.spark, f"{self.folder}/journal", arrived.schema).read()
+        earlier = journal.where(f"batch < {batch_id} AND match_date IN ({on_those_days})").drop("batch")
+        return earlier.join(arrived, list(MATCH), "left_semi")
+
 
 def _totals(lines: DataFrame) -> DataFrame:
     sums = {name: f"sum({name})" for name in CONTRIBUTIONS}
