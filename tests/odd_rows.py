@@ -19,11 +19,13 @@ TEAMS = (
 SLICES = (
     *[("2627", "N1")] * 4,
     *[("2526", "N2")] * 2,
-    *(("2627", "n1"), ("2627", "a/b=c"), ("2627", ""), ("0102", "N1"), ("9999", "N1"), ("", "N1"), ("x", "N2")),
+    *(("2627", "n1"), ("2627", "a/b=c"), ("2627", "")),
+    *(("0102", "N1"), ("9999", "N1"), ("", "N1"), ("x", "N2")),
 )
 GOALS = ("0", "1", "1", "2", "3", " 2\t", "+1", "01", "-1", "16", "2147483647", None)
 COUNTS = ("0", "2", "5", "11", "12 ", "3.0", "", "n.a.", "-1", "2147483648", "2147483647", "\x011", "٣", None)
-ODDS = ("1", "1.5", "2.", "3.25", " 5e0", "10", "100", "101", ".5", "2,10", "NaN", "1e999", "2d", "0x1p1", None)
+ODDS = ("1", "1.5", "2.", "3.25", " 5e0", "10", "100", "101", ".5")
+UNREADABLE_ODDS = ("2,10", "NaN", "1e999", "2d", "0x1p1", None)
 
 
 def odd_matches(seed: int, count: int, load_days: tuple[float, ...]) -> list[dict]:
@@ -52,7 +54,7 @@ def odd_matches(seed: int, count: int, load_days: tuple[float, ...]) -> list[dic
                 row[f"{side}_{statistic}"] = pick([*COUNTS, *["1", "4"] * 12])
             row[f"ht_{side}_goals"] = pick(COUNTS)
         for outcome in ("home", "draw", "away"):
-            row[f"odds_{outcome}"] = pick(ODDS)
+            row[f"odds_{outcome}"] = pick(ODDS + UNREADABLE_ODDS)
         rows += [row] * pick([1, 1, 1, 2])
     return [*rows, match("Ash", "Birch", None, loaded=load_days[0], ft_home_goals="P", div_code="UNDATED")]
 

@@ -18,8 +18,8 @@ CLEAN = [match("Ash", "Birch"), match("Birch", "Elm", on=7, score=(2, 2))]
 
 
 def build(spark, rows: list[dict], options: BuildOptions):
-    target = Target.in_scratch(spark)
-    return target, build_warehouse(target, RawZone.in_scratch(spark, raw_frame(spark, *rows)).matches, options)
+    zone, target = RawZone.in_scratch(spark, raw_frame(spark, *rows)), Target.in_scratch(spark)
+    return target, build_warehouse(target, zone.matches, options)
 
 
 def test_a_failed_check_blocks_only_what_lies_downstream(spark):
@@ -28,7 +28,8 @@ def test_a_failed_check_blocks_only_what_lies_downstream(spark):
     target, report = build(spark, CLEAN, BuildOptions(Checks([own_check, later_check]), stop_on_failure=True))
 
     assert report.outcome == "failed"
-    assert [model.status for model in report.models] == ["passed", "passed", "failed", "passed", *["skipped"] * 4]
+    statuses = [model.status for model in report.models]
+    assert statuses == ["passed", "passed", "failed", "passed", *["skipped"] * 4]
     assert {folder.name for folder in Path(target.path, "marts").iterdir()} == {"dim_team", "dim_season"}
     assert tuples(target.check_log.read(), "rule", "failures", "status") == [
         ("long_enough", 2, "failed"),
@@ -48,7 +49,8 @@ def test_quarantine_lets_the_clean_matches_through_the_gate(spark):
 
 
 def test_unreadable_goals_fail_the_build_before_any_mart_is_written(spark):
-    zone, target = RawZone.in_scratch(spark, raw_frame(spark, match("Ash", "Elm", ft_home_goals="P"))), Target.in_scratch(spark)
+    zone = RawZone.in_scratch(spark, raw_frame(spark, match("Ash", "Elm", ft_home_goals="P")))
+    target = Target.in_scratch(spark)
     with pytest.raises(Exception, match="ft_home_goals is not an integer"):
         build_warehouse(target, zone.matches)
     assert not Path(target.path, "marts").exists()
@@ -64,7 +66,8 @@ def test_a_stale_table_or_a_failed_load_keeps_the_daily_run_from_building(spark,
     zone, target = RawZone.in_scratch(spark, raw_frame(spark, *CLEAN)), Target.in_scratch(spark)
     wrong_season = download_frame(spark, download(1, csv_body("N1,15/08/98,Elm,Fir,2,1,H")))
     requests = request_frame(spark, request(1, ["N1"]), request(2, ["N1"], season="2526"))
-    report = run_daily(zone, target, requests, wrong_season, as_of=as_of, options=BuildOptions(stop_on_failure=stop))
+    options = BuildOptions(stop_on_failure=stop)
+    report = run_daily(zone, target, requests, wrong_season, as_of=as_of, options=options)
 
     assert (report.failed_requests, report.freshness, report.build) == (1, freshness, None)
     assert not report.succeeded and not Path(target.path).exists()

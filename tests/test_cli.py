@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import csv_body
+from tests.rows import csv_body, match, raw_frame
 from tests.support import tuples
 from touchline.cli import main, ready_made_queries
 from touchline.plans.target import Target
@@ -25,7 +25,8 @@ def test_an_invalid_season_is_refused_before_anything_is_written(tmp_path, capsy
 
 
 def test_a_load_fails_on_wrong_data_or_when_nothing_is_published(spark, tmp_path, caplog):
-    write_feed(tmp_path, "2627", N1=csv_body("N1,8/8/26,Ash,Elm,1,0,H"), N2=csv_body("N2,8/8/98,Oak,Yew,1,0,H"))
+    write_feed(tmp_path, "2627", N1=csv_body("N1,8/8/26,Ash,Elm,1,0,H"))
+    write_feed(tmp_path, "2627", N2=csv_body("N2,8/8/98,Oak,Yew,1,0,H"))
     load = ["load", f"--warehouse={tmp_path}/warehouse", f"--feed={tmp_path}", "--divisions", "N1", "N2"]
     assert main(load) == 1
     assert "2627/N1: loaded, 1 rows" in caplog.text and "2627/N2: rejected" in caplog.text
@@ -36,16 +37,17 @@ def test_a_load_fails_on_wrong_data_or_when_nothing_is_published(spark, tmp_path
 def test_two_daily_runs_carry_a_correction_through_to_the_published_tables(spark, tmp_path):
     warehouse = f"--warehouse={tmp_path}/warehouse"
     seed = tmp_path / "official.csv"
-    seed.write_text(
-        'season,div_code,position,team_name,points,goal_difference\r\n2627,N1,1,Ёлка,3,1\r\n2627,N1,2,"Elm, B",0,-1\r\n',
-        encoding="utf-8",
-    )
-    daily = ["daily", warehouse, f"--feed={tmp_path}", f"--official-standings={seed}", "--divisions", "N1", "N2"]
+    header = "season,div_code,position,team_name,points,goal_difference"
+    table = csv_body("2627,N1,1,Ёлка,3,1", '2627,N1,2,"Elm, B",0,-1', header=header, ending="\r\n")
+    seed.write_text(table, encoding="utf-8")
+    feed = [f"--feed={tmp_path}", "--divisions", "N1", "N2"]
+    daily = ["daily", warehouse, *feed, f"--official-standings={seed}"]
     target = Target(spark, f"{tmp_path}/warehouse")
 
     write_feed(tmp_path, "2627", N1=csv_body('N1,8/8/26,Ёлка,"Elm, B",1,1,D'))
     assert main(daily) == 1
-    assert tuples(target.check_log.read().where("status != 'passed'"), "rule", "failures") == [("official", 2)]
+    failed = target.check_log.read().where("status != 'passed'")
+    assert tuples(failed, "rule", "failures") == [("official", 2)]
 
     write_feed(tmp_path, "2627", N1=csv_body('N1,8/8/26,Ёлка,"Elm, B",2,1,H'))
     assert main(daily) == 0
@@ -54,6 +56,25 @@ def test_two_daily_runs_carry_a_correction_through_to_the_published_tables(spark
     assert tuples(target.run_log.read(), "row_count") == [(1,), (1,)]
 
 
+def test_imported_rows_can_be_built_maintained_and_streamed_onto(spark, tmp_path, capsys):
+    def run(*arguments: str) -> int:
+        return main([*arguments, f"--warehouse={tmp_path}/warehouse"])
+
+    raw_frame(spark, match("Ash", "Elm"), match("Oak", "Yew", season="9999")).write.parquet(f"{tmp_path}/old")
+    raw_frame(spark, match("Ash", "Elm", on=7, loaded=1)).write.parquet(f"{tmp_path}/new")
+    assert run("import", f"--rows={tmp_path}/old") == 0
+    assert [run("freshness", f"--as-of={day}") for day in ("2026-12-10", "2026-12-17")] == [0, 1]
+    assert run("stream", "form", f"--inbox={tmp_path}/new") == 0
+    assert "WW|" in capsys.readouterr().out
+
+    assert run("build") == 1
+    assert run("purge") == 0
+    assert run("build") == 0
+    assert run("catch-up", f"--rows={tmp_path}/new") == 0
+    assert run("repair") == 0
+    assert "orphaned" in capsys.readouterr().out
+
+
 def test_a_query_can_be_written_to_a_folder(spark, odd_data, tmp_path):
     assert main(["query", "load_freshness", f"--data={odd_data}", f"--output={tmp_path}/result"]) == 0
     assert ("table",) in tuples(spark.read.parquet(f"{tmp_path}/result"), "level")

@@ -1,7 +1,5 @@
 """The learning jobs, judged on held-out matches and on planted cases."""
 
-from datetime import date
-
 import numpy as np
 import pytest
 
@@ -58,8 +56,9 @@ def test_goal_forecasts_beat_the_means_on_later_matches(features, fact):
 
 def test_a_match_never_informs_its_own_features_or_earlier_ones(spark):
     def features_with(score: tuple[int, int]) -> list[tuple]:
-        rows = [match("Ash", "Birch", 0, (4, 0)), match("Ash", "Ash", 1, score), match("Ash", "Birch", 2, score)]
-        return tuples(forecast.match_features(Models(raw_frame(spark, *rows)).fact), "match_date", *forecast.FEATURES)
+        later = [match("Ash", "Ash", on=1, score=score), match("Ash", "Birch", on=2, score=score)]
+        fact = Models(raw_frame(spark, match("Ash", "Birch", on=0, score=(4, 0)), *later)).fact
+        return tuples(forecast.match_features(fact), "match_date", *forecast.FEATURES)
 
     quiet = features_with((0, 0))
     assert quiet == features_with((9, 3))
@@ -68,8 +67,8 @@ def test_a_match_never_informs_its_own_features_or_earlier_ones(spark):
 
 def test_forecasts_exist_without_any_history(spark):
     features = forecast.match_features(Models(raw_frame(spark, match("Ash", "Birch", ft_result=None))).fact)
-    assert forecast.forecast_outcomes(features, date(2000, 1, 1)).first()[3:] == pytest.approx([1 / 3] * 3)
-    assert forecast.forecast_goals(features, date(2000, 1, 1)).first()[4:] == pytest.approx([1.5, 1.5], abs=0.01)
+    assert forecast.forecast_outcomes(features, CUTOFF).first()[3:] == pytest.approx([1 / 3] * 3)
+    assert forecast.forecast_goals(features, CUTOFF).first()[4:] == pytest.approx([1.5, 1.5], abs=0.01)
 
 
 def lloyd(points: np.ndarray, seed: int) -> float:
@@ -91,32 +90,35 @@ def test_style_clusters_are_stable_and_near_the_best(spark, request, source):
     centres = np.array([points[cluster == number].mean(axis=0) for number in range(4)])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == cluster).mean() >= 0.99
-    assert distances[np.arange(len(points)), cluster].sum() <= 1.2 * min(lloyd(points, seed) for seed in range(20))
+    best = min(lloyd(points, seed) for seed in range(20))
+    assert distances[np.arange(len(points)), cluster].sum() <= 1.2 * best
 
 
 def test_four_distinct_profiles_get_four_styles_despite_constant_columns(spark):
     columns = ", ".join(f"mean_{name} double" for name in styles.STYLE_STATISTICS)
-    profiles = small_frame(spark, [(shots, 5.0, 5.0, 1.0) for shots in [1.0] * 20 + [2.0, 3.0, 90.0]], columns)
+    means = [(shots, 5.0, 5.0, 1.0) for shots in [1.0] * 20 + [2.0, 3.0, 90.0]]
+    profiles = small_frame(spark, means, columns)
     assert len(set(tuples(styles.cluster_styles(profiles), "cluster"))) == 4
     assert styles.cluster_styles(profiles.limit(0)).isEmpty()
 
 
 def test_planted_faults_are_flagged_and_real_loads_are_not(spark, data_dir):
     inputs = Inputs(spark, data_dir)
-    rich = inputs.raw.where("season = '2526' AND home_shots IS NOT NULL AND odds_home IS NOT NULL")
+    season = inputs.raw.where("season = '2526'")
+    rich = season.where("home_shots IS NOT NULL AND odds_home IS NOT NULL")
     sizes = sorted(tuples(rich.groupBy("div_code").count(), "count", "div_code"), reverse=True)
-    own, foreign = (records(inputs.raw.where(f"season = '2526' AND div_code = '{code}'")) for _, code in sizes[:2])
+    own, foreign = (records(season.where(f"div_code = '{code}'")) for _, code in sizes[:2])
 
     def swapped(*pairs: tuple[str, str]) -> list[dict]:
         return [row | {a: row[b] for a, b in pairs} | {b: row[a] for a, b in pairs} for row in own]
 
     # Deliberately corrupted copies of one stored slice, made up for the test.
     faults = {
-        "dropped_matches": own[: len(own) // 2],
-        "corners": swapped(("home_corners", "home_fouls"), ("away_corners", "away_fouls")),
-        "result_contradicts_score": swapped(("ft_home_goals", "ft_away_goals")),
-        "favourite_goal_edge": swapped(("odds_home", "odds_away")),
-        "unfamiliar_teams": [row | {"div_code": own[0]["div_code"]} for row in foreign],
+        "cut short": own[: len(own) // 2],
+        "columns shifted": swapped(("home_corners", "home_fouls"), ("away_corners", "away_fouls")),
+        "goals swapped": swapped(("ft_home_goals", "ft_away_goals")),
+        "odds swapped": swapped(("odds_home", "odds_away")),
+        "another league": [row | {"div_code": own[0]["div_code"]} for row in foreign],
     }
     planted = [row | {"_loaded_at": at(100 + n)} for n, rows in enumerate(faults.values()) for row in rows]
     loads = records(suspect_loads.score_loads(inputs.raw, inputs.landed.union(raw_frame(spark, *planted))))
@@ -134,11 +136,10 @@ def test_names_are_joined_by_spelling_typo_and_schedule_but_rivals_stay_apart(sp
     slips = ["ATLETICO ASH.", "Birchwod", "", "Oakport"]
     feed = [match(*teams, on=n) for n, teams in enumerate([*games, *((slip, "Elmstad") for slip in slips)])]
     in_register = {"Atlético Ash": "Atlético Ash FC", "Firby United": "The Firs"}
-    register = [fixture(n, *(in_register.get(team, team) for team in teams), n) for n, teams in enumerate(games)]
+    entries = [fixture(n, *map(in_register.get, teams, teams), on=n) for n, teams in enumerate(games)]
+    register = frame(spark, FIXTURE_SCHEMA, *entries, fixture(99, None, "Elmstad", on=None))
 
-    resolved = identities.resolve_clubs(
-        Models(raw_frame(spark, *feed)).staged, frame(spark, FIXTURE_SCHEMA, *register, fixture(99, None, "Elmstad", None))
-    )
+    resolved = identities.resolve_clubs(Models(raw_frame(spark, *feed)).staged, register)
     assert tuples(resolved.where("evidence != 'own_name'"), "team_name", "club_name", "evidence") == [
         ("ATLETICO ASH.", "Atlético Ash", "spelling"),
         ("Atlético Ash FC", "Atlético Ash", "spelling"),

@@ -16,7 +16,11 @@ GOOD = csv_body("X,08/08/2026,Elm,Fir,2,1,H", "X,TBC,Fir,Elm,,,", ending="\r\n")
 LAST_CENTURY = csv_body("X,15/08/98,Elm,Fir,2,1,H")
 
 STORED = [match("Ash", "Birch", div_code=code) for code in ("N1", "N2", "N3")]
-DOWNLOADS = [download(1, GOOD, "N1"), download(2, LAST_CENTURY, "N2"), download(3, None, "N3", http_status=404)]
+DOWNLOADS = [
+    download(1, GOOD, "N1"),
+    download(2, LAST_CENTURY, "N2"),
+    download(3, None, "N3", http_status=404),
+]
 AFTER_THE_LOAD = [("N1", "Elm"), ("N1", "Fir"), ("N2", "Ash"), ("N3", "Ash")]
 
 
@@ -37,7 +41,9 @@ def test_only_accepted_downloads_replace_their_slices(spark):
     assert tuples(zone.archive.read(), "div_code", "body") == [("N1", GOOD)]
 
 
-@pytest.mark.parametrize(("table", "when"), [("landing", "after"), ("matches", "before"), ("matches", "after")])
+@pytest.mark.parametrize(
+    ("table", "when"), [("landing", "after"), ("matches", "before"), ("matches", "after")]
+)
 def test_a_stopped_load_is_completed_by_running_it_again(spark, tmp_path, table, when):
     zone = RawZone(spark, str(tmp_path))
     zone.matches.overwrite(raw_frame(spark, *STORED))

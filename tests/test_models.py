@@ -34,8 +34,8 @@ def test_tied_loads_are_settled_by_typed_values_in_any_row_order(spark):
 
 
 def test_unreadable_goals_fail_even_in_a_superseded_row_but_not_in_an_undated_one(spark):
-    good = match("Ash", "Birch", loaded=1)
-    assert staging.stage_matches(raw_frame(spark, good, match("Ash", "Fir", None, ft_home_goals="P"))).count() == 1
+    good, undated = match("Ash", "Birch", loaded=1), match("Ash", "Fir", on=None, ft_home_goals="P")
+    assert staging.stage_matches(raw_frame(spark, good, undated)).count() == 1
     with pytest.raises(PySparkException, match="ft_away_goals is not an integer: P"):
         staging.stage_matches(raw_frame(spark, good, match("Ash", "Birch", ft_away_goals="P"))).count()
 
@@ -48,8 +48,8 @@ def test_staging_fewer_columns_gives_the_same_values(spark, odd_data, through):
 
 
 def test_the_staging_view_follows_the_raw_table(spark, tmp_path):
-    RawZone(spark, str(tmp_path)).matches.evolve(RAW_SCHEMA)
     raw = RawZone(spark, str(tmp_path)).matches
+    raw.evolve(RAW_SCHEMA)
     assert staging.publish_staging_view(spark, "following", raw.path).count() == 0
     for rows in ([match("Ash", "Birch"), match("Elm", "Fir")], [match("Ash", "Birch", score=(0, 4))]):
         raw.upsert(raw_frame(spark, *rows))

@@ -24,10 +24,8 @@ from touchline.session import small_frame
 def events(spark):
     """Key `hot` has most of the rows, and half of them fall on one day."""
     pick = random.Random(1).choice
-    rows = [
-        (pick(["hot"] * 8 + ["a", "b", None]), max(n - 150, 0) // 9 + n / 1000, pick("xy"), pick([0, 1, 5, None]))
-        for n in range(300)
-    ]
+    times = [max(n - 150, 0) // 9 + n / 1000 for n in range(300)]
+    rows = [(pick(["hot"] * 8 + ["a", "b", None]), time, pick("xy"), pick([0, 1, 5, None])) for time in times]
     return small_frame(spark, rows, "key string, time double, kind string, value int")
 
 
@@ -71,7 +69,8 @@ def test_every_way_of_ranking_equals_the_window_function(events, configure):
 
 
 def test_latest_wins_puts_nulls_last(spark):
-    rows = small_frame(spark, [("a", 1, 9), ("a", 2, None), ("a", 2, 1), ("b", None, None)], "k string, t int, v int")
+    versions = [("a", 1, 9), ("a", 2, None), ("a", 2, 1), ("b", None, None)]
+    rows = small_frame(spark, versions, "k string, t int, v int")
     assert tuples(latest_wins(rows, ["k"], ["t", "v"])) == [("a", 2, 1), ("b", None, None)]
 
 
@@ -82,19 +81,22 @@ def test_attach_matches_null_keys(spark):
 
 
 def test_as_of_join_takes_the_latest_strictly_earlier_state(spark):
-    states = small_frame(spark, [("a", day(1), 10), ("a", day(3), None), ("a", day(5), 50)], "k string, d date, v int")
+    history = [("a", day(1), 10), ("a", day(3), None), ("a", day(5), 50)]
+    states = small_frame(spark, history, "k string, d date, v int")
     asked = [("a", day(n)) for n in (1, 3, 3, 4, 9)] + [("b", day(9))]
     answers = as_of_join(small_frame(spark, asked, "k string, d date"), states, "k", "d")
     assert [value for _, _, value in tuples(answers)] == [None, 10, 10, None, 50, None]
 
 
-def test_components_follow_long_chains_and_stars(spark):
+def test_components_follow_long_chains_and_stars(spark, configure):
+    configure("spark.touchline.taskGroupRows", 20)
     chain = [f"chain {n}" for n in random.Random(2).sample(range(1000), 60)]
     star = ["hub", *(f"leaf {n}" for n in range(30))]
     links = [*zip(chain, chain[1:], strict=False), *(("hub", leaf) for leaf in star)]
     links += [("x", "y"), ("y", "x"), ("alone", "alone"), ("x", None)]
+    graph = small_frame(spark, links, "a string, b string")
     found: dict[str, set] = {}
-    for node, component in tuples(connected_components(small_frame(spark, links, "a string, b string"), "a", "b")):
+    for node, component in tuples(connected_components(graph, "a", "b")):
         found.setdefault(component, set()).add(node)
     assert sorted(found.values(), key=len) == [{"x", "y"}, set(star), set(chain)]
     assert all(component in nodes for component, nodes in found.items())
@@ -109,8 +111,8 @@ def edit_distance(a: str, b: str) -> int:
 
 
 def test_one_edit_pairs_finds_every_pair_once(spark):
-    texts = ["".join(letters) for size in range(4) for letters in product("aé\N{GOAL NET}", repeat=size)] + ["aa"]
-    rows = [(group, member, text) for group in "gh" for member, text in enumerate(texts)]
+    texts = ["".join(letters) for size in range(4) for letters in product("aé\N{GOAL NET}", repeat=size)]
+    rows = [(group, member, text) for group in "gh" for member, text in enumerate([*texts, "aa"])]
     pairs = one_edit_pairs(small_frame(spark, rows, "g string, id int, text string"), ["g"], "id", "text")
     assert tuples(pairs.selectExpr("g", "a.id AS a", "b.id AS b", "distance")) == [
         (a[0], a[1], b[1], edit_distance(a[2], b[2]))
@@ -127,7 +129,8 @@ def test_small_and_large_systems_are_both_solved_exactly(spark, configure):
         weights = np.triu(generator.integers(1, 9, (size, size)), 1)
         weights += weights.T
         loads = generator.integers(-500, 500, (size, size)) * (weights > 0)
-        edges += [(group, str(a), str(b), int(weights[a, b]), int(loads[a, b])) for a, b in np.argwhere(weights)]
+        for a, b in np.argwhere(weights):
+            edges.append((group, str(a), str(b), int(weights[a, b]), int(loads[a, b])))
         values = np.linalg.solve(np.diag(2 + weights.sum(axis=1)) - weights, loads.sum(axis=1))
         expected |= {(group, str(node)): value for node, value in enumerate(values)}
 
@@ -146,7 +149,8 @@ def test_the_watermark_trails_the_newest_stamp_and_is_exclusive(spark):
 
 def test_an_upsert_updates_inserts_and_appends_columns(spark):
     target = small_frame(spark, [(1, "kept"), (2, "old"), (3, "same")], "id int, v string")
-    source = small_frame(spark, [(2, "new", 7), (3, "same", None), (4, "added", 8)], "id int, v string, extra int")
+    arriving = [(2, "new", 7), (3, "same", None), (4, "added", 8)]
+    source = small_frame(spark, arriving, "id int, v string, extra int")
     assert tuples(incremental.keyed_upsert(target, source, ["id"])) == [(1, "kept", None), *tuples(source)]
 
     metrics = incremental.merge_metrics(target, source, ["id"], by=["v"])

@@ -46,7 +46,8 @@ def test_staging_shuffles_once_and_drops_copies_before_it_does(inputs, plan_of):
 
 
 def test_the_watermark_reaches_the_scan(inputs, plan_of):
-    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(_loaded_at", plan_of(stage_recent(inputs.raw, at(0))))
+    plan = plan_of(stage_recent(inputs.raw, at(0)))
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(_loaded_at", plan)
 
 
 def test_standings_aggregate_the_matches_once(inputs, plan_of):
@@ -62,8 +63,9 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, configure):
     configure("spark.touchline.hotKeyRows", 100)
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     one_key_one_day = spark.range(8000).selectExpr("'hot' AS key", "id / 8000 AS time")
-    rows = Timeline("key", ("time",), "time").sized_by(one_key_one_day).trailing(one_key_one_day, 5, n="count(*)")
-    sizes = [row.rows for row in rows.groupBy(F.spark_partition_id()).agg(F.count_if(F.expr("n >= 0")).alias("rows")).collect()]
+    timeline = Timeline("key", ("time",), day="time").sized_by(one_key_one_day)
+    rows = timeline.trailing(one_key_one_day, 1, include_current=True, seen="count(*)")
+    sizes = [size for _, size in rows.groupBy(F.spark_partition_id()).sum("seen").collect()]
     assert sum(sizes) == 8000 and max(sizes) < 2000
 
 
@@ -77,4 +79,5 @@ def test_a_skewed_join_back_to_an_aggregate_is_split(spark, configure, plan_of):
 
 @pytest.mark.parametrize("name", ["h2h", "lookback_tuning", "team_name_variants", "upcoming_fixture_form"])
 def test_reports_use_no_cross_join_and_no_python(spark, odd_data, plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan_of(ready_made_queries()[name](spark, odd_data)))
+    plan = plan_of(ready_made_queries()[name](spark, odd_data))
+    assert not re.search("Cartesian|NestedLoop|Python|Pandas", plan)

@@ -59,7 +59,8 @@ def test_cardinalities(spark, data_dir):
     for row in estimates:
         matches = [(raw["match_date"], raw["home_team"], raw["away_team"]) for raw in seasons[row["season"]]]
         pairings = {pair for _, home, away in matches for pair in ((home, away), (away, home))}
-        assert (row["level"], row["dated_rows"]) == ("total" if row["season"] is None else "season", len(matches))
+        assert row["level"] == ("total" if row["season"] is None else "season")
+        assert row["dated_rows"] == len(matches)
         assert_estimates(row["matches"], set(matches))
         assert_estimates(row["teams"], {team for team, _ in pairings})
         assert_estimates(row["pairings"], pairings)
@@ -75,7 +76,8 @@ def test_measure_quantiles(spark, data_dir):
     assert len(summaries) == len(measures)
     for row in summaries:
         values = measures[row["season"], row["column_name"]]
-        assert (row["value_count"], row["min_value"], row["max_value"]) == (len(values), min(values), max(values))
+        assert row["value_count"] == len(values)
+        assert (row["min_value"], row["max_value"]) == (min(values), max(values))
         assert_quantiles(row, MEASURE_QUANTILES, values)
 
 

@@ -31,7 +31,8 @@ def plain_elo(fact: list[dict]) -> dict:
     for month in sorted(months):
         start = ratings.copy()
         for team, games in months[month].items():
-            surplus = sum(score - 1 / (1 + 10 ** ((start[other] - start[team]) / 400)) for other, score in games)
+            expected = sum(1 / (1 + 10 ** ((start[other] - start[team]) / 400)) for other, _ in games)
+            surplus = sum(score for _, score in games) - expected
             ratings[team] += min(20, 700 / len(games)) * surplus
             history[team, month, len(games)] = ratings[team]
     return history

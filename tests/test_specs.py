@@ -1,5 +1,8 @@
 """Every query that plain SQL can state gives the same table as that SQL."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_same_table, duckdb_rows
@@ -8,25 +11,39 @@ from touchline.specs import spec_files, spec_sql
 
 QUERIES = ready_made_queries()
 
-SPLIT_WHEN_HOT = (
-    "fct_team_form",
-    "feed_schema_drift",
-    "match_preview",
-    "match_version_history",
-    "team_streaks",
-    "upcoming_fixture_form",
-    "weekly_standings",
-)
+# The queries that treat hot keys differently, each with a limit that makes some of its keys hot.
+HOT_KEY_ROWS = {
+    "fct_team_form": 12,
+    "feed_schema_drift": 2,
+    "match_preview": 12,
+    "match_version_history": 2,
+    "team_streaks": 12,
+    "upcoming_fixture_form": 12,
+    "weekly_standings": 300,
+}
+
+
+@pytest.fixture(scope="class")
+def results(request, spark, odd_data) -> Iterator[dict[str, Future]]:
+    """The selected queries, running a few at a time, since each leaves most cores idle."""
+
+    def run(name: str):
+        return QUERIES[name](spark, odd_data).toArrow()
+
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in spec_files()])
-def test_query_equals_its_sql(spark, odd_data, name):
-    expected = duckdb_rows(spec_sql(name), odd_data)
-    assert expected.num_rows, "two empty results would prove nothing"
-    assert_same_table(QUERIES[name](spark, odd_data), expected)
+class TestQueries:
+    @pytest.mark.parametrize("name", [name for name in QUERIES if name in spec_files()])
+    def test_query_equals_its_sql(self, results, odd_data, name):
+        expected = duckdb_rows(spec_sql(name), odd_data)
+        assert expected.num_rows, "two empty results would prove nothing"
+        assert_same_table(results[name].result(), expected)
 
 
-@pytest.mark.parametrize("name", SPLIT_WHEN_HOT)
+@pytest.mark.parametrize("name", HOT_KEY_ROWS)
 def test_splitting_hot_keys_changes_nothing(spark, odd_data, configure, name):
-    configure("spark.touchline.hotKeyRows", 2 if name in ("feed_schema_drift", "match_version_history") else 12)
+    configure("spark.touchline.hotKeyRows", HOT_KEY_ROWS[name])
     assert_same_table(QUERIES[name](spark, odd_data), duckdb_rows(spec_sql(name), odd_data))

@@ -68,8 +68,8 @@ def _rate_in_tasks(games: DataFrame) -> DataFrame:
             gained = np.bincount(side, np.concatenate([surplus, -surplus]))
             rating[active] += np.minimum(MATCH_STAKE, MONTH_STAKE / matches) * gained
             history.append((active, np.full(len(active), month), matches, rating[active]))
-        teams, months, counts, ratings = map(np.concatenate, zip(*history, strict=True))
-        return pd.DataFrame({"team_name": names[teams], "month": months, "matches": counts, "rating": ratings})
+        teams, months, counts, after = map(np.concatenate, zip(*history, strict=True))
+        return pd.DataFrame({"team_name": names[teams], "month": months, "matches": counts, "rating": after})
 
     schema = "team_name string, month int, matches bigint, rating double"
     return games.groupBy("component").applyInPandas(rate, schema)

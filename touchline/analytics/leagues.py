@@ -29,7 +29,8 @@ def standings_by_week(team_matches: DataFrame, sizing: DataFrame | None = None)
 
     # A team has at most one row per week here, however often it plays.
     so_far = "PARTITION BY season, div_code, team_key ORDER BY week_end"
-    sums = {name: f"sum({name}) OVER ({so_far})" for name in ("played", "points", "goals_for", "goals_against")}
+    totals = ("played", "points", "goals_for", "goals_against")
+    sums = {name: f"sum({name}) OVER ({so_far})" for name in totals}
     running = standings_totals(dated, table).select(
         *SLICE, "team_key", *named(since="week_end", until=f"lead(week_end) OVER ({so_far})", **sums)
     )

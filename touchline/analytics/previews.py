@@ -4,26 +4,16 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
 from touchline.functions.keys import surrogate_key
-from touchline.models.form import TEAM_TIMELINE, in_playing_order
+from touchline.models.form import TEAM_TIMELINE, in_playing_order, of_both_sides, of_side
+from touchline.models.register import trimmed_fixtures
 from touchline.operators.dedupe import latest_wins
 from touchline.operators.joins import as_of_join, attach
 from touchline.operators.sides import mirror_unpivot
 from touchline.operators.timelines import Timeline
-from touchline.quality.register import trimmed_fixtures
 from touchline.schemas import MATCH, SLICE
 from touchline.settings import FORM_MATCHES
 
 
-def of_side(side: str, value: str) -> str:
-    """An aggregate over a match's two rows that picks the `home` or the `away` row's value."""
-    return f"max({value}) FILTER (WHERE is_away = {side == 'away'})"
-
-
-def of_both_sides(*values: str) -> dict[str, str]:
-    """`home_<value>` and `away_<value>` for each value, as aggregates over a match's two rows."""
-    return {f"{side}_{value}": of_side(side, value) for value in values for side in ("home", "away")}
-
-
 def preview_matches(team_matches: DataFrame, timeline: Timeline | None = None) -> DataFrame:
     """Each match with both teams' form and days of rest, and their earlier meetings.
 

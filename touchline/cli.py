@@ -8,11 +8,12 @@ import importlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas, settings
+from touchline.functions.seasons import JULY_TO_JUNE, SeasonWindow
 from touchline.plans import load, maintenance
 from touchline.plans.build import PASSED, BuildOptions, BuildReport, Checks, build_warehouse
 from touchline.plans.daily import run_daily
@@ -25,10 +26,23 @@ from touchline.sources.feed import read_season_folder
 from touchline.sources.parquet import ParquetTable
 from touchline.sources.run_log import Invocation
 from touchline.sources.seeds import read_seed
+from touchline.streaming.feed_load import FeedLoadStream
+from touchline.streaming.form import FormStream
+from touchline.streaming.match_upsert import MatchUpsertStream
+from touchline.streaming.monitors import LoadGapStream, LoadVolumeStream
+from touchline.streaming.standings import StandingsStream
 
 log = logging.getLogger(__name__)
 
 QUERY_PACKAGES = ("models", "sources", "plans", "quality", "analytics", "learning", "streaming")
+STREAMS = {
+    "feed": FeedLoadStream,
+    "matches": MatchUpsertStream,
+    "standings": StandingsStream,
+    "form": FormStream,
+    "volume": LoadVolumeStream,
+    "gaps": LoadGapStream,
+}
 SHOWN_ROWS = 50
 
 Arguments = argparse.Namespace
@@ -58,7 +72,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 def _load(spark: SparkSession, arguments: Arguments) -> int:
     """Validate a season's CSV files and replace their slices of the raw table."""
     request, downloads = _request_and_downloads(spark, arguments)
-    report = load.load_requests(_zone(spark, arguments), request, downloads)
+    report = load.load_requests(_zone(spark, arguments), request, downloads, window=arguments.window)
     _log_slices(report)
     return load.request_outcomes(request, report).first().exit_code
 
@@ -80,6 +94,7 @@ def _daily(spark: SparkSession, arguments: Arguments) -> int:
         as_of=arguments.as_of,
         season=arguments.season,
         current_season=arguments.current_season,
+        window=arguments.window,
         options=_build_options(spark, arguments),
         invocation=_invocation(arguments),
     )
@@ -134,6 +149,19 @@ def _compact(spark: SparkSession, arguments: Arguments) -> None:
     maintenance.compact_facts(_target(spark, arguments))
 
 
+def _stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a streaming job on an inbox of Parquet files, resuming where its last run stopped."""
+    raw = _zone(spark, arguments).matches
+    folder = f"{arguments.warehouse.rstrip('/')}/streams/{arguments.job}"
+    extras = {"feed": [raw], "gaps": [arguments.as_of]}
+    job = STREAMS[arguments.job](spark, folder, *extras.get(arguments.job, []))
+    if raw.exists():
+        with raw.locked():
+            job.seed(raw.read())
+    job.start(arguments.inbox, arguments.every).awaitTermination()
+    _show(job.result())
+
+
 def _query(spark: SparkSession, arguments: Arguments) -> None:
     """Run a ready-made query on a folder of input tables."""
     result = arguments.query(spark, arguments.data)
@@ -170,8 +198,9 @@ def _build_options(spark: SparkSession, arguments: Arguments) -> BuildOptions:
         divisions = ParquetTable(spark, arguments.division_table, schemas.DIVISION_SCHEMA).read()
     if arguments.official_standings:
         official = read_seed(spark, arguments.official_standings, schemas.OFFICIAL_STANDINGS_SCHEMA)
+    limits = (arguments.current_season, arguments.min_season_matches, arguments.window)
     return BuildOptions(
-        Checks.standard(divisions, official, arguments.current_season, arguments.min_season_matches),
+        Checks.standard(divisions, official, *limits),
         stop_on_failure=not arguments.keep_going,
         quarantine=arguments.quarantine,
         full_refresh=arguments.full_refresh,
@@ -207,6 +236,11 @@ def _moment(text: str) -> datetime:
     return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
 
 
+def _window(text: str) -> SeasonWindow:
+    last_day = date.fromisoformat(f"2001-{text}")
+    return SeasonWindow(closes=(last_day.month, last_day.day))
+
+
 def _parser() -> argparse.ArgumentParser:
     switch = {"action": "store_true"}
     options = {
@@ -226,13 +260,24 @@ def _parser() -> argparse.ArgumentParser:
         "--division-table": {"help": "a Parquet table of the accepted division codes"},
         "--official-standings": {"help": "a CSV seed of published league tables"},
         "--min-season-matches": {"type": int, "default": settings.MIN_SEASON_MATCHES},
+        "--season-closes": {
+            "dest": "window",
+            "type": _window,
+            "default": JULY_TO_JUNE,
+            "metavar": "MM-DD",
+            "help": "a later last day, for a season that ran past June",
+        },
+        "job": {"choices": STREAMS},
+        "--inbox": {"required": True, "help": "the folder in which the stream's files arrive"},
+        "--every": {"help": "keep running at this interval, such as '5 minutes'"},
     }
     loading = ["--feed", "--season", "--divisions"]
     merging = ["--target", "--run-id", "--lookback-days"]
     building = [*merging, "--full-refresh", "--keep-going", "--quarantine"]
-    checking = ["--current-season", "--division-table", "--official-standings", "--min-season-matches"]
+    calendar = ["--current-season", "--season-closes"]
+    checking = [*calendar, "--division-table", "--official-standings", "--min-season-matches"]
     jobs: dict[str, tuple[Command, list[str]]] = {
-        "load": (_load, [*loading, "--current-season"]),
+        "load": (_load, [*loading, *calendar]),
         "build": (_build, [*building, *checking]),
         "daily": (_daily, [*loading, "--as-of", *building, *checking]),
         "freshness": (_freshness, ["--as-of"]),
@@ -242,6 +287,7 @@ def _parser() -> argparse.ArgumentParser:
         "purge": (_purge, ["--target"]),
         "repair": (_repair, ["--target"]),
         "compact": (_compact, ["--target"]),
+        "stream": (_stream, ["job", "--inbox", "--every", "--as-of"]),
     }
 
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)

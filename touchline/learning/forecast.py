@@ -4,6 +4,7 @@ A match's features come only from matches before it, and the models are fitted o
 before the cut-off. Odds are left out, so that the forecasts can be compared with them.
 """
 
+from collections.abc import Iterable
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -12,10 +13,9 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from touchline.analytics.previews import of_both_sides
 from touchline.functions.columns import literal, named, one_of, within
 from touchline.models.facts import team_match_fact
-from touchline.models.form import TEAM_TIMELINE, in_playing_order
+from touchline.models.form import TEAM_TIMELINE, in_playing_order, of_both_sides
 from touchline.operators.joins import stack
 from touchline.operators.timelines import Timeline
 from touchline.schemas import GOAL_COLUMNS, RESULT_CODES, SLICE
@@ -105,7 +105,8 @@ def forecast_goals(features: DataFrame, cutoff: date) -> DataFrame:
     def expectation(goals: str) -> str:
         examples = _examples(earlier.where(HAS_PLAUSIBLE_SCORE), goals, prior_labels=(1, 2))
         model = GeneralizedLinearRegression(family="poisson", regParam=REGULARISATION, tol=1e-4).fit(examples)
-        terms = (f"{weight}D * {name}" for weight, name in zip(model.coefficients.toArray(), FEATURES, strict=True))
+        weights = zip(model.coefficients.toArray(), FEATURES, strict=True)
+        terms = (f"{weight}D * {name}" for weight, name in weights)
         rate = f"exp({model.intercept}D + {' + '.join(terms)})"
         return f"least(greatest({rate}, {MIN_EXPECTED_GOALS}D), {GOALS_RANGE[1]})"
 
@@ -121,7 +122,7 @@ def _split(features: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
     return features.where(is_earlier), features.where(f"NOT {is_earlier}")
 
 
-def _examples(matches: DataFrame, label: str, prior_labels) -> DataFrame:
+def _examples(matches: DataFrame, label: str, prior_labels: Iterable[int]) -> DataFrame:
     """Training rows. One ordinary match per prior label keeps the fit defined on any history."""
     priors = matches.sparkSession.range(0, 1, numPartitions=1).selectExpr(
         *(f"0D AS {name}" for name in FEATURES),

@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 from touchline.functions.columns import literal, named
 from touchline.functions.keys import surrogate_key
+from touchline.models.register import trimmed_fixtures
 from touchline.operators.components import connected_components
 from touchline.operators.dedupe import latest_wins
 from touchline.operators.joins import attach, join_roles, stack
 from touchline.operators.sides import mirror_unpivot
 from touchline.operators.similarity import one_edit_pairs
-from touchline.quality.register import trimmed_fixtures
 from touchline.schemas import MATCH, SLICE
 from touchline.scratch import Scratch, materialize
 
@@ -70,8 +70,10 @@ def resolve_clubs(staged: DataFrame, fixtures: DataFrame) -> DataFrame:
     with Scratch(staged.sparkSession, "identities") as scratch:
         mentions = scratch.keep(mentions)
         counts = named(feed_matches="count_if(in_feed)", register_matches="count_if(NOT in_feed)")
-        names = materialize(mentions.groupBy("team_name").agg(*counts, *named(folded=fold_name("team_name"))))
-        folded = join_roles(mentions, names, "team_name", "folded", {"team_name": "name", "opponent_name": "opponent"})
+        spellings = mentions.groupBy("team_name").agg(*counts)
+        names = materialize(spellings.select("*", *named(folded=fold_name("team_name"))))
+        roles = {"team_name": "name", "opponent_name": "opponent"}
+        folded = scratch.keep(join_roles(mentions, names, "team_name", "folded", roles).drop(*roles))
         links = materialize(stack(_typo_links(folded), _schedule_links(folded, names)))
         clubs = connected_components(links, "name", "other").toDF("folded", "component")
 
@@ -95,7 +97,8 @@ def resolve_clubs(staged: DataFrame, fixtures: DataFrame) -> DataFrame:
 def _typo_links(mentions: DataFrame) -> DataFrame:
     """(name, other) from each rare name to the commonest name that it is a slip for."""
     usage = mentions.where("name != ''").groupBy(*SLICE, "name").agg(*named(uses="count(*)"))
-    near = mirror_unpivot(one_edit_pairs(usage, SLICE, "name", "name"), (), {"own": ("a", "b"), "twin": ("b", "a")})
+    pairs = one_edit_pairs(usage, SLICE, member="name", text="name")
+    near = mirror_unpivot(pairs, shared=(), mirrored={"own": ("a", "b"), "twin": ("b", "a")})
     candidates = (
         near.groupBy(*named(name="own.name", opponent="twin.name"))
         .agg(*named(uses="sum(own.uses)", twin_uses="sum(twin.uses)"))

@@ -37,7 +37,10 @@ def style_profiles(fact: DataFrame, min_matches: int = MIN_MATCHES) -> DataFrame
 
 
 def cluster_styles(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
-    """Add each profile's `cluster`. The statistics are standardised, so that all count equally."""
+    """Add each profile's `cluster`, numbered from the style with the fewest shots upwards.
+
+    The statistics are standardised, so that all of them count equally.
+    """
     means = F.array(*(f"mean_{name}" for name in STYLE_STATISTICS))
     points = materialize(profiles).withColumn("means", array_to_vector(means))
     if points.isEmpty():
@@ -46,9 +49,11 @@ def cluster_styles(profiles: DataFrame, styles: int = STYLES) -> DataFrame:
     scaler = StandardScaler(inputCol="means", outputCol="features", withMean=True)
     scaled = scaler.fit(points).transform(points)
     attempts = (
-        KMeans(k=styles, seed=seed, tol=CENTRE_TOLERANCE, maxIter=200, initSteps=4, predictionCol="cluster")
+        KMeans(k=styles, seed=seed, tol=CENTRE_TOLERANCE, maxIter=200, initSteps=4)
         for seed in range(RESTARTS)
     )
     models = run_together(profiles.sparkSession, *(partial(kmeans.fit, scaled) for kmeans in attempts))
     best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(scaled).select(*profiles.columns, "cluster")
+    centres = [tuple(centre) for centre in best.clusterCenters()]
+    numbers = F.lit([sorted(centres).index(centre) for centre in centres])
+    return best.transform(scaled).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster"))

@@ -17,7 +17,7 @@ from touchline.models.staging import STAGED_COLUMNS
 from touchline.operators.dedupe import latest_wins
 from touchline.operators.joins import attach, stack
 from touchline.schemas import MATCH, SLICE
-from touchline.scratch import materialize
+from touchline.scratch import Scratch, materialize
 from touchline.settings import GOALS_RANGE, ODDS_RANGE
 from touchline.sources.feed_audit import gate_loads
 
@@ -65,7 +65,8 @@ def score_loads(raw: DataFrame, landed: DataFrame, threshold: float = SUSPECT_SC
 
     `is_suspect` is true for a load that the date gate accepts although it scores above `threshold`.
     """
-    summaries = materialize(_summaries(_observations(raw, landed)))
+    with Scratch(raw.sparkSession, "suspect-loads") as scratch:
+        summaries = materialize(_summaries(_observations(raw, landed, scratch)))
     history, loads = summaries.where("_loaded_at IS NULL"), summaries.where("_loaded_at IS NOT NULL")
     divisions = history.groupBy("div_code", "signal").agg(
         *named(
@@ -92,9 +93,8 @@ def score_loads(raw: DataFrame, landed: DataFrame, threshold: float = SUSPECT_SC
     doubt = f"coalesce(between_seasons / seasons + {scatter} / seen, between_divisions)"
     error = f"sqrt({scatter} / matches + between_seasons + slack * slack + {doubt})"
     compared = attach(attach(loads, divisions, ["div_code", "signal"]), overall, ["signal"], "inner")
-    scored = compared.select(
-        *_LOAD, "signal", *named(observed="mean", expected=expected, score=f"abs(mean - {expected}) / {error}")
-    )
+    score = f"abs(mean - {expected}) / {error}"
+    scored = compared.select(*_LOAD, "signal", *named(observed="mean", expected=expected, score=score))
 
     verdicts = gate_loads(landed).select(*_LOAD, "row_count", "verdict")
     is_suspect = f"verdict = 'accepted' AND coalesce(score > {threshold}, false)"
@@ -102,21 +102,21 @@ def score_loads(raw: DataFrame, landed: DataFrame, threshold: float = SUSPECT_SC
     return report.select("*", *named(is_suspect=is_suspect))
 
 
-def _observations(raw: DataFrame, landed: DataFrame) -> DataFrame:
+def _observations(raw: DataFrame, landed: DataFrame, scratch: Scratch) -> DataFrame:
     """The matches of every load, and with a null `_loaded_at` those of every stored slice.
 
     A load also has one row that stands for the stored matches it omits; `weight` is their number.
     """
     match = [*SLICE, *MATCH]
     versions = _measures(raw.where(is_valid_season("season")))
-    stored = materialize(latest_wins(versions, match, ["_loaded_at", *versions.columns]))
-    arrived = _measures(landed)
+    stored = scratch.keep(latest_wins(versions, match, ["_loaded_at", *versions.columns]))
 
     familiar = stored.selectExpr("div_code", "home_team", "true AS is_known").distinct()
     scores = stored.selectExpr(*match, "struct(home_goals, away_goals) AS stored_score")
     sizes = stored.groupBy(*SLICE).agg(*named(stored_matches="count(*)"))
-    loads = attach(attach(attach(arrived, scores, match), familiar, ["div_code", "home_team"]), sizes, SLICE)
-    loads = materialize(loads)
+    loads = attach(_measures(landed), scores, match)
+    loads = attach(loads, familiar, ["div_code", "home_team"])
+    loads = scratch.keep(attach(loads, sizes, SLICE))
 
     # Only a reload can be held to the stored teams: a new season brings promoted ones.
     reloaded = loads.select(
@@ -162,9 +162,8 @@ def _measures(rows: DataFrame) -> DataFrame:
 
 def _summaries(observations: DataFrame) -> DataFrame:
     """Per load and signal: the matches that show it, and its mean and variance among them."""
-    values = observations.select(
-        *_LOAD, "weight", *named(**{name: f"CAST({signal.value} AS DOUBLE)" for name, signal in SIGNALS.items()})
-    )
+    numbers = {name: f"CAST({signal.value} AS DOUBLE)" for name, signal in SIGNALS.items()}
+    values = observations.select(*_LOAD, "weight", *named(**numbers))
     moments = (
         {
             "signal": literal(name),

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from touchline.operators.dedupe import descending
 from touchline.operators.joins import attach
 from touchline.operators.skew import HotKeys
+from touchline.scratch import materialize
 
 
 def rank_by_tally(
@@ -36,7 +37,7 @@ def rank_within(
         return rows.selectExpr("*", f"{rank} AS {name}")
 
     record = [*group, *scores]
-    tallied = _tally_ranks(rows.where(hot.predicate), group, record, scores, "_tallied")
+    tallied = materialize(_tally_ranks(rows.where(hot.predicate), group, record, scores, "_tallied"))
     # Rows that already have their rank are scattered, and pass through the window unchanged.
     salt = f"if(_tallied IS NULL, 0, hash({', '.join(rows.columns)}))"
     rank = f"rank() OVER (PARTITION BY {', '.join(group)}, {salt} ORDER BY {order})"

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import attach
@@ -43,14 +43,19 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(f"{digest} IN ({digests})", ceil(heaviest[0].size / limit))
 
 
+def task_group_rows(spark: SparkSession) -> int:
+    """`spark.touchline.taskGroupRows`: the most rows that one task may hold in memory at once."""
+    return int_setting(spark, "taskGroupRows", TASK_GROUP_ROWS)
+
+
 def split_by_group_size(
     rows: DataFrame, group: Sequence[str], scratch: Scratch
 ) -> tuple[DataFrame, DataFrame | None]:
     """The rows of groups that fit in one task's memory, and those of the others (None if none).
 
-    The limit is `spark.touchline.taskGroupRows`. `rows` is read several times.
+    `rows` is read several times.
     """
-    limit = int_setting(rows.sparkSession, "taskGroupRows", TASK_GROUP_ROWS)
+    limit = task_group_rows(rows.sparkSession)
     large = scratch.keep(rows.groupBy(*group).count().where(f"count > {limit}").drop("count"))
     if large.isEmpty():
         return rows, None

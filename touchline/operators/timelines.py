@@ -15,6 +15,7 @@ from touchline.functions.columns import named
 from touchline.operators.dedupe import descending, top_rows
 from touchline.operators.joins import attach, stack
 from touchline.operators.skew import HotKeys, find_hot_keys
+from touchline.scratch import materialize
 
 MAX_SEGMENTS_PER_DAY = 1024
 
@@ -80,7 +81,8 @@ class Timeline:
             "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         )
         carried = {f"_carried_{name}": f"{function}({name}) OVER ({earlier})" for name in values}
-        carries = (
+        # Stored, the carries have a known size and can be broadcast, sparing the rows a shuffle.
+        carries = materialize(
             segmented.where(self.hot.predicate)
             .groupBy(*scope, "_segment")
             .agg(*named(**calls))
@@ -104,8 +106,9 @@ class Timeline:
         segment = [self.key, "_segment"]
         others = [name for name in segmented.columns if name not in (*segment, *self.order)]
         row = f"struct({', '.join([*self.order, *others])})"
+        hot_rows = segmented.where(self.hot.predicate)
         tails = (
-            top_rows(segmented.where(self.hot.predicate), segment, descending(self.order), length, "_place")
+            top_rows(hot_rows, segment, descending(self.order), length, "_place")
             .groupBy(*segment)
             .agg(*named(tail=f"sort_array(collect_list({row}), false)"))
         )

@@ -10,6 +10,7 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.seasons import JULY_TO_JUNE, SeasonWindow
 from touchline.models.dimensions import season_dimension, team_dimension
 from touchline.models.facts import team_match_fact
 from touchline.models.form import team_form
@@ -54,10 +55,11 @@ REBUILT: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 @dataclass(frozen=True)
 class Checks:
-    """The checks of a build, and the tables other than models that they read."""
+    """The checks of a build, the tables other than models that they read, and the season's days."""
 
     suite: Sequence[Check] = ()
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    window: SeasonWindow = JULY_TO_JUNE
 
     @classmethod
     def standard(
@@ -66,14 +68,15 @@ class Checks:
         official_standings: DataFrame | None,
         current_season: str = CURRENT_SEASON,
         min_season_matches: int = MIN_SEASON_MATCHES,
+        window: SeasonWindow = JULY_TO_JUNE,
     ) -> Self:
         """The forty checks, less the one that needs the divisions or the seed if that is None."""
         given = {"divisions": divisions, "official_standings": official_standings}
         tables = {name: rows for name, rows in given.items() if rows is not None}
         for name in given.keys() - tables.keys():
             log.warning("no %s were given, so the check against them is left out", name)
-        suite = [*staging_suite(), *mart_suite(current_season, min_season_matches)]
-        return cls([check for check in suite if check.needs in (None, *tables)], tables)
+        suite = [*staging_suite(window), *mart_suite(current_season, min_season_matches)]
+        return cls([check for check in suite if check.needs in (None, *tables)], tables, window)
 
 
 @dataclass(frozen=True)
@@ -82,8 +85,9 @@ class BuildOptions:
 
     checks: what each model is tested with after it is built.
     stop_on_failure: a failed check blocks everything downstream, instead of only being reported.
-    quarantine: staged matches that break a row-level check are set aside. Needs `divisions`.
+    quarantine: staged matches that break a row-level check are set aside.
     models: the models to build. Others are read as they are stored.
+    full_refresh, lookback_days, before_merge: as in `build_fact`.
     """
 
     checks: Checks = Checks()
@@ -94,6 +98,10 @@ class BuildOptions:
     lookback_days: int = LOOKBACK_DAYS
     before_merge: MergeObserver | None = None
 
+    def __post_init__(self) -> None:
+        if self.quarantine and "divisions" not in self.checks.tables:
+            raise ValueError("quarantine needs the table of accepted divisions")
+
 
 class CheckOutcome(NamedTuple):
     model: str
@@ -207,7 +215,8 @@ class _Build:
         staged = self.scratch.keep(self.target.publish_staging(self.raw.path))
         if not self.options.quarantine:
             return staged
-        clean = self.target.store_quarantine(*split_quarantine(staged, self._table("divisions")))
+        parts = split_quarantine(staged, self._table("divisions"), self.options.checks.window)
+        clean = self.target.store_quarantine(*parts)
         clean.createOrReplaceTempView(f"`{self.target.staging_view}`")
         return clean
 

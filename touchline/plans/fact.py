@@ -49,8 +49,9 @@ def build_fact(
             target.fact.overwrite(match_fact(stage_matches(raw) if staged is None else staged))
         else:
             mark = _newest_load_before(target, invocation) - timedelta(days=lookback_days)
-            recent = stage_recent(raw, mark) if staged is None else after_watermark(staged, "_loaded_at", mark)
-            source = match_fact(recent)
+            source = match_fact(
+                stage_recent(raw, mark) if staged is None else after_watermark(staged, "_loaded_at", mark)
+            )
             if before_merge:
                 before_merge(target.fact.read(), source)
             target.fact.upsert(source)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import literal, named
 from touchline.models.derived import Models
+from touchline.models.register import register_standings
 from touchline.operators.incremental import merge_metrics
 from touchline.operators.joins import stack
 from touchline.plans import load, maintenance, sandbox
@@ -19,7 +20,6 @@ from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import RawZone, with_landed
 from touchline.plans.sandbox import FIRST_RUN, NEXT_RUN
 from touchline.plans.target import Target, compare_targets, publish_head_to_head
-from touchline.quality.register import register_standings
 from touchline.scratch import materialize
 from touchline.session import run_together
 from touchline.sources.feed_audit import gate_downloads

@@ -1,6 +1,6 @@
 """Ready-made checks and monitors. Each takes a session and a folder of input tables."""
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,21 +10,19 @@ from touchline.models.derived import Models
 from touchline.models.dimensions import season_dimension, team_dimension
 from touchline.models.facts import match_fact, team_match_fact
 from touchline.models.form import team_form
+from touchline.models.register import register_standings
 from touchline.models.standings import league_standings, standings_totals
 from touchline.operators import incremental
 from touchline.operators.joins import stack
 from touchline.plans.preview import MergePreview
 from touchline.plans.raw_zone import newest_loads
 from touchline.plans.target import Target
-from touchline.quality import changes, faults, freshness, profiling, register, rules, suite
+from touchline.quality import changes, faults, freshness, profiling, reconciliation, rules, suite
 from touchline.quality.checks import run_checks
 from touchline.schemas import LOAD_STAMP, MATCH, RESULT_CODES, SLICE
 from touchline.scratch import materialize
 from touchline.session import run_together
-from touchline.sources.inputs import Inputs
-
-# The morning after the last stored load: the moment at which the monitors report by default.
-MONITORED_AT = datetime(2026, 12, 15, 6, tzinfo=UTC)
+from touchline.sources.inputs import RAW_AS_OF, Inputs
 
 
 def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +111,7 @@ def check_league_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def official_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register's tables, published as the CSV seed and loaded back as a typed table."""
-    standings = register.register_standings(Inputs(spark, data_dir).fixtures)
+    standings = register_standings(Inputs(spark, data_dir).fixtures)
     return Target.in_scratch(spark).seed_official_standings(standings)
 
 
@@ -121,7 +119,7 @@ def check_against_official(spark: SparkSession, data_dir: str) -> DataFrame:
     """The teams whose computed standing differs from the official one."""
     models = Models(Inputs(spark, data_dir).raw)
     official = official_standings(spark, data_dir)
-    return register.against_official(models.standings, models.teams, official)
+    return reconciliation.against_official(models.standings, models.teams, official)
 
 
 def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,12 +139,12 @@ def check_layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.layer_row_counts(preview.raw, staged, fact, team_match_fact(fact))
 
 
-def load_freshness(spark: SparkSession, data_dir: str, as_of: datetime = MONITORED_AT) -> DataFrame:
+def load_freshness(spark: SparkSession, data_dir: str, as_of: datetime = RAW_AS_OF) -> DataFrame:
     """The age of the newest load, for the whole raw table and per division."""
     return freshness.load_ages(Inputs(spark, data_dir).raw, as_of)
 
 
-def event_freshness(spark: SparkSession, data_dir: str, as_of: datetime = MONITORED_AT) -> DataFrame:
+def event_freshness(spark: SparkSession, data_dir: str, as_of: datetime = RAW_AS_OF) -> DataFrame:
     """Per division, whether a lack of new matches is due to the loader, the source or a break."""
     inputs = Inputs(spark, data_dir)
     staged = staging.stage_matches(inputs.raw, staging.THROUGH_SLICE)
@@ -157,13 +155,13 @@ def slice_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each slice's match count against the fixture calendar, to catch half-loaded slices."""
     inputs = Inputs(spark, data_dir)
     staged = staging.stage_matches(inputs.raw, staging.THROUGH_SLICE)
-    return register.completeness(staged, inputs.fixtures)
+    return reconciliation.completeness(staged, inputs.fixtures)
 
 
 def score_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches on which the feed and the leagues' register disagree."""
     inputs = Inputs(spark, data_dir)
-    return register.score_differences(Models(inputs.raw).staged, inputs.fixtures)
+    return reconciliation.score_differences(Models(inputs.raw).staged, inputs.fixtures)
 
 
 def cast_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:

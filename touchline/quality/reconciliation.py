@@ -3,52 +3,10 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
-from touchline.functions.results import match_points, result_of_score
 from touchline.models.dimensions import team_appearances, with_team_names
-from touchline.models.standings import with_position
-from touchline.operators.dedupe import latest_wins
-from touchline.operators.sides import mirror_unpivot
+from touchline.models.register import official_scores, trimmed_fixtures
 from touchline.quality.rules import disagreements
-from touchline.schemas import GOAL_COLUMNS, MATCH, OFFICIAL_STANDINGS_SCHEMA, SLICE
-
-
-def trimmed_fixtures(fixtures: DataFrame) -> DataFrame:
-    """The register with its team names trimmed as staging trims them."""
-    return fixtures.selectExpr(
-        "* EXCEPT (home_team, away_team)",
-        "trim(home_team) AS home_team",
-        "trim(away_team) AS away_team",
-    )
-
-
-def official_scores(fixtures: DataFrame) -> DataFrame:
-    """The score that counts for each match of each slice: its last complete entry."""
-    complete = trimmed_fixtures(fixtures).dropna(subset=[*MATCH, *GOAL_COLUMNS])
-    latest = latest_wins(complete, [*MATCH, *SLICE], ["fixture_id"])
-    return latest.select(*SLICE, *MATCH, *GOAL_COLUMNS)
-
-
-def register_standings(fixtures: DataFrame) -> DataFrame:
-    """The tables that follow from the register's scores, in the form of the standings seed."""
-    result = result_of_score(*GOAL_COLUMNS)
-    sides = mirror_unpivot(
-        official_scores(fixtures),
-        shared=SLICE,
-        mirrored={
-            "team_name": ("home_team", "away_team"),
-            "scored": ("home_goals", "away_goals"),
-            "conceded": ("away_goals", "home_goals"),
-            "earned": (match_points(result, "H"), match_points(result, "A")),
-        },
-    )
-    totals = sides.groupBy(*SLICE, "team_name").agg(
-        *named(
-            points="sum(earned)",
-            goal_difference="sum(scored) - sum(conceded)",
-            goals_for="sum(scored)",
-        )
-    )
-    return with_position(totals, team="team_name").select(*OFFICIAL_STANDINGS_SCHEMA.names)
+from touchline.schemas import GOAL_COLUMNS, MATCH, SLICE
 
 
 def against_official(standings: DataFrame, teams: DataFrame, official: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from touchline import settings
 from touchline.functions.seasons import JULY_TO_JUNE, SeasonWindow
 from touchline.quality import rules
 from touchline.quality.checks import WHOLE_TABLE, Check, Tables
-from touchline.quality.register import against_official
+from touchline.quality.reconciliation import against_official
 from touchline.schemas import GOAL_COLUMNS, MATCH, RESULT_CODES, SLICE
 
 FACT_RANGES = {"home_goals": settings.GOALS_RANGE, "odds_home": settings.ODDS_RANGE}

@@ -15,6 +15,8 @@ PREFERRED_SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Match rows compress about twenty-fold, so even a few megabytes are worth several tasks.
     "spark.sql.files.openCostInBytes": "128k",
+    # The JVM only interprets a longer method, which is slower than not fusing the stage at all.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -1,5 +1,6 @@
 """A folder of input tables, each stored as `<name>.parquet` and read with its declared schema."""
 
+from datetime import UTC, datetime
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,11 @@ from touchline import schemas
 from touchline.session import apply_preferred_settings
 from touchline.sources.parquet import ParquetTable
 
+# The ready-made queries do not read the clock. By default they take the raw table as of the first
+# of these mornings, and the landed loads and requests as what arrived until the second.
+RAW_AS_OF = datetime(2026, 12, 15, 6, tzinfo=UTC)
+ARRIVALS_AS_OF = datetime(2026, 12, 29, 6, tzinfo=UTC)
+
 
 class Inputs:
     """The tables that the ready-made queries start from. They are never written to."""

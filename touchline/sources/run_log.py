@@ -28,7 +28,11 @@ class RunLog(ParquetTable):
         self.target = target
 
     def read(self) -> DataFrame:
-        return super().read() if self.exists() else small_frame(self.spark, [], RUN_LOG_SCHEMA)
+        return super().read().drop("entry") if self.exists() else small_frame(self.spark, [], RUN_LOG_SCHEMA)
+
+    def append(self, rows: DataFrame) -> None:
+        # In a shared folder, the next append would also commit what an interrupted one left behind.
+        rows.write.parquet(f"{self.path}/entry={uuid.uuid4()}")
 
     def record(self, model: str, table: DataFrame, invocation: Invocation) -> None:
         """Append the row for a build of `model` that has just been written as `table`."""

@@ -11,9 +11,10 @@ from touchline.operators.joins import stack
 from touchline.scratch import Scratch
 from touchline.settings import FORM_MATCHES
 from touchline.sources.keyed_table import KeyedTable, Layout
-from touchline.streaming.job import StreamJob
+from touchline.streaming.job import SEED_BATCH, StreamJob
 
 TEAM = ("team_key", "team_name")
+TEAM_MATCH = ("team_key", *TEAM_TIMELINE.order)
 TEAM_LAYOUT = Layout(keys=("team_key",), sort_by=("team_key",), bucket_by="team_key")
 OUTCOME = ("goals_for", "goals_against", "points", "result")
 
@@ -29,6 +30,10 @@ class FormStream(StreamJob):
         super().__init__(spark, folder)
         self.form = KeyedTable(spark, f"{self.folder}/team_form", TEAM_LAYOUT)
 
+    def seed(self, raw: DataFrame) -> None:
+        if not self.form.exists():
+            self.apply_batch(raw, SEED_BATCH)
+
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with self.form.locked(), Scratch(self.spark, "form-batch") as scratch:
             recent = scratch.keep(_most_recent(_team_matches(batch)))
@@ -36,7 +41,7 @@ class FormStream(StreamJob):
                 held = self.form.lookup(recent).selectExpr(*TEAM, "inline(matches)")
                 # At most ten rows per team, so one shuffle by team serves all the steps that follow.
                 contenders = stack(held, recent).repartition("team_key")
-                recent = _most_recent(latest_wins(contenders, ["team_key", *TEAM_TIMELINE.order], ["version"]))
+                recent = _most_recent(latest_wins(contenders, TEAM_MATCH, ["version"]))
             self.form.upsert(_form(recent))
 
     def result(self) -> DataFrame:

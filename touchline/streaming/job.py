@@ -10,6 +10,9 @@ from touchline.filesystem import FileSystem
 from touchline.schemas import RAW_SCHEMA
 from touchline.scratch import scratch_path
 
+# The number under which a seed is applied. It precedes every batch of the stream.
+SEED_BATCH = -1
+
 REPLAY_DELIVERIES = 3
 
 
@@ -27,6 +30,9 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder.rstrip("/")
 
+    def seed(self, raw: DataFrame) -> None:
+        """Take in raw rows that were loaded before the stream began, if the job builds on them."""
+
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output `apply_batch` receives."""
         return stream

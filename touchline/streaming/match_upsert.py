@@ -9,7 +9,7 @@ from touchline.operators.joins import stack
 from touchline.plans.target import FACT_LAYOUT
 from touchline.scratch import Scratch
 from touchline.sources.keyed_table import KeyedTable
-from touchline.streaming.job import StreamJob
+from touchline.streaming.job import SEED_BATCH, StreamJob
 
 
 class MatchUpsertStream(StreamJob):
@@ -23,20 +23,17 @@ class MatchUpsertStream(StreamJob):
         self.fact = KeyedTable(spark, f"{self.folder}/fct_match", FACT_LAYOUT)
 
     def seed(self, raw: DataFrame) -> None:
-        """Take in the rows that were loaded before the stream began."""
-        self._absorb(raw)
+        if not self.fact.exists():
+            self.apply_batch(raw, SEED_BATCH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._absorb(batch)
-
-    def result(self) -> DataFrame:
-        return self.fact.read().drop("_source_file")
-
-    def _absorb(self, raw: DataFrame) -> None:
-        winners = match_fact(stage_matches(raw), keep=["_source_file"])
+        winners = match_fact(stage_matches(batch), keep=["_source_file"])
         with self.fact.locked(), Scratch(self.spark, "match-batch") as scratch:
             if self.fact.exists():
                 arrived = scratch.keep(winners)
                 contenders = stack(self.fact.lookup(arrived), arrived)
                 winners = latest_wins(contenders, ["match_key"], precedence(arrived.columns))
             self.fact.upsert(winners)
+
+    def result(self) -> DataFrame:
+        return self.fact.read().drop("_source_file")

@@ -9,80 +9,83 @@ from touchline.functions.columns import named, one_of
 from touchline.schemas import RESULT_CODES
 from touchline.settings import ERROR_AFTER, WARN_AFTER
 from touchline.sources.keyed_table import KeyedTable, Layout
-from touchline.streaming.job import StreamJob
+from touchline.streaming.job import SEED_BATCH, StreamJob
 
-DIVISION_DAY_LAYOUT = Layout(
-    keys=("div_code", "window_start"),
-    sort_by=("div_code", "window_start"),
-    period=f"year({dates.utc_date('window_start')})",
-    bucket_by="div_code",
-)
 
+class LoadVolumeStream(StreamJob):
+    """Rows, undated rows and unusable results per division and UTC day of loading.
 
-class _DailyMonitor(StreamJob):
-    """Aggregates the stream per division and UTC day of loading.
-
-    The running aggregates live in Spark's state store. Each batch emits the days that it changed
-    with their totals so far, so storing a batch twice does no harm.
+    The running counts live in Spark's state store. Each batch emits the days that it changed with
+    their totals so far, so storing a batch twice does no harm.
     """
 
     output_mode = "update"
-    aggregates: dict[str, str]
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.days = KeyedTable(spark, f"{self.folder}/days", DIVISION_DAY_LAYOUT)
+        self.days = KeyedTable(spark, f"{self.folder}/days", _by_division_and("window_start"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        day = named(window_start=dates.utc_day_start("_loaded_at"))
-        return stream.groupBy("div_code", *day).agg(*named(**self.aggregates))
+        return stream.groupBy("div_code", *named(window_start=dates.utc_day_start("_loaded_at"))).agg(
+            *named(
+                row_count="count(*)",
+                undated_rows="count_if(match_date IS NULL)",
+                bad_result_rows=f"count_if({one_of('ft_result', RESULT_CODES)} IS NOT TRUE)",
+                latest_match_date="max(match_date)",
+            )
+        )
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.days.upsert(batch)
 
-
-class LoadVolumeStream(_DailyMonitor):
-    """Rows, undated rows and unusable results per division and day."""
-
-    aggregates = {
-        "row_count": "count(*)",
-        "undated_rows": "count_if(match_date IS NULL)",
-        "bad_result_rows": f"count_if({one_of('ft_result', RESULT_CODES)} IS NOT TRUE)",
-        "latest_match_date": "max(match_date)",
-    }
-
     def result(self) -> DataFrame:
         return self.days.read()
 
 
-class LoadGapStream(_DailyMonitor):
+class LoadGapStream(StreamJob):
     """The periods up to `as_of` in which a division went without a load for too long.
 
-    The limits are at least a day, so only each day's first and last load can bound such a period.
-    A late row inside a gap splits it, which withdraws the earlier finding.
+    The job stores each division's load times and reads the gaps off them. A late row inside a gap
+    thus splits it, and the same checkpoint can be resumed with a later `as_of`.
     """
 
-    aggregates = {"first_load": "min(_loaded_at)", "last_load": "max(_loaded_at)"}
-
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime):
         super().__init__(spark, folder)
-        self._as_of = dates.timestamp_literal(as_of)
+        self.as_of = as_of
+        self.loads = KeyedTable(spark, f"{self.folder}/loads", _by_division_and("_loaded_at"))
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return super().prepare(stream.where(f"_loaded_at <= {self._as_of}"))
+    def seed(self, raw: DataFrame) -> None:
+        if not self.loads.exists():
+            self.apply_batch(raw, SEED_BATCH)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.loads.upsert(batch.select("div_code", "_loaded_at").distinct())
 
     def result(self) -> DataFrame:
         def lasts_over(limit: timedelta) -> str:
             return f"{dates.micros_between('gap_start', 'gap_end')} > {limit // dates.MICROSECOND}"
 
-        following = "lead(first_load) OVER (PARTITION BY div_code ORDER BY window_start)"
-        gaps = self.days.read().select(
+        # The limits are longer than a day, so only a day's first and last load can bound a gap.
+        as_of = dates.timestamp_literal(self.as_of)
+        days = (
+            self.loads.read()
+            .where(f"_loaded_at <= {as_of}")
+            .groupBy("div_code", *named(day=dates.utc_date("_loaded_at")))
+            .agg(*named(first_load="min(_loaded_at)", last_load="max(_loaded_at)"))
+        )
+        following = "lead(first_load) OVER (PARTITION BY div_code ORDER BY day)"
+        gaps = days.select(
             "div_code",
             *named(
                 gap_start="last_load",
-                gap_end=f"coalesce({following}, {self._as_of})",
+                gap_end=f"coalesce({following}, {as_of})",
                 is_open=f"{following} IS NULL",
             ),
         )
         status = f"if({lasts_over(ERROR_AFTER)}, 'error', 'warn')"
         return gaps.where(lasts_over(WARN_AFTER)).select("*", *named(status=status))
+
+
+def _by_division_and(moment: str) -> Layout:
+    keys = ("div_code", moment)
+    return Layout(keys, sort_by=keys, period=f"year({dates.utc_date(moment)})", bucket_by="div_code")

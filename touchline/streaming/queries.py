@@ -8,9 +8,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.plans.raw_zone import RawZone
-from touchline.quality.queries import MONITORED_AT
 from touchline.scratch import scratch_path
-from touchline.sources.inputs import Inputs
+from touchline.sources.inputs import RAW_AS_OF, Inputs
 from touchline.streaming.feed_load import FeedLoadStream
 from touchline.streaming.form import FormStream
 from touchline.streaming.job import replay
@@ -54,7 +53,7 @@ def stream_load_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay(LoadVolumeStream(spark, scratch_path(spark, "stream")), landed)
 
 
-def stream_load_gaps(spark: SparkSession, data_dir: str, as_of: datetime = MONITORED_AT) -> DataFrame:
+def stream_load_gaps(spark: SparkSession, data_dir: str, as_of: datetime = RAW_AS_OF) -> DataFrame:
     """The periods in which a division received no load for longer than the freshness limits."""
     raw = Inputs(spark, data_dir).raw
     return replay(LoadGapStream(spark, scratch_path(spark, "stream"), as_of), raw)

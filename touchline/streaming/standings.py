@@ -12,9 +12,7 @@ from touchline.schemas import MATCH, SLICE
 from touchline.scratch import Scratch
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.parquet import ParquetTable
-from touchline.streaming.job import StreamJob
-
-SEED_BATCH = -1
+from touchline.streaming.job import SEED_BATCH, StreamJob
 
 # What one team-match adds to a team's line. Known scores are counted, so that a goal total can
 # return to null when its last score is taken back.
@@ -45,7 +43,6 @@ class StandingsStream(StreamJob):
         self.standings = KeyedTable(spark, f"{self.folder}/league_table", SLICE_LAYOUT)
 
     def seed(self, raw: DataFrame) -> None:
-        """Take in the rows that were loaded before the stream began, unless it has begun."""
         if not self.standings.exists():
             self.apply_batch(raw, SEED_BATCH)
 
