@@ -38,7 +38,7 @@ def table(spark, tmp_path) -> KeyedTable:
 
 
 @pytest.mark.parametrize("broadcast_limit", [keyed_table.BROADCAST_KEY_BYTES, 0])
-def test_an_upsert_replaces_whole_keys_and_rewrites_only_their_partitions(spark, table, monkeypatch, broadcast_limit):
+def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, table, monkeypatch, broadcast_limit):
     monkeypatch.setattr(keyed_table, "BROADCAST_KEY_BYTES", broadcast_limit)
     other_season = data_files(f"{table.path}/_period=2001")
     table.upsert(raw_frame(spark, *RELOADED))
