@@ -15,6 +15,9 @@ from touchline.functions.columns import named
 from touchline.operators.skew import split_by_group_size
 from touchline.scratch import Scratch, materialize
 
+# Most groups are tiny, so a task solves them together, in batches of about this many edges.
+BATCH_ROWS = 20_000
+
 
 def solve_neighbour_system(
     edges: DataFrame, group: Sequence[str], ridge: float, tolerance: float = 1e-7
@@ -22,8 +25,8 @@ def solve_neighbour_system(
     """(group, node, value), with every value within `tolerance` of the exact solution.
 
     `edges` is a stored table of (group, node, neighbour, weight, load) that lists each link from
-    both ends with the same weight. Groups that fit in a task are solved there, independently of
-    each other. The rest are solved together by joins that spread over the whole cluster.
+    both ends with the same weight. Groups that fit in a task are solved there, and the rest by
+    joins that spread over the whole cluster.
     """
     with Scratch(edges.sparkSession, "linear-system") as scratch:
         small, large = split_by_group_size(edges, group, scratch)
@@ -35,9 +38,10 @@ def solve_neighbour_system(
 
 
 def _solve_in_tasks(edges: DataFrame, group: list[str], ridge: float, tolerance: float) -> DataFrame:
-    def solve(key: tuple, links: pd.DataFrame) -> pd.DataFrame:
-        node, names = pd.factorize(links["node"])
-        neighbour = names.get_indexer(links["neighbour"])
+    def solve(links: pd.DataFrame) -> pd.DataFrame:
+        own, other = (pd.MultiIndex.from_frame(links[[*group, end]]) for end in ("node", "neighbour"))
+        names = own.unique()
+        node, neighbour = names.get_indexer(own), names.get_indexer(other)
         weight = links["weight"].to_numpy(float)
         diagonal = ridge + np.bincount(node, weight)
 
@@ -52,11 +56,12 @@ def _solve_in_tasks(edges: DataFrame, group: list[str], ridge: float, tolerance:
             residual -= step * response
             energy, previous = residual @ (residual / diagonal), energy
             direction = residual / diagonal + energy / previous * direction
-        return pd.DataFrame({**dict(zip(group, key, strict=True)), "node": names, "value": value})
+        return names.to_frame(index=False).assign(value=value)
 
     schema = edges.selectExpr(*group, "node", "0D AS value").schema
-    links = edges.select(*group, "node", "neighbour", "weight", "load")
-    return links.groupBy(*group).applyInPandas(solve, schema)
+    batch = f"pmod(xxhash64({', '.join(group)}), {edges.count() // BATCH_ROWS + 1}) AS batch"
+    links = edges.selectExpr(*group, "node", "neighbour", "weight", "load", batch)
+    return links.groupBy("batch").applyInPandas(solve, schema)
 
 
 def _solve_by_joins(

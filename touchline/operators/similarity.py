@@ -4,36 +4,42 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from touchline.scratch import materialize
+
 
 def one_edit_pairs(rows: DataFrame, group: Sequence[str], member: str, text: str) -> DataFrame:
     """The pairs of members in a group whose `text` is equal or one edit apart.
 
     An edit inserts, deletes or replaces one code point. `rows` has one row per group and member.
-    Gives the group, the two rows' other columns as the structs `a` and `b` (`a` has the lesser
-    member) and their `distance`.
+    Gives the group, the two rows as the structs `a` and `b` (`a` has the lesser member) and their
+    `distance`.
 
     Each text is filed under every pattern made by putting a wildcard on or between its characters.
     Two texts share a pattern exactly when they are within one edit, so the join produces real
-    pairs only and its size does not depend on the size of the group.
+    pairs only and its size does not depend on the size of the group. Only hashes are shuffled for
+    it, and the pairs that they suggest are then verified.
     """
+    scope = ", ".join(group)
+    entries = materialize(rows).selectExpr("*", f"xxhash64({scope}, {member}) AS _id", "struct(*) AS _row")
 
     def patterns(last: str, covered: int) -> str:
         around = f"left({text}, place), place, substring({text}, place + {1 + covered})"
-        return f"transform(sequence(0, {last}), place -> xxhash64({around}))"
+        return f"transform(sequence(0, {last}), place -> xxhash64({scope}, {around}))"
 
     on_characters = patterns(f"greatest(length({text}) - 1, 0)", covered=1)
     between_characters = patterns(f"length({text})", covered=0)
-    others = ", ".join(column for column in rows.columns if column not in group)
-    filed = rows.selectExpr(
-        *group,
-        f"struct({others}) AS a",
-        f"explode(concat({on_characters}, {between_characters})) AS pattern",
-    )
-    return (
-        filed.join(filed.withColumnRenamed("a", "b"), [*group, "pattern"])
-        .where(f"a.{member} < b.{member}")
-        .select(*group, "a", "b")
+    filed = entries.selectExpr("_id", f"explode(concat({on_characters}, {between_characters}))")
+    pairs = (
+        filed.toDF("first", "pattern")
+        .join(filed.toDF("second", "pattern"), "pattern")
+        .where("first != second")
+        .drop("pattern")
         .distinct()
-        .selectExpr("*", f"levenshtein(a.{text}, b.{text}, 1) AS distance")
-        .where("distance >= 0")
     )
+    for side, name in (("first", "a"), ("second", "b")):
+        pairs = pairs.join(entries.selectExpr(f"_id AS {side}", f"_row AS {name}"), side)
+
+    ordered = " AND ".join([*(f"a.{column} <=> b.{column}" for column in group), f"a.{member} < b.{member}"])
+    distance = f"levenshtein(a.{text}, b.{text}, 1) AS distance"
+    verified = pairs.where(ordered).selectExpr(*(f"a.{column}" for column in group), "a", "b", distance)
+    return verified.where("distance >= 0")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions.columns import literal, named
 from touchline.models import staging
 from touchline.models.derived import Models
-from touchline.models.dimensions import season_dimension, team_dimension
+from touchline.models.dimensions import season_dimension
 from touchline.models.facts import match_fact, team_match_fact
 from touchline.models.form import team_form
 from touchline.models.register import register_standings
@@ -19,7 +19,7 @@ from touchline.plans.raw_zone import newest_loads
 from touchline.plans.target import Target
 from touchline.quality import changes, faults, freshness, profiling, reconciliation, rules, suite
 from touchline.quality.checks import run_checks
-from touchline.schemas import LOAD_STAMP, MATCH, RESULT_CODES, SLICE
+from touchline.schemas import LOAD_STAMP, MATCH, RESULT_CODES, SLICE, STATISTIC_COLUMNS
 from touchline.scratch import materialize
 from touchline.session import run_together
 from touchline.sources.inputs import RAW_AS_OF, Inputs
@@ -39,9 +39,12 @@ def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure count of each of the twenty-five checks on the marts."""
     raw = Inputs(spark, data_dir).raw
-    staged, official = run_together(
+    # No check looks at a statistic, or at any odds but the home side's.
+    checked = staging.stage_matches(raw, through="odds_home").drop(*STATISTIC_COLUMNS)
+    staged, teams, official = run_together(
         spark,
-        lambda: materialize(staging.stage_matches(raw)),
+        lambda: materialize(checked),
+        lambda: materialize(Models(raw).teams),
         lambda: official_standings(spark, data_dir),
     )
     fact = match_fact(staged)
@@ -49,7 +52,7 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = {
         "stg_matches": staged,
         "dim_season": season_dimension(staged),
-        "dim_team": team_dimension(staged),
+        "dim_team": teams,
         "fct_match": fact,
         "fct_team_match": team_matches,
         "fct_team_form": team_form(team_matches),

@@ -13,7 +13,7 @@ Spark prefers to the data files' own, so a new column needs no rewrite.
 import io
 import json
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Self
@@ -73,12 +73,13 @@ class Definition:
     def to_bytes(self) -> bytes:
         properties = {_SCHEMA_PROPERTY: self.schema.json(), _BUCKETS_PROPERTY: str(self.buckets)}
         summary = io.BytesIO()
-        pq.write_metadata(to_arrow_schema(self.schema).with_metadata(properties), summary)
+        with pq.ParquetWriter(summary, to_arrow_schema(self.schema), store_schema=False) as writer:
+            writer.add_key_value_metadata(properties)
         return summary.getvalue()
 
     @classmethod
     def from_bytes(cls, summary: bytes) -> Self:
-        properties = pq.read_schema(io.BytesIO(summary)).metadata
+        properties = pq.read_metadata(io.BytesIO(summary)).metadata
         schema = StructType.fromJson(json.loads(properties[_SCHEMA_PROPERTY]))
         return cls(schema, int(properties[_BUCKETS_PROPERTY]))
 
@@ -150,14 +151,13 @@ class KeyedTable:
                 self._create(placed, definition)
                 return
             with self._staging(definition) as change:
-                placed.write.parquet(f"{change}/rows/incoming")
-                self._mark_ready(change, _partitions_of(self._stored()))
+                placed.write.parquet(f"{change}/rows")
+                self._mark_ready(change, may_be_emptied=_partitions_of(self._stored()))
 
-    def upsert(self, rows: DataFrame, replacing: DataFrame | None = None) -> None:
+    def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of every key in `rows` by its new ones; other keys stay.
 
-        `replacing` lists the keys to replace where some of them have no new rows, which deletes
-        them. It must cover `rows` and is used as in `lookup`. New columns are added to the table.
+        `rows` is computed once. Columns that the table lacks are added to it.
         """
         with self.locked():
             if not self.exists():
@@ -167,17 +167,34 @@ class KeyedTable:
             definition = self._definition(self.path)
             with self._staging(definition) as change:
                 self._placed(rows, definition.buckets).write.parquet(f"{change}/rows/incoming")
-                keys = self._staged(change) if replacing is None else replacing
-                partitions, replaced = self._locate(keys.drop(*PARTITION_COLUMNS))
+                partitions, replaced = self._locate(self._staged(change).drop(*PARTITION_COLUMNS))
                 if partitions:
                     kept = attach(self._stored(partitions), replaced, self.layout.keys, "left_anti")
                     kept.write.parquet(f"{change}/rows/kept")
-                    self._mark_ready(change, set() if replacing is None else partitions)
+                    self._mark_ready(change, may_be_emptied=set())
+
+    def update(
+        self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], may_delete: bool = True
+    ) -> None:
+        """Replace the stored rows with one of `keys` by what `revise` makes of them.
+
+        `keys` is used as in `lookup`, and `revise` returns rows for no other keys. If it returns
+        some for every key, `may_delete=False` saves the search for partitions that became empty.
+        """
+        with self.locked():
+            partitions, replaced = self._locate(keys)
+            if not partitions:
+                return
+            definition, stored = self._definition(self.path), self._stored(partitions)
+            held, kept = (attach(stored, replaced, self.layout.keys, how) for how in ("semi", "anti"))
+            revised = self._placed(revise(held.drop(*PARTITION_COLUMNS)), definition.buckets)
+            with self._staging(definition) as change:
+                kept.unionByName(revised).write.parquet(f"{change}/rows")
+                self._mark_ready(change, may_be_emptied=partitions if may_delete else set())
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows with one of `keys`, which is used as in `lookup`."""
-        with self.locked():
-            self.upsert(self.read().limit(0), replacing=keys)
+        self.update(keys, lambda held: held.limit(0))
 
     def _create(self, placed: DataFrame, definition: Definition) -> None:
         """The first write needs no staging, because the table exists only once it is defined."""

@@ -35,14 +35,20 @@ class FormStream(StreamJob):
             self.apply_batch(raw, SEED_BATCH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self.form.locked(), Scratch(self.spark, "form-batch") as scratch:
-            recent = scratch.keep(_most_recent(_team_matches(batch)))
-            if self.form.exists():
-                held = self.form.lookup(recent).selectExpr(*TEAM, "inline(matches)")
+        recent = _most_recent(_team_matches(batch))
+        if not self.form.exists():
+            self.form.overwrite(_form(recent))
+            return
+        with Scratch(self.spark, "form-batch") as scratch:
+            arrived = scratch.keep(recent)
+
+            def revised(held: DataFrame) -> DataFrame:
+                contenders = stack(held.selectExpr(*TEAM, "inline(matches)"), arrived)
                 # At most ten rows per team, so one shuffle by team serves all the steps that follow.
-                contenders = stack(held, recent).repartition("team_key")
-                recent = _most_recent(latest_wins(contenders, TEAM_MATCH, ["version"]))
-            self.form.upsert(_form(recent))
+                winners = latest_wins(contenders.repartition("team_key"), TEAM_MATCH, ["version"])
+                return _form(_most_recent(winners))
+
+            self.form.update(arrived, revised, may_delete=False)
 
     def result(self) -> DataFrame:
         return self.form.read().drop("matches")

@@ -27,13 +27,17 @@ class MatchUpsertStream(StreamJob):
             self.apply_batch(raw, SEED_BATCH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        winners = match_fact(stage_matches(batch), keep=["_source_file"])
-        with self.fact.locked(), Scratch(self.spark, "match-batch") as scratch:
-            if self.fact.exists():
-                arrived = scratch.keep(winners)
-                contenders = stack(self.fact.lookup(arrived), arrived)
-                winners = latest_wins(contenders, ["match_key"], precedence(arrived.columns))
-            self.fact.upsert(winners)
+        matches = match_fact(stage_matches(batch), keep=["_source_file"])
+        if not self.fact.exists():
+            self.fact.overwrite(matches)
+            return
+        with Scratch(self.spark, "match-batch") as scratch:
+            arrived = scratch.keep(matches)
+
+            def winners(held: DataFrame) -> DataFrame:
+                return latest_wins(stack(held, arrived), ["match_key"], precedence(arrived.columns))
+
+            self.fact.update(arrived, winners, may_delete=False)
 
     def result(self) -> DataFrame:
         return self.fact.read().drop("_source_file")

@@ -52,9 +52,10 @@ class StandingsStream(StreamJob):
             if started and not self.standings.read().where(f"batch = {batch_id}").isEmpty():
                 return
             changes = scratch.keep(self._changes(batch, batch_id))
-            lines = stack(changes, self.standings.lookup(changes)) if started else changes
-            ranked = with_position(_totals(lines)).selectExpr("*", f"{batch_id}L AS batch")
-            self.standings.upsert(ranked, replacing=changes)
+            if started:
+                self.standings.update(changes, lambda held: _ranked(stack(held, changes), batch_id))
+            else:
+                self.standings.overwrite(_ranked(changes, batch_id))
 
     def result(self) -> DataFrame:
         return self.standings.read().select(*SLICE, "team_key", *LINE, "position")
@@ -83,9 +84,10 @@ class StandingsStream(StreamJob):
         return earlier.join(arrived, list(MATCH), "left_semi")
 
 
-def _totals(lines: DataFrame) -> DataFrame:
+def _ranked(lines: DataFrame, batch_id: int) -> DataFrame:
     sums = {name: f"sum({name})" for name in CONTRIBUTIONS}
     for way in ("for", "against"):
         sums[f"goals_{way}"] = f"if(sum(known_{way}) > 0, sum(goals_{way}), NULL)"
     totals = lines.groupBy(*SLICE, "team_key").agg(*named(**sums)).where("played > 0")
-    return totals.select("*", *named(goal_difference="goals_for - goals_against"))
+    ranked = with_position(totals.select("*", *named(goal_difference="goals_for - goals_against")))
+    return ranked.select("*", *named(batch=f"{batch_id}L"))
