@@ -7,7 +7,7 @@ from tests.stops import stopped_at
 from tests.support import tuples
 from touchline.functions.seasons import SeasonWindow
 from touchline.plans import load
-from touchline.plans.raw_zone import RawZone
+from touchline.plans.raw_zone import RawZone, read_slice
 from touchline.schemas import FEED_COLUMNS
 from touchline.sources.feed import scan_feed
 from touchline.sources.feed_audit import gate_downloads
@@ -39,6 +39,7 @@ def test_only_accepted_downloads_replace_their_slices(spark):
     ]
     assert tuples(zone.matches.read(), "div_code", "home_team") == AFTER_THE_LOAD
     assert tuples(zone.archive.read(), "div_code", "body") == [("N1", GOOD)]
+    assert [read_slice(zone.landing, "2627", code).count() for code in ("N1", "N2")] == [2, 0]
 
 
 @pytest.mark.parametrize(

@@ -38,8 +38,7 @@ def test_hot_keys_are_those_above_the_limit(events, configure):
     assert find_hot_keys(events, ["key"]) is None
     configure("spark.touchline.hotKeyRows", 100)
     hot = find_hot_keys(events, ["key"])
-    assert tuples(events.where(hot.predicate).select("key").distinct()) == [("hot",)]
-    assert hot.excess == 3
+    assert tuples(events.where(hot.predicate).selectExpr("key", hot.excess).distinct()) == [("hot", 4)]
 
 
 @pytest.mark.parametrize("hot_key_rows", [1000, 100, 3])

@@ -22,28 +22,28 @@ HOT_KEY_ROWS = {
     "weekly_standings": 300,
 }
 
+CASES = [(name, None) for name in QUERIES if name in spec_files()] + list(HOT_KEY_ROWS.items())
 
-@pytest.fixture(scope="class")
-def results(request, spark, odd_data) -> Iterator[dict[str, Future]]:
-    """The selected queries, running a few at a time, since each leaves most cores idle."""
 
-    def run(name: str):
-        return QUERIES[name](spark, odd_data).toArrow()
-
-    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
-    with ThreadPoolExecutor(max_workers=4) as pool:
-        yield {name: pool.submit(run, name) for name in names}
+@pytest.fixture(scope="module")
+def results(request, spark, odd_data) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, running a few at a time, since each leaves most cores idle."""
 
+    def run(name: str, hot_key_rows: int | None):
+        session = spark
+        if hot_key_rows:
+            session = spark.newSession()
+            session.conf.set("spark.touchline.hotKeyRows", hot_key_rows)
+        return QUERIES[name](session, odd_data).toArrow()
 
-class TestQueries:
-    @pytest.mark.parametrize("name", [name for name in QUERIES if name in spec_files()])
-    def test_query_equals_its_sql(self, results, odd_data, name):
-        expected = duckdb_rows(spec_sql(name), odd_data)
-        assert expected.num_rows, "two empty results would prove nothing"
-        assert_same_table(results[name].result(), expected)
+    selected = (item.callspec.params for item in request.session.items if item.module is request.module)
+    cases = [(params["name"], params["hot_key_rows"]) for params in selected]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        yield {case: pool.submit(run, *case) for case in cases}
 
 
-@pytest.mark.parametrize("name", HOT_KEY_ROWS)
-def test_splitting_hot_keys_changes_nothing(spark, odd_data, configure, name):
-    configure("spark.touchline.hotKeyRows", HOT_KEY_ROWS[name])
-    assert_same_table(QUERIES[name](spark, odd_data), duckdb_rows(spec_sql(name), odd_data))
+@pytest.mark.parametrize(("name", "hot_key_rows"), CASES)
+def test_query_equals_its_sql(results, odd_data, name, hot_key_rows):
+    expected = duckdb_rows(spec_sql(name), odd_data)
+    assert expected.num_rows, "two empty results would prove nothing"
+    assert_same_table(results[name, hot_key_rows].result(), expected)

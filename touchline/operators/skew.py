@@ -1,10 +1,11 @@
 """Finding the keys that hold too many rows for one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from math import ceil
+from itertools import groupby
+from math import ceil, log2
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from touchline.operators.joins import attach
@@ -21,10 +22,10 @@ MAX_HOT_KEYS = 10_000
 
 @dataclass(frozen=True)
 class HotKeys:
-    """`predicate` is true on the rows of hot keys; `excess` is how many tasks the largest fills."""
+    """Two expressions: whether a row's key is hot, and if so about how many tasks it would fill."""
 
     predicate: str
-    excess: int
+    excess: str
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -39,8 +40,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_HOT_KEYS)
     if not heaviest:
         return None
-    digests = ", ".join(f"{key.digest}L" for key in heaviest)
-    return HotKeys(f"{digest} IN ({digests})", ceil(heaviest[0].size / limit))
+
+    def is_among(hot: Iterable[Row]) -> str:
+        return f"{digest} IN ({', '.join(f'{key.digest}L' for key in hot)})"
+
+    tiers = groupby(heaviest, key=lambda key: 2 ** ceil(log2(key.size / limit)))
+    cases = " ".join(f"WHEN {is_among(tier)} THEN {excess}" for excess, tier in tiers)
+    return HotKeys(predicate=is_among(heaviest), excess=f"CASE {cases} END")
 
 
 def task_group_rows(spark: SparkSession) -> int:

@@ -97,7 +97,7 @@ class Timeline:
         return f"PARTITION BY {', '.join(partition)} ORDER BY {', '.join(self.order)} {frame}"
 
     def _segmented(self, rows: DataFrame) -> DataFrame:
-        per_day = min(self.hot.excess, MAX_SEGMENTS_PER_DAY)
+        per_day = f"least({self.hot.excess}, {MAX_SEGMENTS_PER_DAY})"
         segment = f"if({self.hot.predicate}, floor(({self.day}) * {per_day}), 0)"
         return rows.selectExpr("*", f"{segment} AS _segment")
 

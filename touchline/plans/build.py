@@ -14,6 +14,7 @@ from touchline.functions.seasons import JULY_TO_JUNE, SeasonWindow
 from touchline.models.dimensions import season_dimension, team_dimension
 from touchline.models.facts import team_match_fact
 from touchline.models.form import team_form
+from touchline.models.staging import stage_matches
 from touchline.models.standings import league_standings
 from touchline.plans.fact import MergeObserver, build_fact
 from touchline.plans.target import Target
@@ -211,8 +212,9 @@ class _Build:
         return self.target.store(model, REBUILT[model](self._table(parent)))
 
     def _stage(self) -> DataFrame:
-        # The view holds no state. The build reads it many times, so it works from one snapshot.
-        staged = self.scratch.keep(self.target.publish_staging(self.raw.path))
+        # The view holds no state. The build reads staging many times, so it works from one snapshot.
+        self.target.publish_staging(self.raw.path)
+        staged = self.scratch.keep(stage_matches(self.raw.read()))
         if not self.options.quarantine:
             return staged
         parts = split_quarantine(staged, self._table("divisions"), self.options.checks.window)

@@ -9,7 +9,7 @@ from touchline.functions.seasons import is_valid_season, season_start_year
 from touchline.operators.joins import attach, stack
 from touchline.schemas import RAW_SCHEMA, SLICE
 from touchline.scratch import materialize, scratch_path
-from touchline.session import run_together
+from touchline.session import run_together, small_frame
 from touchline.sources import feed
 from touchline.sources.keyed_table import KeyedTable, Layout
 
@@ -69,6 +69,11 @@ class RawZone:
             self.matches.upsert(newest_loads(landed))
 
 
+def read_slice(table: KeyedTable, season: str, div_code: str) -> DataFrame:
+    """One slice of the raw table, the landing area or the archive, from its one partition."""
+    return table.lookup(small_frame(table.spark, [(season, div_code)], "season string, div_code string"))
+
+
 def newest_loads(landed: DataFrame) -> DataFrame:
     """The rows of each slice's newest load. A load is a whole copy, so older ones are obsolete."""
     return _rows_of(landed, _newest_stamps(landed))

@@ -71,6 +71,29 @@ def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.quarantine.read().select("match_key", *SLICE, *MATCH, "reasons")
 
 
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per staged match and required column that is null."""
+    staged = Models(Inputs(spark, data_dir).raw).staged
+    return rules.null_values(staged, suite.REQUIRED_IN_STAGING, ["match_key", *SLICE, *MATCH])
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys that occur more than once in either fact, as those of a team playing itself do."""
+    models = Models(Inputs(spark, data_dir).raw)
+    keyed = {"match_key": models.fact, "team_match_key": models.team_matches}
+    findings = (
+        rules.repeated_values(rows, column).select(*named(column_name=literal(column)), "*")
+        for column, rows in keyed.items()
+    )
+    return stack(*findings)
+
+
+def check_columns_differ(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged matches in which a team plays itself."""
+    staged = staging.stage_matches(Inputs(spark, data_dir).raw, staging.THROUGH_SLICE)
+    return staged.where(rules.are_equal("home_team", "away_team")).select("match_key", *SLICE, *MATCH)
+
+
 def check_duplicate_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The matches that are loaded more than once: harmless reloads, conflicts and ties."""
     return faults.duplicate_matches(Inputs(spark, data_dir).raw)
@@ -134,6 +157,13 @@ def check_relationships(spark: SparkSession, data_dir: str) -> DataFrame:
     return orphans.select("match_key", "column_name", "value", "match_date", "div_code")
 
 
+def check_row_count_equal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row with both counts, if merging the landed loads leaves the fact and staging unequal."""
+    preview = _preview(spark, data_dir)
+    staged = staging.stage_matches(preview.raw, staging.THROUGH_SLICE)
+    return rules.row_count_mismatch(preview.merged, staged).toDF("fct_rows", "stg_rows")
+
+
 def check_layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row counts from raw to both facts once the landed loads are merged."""
     preview = _preview(spark, data_dir)

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from touchline.functions.columns import literal, named, one_of, unpivot, within
+from touchline.functions.columns import labels_where, literal, named, one_of, unpivot, within
 from touchline.operators.incremental import compare_rows
 from touchline.operators.joins import attach, stack
 
@@ -26,6 +26,12 @@ def is_out_of_range(column: str, bounds: tuple[float, float]) -> str:
     return f"NOT {within(column, bounds)}"
 
 
+def null_values(rows: DataFrame, required: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The `keep` columns with a `column_name` for each required column that is null."""
+    missing = labels_where({column: is_null(column) for column in required})
+    return rows.selectExpr(*keep, f"explode({missing}) AS column_name")
+
+
 def value_counts(rows: DataFrame, column: str) -> DataFrame:
     """(value, row_count) for each value of `column` other than null."""
     present = rows.where(f"{column} IS NOT NULL")

@@ -11,6 +11,8 @@ from touchline.quality.checks import WHOLE_TABLE, Check, Tables
 from touchline.quality.reconciliation import against_official
 from touchline.schemas import GOAL_COLUMNS, MATCH, RESULT_CODES, SLICE
 
+REQUIRED_IN_STAGING = ("season", *MATCH, *GOAL_COLUMNS, "full_time_result")
+
 FACT_RANGES = {"home_goals": settings.GOALS_RANGE, "odds_home": settings.ODDS_RANGE}
 
 # Each column of the match fact that refers to a dimension, with that dimension and its key.
@@ -51,7 +53,7 @@ def staging_suite(window: SeasonWindow = JULY_TO_JUNE) -> list[Check]:
     return [
         *_not_null("raw_matches", "home_team", "away_team"),
         *_key(staging, "match_key"),
-        *_not_null(staging, "season", *MATCH, *GOAL_COLUMNS, "full_time_result"),
+        *_not_null(staging, *REQUIRED_IN_STAGING),
         Check(staging, "div_code", "accepted_values", unknown_divisions, needs="divisions"),
         _accepted(staging, "full_time_result", RESULT_CODES),
         Check(staging, "home_team", "not_same_team", rules.are_equal("home_team", "away_team")),
