@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from tests.rows import at, csv_body, download, download_frame, frame, match, raw_frame, request, request_frame
-from tests.support import tuples
+from tests.support import data_files, tuples
 from touchline.plans.build import BuildOptions, Checks, build_warehouse
 from touchline.plans.daily import run_daily
+from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import RawZone
-from touchline.plans.target import Target
+from touchline.plans.target import Target, publish_head_to_head
 from touchline.quality.checks import Check
 from touchline.quality.freshness import table_freshness
 from touchline.schemas import DIVISION_SCHEMA
@@ -48,6 +49,19 @@ def test_quarantine_lets_the_clean_matches_through_the_gate(spark):
     assert target.read("stg_matches").count() == 2
 
 
+def test_a_ci_build_and_its_published_tables_leave_production_alone(spark, tmp_path):
+    prod, ci = Target(spark, str(tmp_path), "prod"), Target(spark, str(tmp_path), "ci")
+    build_fact(prod, raw_frame(spark, CLEAN[0]))
+    files = data_files(prod.path)
+
+    ci.store("h2h", spark.range(9))
+    build_warehouse(ci, RawZone.in_scratch(spark, raw_frame(spark, *CLEAN)).matches)
+    assert tuples(publish_head_to_head(ci)) == [("h2h", 4), ("home_advantage", 3)]
+    assert "id" not in ci.read("h2h").columns
+    assert tuples(ci.run_log.read(), "target", "row_count") == [("ci", 2)]
+    assert data_files(prod.path) == files
+
+
 def test_unreadable_goals_fail_the_build_before_any_mart_is_written(spark):
     zone = RawZone.in_scratch(spark, raw_frame(spark, match("Ash", "Elm", ft_home_goals="P")))
     target = Target.in_scratch(spark)

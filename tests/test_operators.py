@@ -9,7 +9,7 @@ import pytest
 from tests.rows import at, day
 from tests.support import records, tuples
 from touchline.operators import incremental
-from touchline.operators.components import connected_components
+from touchline.operators.components import ROWS_PER_EDGE, connected_components
 from touchline.operators.dedupe import latest_wins
 from touchline.operators.joins import as_of_join, attach
 from touchline.operators.linear_system import solve_neighbour_system
@@ -88,7 +88,7 @@ def test_as_of_join_takes_the_latest_strictly_earlier_state(spark):
 
 
 def test_components_follow_long_chains_and_stars(spark, configure):
-    configure("spark.touchline.taskGroupRows", 20)
+    configure("spark.touchline.taskGroupRows", 20 * ROWS_PER_EDGE)
     chain = [f"chain {n}" for n in random.Random(2).sample(range(1000), 60)]
     star = ["hub", *(f"leaf {n}" for n in range(30))]
     links = [*zip(chain, chain[1:], strict=False), *(("hub", leaf) for leaf in star)]

@@ -17,6 +17,9 @@ from touchline.operators.sides import mirror_unpivot
 from touchline.operators.skew import task_group_rows
 from touchline.scratch import Scratch, materialize
 
+# In the union-find, an edge takes about as much memory as this many rows of an array.
+ROWS_PER_EDGE = 10
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) for every node that is linked to another one.
@@ -30,7 +33,7 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
             labels = scratch.keep(_least_neighbours(edges, seed))
             passes.append(labels)
             edges = scratch.keep(_contracted(edges, labels))
-            if edges.count() <= task_group_rows(links.sparkSession):
+            if edges.count() * ROWS_PER_EDGE <= task_group_rows(links.sparkSession):
                 break
 
         # The later passes are the smaller ones, so the labels are resolved backwards.

@@ -143,9 +143,10 @@ def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN.at) -> DataFrame:
     """The stored league tables after the current season is loaded and the warehouse updated."""
     inputs = Inputs(spark, data_dir)
-    zone, target = sandbox.with_all_models(inputs)
-    options = BuildOptions(_checks(target, inputs))
-    run_daily(zone, target, inputs.requests, inputs.downloads, as_of=as_of, options=options)
+    (zone, target), checks = run_together(
+        spark, lambda: sandbox.with_all_models(inputs), lambda: _checks(Target.in_scratch(spark), inputs)
+    )
+    run_daily(zone, target, inputs.requests, inputs.downloads, as_of=as_of, options=BuildOptions(checks))
     return target.read("league_table")
 
 
