@@ -51,7 +51,10 @@ Command = Callable[[SparkSession, Arguments], int | None]
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Its arguments, the season included, are checked before Spark starts."""
-    arguments = _parser().parse_args(argv)
+    parser = _parser()
+    arguments = parser.parse_args(argv)
+    if getattr(arguments, "quarantine", False) and not arguments.division_table:
+        parser.error("--quarantine needs --division-table")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
