@@ -3,23 +3,15 @@
 Every node takes the label of the least-hashed node among itself and its neighbours, and nodes with
 the same label become one. Each pass removes a constant share of the nodes in expectation, whatever
 the graph's shape, so even a long chain needs only logarithmically many passes, each smaller than
-the last (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020). Once the
-contracted graph fits in a task, a union-find there replaces the remaining passes.
+the last (Boegeholz, Brand and Todor, "In-database connected component analysis", 2020).
 """
 
-from itertools import count
-
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
 from touchline.operators.sides import mirror_unpivot
-from touchline.operators.skew import task_group_rows
 from touchline.scratch import Scratch, materialize
 
-# In the union-find, an edge takes about as much memory as this many rows of an array.
-ROWS_PER_EDGE = 10
-
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """(node, component) for every node that is linked to another one.
@@ -29,15 +21,12 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     with Scratch(links.sparkSession, "components") as scratch:
         edges = scratch.keep(_distinct_edges(links, left, right))
         passes = []
-        for seed in count():
-            labels = scratch.keep(_least_neighbours(edges, seed))
-            passes.append(labels)
-            edges = scratch.keep(_contracted(edges, labels))
-            if edges.count() * ROWS_PER_EDGE <= task_group_rows(links.sparkSession):
-                break
+        while not passes or not edges.isEmpty():
+            passes.append(scratch.keep(_least_neighbours(edges, seed=len(passes))))
+            edges = scratch.supersede(edges, _contracted(edges, passes[-1]))
 
         # The later passes are the smaller ones, so the labels are resolved backwards.
-        resolved = _union_find(edges)
+        resolved = passes.pop()
         for labels in reversed(passes):
             onward = resolved.select(*named(label="node", final="label"))
             resolved = labels.join(onward, "label", "left").select(
@@ -57,23 +46,6 @@ def _least_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(*named(label="min(offer).id"))
 
 
-def _union_find(edges: DataFrame) -> DataFrame:
-    def label(remaining: pd.DataFrame) -> pd.DataFrame:
-        parents = {}
-
-        def root(node):
-            while parents.setdefault(node, node) != node:
-                parents[node] = parents[parents[node]]
-                node = parents[node]
-            return node
-
-        for low, high in zip(remaining["low"], remaining["high"], strict=True):
-            parents[root(high)] = root(low)
-        return pd.DataFrame({"node": list(parents), "label": [root(node) for node in parents]})
-
-    return edges.groupBy().applyInPandas(label, edges.toDF("node", "label").schema)
-
-
 def _contracted(edges: DataFrame, labels: DataFrame) -> DataFrame:
     for end in ("low", "high"):
         edges = edges.join(labels.toDF(end, f"{end}_label"), end)

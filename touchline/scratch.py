@@ -44,6 +44,7 @@ class Scratch:
         root = scratch_root(spark)
         self._files = FileSystem(spark, root)
         self._path = self._files.reserve(f"{root}/{label}-")
+        self._tables: dict[DataFrame, str] = {}
 
     def __enter__(self) -> Self:
         return self
@@ -55,7 +56,21 @@ class Scratch:
         """Compute `rows` once and return the stored copy."""
         if partition_by:
             rows = rows.hint("rebalance", partition_by)
-        return _write_and_read(rows, f"{self._path}/{uuid.uuid4().hex}", partition_by)
+        path = f"{self._path}/{uuid.uuid4().hex}"
+        stored = _write_and_read(rows, path, partition_by)
+        self._tables[stored] = path
+        return stored
+
+    def release(self, *stored: DataFrame) -> None:
+        """Free tables that `keep` returned and that nothing will read again."""
+        for table in stored:
+            self._files.remove(self._tables.pop(table))
+
+    def supersede(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """Keep `rows` as the next state of a loop, and free the state before it."""
+        successor = self.keep(rows)
+        self.release(stored)
+        return successor
 
 
 def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None) -> DataFrame:

@@ -39,7 +39,7 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 
 def is_single_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def apply_preferred_settings(spark: SparkSession) -> None:
