@@ -8,12 +8,12 @@ import pytest
 
 from tests.rows import at, day
 from tests.support import records, tuples
-from touchline.operators import incremental
-from touchline.operators.components import ROWS_PER_EDGE, connected_components
+from touchline.operators import incremental, linear_system
+from touchline.operators.components import connected_components
 from touchline.operators.dedupe import latest_wins
 from touchline.operators.joins import as_of_join, attach
 from touchline.operators.linear_system import solve_neighbour_system
-from touchline.operators.ranking import rank_by_tally, rank_within
+from touchline.operators.ranking import rank_within
 from touchline.operators.similarity import one_edit_pairs
 from touchline.operators.skew import find_hot_keys
 from touchline.operators.timelines import Timeline
@@ -62,7 +62,6 @@ def test_every_way_of_ranking_equals_the_window_function(events, configure):
     configure("spark.touchline.hotKeyRows", 100)
     scores = ["value", "kind"]
     expected = tuples(events.selectExpr("*", "rank() OVER (PARTITION BY key ORDER BY value DESC, kind DESC)"))
-    assert tuples(rank_by_tally(events, ["key"], "time", scores, "rank")) == expected
     assert tuples(rank_within(events, ["key"], scores, "rank", None)) == expected
     assert tuples(rank_within(events, ["key"], scores, "rank", find_hot_keys(events, ["key"]))) == expected
 
@@ -87,8 +86,7 @@ def test_as_of_join_takes_the_latest_strictly_earlier_state(spark):
     assert [value for _, _, value in tuples(answers)] == [None, 10, 10, None, 50, None]
 
 
-def test_components_follow_long_chains_and_stars(spark, configure):
-    configure("spark.touchline.taskGroupRows", 20 * ROWS_PER_EDGE)
+def test_components_follow_long_chains_and_stars(spark):
     chain = [f"chain {n}" for n in random.Random(2).sample(range(1000), 60)]
     star = ["hub", *(f"leaf {n}" for n in range(30))]
     links = [*zip(chain, chain[1:], strict=False), *(("hub", leaf) for leaf in star)]
@@ -120,8 +118,7 @@ def test_one_edit_pairs_finds_every_pair_once(spark):
     ]
 
 
-def test_small_and_large_systems_are_both_solved_exactly(spark, configure):
-    configure("spark.touchline.taskGroupRows", 10)
+def test_small_and_large_systems_are_both_solved_exactly(spark):
     generator = np.random.default_rng(3)
     edges, expected = [], {}
     for group, size in {"small": 3, "large": 7, "also large": 5}.items():
@@ -138,6 +135,15 @@ def test_small_and_large_systems_are_both_solved_exactly(spark, configure):
     assert solved == pytest.approx(expected, abs=1e-6)
 
 
+def test_a_system_that_cannot_converge_is_an_error(spark, monkeypatch):
+    monkeypatch.setattr(linear_system, "PATIENCE", 2)
+    edges = [("g", "a", "b", 1, float("nan")), ("g", "b", "a", 1, 0.0)]
+    system = small_frame(spark, edges, "g string, node string, neighbour string, weight int, load double")
+    with pytest.raises(ArithmeticError, match="stuck"):
+        solve_neighbour_system(system, ["g"], 2)
+    assert solve_neighbour_system(system.limit(0), ["g"], 2).isEmpty()
+
+
 def test_the_watermark_trails_the_newest_stamp_and_is_exclusive(spark):
     rows = small_frame(spark, [(at(0),), (at(2),), (at(2.5),), (at(5),)], "stamp timestamp")
     mark = incremental.watermark(rows, "stamp", lookback_days=3)

@@ -48,8 +48,7 @@ def test_elo_ratings(spark, odd_data):
     assert_elo(queries.elo_ratings(spark, odd_data), records(duckdb_rows(spec_sql("fct_match"), odd_data)))
 
 
-def test_elo_is_the_same_for_a_group_too_large_for_one_task(spark, configure):
-    configure("spark.touchline.taskGroupRows", 10)
+def test_elo_limits_a_busy_month_and_keeps_the_rating_of_an_idle_team(spark):
     touring = [match("Tourists", f"Host {n % 9}", on=n // 2, score=(n % 3, 1)) for n in range(150)]
     others = [match("Host 1", "", on=200), match("Ash", "Birch"), match("Birch", "Ash", on=40, score=(0, 0))]
     models = Models(raw_frame(spark, *touring, *others))

@@ -1,20 +1,15 @@
 """Elo ratings, month by month.
 
-Months depend on each other and must be taken in order, but teams that no chain of matches links
-never affect one another. Each linked group that fits in a task is therefore rated there in one
-pass. Larger groups are rated by joins, one month at a time, over the whole cluster.
+Months depend on each other and must be taken in order. Each is one step over the whole cluster: its
+matches are joined to the stored ratings and summed per team, so no team or league has to fit in a task.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
 from touchline.functions.keys import surrogate_key
-from touchline.operators.components import connected_components
 from touchline.operators.joins import stack
 from touchline.operators.sides import mirror_unpivot
-from touchline.operators.skew import split_by_group_size
 from touchline.scratch import Scratch, materialize
 
 START_RATING = 1500.0
@@ -33,18 +28,16 @@ def monthly_ratings(staged: DataFrame) -> DataFrame:
     All the matches of a month are judged by the ratings at its start.
     """
     score = "CASE full_time_result WHEN 'H' THEN 1D WHEN 'D' THEN 0.5D ELSE 0D END"
+    month = "unix_date(trunc(match_date, 'month'))"
+    rated = staged.where(IS_RATED).select("home_team", "away_team", *named(score=score, month=month))
     with Scratch(staged.sparkSession, "elo") as scratch:
-        games = scratch.keep(
-            staged.where(IS_RATED).select(
-                "home_team", "away_team", *named(month="unix_date(trunc(match_date, 'month'))", score=score)
-            )
-        )
-        groups = connected_components(games, "home_team", "away_team").toDF("home_team", "component")
-        small, large = split_by_group_size(games.join(groups, "home_team"), ["component"], scratch)
-        ratings = _rate_in_tasks(small)
-        if large is not None:
-            ratings = stack(ratings, _rate_by_joins(scratch.keep(large, partition_by="month"), scratch))
-        return materialize(ratings).select(
+        games = scratch.keep(rated, partition_by="month")
+        ratings = games.limit(0).select(*named(team_name="home_team", matches="0L", rating="0D"))
+        history = [ratings.selectExpr("*", "0 AS month")]
+        for (month,) in sorted(games.select("month").distinct().collect()):
+            ratings = scratch.keep(_after_month(ratings, games.where(f"month = {month}")))
+            history.append(ratings.selectExpr("*", f"{month} AS month"))
+        return materialize(stack(*history).where("matches > 0")).select(
             *named(team_key=surrogate_key("team_name")),
             "team_name",
             *named(month="date_from_unix_date(month)"),
@@ -53,46 +46,15 @@ def monthly_ratings(staged: DataFrame) -> DataFrame:
         )
 
 
-def _rate_in_tasks(games: DataFrame) -> DataFrame:
-    def rate(group: pd.DataFrame) -> pd.DataFrame:
-        codes, names = pd.factorize(pd.concat([group["home_team"], group["away_team"]]))
-        home, away = np.split(codes, 2)
-        score = group["score"].to_numpy()
-        rating = np.full(len(names), START_RATING)
-        history = []
-        for month, rows in sorted(group.groupby("month").indices.items()):
-            lead = rating[home[rows]] - rating[away[rows]]
-            surplus = score[rows] - 1 / (1 + 10 ** (-lead / RATING_SCALE))
-            active, side = np.unique(np.concatenate([home[rows], away[rows]]), return_inverse=True)
-            matches = np.bincount(side)
-            gained = np.bincount(side, np.concatenate([surplus, -surplus]))
-            rating[active] += np.minimum(MATCH_STAKE, MONTH_STAKE / matches) * gained
-            history.append((active, np.full(len(active), month), matches, rating[active]))
-        teams, months, counts, after = map(np.concatenate, zip(*history, strict=True))
-        return pd.DataFrame({"team_name": names[teams], "month": months, "matches": counts, "rating": after})
-
-    schema = "team_name string, month int, matches bigint, rating double"
-    return games.groupBy("component").applyInPandas(rate, schema)
-
-
-def _rate_by_joins(games: DataFrame, scratch: Scratch) -> DataFrame:
+def _after_month(ratings: DataFrame, games: DataFrame) -> DataFrame:
+    """Every team that has played so far, with its matches in this month and its rating after it."""
+    before = ratings.select("team_name", "rating")
+    for side in ("home", "away"):
+        games = games.join(before.toDF(f"{side}_team", f"{side}_rating"), f"{side}_team", "left")
     lead = f"(coalesce(home_rating, {START_RATING}D) - coalesce(away_rating, {START_RATING}D))"
     surplus = f"(score - 1 / (1 + pow(10, -{lead} / {RATING_SCALE}D)))"
+    sides = mirror_unpivot(games, (), {"team_name": ("home_team", "away_team"), "surplus": (surplus, f"-{surplus}")})
+
     stake = f"least({MATCH_STAKE}D, try_divide({MONTH_STAKE}D, count(surplus)))"
     updated = f"coalesce(max(rating), {START_RATING}D) + coalesce({stake} * sum(surplus), 0)"
-
-    ratings = games.limit(0).selectExpr("home_team AS team_name", "0D AS rating")
-    history = []
-    for month in sorted(row.month for row in games.select("month").distinct().collect()):
-        played = games.where(f"month = {month}")
-        for side in ("home", "away"):
-            played = played.join(ratings.toDF(f"{side}_team", f"{side}_rating"), f"{side}_team", "left")
-        sides = mirror_unpivot(
-            played, (), {"team_name": ("home_team", "away_team"), "surplus": (surplus, f"-{surplus}")}
-        )
-        after = scratch.keep(
-            stack(ratings, sides).groupBy("team_name").agg(*named(matches="count(surplus)", rating=updated))
-        )
-        history.append(after.where("matches > 0").selectExpr("*", f"{month} AS month"))
-        ratings = after.drop("matches")
-    return stack(*history)
+    return stack(before, sides).groupBy("team_name").agg(*named(matches="count(surplus)", rating=updated))

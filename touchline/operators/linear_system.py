@@ -7,16 +7,13 @@ and no value is further from the exact solution than the largest residual divide
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
-from touchline.operators.skew import split_by_group_size
 from touchline.scratch import Scratch, materialize
 
-# Most groups are tiny, so a task solves them together, in batches of about this many edges.
-BATCH_ROWS = 20_000
+# The residual need not fall in every iteration, but this many without a new low mean that it is stuck.
+PATIENCE = 50
 
 
 def solve_neighbour_system(
@@ -25,79 +22,43 @@ def solve_neighbour_system(
     """(group, node, value), with every value within `tolerance` of the exact solution.
 
     `edges` is a stored table of (group, node, neighbour, weight, load) that lists each link from
-    both ends with the same weight. Groups that fit in a task are solved there, and the rest by
-    joins that spread over the whole cluster.
+    both ends with the same weight. All groups are solved at once, by conjugate gradients in the
+    form of Chronopoulos and Gear, which needs one stored table and one sum per iteration.
     """
-    with Scratch(edges.sparkSession, "linear-system") as scratch:
-        small, large = split_by_group_size(edges, group, scratch)
-        solution = _solve_in_tasks(small, list(group), ridge, tolerance)
-        if large is not None:
-            spread = _solve_by_joins(scratch.keep(large), list(group), ridge, tolerance, scratch)
-            solution = solution.unionByName(spread)
-        return materialize(solution)
-
+    node = [*group, "node"]
 
-def _solve_in_tasks(edges: DataFrame, group: list[str], ridge: float, tolerance: float) -> DataFrame:
-    def solve(links: pd.DataFrame) -> pd.DataFrame:
-        own, other = (pd.MultiIndex.from_frame(links[[*group, end]]) for end in ("node", "neighbour"))
-        names = own.unique()
-        node, neighbour = names.get_indexer(own), names.get_indexer(other)
-        weight = links["weight"].to_numpy(float)
-        diagonal = ridge + np.bincount(node, weight)
+    def with_pull(nodes: DataFrame) -> DataFrame:
+        scaled = nodes.select(*group, *named(neighbour="node", scaled="residual / diagonal"))
+        pulls = edges.join(scaled, [*group, "neighbour"]).groupBy(*node)
+        return nodes.join(pulls.agg(*named(pull="sum(weight * scaled)")), node)
 
-        value = np.zeros(len(names))
-        residual = np.bincount(node, links["load"].to_numpy(float))
-        direction = residual / diagonal
-        energy = residual @ direction
-        while np.abs(residual).max() > tolerance * ridge:
-            response = diagonal * direction - np.bincount(node, weight * direction[neighbour])
-            step = energy / (direction @ response)
-            value += step * direction
-            residual -= step * response
-            energy, previous = residual @ (residual / diagonal), energy
-            direction = residual / diagonal + energy / previous * direction
-        return names.to_frame(index=False).assign(value=value)
+    start = edges.groupBy(*node).agg(*named(diagonal=f"{ridge}D + sum(weight)", residual="double(sum(load))"))
+    energy, step, lowest, stalled = float("inf"), 1.0, float("inf"), 0
+    with Scratch(edges.sparkSession, "linear-system") as scratch:
+        state = scratch.keep(with_pull(start.select("*", *named(value="0D", direction="0D", response="0D"))))
+        while stalled < PATIENCE:
+            worst, new_energy, curvature = state.selectExpr(
+                "coalesce(max(abs(residual)), 0)",
+                "sum(residual * residual / diagonal)",
+                "sum((residual - pull) * residual / diagonal)",
+            ).first()
+            if worst <= tolerance * ridge:
+                return materialize(state.select(*node, "value"))
+            lowest, stalled = (worst, 0) if worst < lowest else (lowest, stalled + 1)
 
-    schema = edges.selectExpr(*group, "node", "0D AS value").schema
-    batch = f"pmod(xxhash64({', '.join(group)}), {edges.count() // BATCH_ROWS + 1}) AS batch"
-    links = edges.selectExpr(*group, "node", "neighbour", "weight", "load", batch)
-    return links.groupBy("batch").applyInPandas(solve, schema)
+            momentum = new_energy / energy
+            energy, step = new_energy, new_energy / (curvature - momentum * new_energy / step)
+            state = scratch.supersede(state, with_pull(_advanced(state, node, momentum, step)))
+    raise ArithmeticError(f"the largest residual is stuck at {lowest:g}, above the tolerance")
 
 
-def _solve_by_joins(
-    edges: DataFrame, group: list[str], ridge: float, tolerance: float, scratch: Scratch
-) -> DataFrame:
-    """Conjugate gradients in the form of Chronopoulos and Gear: one stored table per iteration."""
-    node = [*group, "node"]
-    state = (
-        edges.groupBy(*node)
-        .agg(*named(diagonal=f"{ridge}D + sum(weight)", residual="CAST(sum(load) AS DOUBLE)"))
-        .select("*", *named(value="0D", direction="0D", response="0D"))
+def _advanced(state: DataFrame, node: Sequence[str], momentum: float, step: float) -> DataFrame:
+    direction = f"(residual / diagonal + double('{momentum!r}') * direction)"
+    response = f"(residual - pull + double('{momentum!r}') * response)"
+    moved = named(
+        residual=f"residual - double('{step!r}') * {response}",
+        value=f"value + double('{step!r}') * {direction}",
+        direction=direction,
+        response=response,
     )
-    energy, step = float("inf"), 1.0
-    while True:
-        scaled = state.select(*group, *named(neighbour="node", scaled="residual / diagonal"))
-        pulls = edges.join(scaled, [*group, "neighbour"]).groupBy(*node)
-        state = scratch.keep(state.join(pulls.agg(*named(pull="sum(weight * scaled)")), node))
-        worst, new_energy, curvature = state.selectExpr(
-            "max(abs(residual))",
-            "sum(residual * residual / diagonal)",
-            "sum((residual - pull) * residual / diagonal)",
-        ).first()
-        if worst <= tolerance * ridge:
-            return state.select(*node, "value")
-
-        momentum = new_energy / energy
-        energy, step = new_energy, new_energy / (curvature - momentum * new_energy / step)
-        direction = f"(residual / diagonal + {momentum!r}D * direction)"
-        response = f"(residual - pull + {momentum!r}D * response)"
-        state = state.select(
-            *node,
-            "diagonal",
-            *named(
-                residual=f"residual - {step!r}D * {response}",
-                value=f"value + {step!r}D * {direction}",
-                direction=direction,
-                response=response,
-            ),
-        )
+    return state.select(*node, "diagonal", *moved)

@@ -5,15 +5,12 @@ from dataclasses import dataclass
 from itertools import groupby
 from math import ceil, log2
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from touchline.operators.joins import attach
-from touchline.scratch import Scratch
 from touchline.session import int_setting
 
 HOT_KEY_ROWS = 50_000
-TASK_GROUP_ROWS = 2_000_000
 
 # Only the heaviest keys are singled out. Any other holds less than a ten-thousandth of the table
 # and gets the same, exact result from the ordinary path.
@@ -34,10 +31,23 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     The answer only steers how work is spread and never changes a result, so it may be taken from
     a cheaper table with about the same keys.
     """
+    return find_hot_keys_by(rows, keys)[0]
+
+
+def find_hot_keys_by(rows: DataFrame, *groupings: Sequence[str]) -> list[HotKeys | None]:
+    """`find_hot_keys` for several groupings of the same rows, in one pass over them."""
     limit = int_setting(rows.sparkSession, "hotKeyRows", HOT_KEY_ROWS)
-    digest = f"xxhash64({', '.join(keys)})"
-    sizes = rows.groupBy(F.expr(digest).alias("digest")).agg(F.count("*").alias("size"))
-    heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_HOT_KEYS)
+    digests = [f"xxhash64({', '.join(keys)})" for keys in groupings]
+    keyed = rows.selectExpr(f"posexplode(array({', '.join(digests)})) AS (place, digest)")
+    sizes = keyed.groupBy("place", "digest").agg(F.count("*").alias("size"))
+    heaviest = sizes.where(f"size > {limit}").orderBy(F.desc("size")).take(MAX_HOT_KEYS * len(groupings))
+    return [
+        _expressions(digest, [key for key in heaviest if key.place == place], limit)
+        for place, digest in enumerate(digests)
+    ]
+
+
+def _expressions(digest: str, heaviest: Sequence[Row], limit: int) -> HotKeys | None:
     if not heaviest:
         return None
 
@@ -47,22 +57,3 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     tiers = groupby(heaviest, key=lambda key: 2 ** ceil(log2(key.size / limit)))
     cases = " ".join(f"WHEN {is_among(tier)} THEN {excess}" for excess, tier in tiers)
     return HotKeys(predicate=is_among(heaviest), excess=f"CASE {cases} END")
-
-
-def task_group_rows(spark: SparkSession) -> int:
-    """`spark.touchline.taskGroupRows`: the most rows that one task may hold in memory at once."""
-    return int_setting(spark, "taskGroupRows", TASK_GROUP_ROWS)
-
-
-def split_by_group_size(
-    rows: DataFrame, group: Sequence[str], scratch: Scratch
-) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of groups that fit in one task's memory, and those of the others (None if none).
-
-    `rows` is read several times.
-    """
-    limit = task_group_rows(rows.sparkSession)
-    large = scratch.keep(rows.groupBy(*group).count().where(f"count > {limit}").drop("count"))
-    if large.isEmpty():
-        return rows, None
-    return attach(rows, large, group, "left_anti"), attach(rows, large, group, "left_semi")
