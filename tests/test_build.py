@@ -6,7 +6,8 @@ import pytest
 
 from tests.rows import at, csv_body, download, download_frame, frame, match, raw_frame, request, request_frame
 from tests.support import data_files, tuples
-from touchline.plans.build import BuildOptions, Checks, build_warehouse
+from touchline.models.form import team_form
+from touchline.plans.build import REBUILT, BuildOptions, Checks, build_warehouse
 from touchline.plans.daily import run_daily
 from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import RawZone
@@ -41,13 +42,23 @@ def test_a_failed_check_blocks_only_what_lies_downstream(spark):
 def test_quarantine_lets_the_clean_matches_through_the_gate(spark):
     checks = Checks.standard(frame(spark, DIVISION_SCHEMA, {"div_code": "N1"}), official_standings=None)
     rows = [*CLEAN, match("Oak", "Oak", ft_result="?")]
-    target, report = build(spark, rows, BuildOptions(checks, stop_on_failure=True, quarantine=True))
+    zone, target = RawZone.in_scratch(spark, raw_frame(spark, *rows)), Target.in_scratch(spark)
+    report = build_warehouse(target, zone.matches, BuildOptions(checks, stop_on_failure=True, quarantine=True))
 
     assert (report.outcome, len(report.checks)) == ("passed", 39)
     assert [model.row_count for model in report.models] == [3, 2, 3, 1, 2, 4, 4, 3]
     assert tuples(target.quarantine.read(), "reasons") == [("bad_result,same_team",)]
     assert target.read("stg_matches").count() == 2
 
+    zone.apply_landed(raw_frame(spark, *rows, match("Fir", "Yew"), match("Yew", "Fir", div_code="N9")))
+    assert tuples(spark.table(target.staging_view), "home_team") == [("Ash",), ("Birch",), ("Fir",)]
+
+
+def test_a_doubled_row_in_the_form_table_alone_fails_its_check(spark, monkeypatch):
+    monkeypatch.setitem(REBUILT, "fct_team_form", lambda rows: team_form(rows).union(team_form(rows).limit(1)))
+    _, report = build(spark, CLEAN, BuildOptions(Checks.standard(None, None)))
+    assert [check[:4] for check in report.checks if check.failures] == [("fct_team_form", "team_match_key", "unique", 1)]
+
 
 def test_a_ci_build_and_its_published_tables_leave_production_alone(spark, tmp_path):
     prod, ci = Target(spark, str(tmp_path), "prod"), Target(spark, str(tmp_path), "ci")

@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.rows import csv_body, match, raw_frame
+from tests.rows import csv_body, frame, match, raw_frame
 from tests.support import tuples
 from touchline.cli import main, ready_made_queries
 from touchline.plans.target import Target
+from touchline.schemas import DIVISION_SCHEMA
 
 
 def write_feed(folder: Path, season: str, **files: str) -> None:
@@ -34,26 +35,39 @@ def test_a_load_fails_on_wrong_data_or_when_nothing_is_published(spark, tmp_path
     assert "2728/N1: missing" in caplog.text
 
 
-def test_two_daily_runs_carry_a_correction_through_to_the_published_tables(spark, tmp_path):
+def test_two_daily_runs_carry_a_correction_through_to_the_published_tables(spark, tmp_path, capsys):
     warehouse = f"--warehouse={tmp_path}/warehouse"
     seed = tmp_path / "official.csv"
-    header = "season,div_code,position,team_name,points,goal_difference"
-    table = csv_body("2627,N1,1,Ёлка,3,1", '2627,N1,2,"Elm, B",0,-1', header=header, ending="\r\n")
-    seed.write_text(table, encoding="utf-8")
-    feed = [f"--feed={tmp_path}", "--divisions", "N1", "N2"]
-    daily = ["daily", warehouse, *feed, f"--official-standings={seed}"]
+    header = "position,team_name,points,goal_difference"
+    seed.write_text(csv_body("1,Ёлка,3,1", '2,"Elm, B",0,-1', header=header, ending="\r\n"), encoding="utf-8")
+    frame(spark, DIVISION_SCHEMA, {"div_code": "N1"}, {"div_code": "N2"}).write.parquet(f"{tmp_path}/codes")
+    checking = [warehouse, f"--division-table={tmp_path}/codes", f"--official-standings={seed}"]
+    checking += ["--official-slice", "2627", "N1"]
+    daily = ["daily", f"--feed={tmp_path}", *checking]
     target = Target(spark, f"{tmp_path}/warehouse")
 
     write_feed(tmp_path, "2627", N1=csv_body('N1,8/8/26,Ёлка,"Elm, B",1,1,D'))
     assert main(daily) == 1
     failed = target.check_log.read().where("status != 'passed'")
     assert tuples(failed, "rule", "failures") == [("official", 2)]
+    assert main(["check", *checking]) == 1
+    assert tuples(target.audit_failures.read(), "rule", "value") == [("official", "Elm, B"), ("official", "Ёлка")]
+    assert main(["check", *checking, "--only=league_table.balance"]) == 0
+    assert target.audit_failures.read().isEmpty()
 
     write_feed(tmp_path, "2627", N1=csv_body('N1,8/8/26,Ёлка,"Elm, B",2,1,H'))
     assert main(daily) == 0
     assert main(["publish", warehouse]) == 0
     assert tuples(target.read("h2h"), "team_name", "wins") == [("Elm, B", 0), ("Ёлка", 1)]
     assert tuples(target.run_log.read(), "row_count") == [(1,), (1,)]
+    history = tuples(target.run_history.read(), "run_at", "loaded", "missing", "inserted", "updated")
+    assert [run[1:] for run in history] == [(1, 1, 1, 0), (1, 1, 0, 1)]
+
+    capsys.readouterr()
+    assert main(["sql", warehouse, "SELECT upper(team_name) FROM prod_marts.dim_team"]) == 0
+    assert "ЁЛКА" in capsys.readouterr().out
+    assert main(["query", "h2h", f"--data={tmp_path}/warehouse"]) == 0
+    assert "Elm, B" in capsys.readouterr().out
 
 
 def test_imported_rows_can_be_built_maintained_and_streamed_onto(spark, tmp_path, capsys):

@@ -50,7 +50,8 @@ def test_staging_fewer_columns_gives_the_same_values(spark, odd_data, through):
 def test_the_staging_view_follows_the_raw_table(spark, tmp_path):
     raw = RawZone(spark, str(tmp_path)).matches
     raw.evolve(RAW_SCHEMA)
-    assert staging.publish_staging_view(spark, "following", raw.path).count() == 0
+    spark.sql(f"CREATE TEMPORARY VIEW following AS {staging.staging_view_sql(raw.path)}")
+    assert spark.table("following").count() == 0
     for rows in ([match("Ash", "Birch"), match("Elm", "Fir")], [match("Ash", "Birch", score=(0, 4))]):
         raw.upsert(raw_frame(spark, *rows))
         assert_same_table(spark.table("following"), staging.stage_matches(raw_frame(spark, *rows)))

@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.rows import at
+from tests.support import assert_same_table
 from touchline.cli import ready_made_queries
-from touchline.models.derived import Models
+from touchline.models.derived import Models, StoredModels
 from touchline.models.form import team_form
 from touchline.operators.joins import attach
 from touchline.operators.timelines import Timeline
 from touchline.plans.fact import stage_recent
+from touchline.scratch import Scratch
 from touchline.sources.feed import scan_feed
 from touchline.sources.inputs import Inputs
 
@@ -34,8 +36,14 @@ def plan_of(capsys):
     return explain
 
 
-def test_the_feed_is_parsed_without_a_shuffle_or_python(inputs, plan_of):
-    assert not re.search("Exchange|Python|Pandas", plan_of(scan_feed(inputs.downloads)))
+def test_the_feed_is_parsed_without_python_and_only_long_files_are_shuffled(inputs, plan_of, configure):
+    plan, expected = plan_of(scan_feed(inputs.downloads)), scan_feed(inputs.downloads).toArrow()
+    assert not re.search("Python|Pandas", plan)
+    ordinary, long = plan.split("Exchange")
+    assert ordinary.count("FileScan") == long.count("FileScan") == 1 and "NOT coalesce((octet_length" not in long
+
+    configure("spark.touchline.longFileBytes", 150)
+    assert_same_table(scan_feed(inputs.downloads), expected)
 
 
 def test_staging_shuffles_once_and_drops_copies_before_it_does(inputs, plan_of):
@@ -50,9 +58,17 @@ def test_the_watermark_reaches_the_scan(inputs, plan_of):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(_loaded_at", plan)
 
 
-def test_standings_aggregate_the_matches_once(inputs, plan_of):
-    plan = plan_of(Models(inputs.raw).standings, executed=True)
-    assert plan.count("Generate inline") == 1 and "ReusedExchange" in plan
+def test_ordinary_slices_are_ranked_without_a_join(inputs, plan_of):
+    plan = plan_of(Models(inputs.raw).standings)
+    assert plan.count("Exchange") == 1 and "Join" not in plan and "raw_matches" not in plan
+
+
+def test_form_reads_raw_once_even_with_hot_keys(spark, inputs, configure):
+    configure("spark.touchline.hotKeyRows", 12)
+    with Scratch(spark, "test") as scratch:
+        team_matches = StoredModels(scratch.keep(inputs.raw)).team_matches
+    # The raw rows are gone by now, so a second scan would fail.
+    assert len(team_form(team_matches).collect()) == team_matches.count()
 
 
 def test_form_and_season_totals_share_one_shuffle(inputs, plan_of):

@@ -44,16 +44,19 @@ def test_an_upsert_rewrites_only_the_partitions_of_its_keys(spark, table, monkey
     table.upsert(raw_frame(spark, *RELOADED))
     assert_same_table(table.read(), raw_frame(spark, *UNTOUCHED, *RELOADED))
     assert other_season and data_files(f"{table.path}/_period=2001") == other_season
-    assert not data_files(table.work_path)
+    assert not data_files(f"{table.work_path}/staged")
+    retired = spark.read.parquet(f"{table.work_path}/retired", recursiveFileLookup=True)
+    assert_same_table(retired.where("div_code = 'N1'"), raw_frame(spark, *REPLACED))
 
 
 def test_the_bucket_count_belongs_to_the_table_and_not_to_the_session(spark, table, configure):
-    configure("spark.touchline.buckets", 37)
+    configure("spark.touchline.bucketBytes", 100)
     table.upsert(raw_frame(spark, *RELOADED))
     assert_same_table(table.read(), raw_frame(spark, *UNTOUCHED, *RELOADED))
     table.overwrite(table.read())
     assert_same_table(table.lookup(raw_frame(spark, *RELOADED)), raw_frame(spark, *RELOADED))
     assert table.read().count() == 6
+    assert len(list(Path(table.path, "_period=2026").iterdir())) == 2
 
 
 def test_a_folder_of_other_files_is_never_taken_over(spark, tmp_path):
@@ -90,11 +93,10 @@ def test_a_change_that_stops_before_it_is_ready_never_happened(spark, table, tmp
 
 
 def test_a_change_that_stops_with_partitions_lost_is_finished_once_by_the_next_writer(spark, table, tmp_path):
-    with stopped_at(table, "_write_partitions"):
+    # The worst moment to stop: one partition is new, and another is out with its successor not yet in.
+    with stopped_at(table, "_retire", "after", call=2):
         table.upsert(raw_frame(spark, *RELOADED))
-    # The worst moment to stop: the overwrite has dropped a partition and not yet put the new one in.
-    for file in data_files(f"{table.path}/_period=2025"):
-        file.unlink()
+    assert not data_files(f"{table.path}/_period=2026")
 
     restarted = open_table(spark, tmp_path)
     with restarted.locked():
@@ -126,6 +128,18 @@ def test_the_lease_of_a_dead_writer_runs_out_and_that_of_a_live_one_does_not(spa
     assert abandoned.exists()
 
 
+def test_a_lease_outlives_a_failed_renewal(spark, tmp_path, configure, monkeypatch):
+    def fail_once(path: str) -> None:
+        monkeypatch.undo()
+        raise OSError("the store is briefly away")
+
+    configure("spark.touchline.lock.leaseSeconds", 4)
+    with WriterLock(spark, str(tmp_path)) as holder:
+        monkeypatch.setattr(holder._files, "touch", fail_once)
+        time.sleep(4.5)
+        holder.confirm()
+
+
 def test_a_seed_keeps_awkward_names_intact(spark, tmp_path):
     names = ['Elm, "B"', "Fir's \\", "", " padded\t", "Oak\nTown", "Oak\r\nTown", "#1", "null", "Ёлка"]
     line = {"season": "0102", "div_code": "#N", "position": 1, "points": 3, "goal_difference": -2}

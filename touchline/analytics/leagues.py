@@ -19,10 +19,10 @@ from touchline.operators.skew import find_hot_keys
 from touchline.schemas import SLICE
 
 
-def standings_by_week(team_matches: DataFrame, sizing: DataFrame | None = None) -> DataFrame:
+def standings_by_week(team_matches: DataFrame) -> DataFrame:
     """The full table after each week in which a slice had a match, idle teams included.
 
-    Hot slices are looked for in `sizing`, by default the team matches themselves.
+    `team_matches` should be stored, since it is also read for the calendar and to find hot slices.
     """
     table = (*SLICE, "week_end")
     dated = team_matches.select("*", *named(week_end=week_end("match_date")))
@@ -45,7 +45,7 @@ def standings_by_week(team_matches: DataFrame, sizing: DataFrame | None = None)
         "goals_for",
         "goals_for - goals_against AS goal_difference",
     )
-    hot = find_hot_keys(team_matches if sizing is None else sizing, SLICE)
+    hot = find_hot_keys(team_matches, SLICE)
     return rank_within(weekly, table, RANKING, "position", hot)
 
 

@@ -5,8 +5,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.analytics import elo, groups, leagues, odds, previews, schedule_strength, streaks
-from touchline.models.derived import Models
+from touchline.analytics import elo, groups, leagues, odds, previews, projection, schedule_strength, streaks
+from touchline.models.derived import Models, StoredModels
 from touchline.sources.inputs import Inputs
 
 # The moments at which the standings are audited by default: the starts of three calendar years.
@@ -15,8 +15,8 @@ AUDIT_MOMENTS = tuple(datetime(year, 1, 1, tzinfo=UTC) for year in (2024, 2025,
 
 def weekly_standings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full league table after every week of play."""
-    models = Models(Inputs(spark, data_dir).raw)
-    return leagues.standings_by_week(models.team_matches, models.sizing)
+    models = StoredModels(Inputs(spark, data_dir).raw)
+    return leagues.standings_by_week(models.team_matches)
 
 
 def standings_as_loaded(
@@ -45,14 +45,14 @@ def referee_discipline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def match_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both teams' form, rest and earlier meetings, as they stood before each match."""
-    models = Models(Inputs(spark, data_dir).raw)
+    models = StoredModels(Inputs(spark, data_dir).raw)
     return previews.preview_matches(models.team_matches, models.team_timeline)
 
 
 def upcoming_fixture_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scheduled fixture with both teams' latest form and league position."""
     inputs = Inputs(spark, data_dir)
-    models = Models(inputs.raw)
+    models = StoredModels(inputs.raw)
     return previews.preview_fixtures(
         inputs.fixtures, models.team_matches, models.standings, models.team_timeline
     )
@@ -60,7 +60,7 @@ def upcoming_fixture_form(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def team_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team's longest winning, unbeaten and losing runs, and its current one."""
-    models = Models(Inputs(spark, data_dir).raw)
+    models = StoredModels(Inputs(spark, data_dir).raw)
     runs = streaks.result_runs(models.team_matches, models.team_timeline)
     return streaks.longest_runs(runs, models.teams)
 
@@ -89,3 +89,9 @@ def competition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of teams that chains of matches link together."""
     models = Models(Inputs(spark, data_dir).raw)
     return groups.linked_groups(models.versions, models.teams)
+
+
+def season_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each team's expected final points in the running season, and its chances of ending first or last."""
+    inputs = Inputs(spark, data_dir)
+    return projection.project_season(Models(inputs.raw).fact, inputs.fixtures)

@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline import schemas, settings
 from touchline.functions.seasons import JULY_TO_JUNE, SeasonWindow
-from touchline.plans import load, maintenance
+from touchline.plans import catalog, load, maintenance
+from touchline.plans.audit import audit_warehouse
 from touchline.plans.build import PASSED, BuildOptions, BuildReport, Checks, build_warehouse
 from touchline.plans.daily import run_daily
 from touchline.plans.fact import catch_up
 from touchline.plans.raw_zone import RawZone
-from touchline.plans.target import Target, publish_head_to_head
+from touchline.plans.target import Target
 from touchline.quality.freshness import table_freshness
+from touchline.quality.suite import mart_suite, staging_suite
 from touchline.session import build_session
 from touchline.sources.feed import read_season_folder
 from touchline.sources.parquet import ParquetTable
 from touchline.sources.run_log import Invocation
-from touchline.sources.seeds import read_seed
+from touchline.sources.seeds import read_official_standings
 from touchline.streaming.feed_load import FeedLoadStream
 from touchline.streaming.form import FormStream
 from touchline.streaming.match_upsert import MatchUpsertStream
@@ -55,6 +57,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     arguments = parser.parse_args(argv)
     if getattr(arguments, "quarantine", False) and not arguments.division_table:
         parser.error("--quarantine needs --division-table")
+    if "divisions" in arguments and not (arguments.divisions or arguments.division_table):
+        parser.error("name the --divisions to load, or a --division-table to load all of its codes")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("touchline").setLevel(logging.INFO)
     spark = SparkSession.getActiveSession() or build_session()
@@ -94,7 +98,7 @@ def _daily(spark: SparkSession, arguments: Arguments) -> int:
         _zone(spark, arguments),
         _target(spark, arguments),
         *_request_and_downloads(spark, arguments),
-        as_of=arguments.as_of,
+        as_of=arguments.as_of or datetime.now(UTC),
         season=arguments.season,
         current_season=arguments.current_season,
         window=arguments.window,
@@ -109,14 +113,30 @@ def _daily(spark: SparkSession, arguments: Arguments) -> int:
 
 def _freshness(spark: SparkSession, arguments: Arguments) -> int:
     """Report the age of the newest load."""
-    age = table_freshness(_zone(spark, arguments).matches.read(), arguments.as_of).first()
+    age = table_freshness(_zone(spark, arguments).matches.read(), arguments.as_of or datetime.now(UTC)).first()
     print(f"{age.status}: the newest load is {age.age_seconds} seconds old")
     return load.FAILED if age.status == "error" else load.SUCCEEDED
 
 
+def _check(spark: SparkSession, arguments: Arguments) -> int:
+    """Audit the stored tables without rebuilding them, and list what is behind each failed check."""
+    raw, target = _zone(spark, arguments).matches, _target(spark, arguments)
+    audit = audit_warehouse(target, raw, _checks(spark, arguments), arguments.only)
+    _show(audit.failures)
+    print(f"the audit {audit.outcome}; all its failures are in {target.audit_failures.path}")
+    return load.SUCCEEDED if audit.outcome == PASSED else load.FAILED
+
+
 def _publish(spark: SparkSession, arguments: Arguments) -> None:
-    """Publish the head-to-head and home-advantage tables."""
-    _show(publish_head_to_head(_target(spark, arguments)))
+    """Write the head-to-head and home-advantage tables, and name all tables in the catalog."""
+    names = catalog.publish_warehouse(_zone(spark, arguments), _target(spark, arguments))
+    _show(catalog.named_row_counts(spark, names))
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run SQL on the stored tables by their names, such as prod_marts.league_table."""
+    catalog.register_names(_zone(spark, arguments), _target(spark, arguments))
+    _show(spark.sql(arguments.statement))
 
 
 def _import_raw(spark: SparkSession, arguments: Arguments) -> None:
@@ -148,15 +168,17 @@ def _repair(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, arguments: Arguments) -> None:
-    """Rewrite both facts into well-sized files, ordered by date."""
+    """Rewrite both facts into well-sized files, ordered by date, and size the raw buckets anew."""
+    maintenance.rebucket_raw_zone(_zone(spark, arguments))
     maintenance.compact_facts(_target(spark, arguments))
 
 
 def _stream(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job on an inbox of Parquet files, resuming where its last run stopped."""
-    raw = _zone(spark, arguments).matches
+    zone = _zone(spark, arguments)
+    raw = zone.matches
     folder = f"{arguments.warehouse.rstrip('/')}/streams/{arguments.job}"
-    extras = {"feed": [raw], "gaps": [arguments.as_of]}
+    extras = {"feed": [zone], "matches": [_target(spark, arguments).fact], "gaps": [arguments.as_of]}
     job = STREAMS[arguments.job](spark, folder, *extras.get(arguments.job, []))
     if raw.exists():
         with raw.locked():
@@ -166,7 +188,7 @@ def _stream(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _query(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a ready-made query on a folder of input tables."""
+    """Run a ready-made query on a folder of input tables, or on a warehouse's raw table."""
     result = arguments.query(spark, arguments.data)
     if arguments.output:
         result.write.parquet(arguments.output)
@@ -189,21 +211,28 @@ def _invocation(arguments: Arguments) -> Invocation:
 def _request_and_downloads(spark: SparkSession, arguments: Arguments) -> tuple[DataFrame, DataFrame]:
     season, now = arguments.season or arguments.current_season, datetime.now(UTC)
     request_id = int(now.timestamp() * 1000)
-    return (
-        load.season_request(spark, season, arguments.divisions, request_id, now),
-        read_season_folder(spark, arguments.feed, season, request_id, now),
-    )
+    if arguments.divisions:
+        request = load.season_request(spark, season, arguments.divisions, request_id, now)
+    else:
+        request = load.default_request(_division_table(spark, arguments), season, request_id, now)
+    return request, read_season_folder(spark, arguments.feed, season, request_id, now)
 
 
-def _build_options(spark: SparkSession, arguments: Arguments) -> BuildOptions:
-    divisions = official = None
-    if arguments.division_table:
-        divisions = ParquetTable(spark, arguments.division_table, schemas.DIVISION_SCHEMA).read()
-    if arguments.official_standings:
-        official = read_seed(spark, arguments.official_standings, schemas.OFFICIAL_STANDINGS_SCHEMA)
+def _division_table(spark: SparkSession, arguments: Arguments) -> DataFrame | None:
+    path = arguments.division_table
+    return ParquetTable(spark, path, schemas.DIVISION_SCHEMA).read() if path else None
+
+
+def _checks(spark: SparkSession, arguments: Arguments) -> Checks:
+    seed = arguments.official_standings
+    official = read_official_standings(spark, seed, arguments.official_slice) if seed else None
     limits = (arguments.current_season, arguments.min_season_matches, arguments.window)
+    return Checks.standard(_division_table(spark, arguments), official, *limits)
+
+
+def _build_options(spark: SparkSession, arguments: Arguments) -> BuildOptions:
     return BuildOptions(
-        Checks.standard(divisions, official, *limits),
+        _checks(spark, arguments),
         stop_on_failure=not arguments.keep_going,
         quarantine=arguments.quarantine,
         full_refresh=arguments.full_refresh,
@@ -212,9 +241,9 @@ def _build_options(spark: SparkSession, arguments: Arguments) -> BuildOptions:
 
 
 def _log_slices(report: DataFrame) -> None:
-    """One line for each of the divisions that were named on the command line."""
+    """One line for each of the first divisions, those that were not loaded first."""
     levels = {"loaded": logging.INFO, "missing": logging.WARNING}
-    for row in report.orderBy("div_code").collect():
+    for row in report.orderBy(report.status == "loaded", "div_code").take(SHOWN_ROWS):
         level = levels.get(row.status, logging.ERROR)
         log.log(level, "%s/%s: %s, %d rows", row.season, row.div_code, row.status, row.rows_loaded)
 
@@ -251,9 +280,9 @@ def _parser() -> argparse.ArgumentParser:
         "--target": {"default": "prod", "help": "the environment to build (default: prod)"},
         "--feed": {"required": True, "help": "a folder of <season>/<division>.csv files"},
         "--season": {"type": _season, "help": "the season to load (default: the current one)"},
-        "--divisions": {"required": True, "nargs": "+", "help": "the division codes to load"},
+        "--divisions": {"nargs": "+", "help": "the division codes to load (default: all in --division-table)"},
         "--current-season": {"type": _season, "default": settings.CURRENT_SEASON},
-        "--as-of": {"type": _moment, "default": datetime.now(UTC), "help": "ISO time (default: now)"},
+        "--as-of": {"type": _moment, "help": "ISO time (default: now)"},
         "--rows": {"required": True, "help": "a Parquet table with the raw table's columns"},
         "--run-id": {"help": "names the run in the logs; give a retry the same one"},
         "--lookback-days": {"type": int, "default": settings.LOOKBACK_DAYS},
@@ -262,6 +291,17 @@ def _parser() -> argparse.ArgumentParser:
         "--quarantine": {**switch, "help": "set matches that break a row-level check aside"},
         "--division-table": {"help": "a Parquet table of the accepted division codes"},
         "--official-standings": {"help": "a CSV seed of published league tables"},
+        "--official-slice": {
+            "nargs": 2,
+            "metavar": ("SEASON", "DIVISION"),
+            "help": "the one league season of a seed that has no season and div_code columns",
+        },
+        "--only": {
+            "choices": [check.name for check in (*staging_suite(), *mart_suite())],
+            "metavar": "CHECK",
+            "help": "one check, such as fct_match.match_key.unique or league_table.balance",
+        },
+        "statement": {"help": "a Spark SQL statement"},
         "--min-season-matches": {"type": int, "default": settings.MIN_SEASON_MATCHES},
         "--season-closes": {
             "dest": "window",
@@ -278,19 +318,21 @@ def _parser() -> argparse.ArgumentParser:
     merging = ["--target", "--run-id", "--lookback-days"]
     building = [*merging, "--full-refresh", "--keep-going", "--quarantine"]
     calendar = ["--current-season", "--season-closes"]
-    checking = [*calendar, "--division-table", "--official-standings", "--min-season-matches"]
+    checking = [*calendar, "--division-table", "--official-standings", "--official-slice", "--min-season-matches"]
     jobs: dict[str, tuple[Command, list[str]]] = {
-        "load": (_load, [*loading, *calendar]),
+        "load": (_load, [*loading, *calendar, "--division-table"]),
         "build": (_build, [*building, *checking]),
         "daily": (_daily, [*loading, "--as-of", *building, *checking]),
         "freshness": (_freshness, ["--as-of"]),
+        "check": (_check, ["--target", "--only", *checking]),
         "publish": (_publish, ["--target"]),
+        "sql": (_sql, ["statement", "--target"]),
         "import": (_import_raw, ["--rows"]),
         "catch-up": (_catch_up, ["--rows", *merging]),
         "purge": (_purge, ["--target"]),
         "repair": (_repair, ["--target"]),
         "compact": (_compact, ["--target"]),
-        "stream": (_stream, ["job", "--inbox", "--every", "--as-of"]),
+        "stream": (_stream, ["job", "--target", "--inbox", "--every", "--as-of"]),
     }
 
     parser = argparse.ArgumentParser(prog="touchline", description=__doc__)
@@ -305,6 +347,6 @@ def _parser() -> argparse.ArgumentParser:
     for name, query in ready_made_queries().items():
         command = queries.add_parser(name, help=query.__doc__, description=query.__doc__)
         command.set_defaults(run=_query, query=query)
-        command.add_argument("--data", required=True, help="a folder of input tables")
+        command.add_argument("--data", required=True, help="a folder of input tables, or a warehouse")
         command.add_argument("--output", help="a new folder for the result; without it, it is shown")
     return parser

@@ -18,6 +18,10 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._store.exists(self._path(path))
 
+    def qualified(self, path: str) -> str:
+        """`path` in a form that means the same to every process, whatever its working folder."""
+        return self._store.makeQualified(self._path(path)).toString()
+
     def children(self, folder: str) -> dict[str, float]:
         """The names in `folder` with their modification times, in seconds by the store's clock."""
         if not self.exists(folder):
@@ -27,6 +31,10 @@ class FileSystem:
             for status in self._store.listStatus(self._path(folder))
         }
 
+    def matching(self, pattern: str) -> list[str]:
+        """The paths that match a glob `pattern`."""
+        return [status.getPath().toString() for status in self._store.globStatus(self._path(pattern)) or ()]
+
     def read(self, path: str) -> bytes:
         stream = self._store.open(self._path(path))
         try:
@@ -53,9 +61,12 @@ class FileSystem:
         self._store.create(self._path(path)).close()
 
     def make_folder(self, path: str) -> None:
-        self._store.mkdirs(self._path(path))
+        if not self.exists(path):
+            self._store.mkdirs(self._path(path))
 
     def rename(self, source: str, destination: str) -> None:
+        """Move a file or folder to a path that does not exist yet."""
+        self.make_folder(destination.rpartition("/")[0])
         if not self._store.rename(self._path(source), self._path(destination)):
             raise OSError(f"could not rename {source} to {destination}")
 

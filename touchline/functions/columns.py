@@ -17,6 +17,15 @@ def literal(text: str) -> str:
     return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
+def identifier(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def parquet_at(path: str) -> str:
+    """The Parquet table at `path`, as a table name in SQL."""
+    return f"parquet.{identifier(path)}"
+
+
 def one_of(value: str, allowed: Iterable[str]) -> str:
     """True if `value` is one of the `allowed` strings; null if it is null."""
     return f"({value} IN ({', '.join(map(literal, allowed))}))"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.learning import forecast, identities, styles, suspect_loads
 from touchline.models import staging
-from touchline.models.derived import Models
+from touchline.models.derived import Models, StoredModels
 from touchline.sources.inputs import Inputs
 
 # By default the models learn from the seasons up to 2024/25 and forecast the later ones.
@@ -35,6 +35,12 @@ def suspect_load_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return suspect_loads.score_loads(inputs.raw, inputs.landed)
 
 
+def suspect_mirror_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every load from the unreliable mirror, scored like a landed one, to tell which may be trusted."""
+    inputs = Inputs(spark, data_dir)
+    return suspect_loads.score_loads(inputs.raw, inputs.mirrored)
+
+
 def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every team name in the feed and the register, with the club that it stands for."""
     inputs = Inputs(spark, data_dir)
@@ -43,5 +49,5 @@ def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _match_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    models = Models(Inputs(spark, data_dir).raw)
+    models = StoredModels(Inputs(spark, data_dir).raw)
     return forecast.match_features(models.fact, models.team_timeline)

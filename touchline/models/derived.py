@@ -1,4 +1,4 @@
-"""The models as lazy DataFrames over raw rows, for reports that store nothing."""
+"""The models as DataFrames over raw rows, for reports that need no warehouse."""
 
 from functools import cached_property
 
@@ -10,6 +10,7 @@ from touchline.models.facts import match_fact, team_match_fact
 from touchline.models.form import TEAM_TIMELINE
 from touchline.models.standings import league_standings
 from touchline.operators.timelines import Timeline
+from touchline.scratch import materialize
 
 
 class Models:
@@ -48,11 +49,14 @@ class Models:
     def standings(self) -> DataFrame:
         return league_standings(self.team_matches)
 
+
+class StoredModels(Models):
+    """For jobs that go over the matches several times: the fact is stored, so raw is read only once."""
+
     @cached_property
-    def sizing(self) -> DataFrame:
-        """The team matches of all versions: enough to find hot keys, and free of any shuffle."""
-        return team_match_fact(match_fact(staging.with_match_key(self.versions)))
+    def fact(self) -> DataFrame:
+        return materialize(match_fact(self.staged))
 
     @cached_property
     def team_timeline(self) -> Timeline:
-        return TEAM_TIMELINE.sized_by(self.sizing)
+        return TEAM_TIMELINE.sized_by(self.team_matches)

@@ -5,10 +5,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from touchline.operators.ranking import rank_within
-from touchline.operators.skew import find_hot_keys
+from touchline.operators.skew import find_hot_keys_by
 from touchline.operators.timelines import Timeline
 from touchline.schemas import SLICE
-from touchline.session import run_together
+from touchline.scratch import materialize
 from touchline.settings import FORM_MATCHES
 
 # A team's matches in playing order. Match keys are evenly spread hex digits, so their first four
@@ -39,21 +39,16 @@ def of_both_sides(*values: str) -> dict[str, str]:
     return {f"{side}_{value}": of_side(side, value) for value in values for side in ("home", "away")}
 
 
-def team_form(team_matches: DataFrame, sizing: DataFrame | None = None) -> DataFrame:
+def team_form(team_matches: DataFrame) -> DataFrame:
     """One row per team and match, with the team's form before it and season totals after it.
 
     Form sums the previous five matches across seasons and divisions, and never the match itself,
     so it is safe to predict from; on a team's first match the sums are null. `position_on_date`
     ranks only the teams that played that day, and is not the league position.
 
-    Hot teams and match days are looked for in `sizing`, by default the team matches themselves.
+    `team_matches` should be stored, since it is also read to find hot teams and match days.
     """
-    sizing = team_matches if sizing is None else sizing
-    hot_teams, hot_days = run_together(
-        sizing.sparkSession,
-        lambda: find_hot_keys(sizing, ["team_key"]),
-        lambda: find_hot_keys(sizing, MATCH_DAY),
-    )
+    hot_teams, hot_days = find_hot_keys_by(team_matches, ["team_key"], MATCH_DAY)
     timeline = replace(TEAM_TIMELINE, hot=hot_teams)
 
     outcome = ("goals_for", "goals_against", "points", "result")
@@ -63,6 +58,9 @@ def team_form(team_matches: DataFrame, sizing: DataFrame | None = None) -> DataF
     rows = timeline.running_sum(
         rows, SLICE, season_points="points", season_gd="CAST(goals_for AS BIGINT) - goals_against", played="1"
     )
+    if hot_days:
+        # Their tally would otherwise work out all the windows above a second time.
+        rows = materialize(rows)
     rows = rank_within(rows, MATCH_DAY, ("season_points", "season_gd"), "position_on_date", hot_days)
     return rows.selectExpr(
         "team_match_key",

@@ -5,7 +5,7 @@ A table that the warehouse stores is written to a new scratch target and read ba
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.models.derived import Models
+from touchline.models.derived import Models, StoredModels
 from touchline.models.form import team_form
 from touchline.models.head_to_head import head_to_head, venue_advantage
 from touchline.plans.fact import build_fact
@@ -43,8 +43,7 @@ def fct_team_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each team's form before every match, and its season totals and rank after it."""
-    models = Models(Inputs(spark, data_dir).raw)
-    form = team_form(models.team_matches, models.sizing)
+    form = team_form(StoredModels(Inputs(spark, data_dir).raw).team_matches)
     return Target.in_scratch(spark).store("fct_team_form", form)
 
 

@@ -2,9 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from touchline.functions.casts import clean_text, strict_int, tolerant_double, tolerant_int
+from touchline.functions.columns import parquet_at
 from touchline.functions.keys import surrogate_key
 from touchline.operators.dedupe import descending, latest_wins
 from touchline.schemas import LOAD_STAMP, MATCH, ODDS_COLUMNS, STATISTIC_COLUMNS
@@ -59,23 +60,22 @@ def stage_matches(raw: DataFrame, through: str = ALL_COLUMNS) -> DataFrame:
     return with_match_key(latest_versions(match_versions(raw, through)))
 
 
-def publish_staging_view(spark: SparkSession, name: str, raw_path: str) -> DataFrame:
-    """Publish `stage_matches` of the Parquet table at `raw_path` as a temporary view.
+def staging_view_sql(raw_path: str, admitted: str = "true") -> str:
+    """A query for the `admitted` rows of `stage_matches` of the Parquet table at `raw_path`.
 
-    The view is stored as SQL over the path. Unlike a DataFrame, it lists the files anew for every
-    query, and so reflects each later load, whichever process made it.
+    Unlike a DataFrame, a view of it lists the files anew for every query, and so reflects each
+    later load, whichever process made it.
     """
     order = ", ".join(descending(precedence(list(STAGED_COLUMNS))))
-    spark.sql(f"""
-        CREATE OR REPLACE TEMPORARY VIEW `{name}` AS
-        FROM parquet.`{raw_path.replace("`", "``")}`
+    return f"""
+        FROM {parquet_at(raw_path)}
         |> WHERE match_date IS NOT NULL
         |> SELECT {", ".join(_typed_columns(ALL_COLUMNS))}
         |> SELECT *, row_number() OVER (PARTITION BY {", ".join(MATCH)} ORDER BY {order}) AS place
         |> WHERE place = 1
         |> SELECT {MATCH_KEY} AS match_key, {", ".join([*STAGED_COLUMNS, *LOAD_STAMP])}
-    """)
-    return spark.table(f"`{name}`")
+        |> WHERE {admitted}
+    """
 
 
 def _typed_columns(through: str) -> list[str]:

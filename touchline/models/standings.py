@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
-from touchline.operators.ranking import rank_by_tally
+from touchline.operators.ranking import rank_within
+from touchline.operators.skew import find_hot_keys
 from touchline.schemas import SLICE
+from touchline.scratch import materialize
 
 # What separates teams, in order. There is no head-to-head rule and no points deduction.
 RANKING = ("points", "goal_difference", "goals_for")
@@ -28,11 +30,14 @@ def standings_totals(team_matches: DataFrame, table: Sequence[str] = SLICE) -> D
     )
 
 
-def with_position(totals: DataFrame, table: Sequence[str] = SLICE, team: str = "team_key") -> DataFrame:
-    """Add each team's `position`. Teams that are level share one and leave a gap after it."""
-    return rank_by_tally(totals, table, team, RANKING, "position")
+def with_position(totals: DataFrame, table: Sequence[str] = SLICE) -> DataFrame:
+    """Add each team's `position`. Teams that are level share one and leave a gap after it.
+
+    `totals` is also read to find the tables that have too many teams for one task.
+    """
+    return rank_within(totals, table, RANKING, "position", find_hot_keys(totals, table))
 
 
 def league_standings(team_matches: DataFrame, table: Sequence[str] = SLICE) -> DataFrame:
     """The final or current table of every season and division."""
-    return with_position(standings_totals(team_matches, table), table)
+    return with_position(materialize(standings_totals(team_matches, table)), table)

@@ -15,18 +15,6 @@ from touchline.operators.skew import HotKeys
 from touchline.scratch import materialize
 
 
-def rank_by_tally(
-    rows: DataFrame, group: Sequence[str], member: str, scores: Sequence[str], name: str
-) -> DataFrame:
-    """Rank the members of each group, in an aggregate whose other columns are all small counts.
-
-    Members with identical counts are tallied together. Tally and rows thus need the same columns,
-    which lets Spark compute the aggregate beneath them once.
-    """
-    record = [column for column in rows.columns if column != member]
-    return attach(rows, _tally_ranks(rows, group, record, scores, name), record)
-
-
 def rank_within(
     rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str, hot: HotKeys | None
 ) -> DataFrame:
@@ -36,18 +24,16 @@ def rank_within(
         rank = f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
         return rows.selectExpr("*", f"{rank} AS {name}")
 
-    record = [*group, *scores]
-    tallied = materialize(_tally_ranks(rows.where(hot.predicate), group, record, scores, "_tallied"))
+    tallied = materialize(_tally_ranks(rows.where(hot.predicate), group, scores, "_tallied"))
     # Rows that already have their rank are scattered, and pass through the window unchanged.
     salt = f"if(_tallied IS NULL, 0, hash({', '.join(rows.columns)}))"
     rank = f"rank() OVER (PARTITION BY {', '.join(group)}, {salt} ORDER BY {order})"
-    ranked = attach(rows, tallied, record)
+    ranked = attach(rows, tallied, [*group, *scores])
     return ranked.selectExpr(*rows.columns, f"coalesce(_tallied, {rank}) AS {name}")
 
 
-def _tally_ranks(
-    rows: DataFrame, group: Sequence[str], record: Sequence[str], scores: Sequence[str], name: str
-) -> DataFrame:
+def _tally_ranks(rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:
+    record = [*group, *scores]
     window = f"PARTITION BY {', '.join(group)} ORDER BY {', '.join(descending(scores))}"
     as_good = f"sum(count) OVER ({window} RANGE UNBOUNDED PRECEDING)"
     level = f"sum(count) OVER ({window} RANGE CURRENT ROW)"

@@ -10,16 +10,18 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.filesystem import FileSystem
+from touchline.functions.columns import parquet_at
 from touchline.functions.seasons import JULY_TO_JUNE, SeasonWindow
 from touchline.models.dimensions import season_dimension, team_dimension
 from touchline.models.facts import team_match_fact
 from touchline.models.form import team_form
 from touchline.models.staging import stage_matches
 from touchline.models.standings import league_standings
-from touchline.plans.fact import MergeObserver, build_fact
+from touchline.plans.fact import Merge, MergeObserver, build_fact
 from touchline.plans.target import Target
-from touchline.quality.checks import Check, run_checks
-from touchline.quality.faults import split_quarantine
+from touchline.quality.checks import WHOLE_TABLE, Check, run_checks
+from touchline.quality.faults import quarantine_reasons, split_quarantine
 from touchline.quality.suite import mart_suite, staging_suite
 from touchline.scratch import Scratch
 from touchline.session import small_frame, submit
@@ -127,6 +129,7 @@ class ModelOutcome(NamedTuple):
 class BuildReport:
     models: list[ModelOutcome]
     checks: list[CheckOutcome]
+    merge: Merge | None = None
 
     @property
     def outcome(self) -> str:
@@ -153,7 +156,7 @@ def build_warehouse(
     written, so that it can be inspected.
     """
     invocation = invocation or Invocation()
-    with raw.locked(), target.build_lock, Scratch(target.spark, "build") as scratch:
+    with raw.locked(), target.locked(), Scratch(target.spark, "build") as scratch:
         report = _Build(target, raw, options, invocation, scratch).run()
         if report.checks:
             stamp = {"invocation_id": F.lit(invocation.id), "logged_at": F.lit(invocation.at)}
@@ -173,6 +176,7 @@ class _Build:
     scratch: Scratch
     written: dict[str, Future] = field(default_factory=dict)
     checked: dict[str, Future] = field(default_factory=dict)
+    merge: Merge | None = None
 
     def run(self) -> BuildReport:
         spark = self.target.spark
@@ -185,6 +189,7 @@ class _Build:
         return BuildReport(
             models=[model for model, _ in results],
             checks=[check for _, checks in results for check in checks],
+            merge=self.merge,
         )
 
     def _table(self, name: str) -> DataFrame:
@@ -193,7 +198,7 @@ class _Build:
         if name in self.options.checks.tables:
             return self.options.checks.tables[name]
         if name == "stg_matches":
-            return self.target.publish_staging(self.raw.path)
+            return stage_matches(self.raw.read())
         return self.target.read(name)
 
     def _write(self, model: str) -> DataFrame | None:
@@ -213,17 +218,19 @@ class _Build:
 
     def _stage(self) -> DataFrame:
         # The view holds no state. The build reads staging many times, so it works from one snapshot.
-        self.target.publish_staging(self.raw.path)
         staged = self.scratch.keep(stage_matches(self.raw.read()))
         if not self.options.quarantine:
+            self.target.publish_staging(self.raw.path)
             return staged
-        parts = split_quarantine(staged, self._table("divisions"), self.options.checks.window)
-        clean = self.target.store_quarantine(*parts)
-        clean.createOrReplaceTempView(f"`{self.target.staging_view}`")
-        return clean
+        accepted, window = self.target.accepted_divisions, self.options.checks.window
+        divisions = accepted.overwrite(self._table("divisions").select("div_code"))
+        location = FileSystem(self.target.spark, accepted.path).qualified(accepted.path)
+        is_listed = f"div_code IN (SELECT div_code FROM {parquet_at(location)})"
+        self.target.publish_staging(self.raw.path, f"{is_listed} AND size({quarantine_reasons('true', window)}) = 0")
+        return self.target.store_quarantine(*split_quarantine(staged, divisions, window))
 
     def _merge_fact(self) -> DataFrame:
-        build_fact(
+        self.merge = build_fact(
             self.target,
             self.raw.read(),
             self.invocation,
@@ -241,10 +248,14 @@ class _Build:
             log.warning("skipped %s, because a model before it failed", model)
             skipped = [CheckOutcome(model, check.column, check.rule, None, SKIPPED) for check in suite]
             return ModelOutcome(model, SKIPPED), skipped
+        if not suite:
+            return ModelOutcome(model, PASSED, table.count(), checks_run=0, checks_failed=0, failures=0), []
 
+        # A condition that every row meets counts the rows in the same scan.
+        size, *counted = run_checks([Check(model, WHOLE_TABLE, "rows", "true"), *suite], self._table).collect()
         outcomes = [
             CheckOutcome(model, row.column_name, row.rule, row.failures, FAILED if row.failures else PASSED)
-            for row in (run_checks(suite, self._table).collect() if suite else [])
+            for row in counted
         ]
         failed = [outcome for outcome in outcomes if outcome.failures]
         for _, column, rule, failures, _ in failed:
@@ -252,7 +263,7 @@ class _Build:
         summary = ModelOutcome(
             model,
             status=FAILED if failed else PASSED,
-            row_count=table.count(),
+            row_count=size.failures,
             checks_run=len(outcomes),
             checks_failed=len(failed),
             failures=sum(outcome.failures for outcome in failed),

@@ -9,6 +9,7 @@ import hashlib
 import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,15 @@ log = logging.getLogger(__name__)
 MergeObserver = Callable[[DataFrame, DataFrame], None]
 
 
+class Merge(NamedTuple):
+    """What a merge did: it read the loads after `watermark`, and inserted or updated their matches."""
+
+    watermark: datetime
+    source_rows: int
+    inserted: int
+    updated: int
+
+
 def build_fact(
     target: Target,
     raw: DataFrame,
@@ -37,13 +47,13 @@ def build_fact(
     full_refresh: bool = False,
     staged: DataFrame | None = None,
     before_merge: MergeObserver | None = None,
-) -> None:
+) -> Merge | None:
     """Merge the recent loads of `raw` into the fact, and log the build.
 
-    The fact is built in full if there is none yet, or on request. A caller that has already staged
-    `raw` passes the result as `staged`.
+    The fact is built in full if there is none yet, or on request, and then there is no merge to
+    report. A caller that has already staged `raw` passes the result as `staged`.
     """
-    invocation = invocation or Invocation()
+    invocation, merge = invocation or Invocation(), None
     with target.fact.locked():
         if full_refresh or not target.fact.exists():
             target.fact.overwrite(match_fact(stage_matches(raw) if staged is None else staged))
@@ -54,8 +64,10 @@ def build_fact(
             )
             if before_merge:
                 before_merge(target.fact.read(), source)
-            target.fact.upsert(source)
+            merge = Merge(mark, *target.fact.merge(source))
+            log.info("merged the loads after %s: %d matches, %d inserted, %d updated", *merge)
         target.run_log.record("fct_match", target.fact.read(), invocation)
+    return merge
 
 
 def stage_recent(raw: DataFrame, mark: datetime) -> DataFrame:

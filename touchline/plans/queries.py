@@ -4,18 +4,20 @@ The inputs are never changed. A query sets up a warehouse of its own in a new sc
 the job there and returns the report or the table that the job leaves, so it also serves as a dry run.
 """
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import literal, named
 from touchline.models.derived import Models
-from touchline.models.register import register_standings
+from touchline.models.register import published_standings, register_standings
 from touchline.operators.incremental import merge_metrics
 from touchline.operators.joins import stack
-from touchline.plans import load, maintenance, sandbox
+from touchline.plans import catalog, load, maintenance, sandbox
+from touchline.plans.audit import audit_warehouse
 from touchline.plans.build import BuildOptions, Checks, build_warehouse
-from touchline.plans.daily import OTHER_SEASONS, run_daily
+from touchline.plans.daily import OTHER_SEASONS, run_daily, run_scheduled
 from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import RawZone, with_landed
 from touchline.plans.sandbox import FIRST_RUN, NEXT_RUN
@@ -25,6 +27,9 @@ from touchline.session import run_together
 from touchline.sources.feed_audit import gate_downloads
 from touchline.sources.inputs import Inputs
 
+# The weekly runs that `run_history` makes by default, each with its lookback in days.
+SCHEDULE = ((datetime(2026, 12, 22, tzinfo=UTC), 3), (datetime(2026, 12, 29, tzinfo=UTC), 0))
+
 
 def season_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load every request into the raw table; reports what became of each requested slice."""
@@ -133,11 +138,38 @@ def quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored team form after the landed loads have passed through a built warehouse."""
+    _, target = _refreshed(Inputs(spark, data_dir))
+    return target.read("fct_team_form")
+
+
+def warehouse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit the refreshed warehouse against the published tables; lists what is behind each failure."""
     inputs = Inputs(spark, data_dir)
-    zone, target = sandbox.with_all_models(inputs)
+    zone, target = _refreshed(inputs)
+    official = target.seed_official_standings(published_standings(inputs.published))
+    return audit_warehouse(target, zone.matches, Checks.standard(inputs.divisions, official)).failures
+
+
+def warehouse_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Name a built warehouse in the catalog; reports what other sessions read before and after a load."""
+    inputs, target = Inputs(spark, data_dir), Target.in_scratch(spark)
+    zone = RawZone.in_scratch(spark, inputs.raw)
+    build_warehouse(target, zone.matches, invocation=FIRST_RUN)
+    names = catalog.publish_warehouse(zone, target)
+    before = catalog.named_row_counts(spark, names).withColumnRenamed("row_count", "rows_before")
     zone.apply_landed(inputs.landed)
-    build_warehouse(target, zone.matches, invocation=NEXT_RUN)
-    return target.read("fct_team_form")
+    after = catalog.named_row_counts(spark, names).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, ["schema_name", "table_name", "kind"])
+
+
+def run_history(spark: SparkSession, data_dir: str, schedule: Sequence[tuple[datetime, int]] = SCHEDULE) -> DataFrame:
+    """The history of scheduled runs over all divisions: what each loaded, inserted and updated."""
+    inputs = Inputs(spark, data_dir)
+    zone, target = sandbox.with_fact(inputs)
+    for run_at, lookback_days in schedule:
+        options = BuildOptions(models=["fct_match"], lookback_days=lookback_days)
+        run_scheduled(zone, target, inputs.downloads, inputs.divisions, run_at, options=options)
+    return target.run_history.read()
 
 
 def daily_run(spark: SparkSession, data_dir: str, as_of: datetime = NEXT_RUN.at) -> DataFrame:
@@ -174,6 +206,13 @@ def h2h_home_advantage_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_head_to_head(target)
 
 
+def _refreshed(inputs: Inputs) -> tuple[RawZone, Target]:
+    zone, target = sandbox.with_all_models(inputs)
+    zone.apply_landed(inputs.landed)
+    build_warehouse(target, zone.matches, invocation=NEXT_RUN)
+    return zone, target
+
+
 def _build_then_merge(target: Target, inputs: Inputs) -> DataFrame:
     """Build the fact, merge the landed loads into it, and return the raw rows it was merged from."""
     _, reloaded = run_together(

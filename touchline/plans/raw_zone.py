@@ -51,6 +51,13 @@ class RawZone:
             lambda: self.archive.upsert(originals),
         )
 
+    def load(self, downloads: DataFrame, chosen: DataFrame) -> None:
+        """Land the downloads in the stored table `chosen` (slice, file_id), and replace their slices."""
+        with self.matches.locked():
+            self.matches.evolve(RAW_SCHEMA)
+            self.land(downloads.join(chosen, "file_id", "left_semi"))
+            self.matches.upsert(self.landing.lookup(chosen))
+
     def landing_manifest(self) -> DataFrame:
         """Per slice: the archived file, its size and digest, and its number of landed rows."""
         landed = self.landing.read().groupBy(*SLICE).agg(*named(landed_rows="count(*)"))

@@ -1,23 +1,26 @@
 """A build target: one environment's own staging view, marts and run log."""
 
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.functions.columns import literal, named
+from touchline.filesystem import FileSystem
+from touchline.functions.columns import identifier, literal, named
 from touchline.models.head_to_head import head_to_head, venue_advantage
-from touchline.models.staging import publish_staging_view
+from touchline.models.staging import staging_view_sql
 from touchline.operators.incremental import compare_rows
 from touchline.operators.joins import stack
-from touchline.schemas import LOAD_STAMP, MATCH, OFFICIAL_STANDINGS_SCHEMA, SLICE
+from touchline.schemas import LOAD_STAMP, MATCH, RUN_HISTORY_SCHEMA, SLICE
 from touchline.scratch import scratch_path
 from touchline.session import run_together
 from touchline.sources.keyed_table import KeyedTable, Layout
 from touchline.sources.lock import WriterLock
 from touchline.sources.parquet import ParquetTable, table_row_counts
-from touchline.sources.run_log import RunLog
-from touchline.sources.seeds import read_seed, write_seed
+from touchline.sources.run_log import AppendOnlyLog, RunLog
+from touchline.sources.seeds import read_official_standings, write_seed
 
 MODEL_KEYS = {
     "stg_matches": MATCH,
@@ -29,13 +32,15 @@ MODEL_KEYS = {
     "league_table": (*SLICE, "team_key"),
 }
 
-# The fact is partitioned by the July-to-June year of the match date, so a reload of one season
-# rewrites one partition. The date is part of the key, whereas a correction can change the season
-# code or the division.
+# The marts that are replaced whole, which is every one but the match fact.
+WHOLE_MARTS = ("dim_team", "dim_season", "fct_team_match", "fct_team_form", "league_table", "h2h", "home_advantage")
+
+# The fact is partitioned by the month of the match, so a correction rewrites one month. The date is
+# part of the key, whereas a correction can change the season code or the division.
 FACT_LAYOUT = Layout(
     keys=("match_key",),
     sort_by=("match_date", "div_code", "match_key"),
-    period="year(add_months(match_date, -6))",
+    period="year(match_date) * 100 + month(match_date)",
 )
 
 CLUSTERING = {"fct_team_match": ("match_date", "team_key", "match_key")}
@@ -53,7 +58,10 @@ class Target:
         self.fact = KeyedTable(spark, f"{self.path}/marts/fct_match", FACT_LAYOUT)
         self.clean = ParquetTable(spark, f"{self.path}/staging/clean")
         self.quarantine = ParquetTable(spark, f"{self.path}/staging/quarantine")
+        self.accepted_divisions = ParquetTable(spark, f"{self.path}/staging/divisions")
         self.run_log = RunLog(spark, f"{self.path}/logs/runs", name)
+        self.run_history = AppendOnlyLog(spark, f"{self.path}/logs/history", RUN_HISTORY_SCHEMA)
+        self.audit_failures = ParquetTable(spark, f"{self.path}/audit/failures")
         self.check_log = ParquetTable(spark, f"{self.path}/logs/checks")
 
     @classmethod
@@ -61,22 +69,37 @@ class Target:
         """An empty target in a new scratch folder, whose view displaces no other target's."""
         return cls(spark, scratch_path(spark, "warehouse"), name, f"{name}_stg_matches_{uuid.uuid4().hex}")
 
+    @contextmanager
+    def locked(self) -> Iterator[None]:
+        """Keep other writers out, after finishing the swap of any mart that a stopped one left ready."""
+        with self.build_lock:
+            for model in WHOLE_MARTS:
+                self.mart(model).finish_swap()
+            yield
+
     def mart(self, model: str) -> ParquetTable:
-        """One of the marts that are rebuilt whole, which is every one but the match fact."""
+        """One of the `WHOLE_MARTS`."""
         return ParquetTable(self.spark, f"{self.path}/marts/{model}")
 
     def read(self, model: str) -> DataFrame:
         if model == "stg_matches":
-            return self.spark.table(f"`{self.staging_view}`")
+            return self.spark.sql(self.staging_sql())
         return (self.fact if model == "fct_match" else self.mart(model)).read()
 
     def store(self, model: str, rows: DataFrame) -> DataFrame:
-        """Overwrite a mart, rows and schema, and return it as stored."""
-        return self.mart(model).overwrite(rows, CLUSTERING.get(model, ()))
+        """Replace a mart, rows and schema, and return it as stored."""
+        return self.mart(model).overwrite(rows, CLUSTERING.get(model, ()), self.build_lock.confirm)
+
+    def publish_staging(self, raw_path: str, admitted: str = "true") -> DataFrame:
+        """Publish the view of the `admitted` matches of a raw table, and keep its SQL for later sessions."""
+        query = staging_view_sql(FileSystem(self.spark, raw_path).qualified(raw_path), admitted)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW {identifier(self.staging_view)} AS {query}")
+        FileSystem(self.spark, self.path).write(f"{self.path}/staging/view.sql", query.encode())
+        return self.spark.table(identifier(self.staging_view))
 
-    def publish_staging(self, raw_path: str) -> DataFrame:
-        """Publish this target's staging view over the raw table at `raw_path`."""
-        return publish_staging_view(self.spark, self.staging_view, raw_path)
+    def staging_sql(self) -> str:
+        """The query behind the staging view, as it was last published."""
+        return FileSystem(self.spark, self.path).read(f"{self.path}/staging/view.sql").decode()
 
     def store_quarantine(self, clean: DataFrame, quarantined: DataFrame) -> DataFrame:
         """Store both parts of the staged matches, and return the clean one."""
@@ -91,13 +114,13 @@ class Target:
         """Write the official tables as this target's CSV seed, and load them from it."""
         path = f"{self.path}/seeds/official_standings"
         write_seed(standings, path)
-        return read_seed(self.spark, path, OFFICIAL_STANDINGS_SCHEMA)
+        return read_official_standings(self.spark, path)
 
 
-def publish_head_to_head(target: Target) -> DataFrame:
-    """Derive `h2h` and `home_advantage` from the stored marts, and report their sizes."""
-    team_matches, teams = target.read("fct_team_match"), target.read("dim_team")
-    with target.build_lock:
+def publish_head_to_head(target: Target, read: Callable[[str], DataFrame] | None = None) -> DataFrame:
+    """Derive `h2h` and `home_advantage` from the stored marts, by path or with `read`, and report their sizes."""
+    with target.locked():
+        team_matches, teams = map(read or target.read, ("fct_team_match", "dim_team"))
         pairs, venues = run_together(
             target.spark,
             lambda: target.store("h2h", head_to_head(team_matches, teams)),

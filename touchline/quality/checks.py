@@ -1,7 +1,9 @@
 """Named checks on named tables, and counting their failures."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -14,49 +16,85 @@ Tables = Callable[[str], DataFrame]
 WHOLE_TABLE = "*"
 
 
+class Entry(NamedTuple):
+    """Each row of `table` adds `weight` to the tally of its `value`, unless that is null."""
+
+    table: str
+    value: str = "''"
+    weight: int = 1
+
+
+class Tally(NamedTuple):
+    """How a check's failures are counted without listing them.
+
+    `failures` gives their number for one `value`, from its total weight `row_count` and from
+    `is_known`, which says that an entry of weight 0 has the value.
+    """
+
+    entries: Sequence[Entry]
+    failures: str = "row_count"
+
+
 @dataclass(frozen=True)
 class Check:
     """One rule on one column of a model, or on the `WHOLE_TABLE`.
 
     `finds` is a condition that the model's bad rows meet, or a function from the tables to the
-    violations. `needs` names a table that it reads which is not a model.
+    violations. Such a function scans its tables on its own, unless a `tally` can count for it.
+    `needs` names a table that the check reads which is not a model.
     """
 
     model: str
     column: str
     rule: str
     finds: str | Callable[[Tables], DataFrame]
+    tally: Tally | None = None
     needs: str | None = None
 
+    @property
+    def name(self) -> str:
+        return ".".join(part for part in (self.model, self.column, self.rule) if part != WHOLE_TABLE)
+
+    @property
+    def labels(self) -> dict[str, str]:
+        """The columns that name the check in a report."""
+        return {"model": literal(self.model), "column_name": literal(self.column), "rule": literal(self.rule)}
+
     def violations(self, tables: Tables) -> DataFrame:
         """The rows behind this check's failure count."""
         return self.finds(tables) if callable(self.finds) else tables(self.model).where(self.finds)
 
 
 def run_checks(checks: Sequence[Check], tables: Tables) -> DataFrame:
-    """(model, column_name, rule, failures, status) for every check, whatever the others find.
+    """(model, column_name, rule, failures, status) for every check in turn, whatever the others find.
 
-    All the row conditions of a model are counted in one scan of it.
+    All conditions and tallies share one scan of each table and one shuffle.
     """
-    reports = []
-    conditions: dict[str, list[Check]] = {}
-    for check in checks:
-        if callable(check.finds):
-            reports.append(check.violations(tables).select(*named(**_report(check, "count(*)"))))
+    entries: dict[str, list[dict]] = defaultdict(list)
+    scans, cases = [], []
+    for number, check in enumerate(checks):
+        tally = check.tally if callable(check.finds) else Tally([Entry(check.model, f"if({check.finds}, '', NULL)")])
+        if tally:
+            for entry in tally.entries:
+                entries[entry.table].append(_columns(number, entry))
         else:
-            conditions.setdefault(check.model, []).append(check)
-
-    for model, group in conditions.items():
-        counts = {f"count_{index}": check for index, check in enumerate(group)}
-        totals = tables(model).selectExpr(*(f"count_if({c.finds}) AS {n}" for n, c in counts.items()))
-        reports.append(totals.selectExpr(unpivot(_report(c, n) for n, c in counts.items())))
-    return stack(*reports).select("*", *named(status="if(failures = 0, 'pass', 'fail')"))
-
-
-def _report(check: Check, failures: str) -> dict[str, str]:
-    return {
-        "model": literal(check.model),
-        "column_name": literal(check.column),
-        "rule": literal(check.rule),
-        "failures": failures,
-    }
+            scans.append(check.violations(tables).select(*named(**_columns(number, Entry(check.model)))))
+        cases.append(f"WHEN {number} THEN bigint({tally.failures if tally else 'row_count'})")
+    scans += (tables(name).selectExpr(unpivot(variants)) for name, variants in entries.items())
+
+    reports = ({**check.labels, "failures": f"coalesce(found[{number}], 0)"} for number, check in enumerate(checks))
+    return (
+        stack(*scans)
+        .where("value IS NOT NULL")
+        .groupBy("number", "value")
+        .agg(*named(row_count="sum(weight)", is_known="bool_or(weight = 0)"))
+        .groupBy("number")
+        .agg(*named(failures=f"sum(CASE number {' '.join(cases)} END)"))
+        .agg(*named(found="map_from_entries(collect_list(struct(number, failures)))"))
+        .selectExpr(unpivot(reports))
+        .select("*", *named(status="if(failures = 0, 'pass', 'fail')"))
+    )
+
+
+def _columns(number: int, entry: Entry) -> dict[str, str]:
+    return {"number": str(number), "value": f"string({entry.value})", "weight": str(entry.weight)}

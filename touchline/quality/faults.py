@@ -12,25 +12,31 @@ from touchline.operators.similarity import one_edit_pairs
 from touchline.quality import rules
 from touchline.quality.suite import is_out_of_season
 from touchline.schemas import GOAL_COLUMNS, MATCH, RESULT_CODES, SLICE, STATISTIC_COLUMNS
+from touchline.scratch import materialize
 
 HAS_KNOWN_RESULT = one_of("full_time_result", RESULT_CODES)
 
 
-def split_quarantine(
-    staged: DataFrame, divisions: DataFrame, window: SeasonWindow = JULY_TO_JUNE
-) -> tuple[DataFrame, DataFrame]:
-    """The staged matches that pass every row-level check, and the others with all their `reasons`."""
-    reasons = labels_where(
+def quarantine_reasons(is_listed: str, window: SeasonWindow = JULY_TO_JUNE) -> str:
+    """An array of the row-level checks that a staged match breaks. `is_listed` tests its division."""
+    return labels_where(
         {
             "null_home_goals": rules.is_null("home_goals"),
             "null_away_goals": rules.is_null("away_goals"),
             "null_result": rules.is_null("full_time_result"),
             "bad_result": f"NOT {HAS_KNOWN_RESULT}",
-            "unknown_division": rules.is_null("listed"),
+            "unknown_division": f"({is_listed}) IS NOT TRUE",
             "same_team": rules.are_equal("home_team", "away_team"),
             "out_of_season": is_out_of_season(window),
         }
     )
+
+
+def split_quarantine(
+    staged: DataFrame, divisions: DataFrame, window: SeasonWindow = JULY_TO_JUNE
+) -> tuple[DataFrame, DataFrame]:
+    """The staged matches that pass every row-level check, and the others with all their `reasons`."""
+    reasons = quarantine_reasons("listed", window)
     listed = divisions.selectExpr("div_code", "true AS listed")
     judged = attach(staged, listed, ["div_code"]).selectExpr(
         *staged.columns, f"array_join({reasons}, ',') AS reasons"
@@ -67,14 +73,16 @@ def duplicate_matches(raw: DataFrame) -> DataFrame:
         *SLICE,
         "_loaded_at",
     )
+    # Equal copies are counted first, so a match that fills much of the table is joined as a few rows.
+    forms = materialize(copies.groupBy(*copies.columns).count())
     # Few matches are repeated, so they are singled out before anything distinct is counted.
     repeated = (
-        copies.groupBy(*MATCH)
-        .agg(*named(row_count="count(*)", newest="max(_loaded_at)"))
+        forms.groupBy(*MATCH)
+        .agg(*named(row_count="sum(count)", newest="max(_loaded_at)"))
         .where("row_count > 1")
     )
     return (
-        attach(copies, repeated, MATCH, "inner")
+        attach(forms, repeated, MATCH, "inner")
         .groupBy(*MATCH, "row_count")
         .agg(
             *named(

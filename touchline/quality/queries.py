@@ -7,21 +7,19 @@ from pyspark.sql import DataFrame, SparkSession
 from touchline.functions.columns import literal, named
 from touchline.models import staging
 from touchline.models.derived import Models
-from touchline.models.dimensions import season_dimension
 from touchline.models.facts import match_fact, team_match_fact
-from touchline.models.form import team_form
 from touchline.models.register import register_standings
-from touchline.models.standings import league_standings, standings_totals
+from touchline.models.standings import standings_totals
 from touchline.operators import incremental
 from touchline.operators.joins import stack
+from touchline.plans.build import FAILED, PASSED, BuildOptions, Checks, build_warehouse
 from touchline.plans.preview import MergePreview
 from touchline.plans.raw_zone import newest_loads
 from touchline.plans.target import Target
 from touchline.quality import changes, faults, freshness, profiling, reconciliation, rules, suite
 from touchline.quality.checks import run_checks
-from touchline.schemas import LOAD_STAMP, MATCH, RESULT_CODES, SLICE, STATISTIC_COLUMNS
+from touchline.schemas import LOAD_STAMP, MATCH, RESULT_CODES, SLICE
 from touchline.scratch import materialize
-from touchline.session import run_together
 from touchline.sources.inputs import RAW_AS_OF, Inputs
 
 
@@ -37,29 +35,10 @@ def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The failure count of each of the twenty-five checks on the marts."""
-    raw = Inputs(spark, data_dir).raw
-    # No check looks at a statistic, or at any odds but the home side's.
-    checked = staging.stage_matches(raw, through="odds_home").drop(*STATISTIC_COLUMNS)
-    staged, teams, official = run_together(
-        spark,
-        lambda: materialize(checked),
-        lambda: materialize(Models(raw).teams),
-        lambda: official_standings(spark, data_dir),
-    )
-    fact = match_fact(staged)
-    team_matches = team_match_fact(fact)
-    tables = {
-        "stg_matches": staged,
-        "dim_season": season_dimension(staged),
-        "dim_team": teams,
-        "fct_match": fact,
-        "fct_team_match": team_matches,
-        "fct_team_form": team_form(team_matches),
-        "league_table": league_standings(team_matches),
-        "official_standings": official,
-    }
-    return run_checks(suite.mart_suite(), tables.__getitem__)
+    """The failure count of each of the twenty-five checks, on marts that are built and stored in full."""
+    checks = Checks(suite.mart_suite(), {"official_standings": official_standings(spark, data_dir)})
+    report = build_warehouse(Target.in_scratch(spark), Inputs(spark, data_dir).raw_table, BuildOptions(checks))
+    return report.check_frame(spark).replace({PASSED: "pass", FAILED: "fail"}, subset="status")
 
 
 def staging_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

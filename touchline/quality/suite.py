@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from touchline import settings
+from touchline.functions.columns import literal, one_of
 from touchline.functions.seasons import JULY_TO_JUNE, SeasonWindow
 from touchline.quality import rules
-from touchline.quality.checks import WHOLE_TABLE, Check, Tables
+from touchline.quality.checks import WHOLE_TABLE, Check, Entry, Tables, Tally
 from touchline.quality.reconciliation import against_official
 from touchline.schemas import GOAL_COLUMNS, MATCH, RESULT_CODES, SLICE
 
@@ -50,11 +51,12 @@ def staging_suite(window: SeasonWindow = JULY_TO_JUNE) -> list[Check]:
         codes = tables("divisions").select("div_code")
         return rules.unexpected_values(tables(staging), "div_code", codes)
 
+    unlisted = Tally([Entry(staging, "div_code"), Entry("divisions", "div_code", weight=0)], "NOT is_known")
     return [
         *_not_null("raw_matches", "home_team", "away_team"),
         *_key(staging, "match_key"),
         *_not_null(staging, *REQUIRED_IN_STAGING),
-        Check(staging, "div_code", "accepted_values", unknown_divisions, needs="divisions"),
+        Check(staging, "div_code", "accepted_values", unknown_divisions, unlisted, needs="divisions"),
         _accepted(staging, "full_time_result", RESULT_CODES),
         Check(staging, "home_team", "not_same_team", rules.are_equal("home_team", "away_team")),
         Check(staging, "match_date", "in_season", is_out_of_season(window)),
@@ -75,8 +77,10 @@ def mart_suite(
         return unbalanced_leagues(tables("league_table"))
 
     def unofficial(tables: Tables) -> DataFrame:
-        return against_official(*map(tables, ("league_table", "dim_team", "official_standings")))
+        lines = against_official(*map(tables, ("league_table", "dim_team", "official_standings")))
+        return lines.selectExpr(*SLICE, "team_name AS value").distinct()
 
+    is_short = f"value != {literal(current_season)} AND row_count < {min_season_matches}"
     return [
         *_key("dim_season", "season_key"),
         *_key("dim_team", "team_key"),
@@ -88,7 +92,7 @@ def mart_suite(
             Check("fct_match", column, "range", rules.is_out_of_range(column, bounds))
             for column, bounds in FACT_RANGES.items()
         ),
-        Check("fct_match", WHOLE_TABLE, "season_rows", short_seasons),
+        Check("fct_match", WHOLE_TABLE, "season_rows", short_seasons, Tally([Entry("fct_match", "season")], is_short)),
         _row_count("fct_match", "equals_staging", "stg_matches", factor=1),
         *_key("fct_team_match", "team_match_key"),
         _accepted("fct_team_match", "result", ("W", "D", "L")),
@@ -107,25 +111,29 @@ def _key(model: str, column: str) -> list[Check]:
     def repeated(tables: Tables) -> DataFrame:
         return rules.repeated_values(tables(model), column)
 
-    return [Check(model, column, "unique", repeated), *_not_null(model, column)]
+    tally = Tally([Entry(model, column)], "row_count > 1")
+    return [Check(model, column, "unique", repeated, tally), *_not_null(model, column)]
 
 
 def _accepted(model: str, column: str, values: Sequence[str]) -> Check:
     def unexpected(tables: Tables) -> DataFrame:
         return rules.unexpected_values(tables(model), column, values)
 
-    return Check(model, column, "accepted_values", unexpected)
+    tally = Tally([Entry(model, column)], f"NOT {one_of('value', values)}")
+    return Check(model, column, "accepted_values", unexpected, tally)
 
 
 def _relationship(model: str, column: str, parent: str, key: str) -> Check:
     def orphaned(tables: Tables) -> DataFrame:
         return rules.orphans(tables(model), column, tables(parent), key)
 
-    return Check(model, column, "relationship", orphaned)
+    tally = Tally([Entry(model, column), Entry(parent, key, weight=0)], "if(is_known, 0, row_count)")
+    return Check(model, column, "relationship", orphaned, tally)
 
 
 def _row_count(model: str, rule: str, source: str, factor: int) -> Check:
     def mismatch(tables: Tables) -> DataFrame:
         return rules.row_count_mismatch(tables(model), tables(source), factor)
 
-    return Check(model, WHOLE_TABLE, rule, mismatch)
+    tally = Tally([Entry(model), Entry(source, weight=-factor)], "row_count != 0")
+    return Check(model, WHOLE_TABLE, rule, mismatch, tally)

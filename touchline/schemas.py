@@ -131,3 +131,20 @@ OFFICIAL_STANDINGS_SCHEMA = _schema(
     points=LongType(),
     goal_difference=LongType(),
 )
+
+PUBLISHED_TABLE_SCHEMA = _schema(
+    season=StringType(),
+    div_code=StringType(),
+    position=IntegerType(),
+    team_name=StringType(),
+    points=IntegerType(),
+    goal_difference=IntegerType(),
+)
+
+RUN_HISTORY_SCHEMA = _schema(
+    run_at=TimestampType(),
+    lookback_days=IntegerType(),
+    **dict.fromkeys(("loaded", "missing", "rejected", "rows_loaded"), LongType()),
+    watermark=TimestampType(),
+    **dict.fromkeys(("source_rows", "inserted", "updated", "fact_rows"), LongType()),
+)

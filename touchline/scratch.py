@@ -8,14 +8,18 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 from functools import cache
 from typing import Self
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.filesystem import FileSystem
 from touchline.session import is_single_machine
 
+_results_folders: dict[str, str] = {}
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a single machine may do with a temporary one instead."""
@@ -33,8 +37,9 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once, for a result that is read after the current job has returned."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, "table"))
+    """Compute `rows` once, for a result that outlasts the current job. It goes when the program ends."""
+    spark = rows.sparkSession
+    return _write_and_read(rows, f"{_results_folder(spark, scratch_root(spark))}/{uuid.uuid4().hex}")
 
 
 class Scratch:
@@ -78,6 +83,19 @@ def _write_and_read(rows: DataFrame, path: str, partition_by: str | None = None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _results_folder(spark: SparkSession, root: str) -> str:
+    if root not in _results_folders:
+        files = FileSystem(spark, root)
+        _results_folders[root] = folder = files.reserve(f"{root}/results-")
+        atexit.register(_remove_if_reachable, files, folder)
+    return _results_folders[root]
+
+
+def _remove_if_reachable(files: FileSystem, folder: str) -> None:
+    with suppress(OSError, Py4JError):
+        files.remove(folder)
+
+
 @cache
 def _local_root() -> str:
     folder = tempfile.mkdtemp(prefix="touchline-")

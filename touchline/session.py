@@ -47,6 +47,8 @@ def apply_preferred_settings(spark: SparkSession) -> None:
     preferred = dict(PREFERRED_SETTINGS)
     if is_single_machine(spark):
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        # A local disk lists a few hundred partition folders sooner than a job can be started to do it.
+        preferred["spark.sql.sources.parallelPartitionDiscovery.threshold"] = "1024"
     for name, value in preferred.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

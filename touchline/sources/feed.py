@@ -1,25 +1,30 @@
 """Reading the results feed: one CSV file per slice, each with a header of its own.
 
-Downloads are rows with the file's text in `body`. Everything here happens inside the task that
-reads the download, so parsing needs no shuffle and no list of files or headers.
+Downloads are rows with the file's text in `body`. A file of ordinary size is parsed inside the task
+that reads it, with no shuffle and no list of files or headers. The lines of a very long one are
+first dealt out over the cluster in blocks.
 """
 
 from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from touchline.filesystem import FileSystem
 from touchline.functions.columns import computed_once, literal, named
 from touchline.functions.csv_text import csv_fields, csv_lines, has_more_fields, null_if_missing
 from touchline.functions.dates import parse_match_date, timestamp_literal
 from touchline.schemas import DOWNLOAD_SCHEMA, FEED_COLUMNS, SLICE
-from touchline.session import small_frame
+from touchline.session import int_setting, small_frame
 
 # A shorter response cannot hold a header and a match.
 MIN_BODY_CHARACTERS = 100
 IS_AVAILABLE = f"coalesce(http_status = 200 AND length(body) >= {MIN_BODY_CHARACTERS}, false)"
 
+LONG_FILE_BYTES = 4_000_000
+BLOCK_LINES = 5_000
+
 HAS_TEAMS = "(home_team IS NOT NULL AND away_team IS NOT NULL)"
 # An overlong line means that fields have shifted, so none of the file's lines can be trusted.
 IS_MATCH_LINE = f"(NOT is_malformed AND {HAS_TEAMS})"
@@ -71,18 +76,12 @@ def feed_lines(downloads: DataFrame, columns: Mapping[str, str] = FEED_COLUMNS)
     `is_overlong` marks a line with more fields than the header, `is_malformed` all the lines of its
     file. A download without data lines keeps one row, in which `line` is null.
     """
-    places = (f"CAST(array_position(header, {literal(name)}) - 1 AS INT)" for name in columns)
-    files = computed_once(
-        feed_headers(downloads),
-        width="array_size(header)",
-        places=f"array({', '.join(places)})",
-    )
-    overlong = f"text != '' AND {has_more_fields('text', 'width')}"
-    files = computed_once(files, is_malformed=f"exists(lines, text -> {overlong})")
-
-    numbered = "transform(lines, (text, index) -> named_struct('line_no', index + 1, 'line', text))"
-    data = f"filter({numbered}, entry -> entry.line_no > header_no AND entry.line != '')"
-    lines = files.selectExpr("* EXCEPT (lines, header, header_no)", f"inline_outer({data})")
+    limit = int_setting(downloads.sparkSession, "longFileBytes", LONG_FILE_BYTES)
+    is_long = f"coalesce(octet_length(body) > {limit}, false)"
+    ordinary, long = (_data_lines(downloads.where(which), columns) for which in (f"NOT {is_long}", is_long))
+    blocks = f"transform(sequence(1, greatest(size(data), 1), {BLOCK_LINES}), at -> slice(data, at, {BLOCK_LINES}))"
+    dealt = long.selectExpr("* EXCEPT (data)", f"explode({blocks}) AS data").repartition(F.expr("get(data, 0)"))
+    lines = ordinary.unionByName(dealt).selectExpr("* EXCEPT (data)", "inline_outer(data)")
     bound = {
         column: null_if_missing(f"get(fields, places[{index}])")
         for index, column in enumerate(columns.values())
@@ -116,3 +115,19 @@ def scan_feed(downloads: DataFrame, columns: Mapping[str, str] = FEED_COLUMNS) -
 def raw_rows(downloads: DataFrame) -> DataFrame:
     """The matches in the available downloads, with exactly the columns of the raw table."""
     return scan_feed(downloads).drop("file_id", "line_no")
+
+
+def _data_lines(downloads: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """Each download with its numbered `data` lines, and what its header says about all of them."""
+    places = (f"CAST(array_position(header, {literal(name)}) - 1 AS INT)" for name in columns)
+    files = computed_once(
+        feed_headers(downloads),
+        width="array_size(header)",
+        places=f"array({', '.join(places)})",
+    )
+    overlong = f"text != '' AND {has_more_fields('text', 'width')}"
+    files = computed_once(files, is_malformed=f"exists(lines, text -> {overlong})")
+
+    numbered = "transform(lines, (text, index) -> named_struct('line_no', index + 1, 'line', text))"
+    data = f"filter({numbered}, entry -> entry.line_no > header_no AND entry.line != '')"
+    return files.selectExpr("* EXCEPT (lines, header, header_no)", f"{data} AS data")

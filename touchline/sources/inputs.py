@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from touchline import schemas
-from touchline.session import apply_preferred_settings
+from touchline.filesystem import FileSystem
+from touchline.sources.keyed_table import PARTITION_COLUMNS
 from touchline.sources.parquet import ParquetTable
 
 # The ready-made queries do not read the clock. By default they take the raw table as of the first
@@ -17,10 +18,12 @@ ARRIVALS_AS_OF = datetime(2026, 12, 29, 6, tzinfo=UTC)
 
 
 class Inputs:
-    """The tables that the ready-made queries start from. They are never written to."""
+    """The tables that the ready-made queries start from. They are never written to.
+
+    `folder` may also be a warehouse, whose own raw table then stands for `raw_matches`.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
-        apply_preferred_settings(spark)
         self.spark = spark
         self._folder = str(folder).rstrip("/")
 
@@ -30,18 +33,31 @@ class Inputs:
     @cached_property
     def raw_table(self) -> ParquetTable:
         """The raw table as a stored table, for jobs that publish a view over it."""
+        stored = f"{self._folder}/raw/matches"
+        if FileSystem(self.spark, stored).exists(stored):
+            return ParquetTable(self.spark, stored, schemas.RAW_SCHEMA)
         return self._table("raw_matches", schemas.RAW_SCHEMA)
 
     @cached_property
     def raw(self) -> DataFrame:
         """One row per loaded feed line, values as text."""
-        return self.raw_table.read()
+        return self.raw_table.read().drop(*PARTITION_COLUMNS)
 
     @cached_property
     def landed(self) -> DataFrame:
         """Whole new copies of slices, waiting to be copied to the raw table."""
         return self._table("landed_matches", schemas.RAW_SCHEMA).read()
 
+    @cached_property
+    def mirrored(self) -> DataFrame:
+        """More landed loads, fetched through an unreliable mirror of the feed."""
+        return self._table("mirror_matches", schemas.RAW_SCHEMA).read()
+
+    @cached_property
+    def published(self) -> DataFrame:
+        """The final tables as the leagues published them."""
+        return self._table("published_tables", schemas.PUBLISHED_TABLE_SCHEMA).read()
+
     @cached_property
     def requests(self) -> DataFrame:
         """One row per requested run of the loader."""

@@ -1,10 +1,10 @@
 """A partitioned Parquet table whose rows are replaced by key.
 
-A change rewrites only the partitions that its keys fall into, by Spark's dynamic partition
-overwrite. That overwrite can be cut off between two partitions, so their new contents are first
-written to a staging folder and marked ready. Whoever takes the table's lock next publishes a change
-that was left ready, and a change therefore happens either completely or not at all. Readers that
-do not take the lock can see one in progress.
+A change rewrites only the partitions that its keys fall into. Their new contents are written once,
+in their final layout, to a staging folder that is then marked ready, and are published by renaming
+partition folders. Whoever takes the table's lock next publishes a change that was left ready, so a
+change happens either completely or not at all. Readers that do not take the lock can see one in
+progress. Replaced partitions are kept under `<table>.work/retired`; nothing here deletes them.
 
 The table stays ordinary Parquet. Its declared schema is the standard `_common_metadata` file, which
 Spark prefers to the data files' own, so a new column needs no rewrite.
@@ -13,10 +13,12 @@ Spark prefers to the data files' own, so a new column needs no rewrite.
 import io
 import json
 import logging
+import re
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from typing import Self
+from math import ceil
+from typing import NamedTuple, Self
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +29,17 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from touchline.filesystem import FileSystem
 from touchline.functions.columns import named
 from touchline.operators.incremental import added_columns
-from touchline.operators.joins import attach
-from touchline.session import int_setting
+from touchline.operators.joins import attach, stack
+from touchline.session import int_setting, run_together
 from touchline.sources.lock import WriterLock
 
 log = logging.getLogger(__name__)
 
 PARTITION_COLUMNS = ("_period", "_bucket")
-MAX_DEFAULT_BUCKETS = 512
+
+# A new or compacted table gets a bucket for every so many bytes, over all its periods.
+BUCKET_BYTES = 1024 * 1024 * 1024
+MAX_BUCKETS = 4096
 
 # A list of keys is broadcast only if its measured size, with each row's overhead, stays below this.
 BROADCAST_KEY_BYTES = 64 * 1024 * 1024
@@ -84,6 +89,14 @@ class Definition:
         return cls(schema, int(properties[_BUCKETS_PROPERTY]))
 
 
+class MergeCounts(NamedTuple):
+    """A source row counts as updated if its key was stored, whether or not any value changed."""
+
+    source_rows: int
+    inserted: int
+    updated: int
+
+
 class KeyedTable:
     """The table at `path`. Locks and staged changes are kept beside it, in `work_path`."""
 
@@ -143,16 +156,16 @@ class KeyedTable:
             return [field.name for field in added]
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace all rows and the schema. `rows` may come from the table itself."""
-        definition = Definition(rows.schema.toNullable(), self._bucket_count())
+        """Replace all rows and the schema, and size the buckets anew. `rows` may come from the table."""
+        definition = Definition(rows.schema.toNullable(), self._bucket_count(rows))
         placed = self._placed(rows, definition.buckets)
         with self.locked():
             if not self.exists():
                 self._create(placed, definition)
                 return
             with self._staging(definition) as change:
-                placed.write.parquet(f"{change}/rows")
-                self._mark_ready(change, may_be_emptied=_partitions_of(self._stored()))
+                self._write_partitions(placed, f"{change}/rows")
+                self._mark_ready(change, replaced=self._partitions_in(self.path))
 
     def upsert(self, rows: DataFrame) -> None:
         """Replace the stored rows of every key in `rows` by its new ones; other keys stay.
@@ -160,26 +173,26 @@ class KeyedTable:
         `rows` is computed once. Columns that the table lacks are added to it.
         """
         with self.locked():
-            if not self.exists():
+            if self.exists():
+                self._upsert(rows, measure=lambda incoming, stored: None)
+            else:
                 self.overwrite(rows)
-                return
-            self.evolve(rows.schema)
-            definition = self._definition(self.path)
-            with self._staging(definition) as change:
-                self._placed(rows, definition.buckets).write.parquet(f"{change}/rows/incoming")
-                partitions, replaced = self._locate(self._staged(change).drop(*PARTITION_COLUMNS))
-                if partitions:
-                    kept = attach(self._stored(partitions), replaced, self.layout.keys, "left_anti")
-                    kept.write.parquet(f"{change}/rows/kept")
-                    self._mark_ready(change, may_be_emptied=set())
-
-    def update(
-        self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame], may_delete: bool = True
-    ) -> None:
+
+    def merge(self, rows: DataFrame) -> MergeCounts:
+        """`upsert`, counted on the very rows that it writes."""
+
+        def count(incoming: DataFrame, stored: DataFrame) -> MergeCounts:
+            known = stored.select(*self.layout.keys, *named(_known="true")).distinct()
+            matched = attach(incoming.select(*self.layout.keys), known, self.layout.keys)
+            return MergeCounts(*matched.selectExpr("count(*)", "count_if(_known IS NULL)", "count(_known)").first())
+
+        with self.locked():
+            return self._upsert(rows, measure=count)
+
+    def update(self, keys: DataFrame, revise: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the stored rows with one of `keys` by what `revise` makes of them.
 
-        `keys` is used as in `lookup`, and `revise` returns rows for no other keys. If it returns
-        some for every key, `may_delete=False` saves the search for partitions that became empty.
+        `keys` is used as in `lookup`, and `revise` returns rows for no other keys.
         """
         with self.locked():
             partitions, replaced = self._locate(keys)
@@ -189,20 +202,38 @@ class KeyedTable:
             held, kept = (attach(stored, replaced, self.layout.keys, how) for how in ("semi", "anti"))
             revised = self._placed(revise(held.drop(*PARTITION_COLUMNS)), definition.buckets)
             with self._staging(definition) as change:
-                kept.unionByName(revised).write.parquet(f"{change}/rows")
-                self._mark_ready(change, may_be_emptied=partitions if may_delete else set())
+                self._write_partitions(kept.unionByName(revised), f"{change}/rows")
+                self._mark_ready(change, partitions)
 
     def delete(self, keys: DataFrame) -> None:
         """Delete the rows with one of `keys`, which is used as in `lookup`."""
         self.update(keys, lambda held: held.limit(0))
 
+    def _upsert[T](self, rows: DataFrame, measure: Callable[[DataFrame, DataFrame], T]) -> T:
+        self.evolve(rows.schema)
+        definition = self._definition(self.path)
+        with self._staging(definition) as change:
+            rows.write.parquet(f"{change}/incoming")
+            incoming = self.spark.read.schema(definition.schema).parquet(f"{change}/incoming")
+            partitions, replaced = self._locate(incoming)
+            stored = self._stored(partitions)
+            kept = attach(stored, replaced, self.layout.keys, "left_anti")
+            merged = stack(kept, self._placed(incoming, definition.buckets))
+            _, measured = run_together(
+                self.spark,
+                lambda: self._write_partitions(merged, f"{change}/rows"),
+                lambda: measure(incoming, stored),
+            )
+            self._mark_ready(change, partitions)
+        return measured
+
     def _create(self, placed: DataFrame, definition: Definition) -> None:
         """The first write needs no staging, because the table exists only once it is defined."""
         claim = f"{self.work_path}/CLAIMED"
         if not self._files.exists(claim) and self._files.children(self.path):
             raise FileExistsError(f"{self.path} holds files that are not this table's")
         self._files.touch(claim)
-        self._write_partitions(placed, "static")
+        self._write_partitions(placed, self.path)
         self._define(self.path, definition)
 
     @contextmanager
@@ -224,24 +255,34 @@ class KeyedTable:
         self._files.remove(f"{change}/READY")
         self._files.remove(change)
 
-    def _mark_ready(self, change: str, may_be_emptied: set[Partition]) -> None:
-        emptied = may_be_emptied and may_be_emptied - _partitions_of(self._staged(change))
+    def _mark_ready(self, change: str, replaced: set[Partition]) -> None:
+        emptied = replaced - self._partitions_in(f"{change}/rows")
         self._lock.confirm()
         self._files.write(f"{change}/READY", json.dumps(sorted(emptied)).encode())
 
     def _publish(self, change: str) -> None:
-        """Copy a ready change into the table. Doing so twice does no harm."""
-        staged = self._staged(change)
-        self._write_partitions(staged, "dynamic")
-        # A dynamic overwrite leaves out the partitions for which it has no rows.
-        nothing = staged.drop(*PARTITION_COLUMNS).limit(0)
-        for period, bucket in json.loads(self._files.read(f"{change}/READY")):
-            nothing.write.mode("overwrite").parquet(f"{self.path}/_period={period}/_bucket={bucket}")
+        """Move what is left of a ready change into the table. Doing so twice does no harm."""
+        for partition in json.loads(self._files.read(f"{change}/READY")):
+            self._retire(change, partition)
+        for partition in sorted(self._partitions_in(f"{change}/rows")):
+            self._retire(change, partition)
+            self._files.rename(_folder(f"{change}/rows", partition), _folder(self.path, partition))
         definition = self._definition(change)
-        if not self.exists() or definition != self._definition(self.path):
+        if definition != self._definition(self.path):
             self._define(self.path, definition)
 
-    def _write_partitions(self, placed: DataFrame, overwrite_mode: str) -> None:
+    def _retire(self, change: str, partition: Partition) -> None:
+        self._lock.confirm()
+        period, bucket = partition
+        if self._files.exists(live := _folder(self.path, partition)):
+            self._files.rename(live, f"{self.work_path}/retired/{change.rpartition('/')[2]}/{period}-{bucket}")
+
+    def _partitions_in(self, folder: str) -> set[Partition]:
+        literal_folder = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder)
+        paths = self._files.matching(_folder(literal_folder, ("*", "*")))
+        return {tuple(int(name.partition("=")[2]) for name in path.split("/")[-2:]) for path in paths}
+
+    def _write_partitions(self, placed: DataFrame, folder: str) -> None:
         if self.layout.bucket_by:
             # Unlike a repartition, a rebalance spreads a crowded partition over several tasks.
             spread = placed.hint("rebalance", *PARTITION_COLUMNS)
@@ -250,9 +291,9 @@ class KeyedTable:
         (
             spread.sortWithinPartitions(*PARTITION_COLUMNS, *self.layout.sort_by)
             .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
+            .option("partitionOverwriteMode", "static")
             .partitionBy(*PARTITION_COLUMNS)
-            .parquet(self.path)
+            .parquet(folder)
         )
 
     def _locate(self, keys: DataFrame) -> tuple[set[Partition], DataFrame]:
@@ -277,36 +318,28 @@ class KeyedTable:
         )
 
     def _stored(self, partitions: set[Partition] | None = None) -> DataFrame:
-        rows = self.spark.read.schema(self._placed_schema(self.path)).parquet(self.path)
+        placement = (StructField(name, IntegerType()) for name in PARTITION_COLUMNS)
+        rows = self.spark.read.schema(StructType([*self._definition(self.path).schema, *placement])).parquet(self.path)
         return rows if partitions is None else rows.where(_in_partitions(sorted(partitions)))
 
-    def _staged(self, change: str) -> DataFrame:
-        reader = self.spark.read.schema(self._placed_schema(change))
-        return reader.parquet(f"{change}/rows", recursiveFileLookup=True)
-
-    def _placed_schema(self, folder: str) -> StructType:
-        partitions = (StructField(name, IntegerType()) for name in PARTITION_COLUMNS)
-        return StructType([*self._definition(folder).schema, *partitions])
-
     def _definition(self, folder: str) -> Definition:
         return Definition.from_bytes(self._files.read(f"{folder}/_common_metadata"))
 
     def _define(self, folder: str, definition: Definition) -> None:
         self._files.write(f"{folder}/_common_metadata", definition.to_bytes())
 
-    def _bucket_count(self) -> int:
-        """`spark.touchline.buckets`, or a number in proportion to the cluster."""
-        cores = self.spark.sparkContext.defaultParallelism
-        return int_setting(self.spark, "buckets", min(max(cores // 4, 2), MAX_DEFAULT_BUCKETS))
+    def _bucket_count(self, rows: DataFrame) -> int:
+        """In proportion to the bytes of the files that `rows` is read from."""
+        leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+        files = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+        size = sum(leaf.relation().sizeInBytes() for leaf in files)
+        return min(max(ceil(size / int_setting(self.spark, "bucketBytes", BUCKET_BYTES)), 1), MAX_BUCKETS)
 
 
-def _partitions_of(placed: DataFrame) -> set[Partition]:
-    return {tuple(partition) for partition in placed.select(*PARTITION_COLUMNS).distinct().collect()}
+def _folder(root: str, partition: Sequence) -> str:
+    return f"{root}/_period={partition[0]}/_bucket={partition[1]}"
 
 
 def _in_partitions(partitions: Sequence[Partition]) -> str:
-    buckets: dict[int, list[str]] = {}
-    for period, bucket in partitions:
-        buckets.setdefault(period, []).append(str(bucket))
-    terms = (f"(_period = {period} AND _bucket IN ({', '.join(ids)}))" for period, ids in buckets.items())
-    return " OR ".join(terms) or "false"
+    numbers = ", ".join(f"{period * MAX_BUCKETS + bucket}L" for period, bucket in partitions)
+    return f"_period * {MAX_BUCKETS}L + _bucket IN ({numbers})" if partitions else "false"

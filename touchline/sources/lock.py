@@ -1,15 +1,19 @@
 """One writer at a time, across processes, with nothing to clean up after a crash."""
 
+import logging
 import random
 import threading
 import time
 from typing import Self
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
 from touchline.filesystem import FileSystem
 from touchline.session import int_setting
 
+log = logging.getLogger(__name__)
+
 LEASE_SECONDS = 120
 WAIT_SECONDS = 3600
 
@@ -60,8 +64,8 @@ class WriterLock:
             self._threads.release()
 
     def confirm(self) -> None:
-        """Fail if the lease has lapsed, because another writer may have taken over since."""
-        if self._lapsed():
+        """Fail if the lock is held on a lapsed lease, because another writer may have taken over."""
+        if self._depth and self._lapsed():
             raise TableBusy(f"the lease in {self._folder} was not renewed in time")
 
     def _take_lease(self) -> None:
@@ -85,7 +89,10 @@ class WriterLock:
 
     def _keep_renewing(self) -> None:
         while not self._released.wait(self._lease_seconds / 4) and not self._lapsed():
-            self._renew()
+            try:
+                self._renew()
+            except (OSError, Py4JError):
+                log.warning("could not renew the lease in %s, and will try again", self._folder)
 
     def _renew(self) -> None:
         started = time.monotonic()

@@ -1,6 +1,7 @@
 """Plain Parquet tables, which are only ever replaced whole or appended to."""
 
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,21 +31,48 @@ class ParquetTable:
         """A plain table has no lock and no unfinished change, so there is nothing to wait for."""
         return nullcontext()
 
-    def overwrite(self, rows: DataFrame, cluster_by: Sequence[str] = ()) -> DataFrame:
-        """Replace rows and schema, and return the stored table.
+    def overwrite(
+        self, rows: DataFrame, cluster_by: Sequence[str] = (), confirm: Callable[[], None] = lambda: None
+    ) -> DataFrame:
+        """Replace rows and schema, and return the stored table. `rows` may come from the table itself.
+
+        The new table is written beside the old one, and takes its place only when it is complete and
+        `confirm` has not objected. The old one is kept in the folder `.<name>.retired` next to it.
 
         With `cluster_by`, every file covers a narrow range of those columns, so that filters on
         them skip most files. End the list with a unique column to let crowded values span files.
         """
         if cluster_by:
             rows = rows.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
-        rows.write.mode("overwrite").parquet(self.path)
+        files = FileSystem(self.spark, self.path)
+        draft = files.reserve(self._beside("draft-"))
+        try:
+            rows.write.parquet(draft)
+            confirm()
+        except BaseException:
+            files.remove(draft)
+            raise
+        self.finish_swap()
+        files.rename(draft, self._beside("ready"))
+        self.finish_swap()
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def finish_swap(self) -> None:
+        """Put a complete replacement in place, if there is one, such as that of a writer that stopped."""
+        files = FileSystem(self.spark, self.path)
+        if files.exists(self._beside("ready")):
+            if files.exists(self.path):
+                files.rename(self.path, self._beside(f"retired/{uuid.uuid4().hex}"))
+            files.rename(self._beside("ready"), self.path)
+
     def append(self, rows: DataFrame) -> None:
         """Add rows in new files, creating the table if it is absent."""
         rows.write.mode("append").parquet(self.path)
 
+    def _beside(self, suffix: str) -> str:
+        folder, _, name = self.path.rstrip("/").rpartition("/")
+        return f"{folder or '.'}/.{name}.{suffix}"
+
 
 def table_row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """(table_name, row_count) for each of `tables`, 0 for an empty one."""

@@ -20,20 +20,24 @@ class Invocation:
     at: datetime = field(default_factory=lambda: datetime.now(UTC))
 
 
-class RunLog(ParquetTable):
-    """One row per build, holding the table's total row count afterwards."""
-
-    def __init__(self, spark: SparkSession, path: str, target: str):
-        super().__init__(spark, path, RUN_LOG_SCHEMA)
-        self.target = target
+class AppendOnlyLog(ParquetTable):
+    """A table that only ever gains entries, and is empty before the first."""
 
     def read(self) -> DataFrame:
-        return super().read().drop("entry") if self.exists() else small_frame(self.spark, [], RUN_LOG_SCHEMA)
+        return super().read().drop("entry") if self.exists() else small_frame(self.spark, [], self._schema)
 
     def append(self, rows: DataFrame) -> None:
         # In a shared folder, the next append would also commit what an interrupted one left behind.
         rows.write.parquet(f"{self.path}/entry={uuid.uuid4()}")
 
+
+class RunLog(AppendOnlyLog):
+    """One row per build, holding the table's total row count afterwards."""
+
+    def __init__(self, spark: SparkSession, path: str, target: str):
+        super().__init__(spark, path, RUN_LOG_SCHEMA)
+        self.target = target
+
     def record(self, model: str, table: DataFrame, invocation: Invocation) -> None:
         """Append the row for a build of `model` that has just been written as `table`."""
         entry = table.select(

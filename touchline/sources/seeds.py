@@ -1,8 +1,13 @@
 """Seeds: headed CSV tables that people can read and edit, loaded with a declared schema."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from touchline.functions.columns import literal, named
+from touchline.schemas import OFFICIAL_STANDINGS_SCHEMA, SLICE
+
 # Quotes are doubled, and white space is part of a value.
 _DIALECT = {
     "header": True,
@@ -26,3 +31,12 @@ def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         path, multiLine=True, enforceSchema=False, mode="FAILFAST", **_DIALECT
     )
     return rows.fillna("")
+
+
+def read_official_standings(spark: SparkSession, path: str, only_slice: Sequence[str] | None = None) -> DataFrame:
+    """Load a seed of league tables. That of `only_slice`, a season and a division, lacks those columns."""
+    if not only_slice:
+        return read_seed(spark, path, OFFICIAL_STANDINGS_SCHEMA)
+    figures = StructType([field for field in OFFICIAL_STANDINGS_SCHEMA if field.name not in SLICE])
+    slice_columns = named(**dict(zip(SLICE, map(literal, only_slice), strict=True)))
+    return read_seed(spark, path, figures).select(*slice_columns, "*")

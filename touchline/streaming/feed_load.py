@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import named
+from touchline.operators.dedupe import latest_wins
+from touchline.operators.joins import stack
 from touchline.plans.load import newest_accepted
+from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone
 from touchline.schemas import DOWNLOAD_SCHEMA, SLICE
 from touchline.scratch import Scratch
-from touchline.sources.feed import raw_rows
+from touchline.sources.feed import DOWNLOAD_ORDER
 from touchline.sources.feed_audit import gate_downloads
 from touchline.sources.keyed_table import KeyedTable
 from touchline.sources.parquet import ParquetTable
@@ -14,17 +17,18 @@ from touchline.streaming.job import StreamJob
 
 
 class FeedLoadStream(StreamJob):
-    """Keeps each slice of the `raw` table at its newest accepted download.
+    """Keeps each slice of a raw zone at its newest accepted download, landed and archived as in a load.
 
-    Every download's verdict is recorded. That record also tells which file a slice holds, so an
-    older file that arrives later never displaces a newer one.
+    Every download's verdict is recorded. A table with one row per slice tells which file it holds,
+    so an older file that arrives later never displaces a newer one.
     """
 
     schema = DOWNLOAD_SCHEMA
 
-    def __init__(self, spark: SparkSession, folder: str, raw: KeyedTable):
+    def __init__(self, spark: SparkSession, folder: str, zone: RawZone):
         super().__init__(spark, folder)
-        self.raw = raw
+        self.zone = zone
+        self.held_files = KeyedTable(spark, f"{self.folder}/held_files", SLICE_LAYOUT)
 
     def verdicts(self) -> DataFrame:
         """The verdict on every download so far, the missing and rejected ones included."""
@@ -32,11 +36,12 @@ class FeedLoadStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         record = ParquetTable(self.spark, f"{self.folder}/verdicts/batch={batch_id}")
-        judged = record.overwrite(gate_downloads(batch))
-        contenders = self.verdicts().join(judged, list(SLICE), "left_semi")
+        offered = newest_accepted(record.overwrite(gate_downloads(batch)))
+        contenders = stack(offered, self.held_files.lookup(offered)) if self.held_files.exists() else offered
         with Scratch(self.spark, "feed-batch") as scratch:
-            newest = scratch.keep(newest_accepted(contenders).select("file_id"))
-            self.raw.upsert(raw_rows(batch.join(newest, "file_id", "left_semi")))
+            winners = scratch.keep(latest_wins(contenders, SLICE, DOWNLOAD_ORDER).intersect(offered))
+            self.zone.load(batch, winners)
+            self.held_files.upsert(winners)
 
     def result(self) -> DataFrame:
         """Each slice of the raw table with its size, and the file it holds if it was replaced."""
@@ -46,6 +51,5 @@ class FeedLoadStream(StreamJob):
             "last_match_date": "max(match_date)",
             "last_loaded_at": "max(_loaded_at)",
         }
-        slices = self.raw.read().groupBy(*SLICE).agg(*named(**sizes))
-        held = newest_accepted(self.verdicts())
-        return slices.join(held, list(SLICE), "left").select(*SLICE, "file_id", *sizes)
+        slices = self.zone.matches.read().groupBy(*SLICE).agg(*named(**sizes))
+        return slices.join(self.held_files.read(), list(SLICE), "left").select(*SLICE, "file_id", *sizes)

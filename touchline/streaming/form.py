@@ -48,7 +48,7 @@ class FormStream(StreamJob):
                 winners = latest_wins(contenders.repartition("team_key"), TEAM_MATCH, ["version"])
                 return _form(_most_recent(winners))
 
-            self.form.update(arrived, revised, may_delete=False)
+            self.form.update(arrived, revised)
 
     def result(self) -> DataFrame:
         return self.form.read().drop("matches")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models.facts import match_fact
-from touchline.models.staging import precedence, stage_matches
+from touchline.models.staging import match_versions, precedence, with_match_key
 from touchline.operators.dedupe import latest_wins
 from touchline.operators.joins import stack
 from touchline.plans.target import FACT_LAYOUT
@@ -15,29 +15,32 @@ from touchline.streaming.job import SEED_BATCH, StreamJob
 class MatchUpsertStream(StreamJob):
     """Keeps each match at the version that staging would pick from all the rows seen so far.
 
-    The stored fact has `_source_file` as an extra column, because that settles ties between loads.
+    `fact` is a target's match fact, or by default a table of the stream's own. It gains the column
+    `_source_file`, because that settles ties between loads.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, fact: KeyedTable | None = None):
         super().__init__(spark, folder)
-        self.fact = KeyedTable(spark, f"{self.folder}/fct_match", FACT_LAYOUT)
+        self.fact = fact or KeyedTable(spark, f"{self.folder}/fct_match", FACT_LAYOUT)
 
     def seed(self, raw: DataFrame) -> None:
-        if not self.fact.exists():
+        if not self.fact.exists() or "_source_file" not in self.fact.read().columns:
             self.apply_batch(raw, SEED_BATCH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        matches = match_fact(stage_matches(batch), keep=["_source_file"])
-        if not self.fact.exists():
-            self.fact.overwrite(matches)
-            return
-        with Scratch(self.spark, "match-batch") as scratch:
+        matches = _winners(match_fact(with_match_key(match_versions(batch)), keep=["_source_file"]))
+        with self.fact.locked(), Scratch(self.spark, "match-batch") as scratch:
+            if not self.fact.exists():
+                self.fact.overwrite(matches)
+                return
             arrived = scratch.keep(matches)
-
-            def winners(held: DataFrame) -> DataFrame:
-                return latest_wins(stack(held, arrived), ["match_key"], precedence(arrived.columns))
-
-            self.fact.update(arrived, winners, may_delete=False)
+            self.fact.evolve(arrived.schema)
+            self.fact.update(arrived, lambda held: _winners(stack(held, arrived)))
 
     def result(self) -> DataFrame:
         return self.fact.read().drop("_source_file")
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    """One row per key. Hyphens in names can give two pairings one key, so the host is the last tie rule."""
+    return latest_wins(versions, ["match_key"], [*precedence(versions.columns), "home_team_key"])

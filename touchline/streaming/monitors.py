@@ -1,6 +1,6 @@
 """Monitors of the loads themselves: how much arrives, and when nothing does."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +9,7 @@ from touchline.functions.columns import named, one_of
 from touchline.schemas import RESULT_CODES
 from touchline.settings import ERROR_AFTER, WARN_AFTER
 from touchline.sources.keyed_table import KeyedTable, Layout
+from touchline.sources.parquet import ParquetTable
 from touchline.streaming.job import SEED_BATCH, StreamJob
 
 
@@ -43,16 +44,17 @@ class LoadVolumeStream(StreamJob):
 
 
 class LoadGapStream(StreamJob):
-    """The periods up to `as_of` in which a division went without a load for too long.
+    """The periods up to `as_of`, by default the present, in which a division had no load for too long.
 
-    The job stores each division's load times and reads the gaps off them. A late row inside a gap
-    thus splits it, and the same checkpoint can be resumed with a later `as_of`.
+    The job stores each division's load times, and after every batch the `gaps` between them. A late
+    row inside a gap thus splits it, and the same checkpoint can be resumed with a later `as_of`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, as_of: datetime):
+    def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
         self.loads = KeyedTable(spark, f"{self.folder}/loads", _by_division_and("_loaded_at"))
+        self.gaps = ParquetTable(spark, f"{self.folder}/gaps")
 
     def seed(self, raw: DataFrame) -> None:
         if not self.loads.exists():
@@ -60,13 +62,14 @@ class LoadGapStream(StreamJob):
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.loads.upsert(batch.select("div_code", "_loaded_at").distinct())
+        self.gaps.overwrite(self.result())
 
     def result(self) -> DataFrame:
         def lasts_over(limit: timedelta) -> str:
             return f"{dates.micros_between('gap_start', 'gap_end')} > {limit // dates.MICROSECOND}"
 
         # The limits are longer than a day, so only a day's first and last load can bound a gap.
-        as_of = dates.timestamp_literal(self.as_of)
+        as_of = dates.timestamp_literal(self.as_of or datetime.now(UTC))
         days = (
             self.loads.read()
             .where(f"_loaded_at <= {as_of}")

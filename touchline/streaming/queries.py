@@ -21,8 +21,8 @@ from touchline.streaming.standings import StandingsStream
 def stream_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table's slices after the downloads have been validated and loaded as they arrived."""
     inputs = Inputs(spark, data_dir)
-    raw = RawZone.in_scratch(spark, inputs.raw).matches
-    return replay(FeedLoadStream(spark, scratch_path(spark, "stream"), raw), inputs.downloads)
+    zone = RawZone.in_scratch(spark, inputs.raw)
+    return replay(FeedLoadStream(spark, scratch_path(spark, "stream"), zone), inputs.downloads)
 
 
 def stream_match_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

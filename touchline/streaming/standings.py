@@ -8,10 +8,10 @@ from touchline.models.facts import match_fact, team_match_fact
 from touchline.models.standings import with_position
 from touchline.operators.joins import stack
 from touchline.plans.raw_zone import SLICE_LAYOUT
+from touchline.plans.target import FACT_LAYOUT
 from touchline.schemas import MATCH, SLICE
 from touchline.scratch import Scratch
-from touchline.sources.keyed_table import KeyedTable
-from touchline.sources.parquet import ParquetTable
+from touchline.sources.keyed_table import KeyedTable, Layout
 from touchline.streaming.job import SEED_BATCH, StreamJob
 
 # What one team-match adds to a team's line. Known scores are counted, so that a goal total can
@@ -29,59 +29,51 @@ CONTRIBUTIONS = {
 }
 LINE = ("played", "won", "drawn", "lost", "goals_for", "goals_against", "goal_difference", "points")
 
+VERSION_LAYOUT = Layout(keys=MATCH, sort_by=MATCH, period=FACT_LAYOUT.period)
+
 
 class StandingsStream(StreamJob):
     """Adds each batch's results to the stored standings, less the versions that they supersede.
 
-    Earlier versions are looked up in an append-only journal, so no match is ever rewritten, and
-    only the slices that a batch touches are ranked again. Their rows carry the batch's number,
-    which is how a repeated batch is recognised.
+    Only the current version of each match is kept to look those up, and only the slices that a batch
+    touches are ranked again. Their rows carry the batch's number, which is how a repeated batch is
+    recognised. The versions are brought up to date last, which does no harm if it happens twice.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.standings = KeyedTable(spark, f"{self.folder}/league_table", SLICE_LAYOUT)
+        self.versions = KeyedTable(spark, f"{self.folder}/versions", VERSION_LAYOUT)
 
     def seed(self, raw: DataFrame) -> None:
-        if not self.standings.exists():
+        if not self.versions.exists():
             self.apply_batch(raw, SEED_BATCH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with self.standings.locked(), Scratch(self.spark, "standings-batch") as scratch:
-            started = self.standings.exists()
-            if started and not self.standings.read().where(f"batch = {batch_id}").isEmpty():
-                return
-            changes = scratch.keep(self._changes(batch, batch_id))
-            if started:
-                self.standings.update(changes, lambda held: _ranked(stack(held, changes), batch_id))
-            else:
+        with self.standings.locked(), self.versions.locked(), Scratch(self.spark, "standings-batch") as scratch:
+            after = scratch.keep(staging.latest_versions(staging.match_versions(batch, staging.THROUGH_RESULT)))
+            before = after.limit(0)
+            if self.versions.exists():
+                before = scratch.keep(self.versions.lookup(after))
+                after = scratch.keep(staging.latest_versions(stack(before, after)))
+
+            changes = scratch.keep(_changes(before, after))
+            if not self.standings.exists():
                 self.standings.overwrite(_ranked(changes, batch_id))
+            elif self.standings.read().where(f"batch = {batch_id}").isEmpty():
+                self.standings.update(changes, lambda held: _ranked(stack(held, changes), batch_id))
+            self.versions.upsert(after)
 
     def result(self) -> DataFrame:
         return self.standings.read().select(*SLICE, "team_key", *LINE, "position")
 
-    def _changes(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Enter the batch in the journal, and return what it adds to or takes from each team."""
-        versions = staging.latest_versions(staging.match_versions(batch, staging.THROUGH_RESULT))
-        entry = ParquetTable(self.spark, f"{self.folder}/journal/batch={batch_id}")
-        arrived = entry.overwrite(versions.sortWithinPartitions("match_date"))
-
-        before = staging.latest_versions(self._earlier_versions(arrived, batch_id))
-        after = staging.latest_versions(stack(before, arrived))
-        signed = stack(before.selectExpr("*", "-1L AS sign"), after.selectExpr("*", "1L AS sign"))
-        sides = team_match_fact(match_fact(staging.with_match_key(signed), ["sign"]), ["sign"])
-        sums = {name: f"sum(sign * {value})" for name, value in CONTRIBUTIONS.items()}
-        return sides.groupBy(*SLICE, "team_key").agg(*named(**sums))
-
-    def _earlier_versions(self, arrived: DataFrame, batch_id: int) -> DataFrame:
-        if batch_id == SEED_BATCH:
-            return arrived.limit(0)
-        # The journal's files are in date order, so naming the batch's days lets the scan skip the rest.
-        days = arrived.selectExpr("collect_set(CAST(match_date AS STRING))").first()[0]
-        on_those_days = ", ".join(f"DATE '{day}'" for day in days) or "NULL"
-        journal = ParquetTable(self.spark, f"{self.folder}/journal", arrived.schema).read()
-        earlier = journal.where(f"batch < {batch_id} AND match_date IN ({on_those_days})").drop("batch")
-        return earlier.join(arrived, list(MATCH), "left_semi")
+
+def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What replacing the versions `before` by those `after` adds to or takes from each team."""
+    signed = stack(before.selectExpr("*", "-1L AS sign"), after.selectExpr("*", "1L AS sign"))
+    sides = team_match_fact(match_fact(staging.with_match_key(signed), ["sign"]), ["sign"])
+    sums = {name: f"sum(sign * {value})" for name, value in CONTRIBUTIONS.items()}
+    return sides.groupBy(*SLICE, "team_key").agg(*named(**sums))
 
 
 def _ranked(lines: DataFrame, batch_id: int) -> DataFrame:
