@@ -2,12 +2,15 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.rows import at, fixture, frame, match, raw_frame
 from tests.support import duckdb_rows, records, tuples
 from touchline.learning import forecast, identities, queries, styles, suspect_loads
 from touchline.models.derived import Models
-from touchline.schemas import FIXTURE_SCHEMA
+from touchline.operators.joins import stack
+from touchline.plans.raw_zone import newest_loads
+from touchline.schemas import FIXTURE_SCHEMA, SLICE
 from touchline.session import small_frame
 from touchline.sources.inputs import Inputs
 from touchline.specs import spec_sql
@@ -129,6 +132,29 @@ def test_planted_faults_are_flagged_and_real_loads_are_not(spark, data_dir):
     assert [load["is_suspect"] for load in loads if load not in real] == [True] * len(faults)
 
 
+def test_faults_are_found_in_every_slice_and_in_a_new_season(spark, data_dir):
+    inputs = Inputs(spark, data_dir)
+    newest = newest_loads(inputs.landed)
+
+    def exchanged(one: str, other: str) -> dict[str, str]:
+        pairs = [(f"{side}_{one}", f"{side}_{other}") for side in ("home", "away")]
+        return dict(pairs) | {right: left for left, right in pairs}
+
+    # Deliberately corrupted copies of each slice's newest load, made up for the test.
+    faults = [
+        (newest.where("pmod(xxhash64(home_team, away_team), 10) = 0"), {}),
+        (newest, {name: f"'Unknown ' || {name}" for name in ("home_team", "away_team")}),
+        (newest.join(newest.where("home_reds IS NOT NULL"), list(SLICE), "semi"), exchanged("shots_on_target", "reds")),
+    ]
+    planted = (
+        rows.withColumns({name: F.expr(value) for name, value in changes.items()} | {"_loaded_at": F.lit(at(100 + n))})
+        for n, (rows, changes) in enumerate(faults)
+    )
+    loads = suspect_loads.score_loads(inputs.raw, stack(*planted)).where("verdict = 'accepted'")
+    shares = tuples(loads.groupBy("_loaded_at", F.expr("season = '2021'")).agg(F.expr("avg(int(is_suspect))")))
+    assert len(shares) == 2 * len(faults) and all(share >= 0.9 for _, _, share in shares), shares
+
+
 def test_names_are_joined_by_spelling_typo_and_schedule_but_rivals_stay_apart(spark):
     clubs = ["Atlético Ash", "Birchwood", "Elmstad", "Elmsted", "Firby United"]
     games = [(home, away) for home in clubs for away in clubs if home != away]

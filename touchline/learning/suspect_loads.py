@@ -16,9 +16,9 @@ from touchline.functions.seasons import is_valid_season
 from touchline.models.staging import STAGED_COLUMNS
 from touchline.operators.dedupe import latest_wins
 from touchline.operators.joins import attach, stack
-from touchline.schemas import MATCH, SLICE
+from touchline.schemas import MATCH, SLICE, STATISTIC_COLUMNS
 from touchline.scratch import Scratch, materialize
-from touchline.settings import GOALS_RANGE, ODDS_RANGE
+from touchline.settings import CURRENT_SEASON, GOALS_RANGE, ODDS_RANGE
 from touchline.sources.feed_audit import gate_loads
 
 # A load is suspect if a signal lies more than this many standard errors from what is expected.
@@ -27,6 +27,11 @@ SUSPECT_SCORE = 5.0
 # Counts above this are typing errors, which the range checks report and which would swamp a mean.
 STATISTIC_RANGE = (0, 60)
 
+# A figure of a whole load has no sampling noise, so it counts as if this many matches had shown it.
+WHOLE_LOAD_WEIGHT = 1_000_000
+
+_MISSING_STATISTICS = " + ".join(f"int({name} IS NULL)" for name in STATISTIC_COLUMNS if not name.startswith("ht_"))
+
 
 class Signal(NamedTuple):
     """A number per match, and the drift in its mean that is always put down to chance."""
@@ -43,6 +48,10 @@ SIGNALS = {
     "goals": Signal("home_goals + away_goals", 0.1),
     "home_goal_edge": Signal("home_goals - away_goals", 0.05),
     "shots": Signal("home_shots + away_shots", 0.5),
+    "home_shot_edge": Signal("home_shots - away_shots", 0.2),
+    "shots_on_target": Signal("home_shots_on_target + away_shots_on_target", 0.25),
+    "half_time_goals": Signal("ht_home_goals + ht_away_goals", 0.05),
+    "reds": Signal("home_reds + away_reds", 0.05),
     "corners": Signal("home_corners + away_corners", 0.25),
     "fouls": Signal("home_fouls + away_fouls", 0.5),
     "yellows": Signal("home_yellows + away_yellows", 0.1),
@@ -51,28 +60,38 @@ SIGNALS = {
     "favourite_goal_edge": Signal("sign(odds_away - odds_home) * (home_goals - away_goals)", 0.05),
     "draws": _share("ft_result = 'D'"),
     "result_contradicts_score": _share(f"ft_result != {result_of_score('home_goals', 'away_goals')}"),
+    "half_time_above_full_time": _share("ht_home_goals > home_goals OR ht_away_goals > away_goals"),
+    "on_target_above_shots": _share("home_shots_on_target > home_shots OR away_shots_on_target > away_shots"),
+    "partly_missing_statistics": _share(f"nullif({_MISSING_STATISTICS}, {len(STATISTIC_COLUMNS) - 2}) > 0"),
     "foreign_division": _share("div_raw != div_code"),
     "unfamiliar_teams": _share("NOT is_familiar"),
     "changed_scores": _share("is_rescored"),
     "dropped_matches": _share("is_dropped"),
+    "season_size": Signal("ln(season_matches)", 0.05),
+    "team_count": Signal("ln(regular_teams)", 0.08),
+    # Promotion can replace half of a small league. The power leaves room for that, and little above.
+    "team_turnover": Signal("pow(newcomer_share, 4)", 0.1),
 }
 
 _LOAD = [*SLICE, "_loaded_at"]
 
 
-def score_loads(raw: DataFrame, landed: DataFrame, threshold: float = SUSPECT_SCORE) -> DataFrame:
+def score_loads(
+    raw: DataFrame, landed: DataFrame, threshold: float = SUSPECT_SCORE, current_season: str = CURRENT_SEASON
+) -> DataFrame:
     """One row per landed load, with its most unusual `signal` and that signal's `score`.
 
     `is_suspect` is true for a load that the date gate accepts although it scores above `threshold`.
     """
     with Scratch(raw.sparkSession, "suspect-loads") as scratch:
-        summaries = materialize(_summaries(_observations(raw, landed, scratch)))
+        summaries = materialize(_summaries(_observations(raw, landed, current_season, scratch)))
     history, loads = summaries.where("_loaded_at IS NULL"), summaries.where("_loaded_at IS NOT NULL")
     divisions = history.groupBy("div_code", "signal").agg(
         *named(
             seasons="count(*)",
             seen="sum(matches)",
-            usual="sum(matches * mean) / sum(matches)",
+            # One half-loaded season must not change what size a division usually has.
+            usual=f"if(min(matches) >= {WHOLE_LOAD_WEIGHT}, median(mean), sum(matches * mean) / sum(matches))",
             # What is left of the seasons' differences once their sampling noise is taken off.
             drift="var_samp(mean) - avg(variance / matches)",
             scatter="sum(matches * variance) / sum(matches)",
@@ -82,7 +101,7 @@ def score_loads(raw: DataFrame, landed: DataFrame, threshold: float = SUSPECT_SC
         *named(
             overall="avg(usual)",
             between_divisions="var_pop(usual)",
-            between_seasons="greatest(avg(drift), 0)",
+            between_seasons="greatest(percentile_approx(drift, 0.75), 0)",
             between_matches="avg(scatter)",
         )
     )
@@ -102,16 +121,17 @@ def score_loads(raw: DataFrame, landed: DataFrame, threshold: float = SUSPECT_SC
     return report.select("*", *named(is_suspect=is_suspect))
 
 
-def _observations(raw: DataFrame, landed: DataFrame, scratch: Scratch) -> DataFrame:
+def _observations(raw: DataFrame, landed: DataFrame, current_season: str, scratch: Scratch) -> DataFrame:
     """The matches of every load, and with a null `_loaded_at` those of every stored slice.
 
     A load also has one row that stands for the stored matches it omits; `weight` is their number.
+    Another row holds the figures of each load or stored slice as a whole.
     """
     match = [*SLICE, *MATCH]
     versions = _measures(raw.where(is_valid_season("season")))
     stored = scratch.keep(latest_wins(versions, match, ["_loaded_at", *versions.columns]))
 
-    familiar = stored.selectExpr("div_code", "home_team", "true AS is_known").distinct()
+    familiar = scratch.keep(stored.groupBy("div_code", "home_team").agg(*named(seasons="collect_set(season)")))
     scores = stored.selectExpr(*match, "struct(home_goals, away_goals) AS stored_score")
     sizes = stored.groupBy(*SLICE).agg(*named(stored_matches="count(*)"))
     loads = attach(_measures(landed), scores, match)
@@ -122,7 +142,7 @@ def _observations(raw: DataFrame, landed: DataFrame, scratch: Scratch) -> DataFr
     reloaded = loads.select(
         "*",
         *named(
-            is_familiar="if(stored_matches IS NULL, NULL, is_known IS NOT NULL)",
+            is_familiar="if(stored_matches IS NULL, NULL, seasons IS NOT NULL)",
             is_rescored="stored_score != struct(home_goals, away_goals)",
             is_dropped="if(stored_score IS NULL, NULL, false)",
             weight="1",
@@ -133,7 +153,27 @@ def _observations(raw: DataFrame, landed: DataFrame, scratch: Scratch) -> DataFr
     history = stored.drop("_loaded_at").select(
         "*", *named(is_familiar="true", is_rescored="false", is_dropped="false", weight="1")
     )
-    return stack(reloaded, omitted, history)
+    stored_slices = attach(stored.drop("_loaded_at"), familiar, ["div_code", "home_team"])
+    return stack(reloaded, omitted, history, _whole_load_figures(stack(loads, stored_slices), current_season))
+
+
+def _whole_load_figures(matches: DataFrame, current_season: str) -> DataFrame:
+    """The share of matches hosted by teams that no other season of the division has, and the size.
+
+    Teams are counted by their share of the matches, so that a few misspelt names add little. A
+    season that is still running has no size to be held to.
+    """
+    is_newcomer = "coalesce(array_size(array_remove(seasons, season)), 0) = 0"
+    hosts = matches.groupBy(*_LOAD, "home_team").agg(*named(hosted="count(*)", is_newcomer=f"bool_or({is_newcomer})"))
+    finished = f"season != {literal(current_season)}"
+    return hosts.groupBy(*_LOAD).agg(
+        *named(
+            newcomer_share="sum(if(is_newcomer, hosted, 0)) / sum(hosted)",
+            season_matches=f"if({finished}, sum(hosted), NULL)",
+            regular_teams=f"if({finished}, exp(ln(sum(hosted)) - sum(hosted * ln(hosted)) / sum(hosted)), NULL)",
+            weight=str(WHOLE_LOAD_WEIGHT),
+        )
+    )
 
 
 def _measures(rows: DataFrame) -> DataFrame:
@@ -142,11 +182,9 @@ def _measures(rows: DataFrame) -> DataFrame:
     def plausible(number: str, bounds: tuple[float, float]) -> str:
         return f"if({within(number, bounds)}, {number}, NULL)"
 
-    readers = {}
+    readers = {name: (tolerant_int(name), STATISTIC_RANGE) for name in STATISTIC_COLUMNS}
     for side in ("home", "away"):
         readers[f"{side}_goals"] = (tolerant_int(f"ft_{side}_goals"), GOALS_RANGE)
-        for statistic in ("shots", "corners", "fouls", "yellows"):
-            readers[f"{side}_{statistic}"] = (tolerant_int(f"{side}_{statistic}"), STATISTIC_RANGE)
     for outcome in ("home", "draw", "away"):
         readers[f"odds_{outcome}"] = (tolerant_double(f"odds_{outcome}"), ODDS_RANGE)
 
