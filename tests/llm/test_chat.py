@@ -13,7 +13,8 @@ from touchline.llm.chat_template import ChatTemplate
 
 TEMPLATE = ChatTemplate()
 MESSAGE_SCHEMA = "conv_id long, turn long, role string, text string"
-HOSTILE_TEXT = st.lists(st.sampled_from([*TEMPLATE.marks, "<", "[", "\\", "/s>", "INST]", "a", "\n"]), max_size=6).map("".join)
+FRAGMENTS = [*TEMPLATE.marks, "<", "[", "\\", "/s>", "INST]", "a", "\n"]
+HOSTILE_TEXT = st.lists(st.sampled_from(FRAGMENTS), max_size=6).map("".join)
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -59,7 +60,8 @@ def test_digests_read_back_from_long_and_odd_conversations_equal_those_of_the_ro
     for conv_id, turns in conversations.items():
         whole = "".join(f"{role or ''}\n{text or ''}\n" for _, role, text in turns)
         loss = "".join(text for _, role, text in turns if role == "assistant")
-        expected.append((conv_id, len(turns), sha256(whole.encode()).hexdigest(), len(loss), sha256(loss.encode()).hexdigest()))
+        whole_digest, loss_digest = (sha256(text.encode()).hexdigest() for text in (whole, loss))
+        expected.append((conv_id, len(turns), whole_digest, len(loss), loss_digest))
     assert tuples(chat_digests(formatted).drop("formatted_chars")) == expected
     assert tuples(formatted.groupBy("conv_id").count()) == [(None, 1), (1, 4), (2, 2), (3, 2)]
 

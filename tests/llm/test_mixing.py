@@ -17,7 +17,8 @@ LONGEST = 9
 
 def corpus(counts: dict[str | None, int]) -> list[tuple]:
     """For each source, pairs of documents that have ten words together."""
-    sizes = [(source, size) for source, pairs in counts.items() for n in range(pairs) for size in (1 + n % 9, 9 - n % 9)]
+    pairs = [(source, n % 9) for source, count in counts.items() for n in range(count)]
+    sizes = [(source, size) for source, n in pairs for size in (1 + n, 9 - n)]
     return [(doc_id, "word " * size, source) for doc_id, (source, size) in enumerate(sizes)]
 
 
@@ -42,17 +43,19 @@ def test_targets_are_capped_reshared_and_met_in_every_prefix(spark):
     taken = Counter()
     for position, size, source in schedule:
         taken[source] += size
-        assert all(abs(taken[name] - target * (position + size) / 1500) <= 2 * LONGEST for name, target in targets.items())
+        progress = (position + size) / 1500
+        assert all(abs(taken[name] - target * progress) <= 2 * LONGEST for name, target in targets.items())
     assert all(abs(taken[name] - target) <= LONGEST for name, target in targets.items())
 
     report = tuples(mix.report(), "doc_id", "size", "taken")
     assert all(words in (0, size, 2 * size) for _, size, words in report) and len(report) == 200
-    assert tuples(mix.apply(docs), "doc_id") == [(doc_id,) for doc_id, size, words in report for _ in range(words // size)]
+    uses = [(doc_id,) for doc_id, size, words in report for _ in range(words // size)]
+    assert tuples(mix.apply(docs), "doc_id") == uses
     assert tuples(standard_mix(docs.repartition(5)).report(), "doc_id", "size", "taken") == report
 
 
 def test_odd_rows_and_unweighted_sources(spark):
-    rows = [(1, None, "a"), (2, "", "a"), (None, "x y", "a"), (3, "x y z", "a"), (3, "x y z", "a"), (4, "x " * 50_000, "b")]
+    rows = [(1, None, "a"), (2, "", "a"), (None, "x y", "a"), *[(3, "x y z", "a")] * 2, (4, "x " * 50_000, "b")]
     docs = documents(spark, rows, SCHEMA).withColumns({name: F.lit("mine") for name in ("size", "key", "row", "count")})
     weights = documents(spark, [("a", 1.0), ("b", None), ("absent", 3.0)], "source string, weight double")
     mix = mix_sources(measure_documents(docs), weights, budget_share=1.0)

@@ -48,9 +48,13 @@ def test_small_tiles_lose_no_link_in_chains_and_crowds(spark):
         links = set(tuples(hamming_links(documents(spark, list(zip(signed)), "bits long"), 2, 2, scratch)))
 
     def found(one: int, other: int) -> bool:
-        return signed[one] == signed[other] or not links.isdisjoint({(signed[one], signed[other]), (signed[other], signed[one])})
+        pair = signed[one], signed[other]
+        return signed[one] == signed[other] or pair in links or pair[::-1] in links
 
-    assert least_reachable(signed, found) == least_reachable(signed, lambda one, other: (prints[one] ^ prints[other]).bit_count() <= 2)
+    def near(one: int, other: int) -> bool:
+        return (prints[one] ^ prints[other]).bit_count() <= 2
+
+    assert least_reachable(signed, found) == least_reachable(signed, near)
 
 
 def test_the_forest_finds_nearly_all_links_and_no_false_one(spark):

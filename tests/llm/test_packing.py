@@ -19,7 +19,8 @@ from touchline.llm.packing import pack_best_fit
 from touchline.llm.queries import TOKENIZER_FILE, standard_pieces
 from touchline.llm.tokenizing import ByteLevelEncoder, cut_into_pieces
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "'s", "'", "a", "the", "é", "€", "あ", "12", "!", "😀", "<|endoftext|>"]
+SPACES = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000"]
+FRAGMENTS = [*SPACES, "'s", "'", "a", "the", "é", "€", "あ", "12", "!", "😀", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

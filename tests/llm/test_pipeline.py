@@ -14,7 +14,8 @@ CLASHING = ("kept", "n_words", "row", "key", "removed", "size", "length", "offse
 def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     passage = prose(0, 120)
     rows = [(n, prose(n, 80)) for n in range(1, 21)] + [(n, prose(n, 80, "ab#$%")) for n in range(21, 31)]
-    rows += [(31, prose(1, 80).replace("a", "A")), (32, f"{prose(32, 200)}({passage})"), (33, f"[{passage}]{prose(33, 200)}")]
+    rows += [(31, prose(1, 80).replace("a", "A"))]
+    rows += [(32, f"{prose(32, 200)}({passage})"), (33, f"[{passage}]{prose(33, 200)}")]
     rows += [(34, passage), *odd_documents()]
     columns = {"source": F.expr("if(doc_id % 2 = 0, 'even', null)"), "n_chars": F.length("text").cast("long")}
     docs = documents(spark, rows).withColumns(columns | {name: F.lit("mine") for name in CLASHING})
@@ -43,6 +44,7 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
-    documents(spark, [], "doc_id long, text string, source string, n_chars long").write.parquet(f"{tmp_path}/documents.parquet")
+    schema = "doc_id long, text string, source string, n_chars long"
+    documents(spark, [], schema).write.parquet(f"{tmp_path}/documents.parquet")
     documents(spark, [], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()

@@ -62,7 +62,8 @@ def test_labels_that_are_noise_or_absent_give_no_rule(spark):
 
 
 def test_columns_with_clashing_names_are_kept_or_replaced(spark):
-    docs = documents(spark, [(1, prose(1, 60), "mine", "old", "old")], "doc_id long, text string, words string, n_words string, kept string")
+    clashing = {"words": F.lit("mine"), "n_words": F.lit("old"), "kept": F.lit("old")}
+    docs = documents(spark, [(1, prose(1, 60))]).withColumns(clashing)
     assert tuples(apply_quality_rules(docs, SYMBOL_RULE), "words", "n_words", "kept") == [("mine", 60, True)]
 
 

@@ -82,7 +82,8 @@ def test_the_scan_gives_exactly_the_repeats_that_cannot_be_extended(contexts):
     for segment_id, data, anchor, _ in bucket:
         for start in range(anchor + 1):
             for end in range(max(anchor + 1, start + 3), len(data) + 1):
-                places[data[start:end]].add((segment_id, start, data[:start][-1:] or segment_id, data[end:][:1] or segment_id))
+                before, after = data[:start][-1:] or segment_id, data[end:][:1] or segment_id
+                places[data[start:end]].add((segment_id, start, before, after))
     expected = [
         (len(repeat), sorted(place[:2] for place in found))
         for repeat, found in places.items()

@@ -48,7 +48,8 @@ def test_every_payload_comes_back_and_large_repeats_are_stored_once(spark, tmp_p
 
     stored = [record for file in tmp_path.glob("out/part-*.warc.gz") for record in members(file.read_bytes()) if record]
     assert all(record.startswith(b"WARC/1.1\r\n") and record.endswith(b"\r\n\r\n") for record in stored)
-    assert all(b"WARC-Date: 2026-01-02T03:04:05Z" in record and b"\nWARC-Type: forged" not in record for record in stored)
+    assert all(b"WARC-Date: 2026-01-02T03:04:05Z" in record for record in stored)
+    assert not any(b"\nWARC-Type: forged" in record for record in stored)
     revisits = [record for record in stored if b"WARC-Type: revisit" in record]
     assert len(revisits) == 3 and not any(at_limit.encode() in record for record in revisits)
 

@@ -32,7 +32,9 @@ TURNS_PER_BLOCK = 256
 PART_CHARS = 1 << 20
 
 PART_SCHEMA = "conv_id long, block long, part int, text string, loss_spans array<struct<start:long,end:long>>"
-DIGEST_SCHEMA = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+DIGEST_SCHEMA = (
+    "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, formatted_chars long"
+)
 
 
 class Event(NamedTuple):

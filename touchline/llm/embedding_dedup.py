@@ -165,7 +165,8 @@ def _leaf_links(points: DataFrame, leaves: DataFrame, min_cosine: float, forest:
         )
     )
     tile_pair = ["label", "dimensions", "node", "low", "high"]
-    return map_groups(visits, tile_pair, lambda tiles: _compare(tiles, min_cosine), "one long, other long, n_links long")
+    schema = "one long, other long, n_links long"
+    return map_groups(visits, tile_pair, lambda tiles: _compare(tiles, min_cosine), schema)
 
 
 def _compare(tiles: pa.Table, min_cosine: float) -> pa.Table:

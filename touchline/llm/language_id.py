@@ -105,7 +105,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_confidence: fl
     return with_computed(docs, ["text"], identify, "lang_pred string, score double, accepted boolean")
 
 
-def _descend(languages: tuple[str, ...], subwords: np.ndarray, classes: np.ndarray, training: Training) -> LanguageModel:
+def _descend(
+    languages: tuple[str, ...], subwords: np.ndarray, classes: np.ndarray, training: Training
+) -> LanguageModel:
     """Each step sees only a few subwords of a text, which teaches the model to judge short texts too."""
     random = np.random.default_rng(training.seed)
     embeddings = np.zeros((1 << training.bits, training.dimensions), np.float32)

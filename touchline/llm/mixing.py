@@ -55,7 +55,7 @@ class Mix:
 
 def measure_documents(docs: DataFrame) -> DataFrame:
     """Count the words of `docs` (doc_id, source, text) once, and store them as `Mix.documents`."""
-    sizes = docs.select("doc_id", "source", F.xxhash64("text").alias("text_hash"), word_count(text_or_empty()).alias("size"))
+    sizes = docs.withColumns({"text_hash": F.xxhash64("text"), "size": word_count(text_or_empty())})
     return materialize(sizes.groupBy(*DOCUMENT, "size").agg(F.count("*").alias("n_rows")))
 
 

@@ -122,5 +122,8 @@ def _superstep(waiting: DataFrame, gaps: DataFrame, longest: int, capacity: int,
         "waiting": ("step = -1", "id", "size"),
         "gap": ("slot = 1 AND remaining > 0", "id", "remaining"),
     }
-    rows = (f"if({holds}, struct('{role}' AS role, {key} AS id, {size} AS size), null)" for role, (holds, key, size) in outcomes.items())
-    return filled.selectExpr("id AS sequence_id", "offset", f"inline(array({', '.join(rows)}))").where("role IS NOT NULL")
+    rows = ", ".join(
+        f"if({holds}, struct('{role}' AS role, {key} AS id, {size} AS size), null)"
+        for role, (holds, key, size) in outcomes.items()
+    )
+    return filled.selectExpr("id AS sequence_id", "offset", f"inline(array({rows}))").where("role IS NOT NULL")

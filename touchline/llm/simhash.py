@@ -108,7 +108,8 @@ def _grouped(docs: DataFrame, shingle_words: int, radius: int, tile_size: int) -
 
     fingerprints = materialize(map_rows(texts, take_fingerprints, "doc_id long, text_hash long, bits long"))
     with Scratch(docs.sparkSession, "simhash") as scratch:
-        return with_component_ids(fingerprints, "doc_id", "bits", hamming_links(fingerprints, radius, tile_size, scratch))
+        links = hamming_links(fingerprints, radius, tile_size, scratch)
+        return with_component_ids(fingerprints, "doc_id", "bits", links)
 
 
 def _parts_to_count(n_fingerprints: int, tile_size: int) -> int:

@@ -103,7 +103,8 @@ class _Search:
         def cut(rows):
             for text_id, data, copies in rows:
                 bounds = segment_bounds(data, min_length, anchor_length)
-                for content, run in groupby(((data[start:end], start, at) for start, end, at in bounds), key=itemgetter(0)):
+                segments = ((data[start:end], start, at) for start, end, at in bounds)
+                for content, run in groupby(segments, key=itemgetter(0)):
                     _, first, at = next(run)
                     n = 1 + sum(1 for _ in run)
                     segment_id = xxh3_64_digest(data[at : at + anchor_length]) + xxh3_64_digest(content)
@@ -142,7 +143,8 @@ class _Search:
                 yield from report([Segment(*row[1:]) for row in bucket], min_length)
 
         buckets = segments.select(*named(bucket=BUCKET), *Segment._fields).repartition("bucket")
-        return map_rows(buckets.sortWithinPartitions("bucket"), scan, "segment_id binary, start int, length int, group_id binary")
+        schema = "segment_id binary, start int, length int, group_id binary"
+        return map_rows(buckets.sortWithinPartitions("bucket"), scan, schema)
 
 
 @contextmanager

@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -109,7 +110,7 @@ def _require_byte_level(definition: dict) -> None:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
     added = definition.get("added_tokens", [])
-    odd = any(token["lstrip"] or token["rstrip"] or " " in token["content"] or not token["content"].isascii() for token in added)
+    odd = any(token["lstrip"] or token["rstrip"] or not re.fullmatch("[!-~]+", token["content"]) for token in added)
     if not plain or odd or any(definition.get(step) for step in ("normalizer", "truncation", "padding")):
         raise ValueError("the tokenizer must be a plain byte-level one, whose tokens spell the text exactly")
 

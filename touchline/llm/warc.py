@@ -53,7 +53,8 @@ def write_archives(pages: DataFrame, folder: str, captured_at: datetime, min_rev
     leaves nothing behind.
     """
     payload = text_or_empty("html").cast("binary")
-    captures = pages.select(F.col("page_id").cast("long"), "url", F.sha1(payload).alias("digest"), payload.alias("payload"))
+    content = (F.sha1(payload).alias("digest"), payload.alias("payload"))
+    captures = pages.select(F.col("page_id").cast("long"), "url", *content)
     date = captured_at.astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
     def serialize(rows):
@@ -108,7 +109,9 @@ def resolve_revisits(records: DataFrame, inherited: Sequence[str]) -> DataFrame:
     return joined.withColumns({**values, "refers_to": F.col("_response.page_id")}).drop("_response")
 
 
-def _page_record(page_id: int | None, url: str | None, digest: str, payload: bytes, original: dict | None, date: str) -> bytes:
+def _page_record(
+    page_id: int | None, url: str | None, digest: str, payload: bytes, original: dict | None, date: str
+) -> bytes:
     http = _head("HTTP/1.1 200 OK", {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)})
     headers = {
         "WARC-Type": "revisit" if original else "response",
