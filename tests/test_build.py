@@ -57,7 +57,8 @@ def test_quarantine_lets_the_clean_matches_through_the_gate(spark):
 def test_a_doubled_row_in_the_form_table_alone_fails_its_check(spark, monkeypatch):
     monkeypatch.setitem(REBUILT, "fct_team_form", lambda rows: team_form(rows).union(team_form(rows).limit(1)))
     _, report = build(spark, CLEAN, BuildOptions(Checks.standard(None, None)))
-    assert [check[:4] for check in report.checks if check.failures] == [("fct_team_form", "team_match_key", "unique", 1)]
+    failed = [check[:4] for check in report.checks if check.failures]
+    assert failed == [("fct_team_form", "team_match_key", "unique", 1)]
 
 
 def test_a_ci_build_and_its_published_tables_leave_production_alone(spark, tmp_path):

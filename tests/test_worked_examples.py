@@ -348,7 +348,8 @@ def test_a_projection_plays_only_open_pairings_and_shares_ties(run):
     entries = [("Elm", "Ash"), (" Elm", "Ash"), ("Ash", "Elm"), ("Ash", "Ash"), ("Ash", "Nobody"), (None, "Ash")]
     fixtures = [fixture(n, *teams, status="postponed") for n, teams in enumerate(entries)]
     raw = [match("Ash", "Elm"), match("Elm", "Fir", on=1), match("Oak", "Yew", score=(0, 0), div_code="N2")]
-    rows = run("season_projection", "team_key points remaining expected_points p_first p_last", raw=raw, fixtures=fixtures)
+    columns = "team_key points remaining expected_points p_first p_last"
+    rows = run("season_projection", columns, raw=raw, fixtures=fixtures)
     # Elm has one home win, so it beats Ash, draws or loses at odds of 2 : 1 : 1.
     assert rows == [
         ("Ash", 3, 1, 4.0, pytest.approx(0.375, abs=0.03), 0.0),
