@@ -8,7 +8,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -52,6 +52,7 @@ def test_encoding_each_word_once_gives_the_tokenizers_ids(definition, special_st
 
     @settings(max_examples=200, deadline=None, database=None)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=12).map("".join), min_size=1, max_size=5))
+    @example(["a " + "x" * 100_000 + " " * 1_100_000 + "b<|endoftext|> c"])
     def agree(texts):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert encoder.encode(pa.array(["skipped", *texts])[1:]).to_pylist() == expected

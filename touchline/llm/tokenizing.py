@@ -3,7 +3,7 @@
 import json
 import os
 import re
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
 
@@ -11,15 +11,21 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from touchline.llm.batches import Batches, map_batches, slices
 from touchline.llm.words import text_or_empty
 
 # Equal words are tokenized once within this much text, and this much is given to the tokenizer at once.
-TEXT_AT_ONCE = 16 << 20
+TEXT_AT_ONCE = 4 << 20
 WORD_BYTES_AT_ONCE = 4096
 
+# How byte-level tokenizers split text before they merge, and the bytes that their vocabularies spell
+# as themselves. The other bytes take the code points from 256 on.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
+
 SPACE = 0x20
 # The first UTF-8 bytes of all white space beyond ASCII.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -32,15 +38,23 @@ class ByteLevelEncoder:
 
     Such a tokenizer always starts a new token at a space that is followed by something other than
     white space. Texts can be cut there and the parts encoded on their own, with the same ids.
+
+    The vocabulary is loaded into `tiktoken`, which gives the ids of `tokenizers` five times as fast.
+    It copes badly with endless words and runs of spaces, so those are left to `tokenizers` itself.
     """
 
     def __init__(self, definition: str, special_strings: bool):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = not special_strings
-        # A token is spelt with one character for each of its bytes.
-        tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
-        self._token_bytes = np.fromiter(map(len, tokens), np.int32)
+        self._definition, self._special_strings = definition, special_strings
+        parsed = json.loads(definition)
+        others = sorted(set(range(256)) - set(PRINTABLE_BYTES))
+        byte_of = {chr(byte): byte for byte in PRINTABLE_BYTES} | {chr(256 + n): byte for n, byte in enumerate(others)}
+        special = {token["content"]: token["id"] for token in parsed["added_tokens"]}
+        ordinary = {token: rank for token, rank in parsed["model"]["vocab"].items() if token not in special}
+        ranks = {bytes(map(byte_of.get, token)): rank for token, rank in ordinary.items()}
+        self._encoding = Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self._token_bytes = np.zeros(self._encoding.n_vocab, np.int32)
+        for token, rank in (ordinary | special).items():
+            self._token_bytes[rank] = len(token)
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         """The ids of each text."""
@@ -60,11 +74,23 @@ class ByteLevelEncoder:
         joins_previous = (np.diff(starts) > 1) & _starts_word(data[firsts], data.take(firsts + 1, mode="clip"))
         run_starts = firsts[~joins_previous | (np.diff(firsts // WORD_BYTES_AT_ONCE, prepend=-1) > 0)]
         runs = (data[start:end].tobytes().decode() for start, end in pairwise([*run_starts, len(data)]))
-        encoded = (self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs)
-        ids = np.fromiter(chain.from_iterable(encoded), np.uint32)
+        ids = np.fromiter(chain.from_iterable(map(self._encode_run, runs)), np.uint32)
         bounds = np.searchsorted(np.cumsum(self._token_bytes[ids]), starts, side="right")
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
+    def _encode_run(self, run: str) -> list[int]:
+        if len(run) > 2 * WORD_BYTES_AT_ONCE:
+            return self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids
+        allowed = "all" if self._special_strings else set()
+        return self._encoding.encode(run, allowed_special=allowed, disallowed_special=())
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.encode_special_tokens = not self._special_strings
+        return tokenizer
+
 
 def cut_into_pieces(
     docs: DataFrame, tokenizer_file: str, max_length: int, end_id: int, special_strings: bool = False
@@ -109,10 +135,13 @@ def _pieces(doc_ids: pa.Array, tokens: pa.ListArray, max_length: int, end_id: in
 def _require_byte_level(definition: dict) -> None:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    added = definition.get("added_tokens", [])
+    added, model = definition["added_tokens"], definition["model"]
     odd = any(token["lstrip"] or token["rstrip"] or not re.fullmatch("[!-~]+", token["content"]) for token in added)
     if not plain or odd or any(definition.get(step) for step in ("normalizer", "truncation", "padding")):
         raise ValueError("the tokenizer must be a plain byte-level one, whose tokens spell the text exactly")
+    merged = [model["vocab"]["".join(merge).replace(" ", "")] for merge in model["merges"]]
+    if merged != sorted(set(merged)) or not all(token["special"] for token in added):
+        raise ValueError("the tokenizer's ids must follow the order of its merges, with only special tokens added")
 
 
 @lru_cache(maxsize=1)
