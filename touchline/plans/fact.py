@@ -30,7 +30,7 @@ MergeObserver = Callable[[DataFrame, DataFrame], None]
 
 
 class Merge(NamedTuple):
-    """What a merge did: it read the loads after `watermark`, and inserted or updated their matches."""
+    """What a merge did. It read the loads after `watermark`, and inserted or updated their matches."""
 
     watermark: datetime
     source_rows: int
