@@ -27,7 +27,7 @@ from touchline.llm.words import spare_name, text_digest
 from touchline.operators.joins import attach, stack
 from touchline.scratch import Scratch, materialize
 
-# The anchor's length in each round of the search, as a share of the shortest repeat.
+# The anchor's length at each level of the search, as a share of the shortest repeat.
 ANCHOR_SHARES = (0.25, 0.9, 1.0)
 
 # The first half of a segment's id is the digest of its anchor.

@@ -124,13 +124,13 @@ def _page_record(
     }
     if not original:
         return _record(headers, http + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, date),
         "WARC-Refers-To-Target-URI": _target(original["url"]),
         "WARC-Refers-To-Date": date,
     }
-    return _record(headers | reference, http)
+    return _record(headers | pointer, http)
 
 
 def _information_record(record_id: str, date: str) -> bytes:
