@@ -24,7 +24,6 @@ class StreamJob(ABC):
     """
 
     schema = RAW_SCHEMA
-    output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -33,10 +32,6 @@ class StreamJob(ABC):
     def seed(self, raw: DataFrame) -> None:
         """Take in raw rows that were loaded before the stream began, if the job builds on them."""
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        """The streaming part of the job, whose output `apply_batch` receives."""
-        return stream
-
     @abstractmethod
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Bring the stored tables up to date with one batch."""
@@ -54,9 +49,8 @@ class StreamJob(ABC):
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return (
-            self.prepare(reader.parquet(inbox))
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.apply_batch)
+            reader.parquet(inbox)
+            .writeStream.foreachBatch(self.apply_batch)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -6,89 +6,115 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions import dates
 from touchline.functions.columns import named, one_of
+from touchline.operators.joins import stack
 from touchline.schemas import RESULT_CODES
+from touchline.scratch import Scratch
 from touchline.settings import ERROR_AFTER, WARN_AFTER
 from touchline.sources.keyed_table import KeyedTable, Layout
 from touchline.sources.parquet import ParquetTable
 from touchline.streaming.job import SEED_BATCH, StreamJob
 
+DIVISION_DAY = ("div_code", "window_start")
+DAY_LAYOUT = Layout(
+    DIVISION_DAY,
+    sort_by=DIVISION_DAY,
+    period=f"unix_date(trunc({dates.utc_date('window_start')}, 'month'))",
+    bucket_by="div_code",
+)
+SPELL_LAYOUT = Layout(("div_code",), sort_by=("div_code", "first_load"), bucket_by="div_code", unique=False)
+
+VOLUME_COUNTS = {
+    "row_count": "count(*)",
+    "undated_rows": "count_if(match_date IS NULL)",
+    "bad_result_rows": f"count_if({one_of('ft_result', RESULT_CODES)} IS NOT TRUE)",
+}
+
 
 class LoadVolumeStream(StreamJob):
     """Rows, undated rows and unusable results per division and UTC day of loading.
 
-    The running counts live in Spark's state store. Each batch emits the days that it changed with
-    their totals so far, so storing a batch twice does no harm.
+    A row counts however late it is, so no watermark could ever free a day from Spark's state store.
+    Each batch is added to the stored table instead, of which it reads only the months that it
+    touches. A day carries the number of its last batch, which is how a repeated one is recognised.
     """
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.days = KeyedTable(spark, f"{self.folder}/days", _by_division_and("window_start"))
-
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.groupBy("div_code", *named(window_start=dates.utc_day_start("_loaded_at"))).agg(
-            *named(
-                row_count="count(*)",
-                undated_rows="count_if(match_date IS NULL)",
-                bad_result_rows=f"count_if({one_of('ft_result', RESULT_CODES)} IS NOT TRUE)",
-                latest_match_date="max(match_date)",
-            )
-        )
+        self.days = KeyedTable(spark, f"{self.folder}/days", DAY_LAYOUT)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.days.upsert(batch)
+        counts = batch.groupBy("div_code", *named(window_start=dates.utc_day_start("_loaded_at"))).agg(
+            *named(**VOLUME_COUNTS, latest_match_date="max(match_date)", batch=f"{batch_id}L")
+        )
+        with self.days.locked(), Scratch(self.spark, "volume-batch") as scratch:
+            if not self.days.exists():
+                self.days.overwrite(counts)
+                return
+            counts = scratch.keep(counts)
+            held = self.days.lookup(counts)
+            if held.where(f"batch = {batch_id}").isEmpty():
+                sums = {name: f"sum({name})" for name in VOLUME_COUNTS}
+                totals = named(**sums, latest_match_date="max(latest_match_date)", batch=f"{batch_id}L")
+                self.days.upsert(stack(held, counts).groupBy(*DIVISION_DAY).agg(*totals))
 
     def result(self) -> DataFrame:
-        return self.days.read()
+        return self.days.read().drop("batch")
 
 
 class LoadGapStream(StreamJob):
     """The periods up to `as_of`, by default the present, in which a division had no load for too long.
 
-    The job stores each division's load times, and after every batch the `gaps` between them. A late
-    row inside a gap thus splits it, and the same checkpoint can be resumed with a later `as_of`.
+    The job stores each division's `spells`, the runs of loads with no such gap inside, and after every
+    batch the `gaps` between them. What it keeps thus grows with the gaps, not with the loads. A late
+    row inside a gap splits or closes it, and the same checkpoint can be resumed with any `as_of`.
     """
 
     def __init__(self, spark: SparkSession, folder: str, as_of: datetime | None = None):
         super().__init__(spark, folder)
         self.as_of = as_of
-        self.loads = KeyedTable(spark, f"{self.folder}/loads", _by_division_and("_loaded_at"))
+        self.spells = KeyedTable(spark, f"{self.folder}/spells", SPELL_LAYOUT)
         self.gaps = ParquetTable(spark, f"{self.folder}/gaps")
 
     def seed(self, raw: DataFrame) -> None:
-        if not self.loads.exists():
+        if not self.spells.exists():
             self.apply_batch(raw, SEED_BATCH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.loads.upsert(batch.select("div_code", "_loaded_at").distinct())
-        self.gaps.overwrite(self.result())
-
-    def result(self) -> DataFrame:
-        def lasts_over(limit: timedelta) -> str:
-            return f"{dates.micros_between('gap_start', 'gap_end')} > {limit // dates.MICROSECOND}"
-
         # The limits are longer than a day, so only a day's first and last load can bound a gap.
-        as_of = dates.timestamp_literal(self.as_of or datetime.now(UTC))
         days = (
-            self.loads.read()
-            .where(f"_loaded_at <= {as_of}")
+            batch.where("_loaded_at IS NOT NULL")
             .groupBy("div_code", *named(day=dates.utc_date("_loaded_at")))
             .agg(*named(first_load="min(_loaded_at)", last_load="max(_loaded_at)"))
+            .drop("day")
         )
-        following = "lead(first_load) OVER (PARTITION BY div_code ORDER BY day)"
-        gaps = days.select(
-            "div_code",
-            *named(
-                gap_start="last_load",
-                gap_end=f"coalesce({following}, {as_of})",
-                is_open=f"{following} IS NULL",
-            ),
-        )
-        status = f"if({lasts_over(ERROR_AFTER)}, 'error', 'warn')"
-        return gaps.where(lasts_over(WARN_AFTER)).select("*", *named(status=status))
+        with self.spells.locked(), Scratch(self.spark, "gap-batch") as scratch:
+            if self.spells.exists():
+                days = scratch.keep(days)
+                days = stack(days, self.spells.lookup(days))
+            self.spells.upsert(_joined_spells(days))
+            self.gaps.overwrite(self.result())
 
-
-def _by_division_and(moment: str) -> Layout:
-    keys = ("div_code", moment)
-    return Layout(keys, sort_by=keys, period=f"year({dates.utc_date(moment)})", bucket_by="div_code")
+    def result(self) -> DataFrame:
+        as_of = dates.timestamp_literal(self.as_of or datetime.now(UTC))
+        following = "lead(first_load) OVER (PARTITION BY div_code ORDER BY first_load)"
+        bounds = named(gap_start="last_load", gap_end=f"coalesce({following}, {as_of})", is_open=f"{following} IS NULL")
+        gaps = self.spells.read().where(f"first_load <= {as_of}").select("div_code", *bounds)
+        is_warning, is_error = (_apart("gap_start", "gap_end", limit) for limit in (WARN_AFTER, ERROR_AFTER))
+        return gaps.where(is_warning).select("*", *named(status=f"if({is_error}, 'error', 'warn')"))
+
+
+def _joined_spells(spells: DataFrame) -> DataFrame:
+    """Unite the spells (div_code, first_load, last_load) that overlap or leave no gap worth a warning."""
+    in_order = "PARTITION BY div_code ORDER BY first_load, last_load"
+    reached = f"max(last_load) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return (
+        spells.select("*", *named(follows_gap=_apart(reached, "first_load", WARN_AFTER)))
+        .select("*", *named(spell=f"count_if(follows_gap) OVER ({in_order})"))
+        .groupBy("div_code", "spell")
+        .agg(*named(first_load="min(first_load)", last_load="max(last_load)"))
+        .drop("spell")
+    )
+
+
+def _apart(earlier: str, later: str, limit: timedelta) -> str:
+    return f"{dates.micros_between(earlier, later)} > {limit // dates.MICROSECOND}"
