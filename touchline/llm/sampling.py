@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 from touchline.llm.words import text_or_empty
-from touchline.session import small_frame
 
 MAX_CLASSES = 10_000
 
@@ -19,16 +18,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: in
     """
     known = labels.select("doc_id", F.col(label).alias("label")).dropna()
     sizes = known.groupBy("label").count()
-    classes = sizes.take(MAX_CLASSES + 1)
-    if len(classes) > MAX_CLASSES:
+    n_classes, total = sizes.selectExpr("count(*)", "coalesce(sum(count), 0)").first()
+    if n_classes > MAX_CLASSES:
         raise ValueError(f"{label} has more than {MAX_CLASSES} different values")
 
     # About `n` rows of each class, or of all classes together, have a draw below `n`.
-    total = sum(size for _, size in classes)
-    scales = [(value, size if balanced else total) for value, size in classes]
+    counted = known.join(F.broadcast(sizes), "label") if balanced else known.withColumn("count", F.lit(total))
     chosen = (
-        known.join(F.broadcast(small_frame(docs.sparkSession, scales, sizes.schema)), "label")
-        .select("doc_id", "label", *named(draw="shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53) * count"))
+        counted.select("doc_id", "label", *named(draw="shiftrightunsigned(xxhash64(doc_id), 11) / pow(2, 53) * count"))
         .where(F.col("draw") <= max_rows)
         .orderBy("draw", "doc_id", "label")
         .limit(max_rows)
