@@ -51,6 +51,8 @@ def test_targets_are_capped_reshared_and_met_in_every_prefix(spark):
     assert all(words in (0, size, 2 * size) for _, size, words in report) and len(report) == 200
     uses = [(doc_id,) for doc_id, size, words in report for _ in range(words // size)]
     assert tuples(mix.apply(docs), "doc_id") == uses
+    in_order = mix.interleave(docs.withColumn("position", F.lit("mine"))).collect()
+    assert [(row.position, row.doc_id) for row in in_order] == tuples(mix.schedule, "position", "doc_id")
     assert tuples(standard_mix(docs.repartition(5)).report(), "doc_id", "size", "taken") == report
 
 

@@ -48,9 +48,15 @@ class Mix:
         Of rows that are alike in id, source and text, one stands for all.
         """
         uses = self.schedule.groupBy(F.struct(*DOCUMENT).alias("key")).count()
-        rows = docs.select(*named(key="struct(doc_id, source, xxhash64(text) AS text_hash)", row="struct(*)"))
-        taken = rows.dropDuplicates(["key"]).join(uses, "key")
-        return taken.selectExpr("row", "explode(sequence(1, count))").select("row.*")
+        return _rows_by_key(docs).join(uses, "key").selectExpr("row", "explode(sequence(1, count))").select("row.*")
+
+    def interleave(self, docs: DataFrame) -> DataFrame:
+        """The rows of `apply` in training order, with their `position`, which replaces any earlier one.
+
+        This costs a range sort of the texts. In return, a run that stops early has seen the target proportions.
+        """
+        uses = self.schedule.select(F.struct(*DOCUMENT).alias("key"), "position")
+        return _rows_by_key(docs.drop("position")).join(uses, "key").select("row.*", "position").orderBy("position")
 
 
 def measure_documents(docs: DataFrame) -> DataFrame:
@@ -98,6 +104,11 @@ def mix_sources(
         return Mix(documents, sources, materialize(schedule.drop("finish", "queued")))
 
 
+def _rows_by_key(docs: DataFrame) -> DataFrame:
+    rows = docs.select(*named(key="struct(doc_id, source, xxhash64(text) AS text_hash)", row="struct(*)"))
+    return rows.dropDuplicates(["key"])
+
+
 def _input_rows(documents: DataFrame) -> DataFrame:
     return documents.selectExpr(*DOCUMENT, "size", "explode(sequence(1, n_rows)) AS repeated_row")
 
