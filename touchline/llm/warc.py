@@ -23,7 +23,7 @@ from touchline.filesystem import FileSystem
 from touchline.functions.columns import named
 from touchline.llm.batches import map_rows
 from touchline.llm.words import text_or_empty
-from touchline.operators.joins import attach
+from touchline.operators.joins import attach, stack
 from touchline.scratch import Scratch
 
 # Values that the WARC standard fixes.
@@ -98,15 +98,17 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_revisits(records: DataFrame, inherited: Sequence[str]) -> DataFrame:
     """Give each revisit its response's values of the `inherited` columns, and its page_id as `refers_to`.
 
-    They are null if the response is not among the `records`, which are read twice.
+    They are null if the response is not among the `records`, which are read three times. Only the
+    revisits are joined, since all other records refer to nothing and would meet under one null key.
     """
     responses = records.where("record_type = 'response' AND record_id IS NOT NULL").select(
         F.col("record_id").alias("refers_to_record"), F.struct("page_id", *inherited).alias("_response")
     )
-    joined = attach(records, responses.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
-    is_revisit = F.col("record_type") == "revisit"
-    values = {name: F.when(is_revisit, F.col("_response")[name]).otherwise(F.col(name)) for name in inherited}
-    return joined.withColumns({**values, "refers_to": F.col("_response.page_id")}).drop("_response")
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    joined = attach(records.where(is_revisit), responses.dropDuplicates(["refers_to_record"]), ["refers_to_record"])
+    values = {name: F.col("_response")[name] for name in inherited}
+    revisits = joined.withColumns({**values, "refers_to": F.col("_response.page_id")}).drop("_response")
+    return stack(revisits, records.where(~is_revisit).drop("refers_to"))
 
 
 def _page_record(
