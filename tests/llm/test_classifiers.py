@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.llm.corpus import documents, odd_documents, prose
 from tests.support import records, tuples
 from touchline.llm import queries, toxicity
-from touchline.llm.hashed_features import BLOCK, distinct_terms, subword_blocks
+from touchline.llm.hashed_features import BLOCK, subword_blocks, term_counts
 from touchline.llm.language_id import identify_languages, train_language_model
 from touchline.llm.sampling import labelled_sample
 from touchline.llm.toxicity import score_toxicity, train_toxicity
@@ -25,14 +25,23 @@ def language_model(spark):
     return train_language_model(documents(spark, rows, "doc_id long, text string, lang string"))
 
 
-def test_subwords_stay_inside_words_and_terms_ignore_case_and_place():
+def test_subwords_stay_inside_words():
     def subwords(text):
         return sorted(np.concatenate(list(subword_blocks(text, 20))))
 
     assert subwords("Ab, cde") == sorted(subwords("ab") + subwords("cde"))
     assert len(subwords("ab")) == len(["a", "b", "<a", "ab", "b>", "<ab", "ab>", "<ab>"])
-    assert list(distinct_terms("Wonderful day, day!", 20)) == list(distinct_terms("day wonderful", 20))
-    assert list(distinct_terms("." * (BLOCK - 3) + "wonderful", 20)) == list(distinct_terms("wonderful", 20))
+
+
+def test_terms_are_counted_whatever_their_case_and_place():
+    def terms(text):
+        return dict(zip(*term_counts(text, 20), strict=True))
+
+    assert terms("Wonderful day, day!") == terms("day wonderful DAY")
+    assert terms("." * (BLOCK - 3) + "wonderful") == terms("wonderful")
+    assert terms("days" + " " * 3 * BLOCK + "day") == terms("day days")
+    assert sorted(terms("day days").values()) == [1, 2]
+    assert terms("") == terms("1 + 2") == {}
 
 
 def test_a_balanced_sample_is_bounded_and_keeps_the_rare_class(spark):
@@ -80,11 +89,20 @@ def test_the_factors_learn_what_no_sum_of_weights_can(spark):
     assert scored.agg(F.expr("avg(int(int(score >= 0.7) = toxic))")).first()[0] >= 0.97
 
 
+def test_a_word_that_is_harmless_once_counts_when_it_is_hammered_in(spark):
+    filler = prose(0, 200).split()
+    texts = (" ".join(random.Random(n).sample(filler, 12)) + " snorgle" * (1, 6)[n % 2] for n in range(400))
+    rows = [(n, text, n % 2) for n, text in enumerate(texts)]
+    docs = documents(spark, rows, "doc_id long, text string, toxic int")
+    scored = score_toxicity(docs.where("doc_id >= 300"), train_toxicity(docs, docs.where("doc_id < 300")))
+    assert scored.where("int(score >= 0.7) != toxic").isEmpty()
+
+
 def test_held_out_toxic_documents_are_found(spark, sample_data):
     folder = f"{sample_data}/sf0.1"
     scored = queries.toxicity_scores(spark, folder).join(queries.read_table(spark, folder, "labels"), "doc_id")
     flagged = dict(tuples(scored.where("held_out").groupBy("toxic").agg(F.avg("predicted"))))
-    assert flagged[1] >= 0.8 and flagged[0] <= 0.01
+    assert flagged[1] >= 0.9 and flagged[0] <= 0.01
 
 
 def test_odd_rows_are_scored_and_the_sample_obeys_its_bound(spark):

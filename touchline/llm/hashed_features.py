@@ -18,7 +18,7 @@ BASE = np.uint32(0x01000193)
 SPREAD = np.uint32(0x9E3779B1)
 
 LONGEST_SUBWORD = 4
-STEM_LENGTHS = (4, 6)
+STEM_LENGTHS = range(3, 8)
 
 
 def subword_blocks(text: str, bits: int) -> Iterator[np.ndarray]:
@@ -34,19 +34,25 @@ def subword_blocks(text: str, bits: int) -> Iterator[np.ndarray]:
         yield _buckets(np.concatenate(found), bits)
 
 
-def distinct_terms(text: str, bits: int) -> np.ndarray:
-    """The buckets of the text's words and of their stems, which let inflected forms share evidence."""
+def term_counts(text: str, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of the text's words and stems, and how often it has each.
+
+    Stems let inflected forms and compounds share their evidence.
+    """
     powers, inverse_powers = _powers()
-    terms = np.empty(0, np.uint32)
+    terms, counts = np.empty(0, np.uint32), np.empty(0)
     for codes in _letter_blocks(text):
         edges = np.flatnonzero(np.diff(codes != 0))
         before, last = edges[::2], edges[1::2]
         sums = np.cumsum(codes * powers[: len(codes)], dtype=np.uint32)
-        ends = np.stack([last, *(np.minimum(last, before + length) for length in STEM_LENGTHS)])
-        hashes = (sums[ends] - sums[before]) * inverse_powers[before]
-        terms = np.sort(np.append(terms, _buckets(hashes, bits)))
-        terms = terms[np.diff(terms, prepend=~terms[:1]) != 0]
-    return terms.astype(np.int32)
+        stem, word = np.nonzero(np.less.outer(STEM_LENGTHS, last - before))
+        starts, ends = np.append(before, before[word]), np.append(last, before[word] + np.take(STEM_LENGTHS, stem))
+        found, repeats = np.unique_counts(_buckets((sums[ends] - sums[starts]) * inverse_powers[starts], bits))
+        if len(terms):
+            found, places = np.unique_inverse(np.append(terms, found))
+            repeats = np.bincount(places, np.append(counts, repeats))
+        terms, counts = found, repeats
+    return terms.astype(np.int32), counts.astype(np.float32)
 
 
 def _letter_blocks(text: str) -> Iterator[np.ndarray]:

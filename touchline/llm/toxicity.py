@@ -3,6 +3,9 @@
 Besides a weight, every term has a short factor vector, and each pair of terms in a text adds the
 product of its factors to the score. An insult beside the name of a group can thus count for more
 than the two do apart, which weights alone cannot express.
+
+A term's strength grows with its repeats, but levels off (Robertson and Zaragoza, 2009). It does not
+fall with the length of the text, so one abusive passage still counts in a long one.
 """
 
 from dataclasses import dataclass
@@ -13,10 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.llm.batches import map_rows, with_computed
-from touchline.llm.hashed_features import distinct_terms
+from touchline.llm.hashed_features import term_counts
 from touchline.llm.sampling import labelled_sample
 from touchline.scratch import Scratch
 
+# A term that occurs once has the strength 1, and one that is repeated without end has this.
+MAX_STRENGTH = 3
+
 
 @dataclass(frozen=True)
 class Training:
@@ -47,11 +53,13 @@ class FactorizationMachine:
     factors: np.ndarray
 
     def probability(self, text: str) -> float:
-        terms = self.slots.take(distinct_terms(text, self.bits))
-        terms = terms[terms > 0]
-        factors = self.factors.take(terms, axis=1)
+        terms, strengths = _features(text, self.bits)
+        columns = self.slots.take(terms)
+        columns, strengths = columns[columns > 0], strengths[columns > 0]
+        factors = self.factors.take(columns, axis=1) * strengths
         pairs = (np.square(factors.sum(axis=1)).sum() - np.square(factors).sum()) / 2
-        return float(_sigmoid(self.bias + self.weights.take(terms).sum() + pairs * _pair_scale(len(terms))))
+        singles = (self.weights.take(columns) * strengths).sum()
+        return float(_sigmoid(self.bias + singles + pairs * _pair_scale(np.square(strengths).sum())))
 
 
 def train_toxicity(
@@ -61,11 +69,11 @@ def train_toxicity(
 
     Both classes get the same weight. With no labelled document, every text scores one half.
     """
-    terms, toxic = _training_terms(labelled_sample(docs, labels, label, training.max_examples, True), training)
-    support = np.bincount(terms.flatten().to_numpy(), minlength=1 << training.bits)
+    examples, toxic = _examples(labelled_sample(docs, labels, label, training.max_examples, True), training)
+    support = np.bincount(examples["terms"].flatten().to_numpy(), minlength=1 << training.bits)
     known = support >= training.min_support
     slots = (np.cumsum(known) * known).astype(np.int32)
-    return FactorizationMachine(training.bits, slots, *_fit(terms, slots, toxic, training))
+    return FactorizationMachine(training.bits, slots, *_fit(examples, slots, toxic, training))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -78,48 +86,55 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
     return with_computed(docs, ["text"], lambda text: (shared.value.probability(text or ""),), "score double")
 
 
-def _training_terms(sample: DataFrame, training: Training) -> tuple[pa.ListArray, np.ndarray]:
-    """The sample's terms and labels, cut off in hash order where `max_terms` is reached."""
+def _features(text: str, bits: int) -> tuple[np.ndarray, np.ndarray]:
+    terms, counts = term_counts(text, bits)
+    return terms, MAX_STRENGTH * counts / (counts + MAX_STRENGTH - 1)
+
+
+def _examples(sample: DataFrame, training: Training) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The sample's (terms, strengths) and its labels, cut off in hash order where `max_terms` is reached."""
 
     def hash_terms(rows):
-        return ((draw, toxic, distinct_terms(text, training.bits)) for draw, toxic, text in rows)
+        return ((draw, toxic, *_features(text, training.bits)) for draw, toxic, text in rows)
 
     texts = sample.select(F.xxhash64("text", "label"), F.col("label").cast("int") == 1, "text")
+    schema = "draw long, toxic boolean, terms array<int>, strengths array<float>"
     with Scratch(sample.sparkSession, "toxicity") as scratch:
-        examples = scratch.keep(map_rows(texts, hash_terms, "draw long, toxic boolean, terms array<int>"))
+        examples = scratch.keep(map_rows(texts, hash_terms, schema))
         sizes = examples.select("draw", F.size("terms").alias("size")).toArrow().sort_by("draw")
         excess = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > training.max_terms]
         if len(excess):
             examples = examples.where(F.col("draw") < int(excess[0]))
         table = examples.toArrow().sort_by("draw")
-    return table["terms"].combine_chunks(), table["toxic"].to_numpy()
+    features = {name: table[name].combine_chunks() for name in ("terms", "strengths")}
+    return pa.record_batch(features), table["toxic"].to_numpy()
 
 
 def _fit(
-    terms: pa.ListArray, slots: np.ndarray, toxic: np.ndarray, training: Training
+    examples: pa.RecordBatch, slots: np.ndarray, toxic: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimise the log loss by AdaGrad, shrinking the parameters of uninformative terms to zero."""
     random = np.random.default_rng(training.seed)
     width = int(slots.max()) + 1
     bias = _Parameters(np.zeros((1, 1)), training.weight_rate, 0.0)
-    telling = _evidence(terms, slots, toxic, width)
+    telling = _evidence(examples, slots, toxic, width)
     weights = _Parameters(np.zeros((1, width)), training.weight_rate * telling, training.weight_penalty)
     factors = _Parameters(random.normal(0, 0.1, (training.rank, width)), training.factor_rate, training.factor_penalty)
     classes = [members for members in (np.flatnonzero(toxic), np.flatnonzero(~toxic)) if len(members)]
 
     for _ in range(training.steps if classes else 0):
         batch = np.concatenate([random.choice(members, training.batch_size // 2) for members in classes])
-        texts, columns = _occurrences(terms.take(batch), slots)
-        scale = _pair_scale(np.bincount(texts, minlength=len(batch)))
-        own = factors.values.take(columns, axis=1)
+        texts, columns, strengths = _occurrences(examples.take(batch), slots)
+        scale = _pair_scale(np.bincount(texts, np.square(strengths), len(batch)))
+        own = factors.values.take(columns, axis=1) * strengths
         totals = _sum_by(texts, own, len(batch))
         pairs = np.square(totals).sum(axis=0) - np.bincount(texts, np.square(own).sum(axis=0), len(batch))
-        logits = bias.values + _sum_by(texts, weights.values.take(columns, axis=1), len(batch)) + pairs * scale / 2
-        errors = (_sigmoid(logits) - toxic[batch]) / len(batch)
+        singles = _sum_by(texts, weights.values.take(columns, axis=1) * strengths, len(batch))
+        errors = (_sigmoid(bias.values + singles + pairs * scale / 2) - toxic[batch]) / len(batch)
 
         bias.step(errors.sum(keepdims=True))
-        weights.step(_sum_by(columns, errors.take(texts, axis=1), width))
-        partners = totals.take(texts, axis=1) - own
+        weights.step(_sum_by(columns, errors.take(texts, axis=1) * strengths, width))
+        partners = (totals.take(texts, axis=1) - own) * strengths
         factors.step(_sum_by(columns, (errors * scale).take(texts, axis=1) * partners, width))
     return bias.values.item(), weights.values[0], factors.values
 
@@ -139,13 +154,13 @@ class _Parameters:
         self.values *= np.maximum(0, 1 - rates * self._penalty / lengths)
 
 
-def _evidence(terms: pa.ListArray, slots: np.ndarray, toxic: np.ndarray, width: int) -> np.ndarray:
+def _evidence(examples: pa.RecordBatch, slots: np.ndarray, toxic: np.ndarray, width: int) -> np.ndarray:
     """From 0 to 1, how surely a term belongs to one class. It scales the term's learning rate.
 
     A few words make a long text toxic. At equal rates its thousands of other words would share
     the blame, and the model would learn texts by heart.
     """
-    texts, columns = _occurrences(terms, slots)
+    texts, columns, _ = _occurrences(examples, slots)
     seen = np.maximum(np.bincount(columns, minlength=width), 1)
     share = np.bincount(columns, toxic[texts], width) / seen
     usual = (toxic.sum() + 1) / (len(toxic) + 2)
@@ -153,19 +168,21 @@ def _evidence(terms: pa.ListArray, slots: np.ndarray, toxic: np.ndarray, width:
     return 0.01 + (lift * seen / (seen + 10 * usual / (1 - usual) + 2)) ** 3
 
 
-def _occurrences(terms: pa.ListArray, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the parameter column of every occurrence of a known term."""
-    columns = slots.take(terms.flatten().to_numpy())
-    return terms.value_parent_indices().to_numpy()[columns > 0], columns[columns > 0]
+def _occurrences(examples: pa.RecordBatch, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, the parameter column and the strength of each known term of each text."""
+    texts, strengths = examples["terms"].value_parent_indices(), examples["strengths"].flatten()
+    columns = slots.take(examples["terms"].flatten().to_numpy())
+    known = columns > 0
+    return texts.to_numpy()[known], columns[known], strengths.to_numpy()[known]
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
     return np.stack([np.bincount(groups, row, size) for row in values])
 
 
-def _pair_scale(n_terms: int | np.ndarray) -> np.ndarray:
+def _pair_scale(squared_strengths: float | np.ndarray) -> np.ndarray:
     """Pairs grow with the square of a text's terms; this keeps them from swamping long texts."""
-    return 1 / np.maximum(n_terms / 32, 1)
+    return 1 / np.maximum(squared_strengths / 32, 1)
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
