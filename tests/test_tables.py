@@ -67,6 +67,16 @@ def test_a_folder_of_other_files_is_never_taken_over(spark, tmp_path):
     assert data_files(tmp_path) == files
 
 
+@pytest.mark.parametrize(("step", "call", "survives"), [("_mark_ready", 1, False), ("_define", 2, True)])
+def test_a_first_write_that_stops_leaves_a_whole_table_or_none(spark, tmp_path, step, call, survives):
+    table = open_table(spark, tmp_path)
+    with stopped_at(table, step, call=call):
+        table.overwrite(raw_frame(spark, *UNTOUCHED))
+    restarted = open_table(spark, tmp_path)
+    restarted.upsert(raw_frame(spark, *RELOADED))
+    assert_same_table(restarted.read(), raw_frame(spark, *RELOADED, *(UNTOUCHED if survives else ())))
+
+
 def test_deleting_can_empty_a_partition(spark, table):
     table.delete(raw_frame(spark, *REPLACED))
     assert_same_table(table.read(), raw_frame(spark, *UNTOUCHED))
@@ -145,6 +155,8 @@ def test_a_seed_keeps_awkward_names_intact(spark, tmp_path):
     line = {"season": "0102", "div_code": "#N", "position": 1, "points": 3, "goal_difference": -2}
     standings = frame(spark, OFFICIAL_STANDINGS_SCHEMA, *({**line, "team_name": name} for name in names))
     write_seed(standings, str(tmp_path / "seed"))
+    with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
+        write_seed(standings.limit(1), str(tmp_path / "seed"))
     assert_same_table(read_seed(spark, str(tmp_path / "seed"), OFFICIAL_STANDINGS_SCHEMA), standings)
 
 

@@ -111,8 +111,8 @@ class Target:
         return stored
 
     def seed_official_standings(self, standings: DataFrame) -> DataFrame:
-        """Write the official tables as this target's CSV seed, and load them from it."""
-        path = f"{self.path}/seeds/official_standings"
+        """Write the official tables as a new version of this target's CSV seed, and load them from it."""
+        path = FileSystem(self.spark, self.path).reserve(f"{self.path}/seeds/official_standings/")
         write_seed(standings, path)
         return read_official_standings(self.spark, path)
 

@@ -160,9 +160,8 @@ class KeyedTable:
         definition = Definition(rows.schema.toNullable(), self._bucket_count(rows))
         placed = self._placed(rows, definition.buckets)
         with self.locked():
-            if not self.exists():
-                self._create(placed, definition)
-                return
+            if not self.exists() and self._files.children(self.path):
+                raise FileExistsError(f"{self.path} holds files that are not this table's")
             with self._staging(definition) as change:
                 self._write_partitions(placed, f"{change}/rows")
                 self._mark_ready(change, replaced=self._partitions_in(self.path))
@@ -227,15 +226,6 @@ class KeyedTable:
             self._mark_ready(change, partitions)
         return measured
 
-    def _create(self, placed: DataFrame, definition: Definition) -> None:
-        """The first write needs no staging, because the table exists only once it is defined."""
-        claim = f"{self.work_path}/CLAIMED"
-        if not self._files.exists(claim) and self._files.children(self.path):
-            raise FileExistsError(f"{self.path} holds files that are not this table's")
-        self._files.touch(claim)
-        self._write_partitions(placed, self.path)
-        self._define(self.path, definition)
-
     @contextmanager
     def _staging(self, definition: Definition) -> Iterator[str]:
         """A new folder for one change, which is published if the block marks it ready."""
@@ -262,13 +252,15 @@ class KeyedTable:
 
     def _publish(self, change: str) -> None:
         """Move what is left of a ready change into the table. Doing so twice does no harm."""
+        if not self._files.exists(self.path):
+            self._files.rename(f"{change}/rows", self.path)
         for partition in json.loads(self._files.read(f"{change}/READY")):
             self._retire(change, partition)
         for partition in sorted(self._partitions_in(f"{change}/rows")):
             self._retire(change, partition)
             self._files.rename(_folder(f"{change}/rows", partition), _folder(self.path, partition))
         definition = self._definition(change)
-        if definition != self._definition(self.path):
+        if not self.exists() or definition != self._definition(self.path):
             self._define(self.path, definition)
 
     def _retire(self, change: str, partition: Partition) -> None:
@@ -288,13 +280,8 @@ class KeyedTable:
             spread = placed.hint("rebalance", *PARTITION_COLUMNS)
         else:
             spread = placed.repartitionByRange(*self.layout.sort_by)
-        (
-            spread.sortWithinPartitions(*PARTITION_COLUMNS, *self.layout.sort_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*PARTITION_COLUMNS)
-            .parquet(folder)
-        )
+        in_order = spread.sortWithinPartitions(*PARTITION_COLUMNS, *self.layout.sort_by)
+        in_order.write.partitionBy(*PARTITION_COLUMNS).parquet(folder)
 
     def _locate(self, keys: DataFrame) -> tuple[set[Partition], DataFrame]:
         """The partitions of `keys`, and the distinct keys, broadcast if they are few enough."""

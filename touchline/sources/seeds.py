@@ -18,8 +18,8 @@ _DIALECT = {
 
 
 def write_seed(rows: DataFrame, path: str) -> None:
-    """Write `rows` as a folder of CSV files with every value quoted, replacing an earlier seed."""
-    rows.write.mode("overwrite").csv(path, quoteAll=True, **_DIALECT)
+    """Write `rows` as a new folder of CSV files with every value quoted. An existing path is refused."""
+    rows.write.csv(path, quoteAll=True, **_DIALECT)
 
 
 def read_seed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
