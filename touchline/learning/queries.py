@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from touchline.learning import forecast, identities, styles, suspect_loads
+from touchline.learning import forecast, identities, official_names, styles, suspect_loads
 from touchline.models import staging
 from touchline.models.derived import Models, StoredModels
+from touchline.models.dimensions import with_team_names
 from touchline.sources.inputs import Inputs
 
 # By default the models learn from the seasons up to 2024/25 and forecast the later ones.
@@ -48,6 +49,18 @@ def team_identity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.resolve_clubs(staged, inputs.fixtures)
 
 
+def official_name_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every club in the published league tables, with the feed's team that it stands for."""
+    inputs = Inputs(spark, data_dir)
+    models = Models(inputs.raw)
+    return official_names.link_official_names(with_team_names(models.standings, models.teams), inputs.published)
+
+
+def published_table_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where the standings depart from the published tables once names are linked, and why."""
+    return official_names.published_differences(official_name_links(spark, data_dir))
+
+
 def _match_features(spark: SparkSession, data_dir: str) -> DataFrame:
     models = StoredModels(Inputs(spark, data_dir).raw)
     return forecast.match_features(models.fact, models.team_timeline)
