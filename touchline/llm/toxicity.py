@@ -8,6 +8,7 @@ A term's strength grows with its repeats, but levels off (Robertson and Zaragoza
 fall with the length of the text, so one abusive passage still counts in a long one.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -22,6 +23,7 @@ from touchline.scratch import Scratch
 
 # A term that occurs once has the strength 1, and one that is repeated without end has this.
 MAX_STRENGTH = 3
+TEXTS_AT_ONCE = 256
 
 
 @dataclass(frozen=True)
@@ -69,11 +71,12 @@ def train_toxicity(
 
     Both classes get the same weight. With no labelled document, every text scores one half.
     """
-    examples, toxic = _examples(labelled_sample(docs, labels, label, training.max_examples, True), training)
-    support = np.bincount(examples["terms"].flatten().to_numpy(), minlength=1 << training.bits)
-    known = support >= training.min_support
-    slots = (np.cumsum(known) * known).astype(np.int32)
-    return FactorizationMachine(training.bits, slots, *_fit(examples, slots, toxic, training))
+    examples, toxic, clean = _examples(labelled_sample(docs, labels, label, training.max_examples, True), training)
+    in_toxic, in_clean = (_support(examples["terms"], members, training.bits) for members in (toxic, clean))
+    known = in_toxic + in_clean >= training.min_support
+    slots = np.cumsum(known, dtype=np.int32) * known
+    telling = _evidence(in_toxic[known], in_clean[known], usual=(len(toxic) + 1) / (len(examples) + 2))
+    return FactorizationMachine(training.bits, slots, *_fit(examples, (toxic, clean), slots, telling, training))
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine) -> DataFrame:
@@ -91,8 +94,11 @@ def _features(text: str, bits: int) -> tuple[np.ndarray, np.ndarray]:
     return terms, MAX_STRENGTH * counts / (counts + MAX_STRENGTH - 1)
 
 
-def _examples(sample: DataFrame, training: Training) -> tuple[pa.RecordBatch, np.ndarray]:
-    """The sample's (terms, strengths) and its labels, cut off in hash order where `max_terms` is reached."""
+def _examples(sample: DataFrame, training: Training) -> tuple[pa.Table, np.ndarray, np.ndarray]:
+    """The sample as (toxic, terms, strengths), and the numbers of its toxic and of its clean rows.
+
+    These are in hash order, in which the sample is also cut off where `max_terms` is reached.
+    """
 
     def hash_terms(rows):
         return ((draw, toxic, *_features(text, training.bits)) for draw, toxic, text in rows)
@@ -105,22 +111,32 @@ def _examples(sample: DataFrame, training: Training) -> tuple[pa.RecordBatch, np
         excess = sizes["draw"].to_numpy()[np.cumsum(sizes["size"].to_numpy()) > training.max_terms]
         if len(excess):
             examples = examples.where(F.col("draw") < int(excess[0]))
-        table = examples.toArrow().sort_by("draw")
-    features = {name: table[name].combine_chunks() for name in ("terms", "strengths")}
-    return pa.record_batch(features), table["toxic"].to_numpy()
+        table = examples.toArrow().combine_chunks()
+    order = np.argsort(table["draw"].to_numpy())
+    is_toxic = table["toxic"].to_numpy()[order]
+    return table, order[is_toxic], order[~is_toxic]
+
+
+def _support(terms: pa.ChunkedArray, members: np.ndarray, bits: int) -> np.ndarray:
+    """For each bucket, how many of the texts numbered in `members` have it."""
+    support = np.zeros(1 << bits, np.int32)
+    for start in range(0, len(members), TEXTS_AT_ONCE):
+        some = terms.take(members[start : start + TEXTS_AT_ONCE]).combine_chunks()
+        np.add.at(support, some.flatten().to_numpy(), np.int32(1))
+    return support
 
 
 def _fit(
-    examples: pa.RecordBatch, slots: np.ndarray, toxic: np.ndarray, training: Training
+    examples: pa.Table, classes: Sequence[np.ndarray], slots: np.ndarray, telling: np.ndarray, training: Training
 ) -> tuple[float, np.ndarray, np.ndarray]:
     """Minimise the log loss by AdaGrad, shrinking the parameters of uninformative terms to zero."""
     random = np.random.default_rng(training.seed)
     width = int(slots.max()) + 1
     bias = _Parameters(np.zeros((1, 1)), training.weight_rate, 0.0)
-    telling = _evidence(examples, slots, toxic, width)
-    weights = _Parameters(np.zeros((1, width)), training.weight_rate * telling, training.weight_penalty)
+    weights = _Parameters(np.zeros((1, width)), training.weight_rate * np.append(0, telling), training.weight_penalty)
     factors = _Parameters(random.normal(0, 0.1, (training.rank, width)), training.factor_rate, training.factor_penalty)
-    classes = [members for members in (np.flatnonzero(toxic), np.flatnonzero(~toxic)) if len(members)]
+    classes = [members for members in classes if len(members)]
+    toxic = examples["toxic"].to_numpy()
 
     for _ in range(training.steps if classes else 0):
         batch = np.concatenate([random.choice(members, training.batch_size // 2) for members in classes])
@@ -154,26 +170,23 @@ class _Parameters:
         self.values *= np.maximum(0, 1 - rates * self._penalty / lengths)
 
 
-def _evidence(examples: pa.RecordBatch, slots: np.ndarray, toxic: np.ndarray, width: int) -> np.ndarray:
-    """From 0 to 1, how surely a term belongs to one class. It scales the term's learning rate.
+def _evidence(in_toxic: np.ndarray, in_clean: np.ndarray, usual: float) -> np.ndarray:
+    """From 0 to 1, how surely a term's texts are more often toxic than `usual`. It scales its learning rate.
 
     A few words make a long text toxic. At equal rates its thousands of other words would share
     the blame, and the model would learn texts by heart.
     """
-    texts, columns, _ = _occurrences(examples, slots)
-    seen = np.maximum(np.bincount(columns, minlength=width), 1)
-    share = np.bincount(columns, toxic[texts], width) / seen
-    usual = (toxic.sum() + 1) / (len(toxic) + 2)
-    lift = np.maximum(share - usual, 0) / (1 - usual)
+    seen = np.maximum(in_toxic + in_clean, 1)
+    lift = np.maximum(in_toxic / seen - usual, 0) / (1 - usual)
     return 0.01 + (lift * seen / (seen + 10 * usual / (1 - usual) + 2)) ** 3
 
 
-def _occurrences(examples: pa.RecordBatch, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _occurrences(examples: pa.Table, slots: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, the parameter column and the strength of each known term of each text."""
-    texts, strengths = examples["terms"].value_parent_indices(), examples["strengths"].flatten()
-    columns = slots.take(examples["terms"].flatten().to_numpy())
+    terms, strengths = (examples[name].combine_chunks() for name in ("terms", "strengths"))
+    columns = slots.take(terms.flatten().to_numpy())
     known = columns > 0
-    return texts.to_numpy()[known], columns[known], strengths.to_numpy()[known]
+    return terms.value_parent_indices().to_numpy()[known], columns[known], strengths.flatten().to_numpy()[known]
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
