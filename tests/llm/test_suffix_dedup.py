@@ -74,6 +74,38 @@ def test_a_passage_is_one_group_with_all_its_occurrences(spark):
     assert groups == [(doc_id, start, len(passage), groups[0][3]) for doc_id, start in places]
 
 
+def test_a_repeat_stays_whole_around_a_commoner_passage(spark):
+    inner = prose(1, 300, LETTERS)
+    outer = f"{prose(2, 300, LETTERS)}({inner}){prose(3, 300, LETTERS)}"
+    rows = [(1, f"1{outer}1"), (2, f"22{outer}2"), (3, f"333{inner}3")]
+    assert tuples(repeat_groups(documents(spark, rows)), "length", "doc_id", "start") == [
+        (len(repeat), doc_id, text.index(repeat)) for repeat in (inner, outer) for doc_id, text in rows if repeat in text
+    ]
+
+
+@pytest.mark.parametrize("max_bucket", [2048, 2], ids=["usual", "crowded"])
+def test_groups_are_maximal_and_complete_and_cover_what_is_removed(spark, max_bucket):
+    texts = [*tricky_texts(20), None, "", prose(7, 90), prose(7, 90)]
+    data = [(text or "").encode() for text in texts]
+    groups, marks = defaultdict(list), [bytearray(len(content)) for content in data]
+    for group_id, length, doc_id, start in tuples(repeat_groups(documents(spark, [*enumerate(texts)]), 20, max_bucket)):
+        groups[group_id, data[doc_id][start : start + length]].append((doc_id, start, start + length))
+        marks[doc_id][start : start + length] = b"x" * length
+
+    assert all(len(set(names)) == len(groups) for names in zip(*groups, strict=True))
+    for (_, repeat), places in groups.items():
+        anywhere = re.compile(b"(?=(%s))" % re.escape(repeat))
+        assert places == [(n, *found.span(1)) for n, content in enumerate(data) for found in anywhere.finditer(content)]
+        assert len({data[n][start - 1] if start else (n,) for n, start, _ in places}) > 1
+        assert len({data[n][end : end + 1] or n for n, _, end in places}) > 1
+    removed = removed_by_hand(texts, 20)
+    assert [[run.span() for run in re.finditer(b"x+", row)] for row in marks] == [removed[text] for text in texts]
+
+
+def test_no_documents_give_no_groups(spark):
+    assert repeat_groups(documents(spark, [])).isEmpty()
+
+
 @settings(max_examples=200, deadline=None, database=None)
 @given(st.lists(st.tuples(st.text("ab", max_size=4), st.text("ab", max_size=4)), min_size=1, max_size=7, unique=True))
 def test_the_scan_gives_exactly_the_repeats_that_cannot_be_extended(contexts):

@@ -90,7 +90,7 @@ def _diverse_intervals(texts: Sequence[bytes], preceding: Sequence[int], min_len
 
     Each open interval remembers the one byte that precedes all its texts so far, or `DIVERSE`.
     """
-    shared_with_next = [*(_common_prefix(one, other) for one, other in pairwise(texts)), -1]
+    shared_with_next = [*(common_prefix(one, other) for one, other in pairwise(texts)), -1]
     stack = [(-1, 0, DIVERSE)]
     for last, (shared, before) in enumerate(zip(shared_with_next, preceding, strict=True)):
         first = last
@@ -102,7 +102,8 @@ def _diverse_intervals(texts: Sequence[bytes], preceding: Sequence[int], min_len
         stack.append((shared, first, before))
 
 
-def _common_prefix(one: bytes, other: bytes) -> int:
+def common_prefix(one: bytes, other: bytes) -> int:
+    """The number of bytes with which both start."""
     size = min(len(one), len(other))
     differing_bits = (int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])).bit_length()
     return size - (differing_bits + 7) // 8

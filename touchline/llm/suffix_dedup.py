@@ -22,7 +22,7 @@ from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from touchline.functions.columns import named
 from touchline.llm.batches import map_rows, with_computed
-from touchline.llm.suffix_array import Segment, maximal_repeats, segment_bounds
+from touchline.llm.suffix_array import Segment, common_prefix, maximal_repeats, segment_bounds
 from touchline.llm.words import spare_name, text_digest
 from touchline.operators.joins import attach, stack
 from touchline.scratch import Scratch, materialize
@@ -33,6 +33,9 @@ ANCHOR_SHARES = (0.25, 0.9, 1.0)
 # The first half of a segment's id is the digest of its anchor.
 BUCKET = "xxhash64(substring(segment_id, 1, 8))"
 
+# A group is first widened by up to this many bytes, and by this many times more in each further pass.
+WIDENING = 32
+
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 REMOVAL_SCHEMA = "text string, kept_bytes binary, n_bytes long, removed array<struct<start:int,end:int>>"
@@ -57,14 +60,17 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, max_bucket: int = 204
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 400, max_bucket: int = 2048) -> DataFrame:
-    """(group_id, length, doc_id, start): the repeats that `remove_repeats` removes, with all occurrences.
+    """(group_id, length, doc_id, start): maximal repeats, each with all its occurrences.
 
-    A group's occurrences are the same `length` bytes. If the middle of a repeat also occurs
-    elsewhere, it is a group of its own, and the parts around it may come as separate groups.
+    A group's occurrences are the same `length` bytes, and they differ or end on both sides. A part of
+    a repeat that also occurs elsewhere is a group of its own. Together the groups cover exactly what
+    `remove_repeats` removes; a repeat that is pieced together from overlapping commoner ones may be
+    left out. Rows are treated as they are there, and other columns are ignored.
     """
     with _search(docs.sparkSession, min_length, max_bucket, listing=True) as search:
         places = search.scratch.keep(search.run(_corpus(docs), ANCHOR_SHARES).distinct())
-        groups = materialize(attach(places.drop("length"), _chained(places), ["group_id"], "inner"))
+        chained = search.scratch.keep(attach(places.drop("length"), _chained(places), ["group_id"], "inner"))
+        groups = materialize(_each_once(_widened(chained, _corpus(docs), WIDENING, search.scratch)))
     ids = docs.select("doc_id", text_digest(F.col("text")).alias("text_id"))
     return ids.join(groups, "text_id").select(F.lower(F.hex("group_id")).alias("group_id"), "length", "doc_id", "start")
 
@@ -202,6 +208,39 @@ def _chained(places: DataFrame) -> DataFrame:
     return chains.groupBy("text_id", "pattern", "chain").agg(*joined).select("group_id", "length")
 
 
+def _widened(places: DataFrame, corpus: DataFrame, reach: int, scratch: Scratch) -> DataFrame:
+    """Extend each group on both sides for as long as all its occurrences agree.
+
+    A chain breaks where a commoner passage lies inside a repeat. Any number of contexts agree as far
+    as the least and the greatest of them do, so a group is never gathered in one task.
+    """
+
+    def look_around(rows):
+        for data, wanted in rows:
+            for group_id, start, end in map(dict.values, wanted):
+                yield group_id, data[max(start - reach, 0) : start][::-1], data[end : end + reach]
+
+    def measure(rows):
+        return ((group_id, common_prefix(*before), common_prefix(*after)) for group_id, before, after in rows)
+
+    requests = places.groupBy("text_id").agg(*named(wanted="collect_list(struct(group_id, start, start + length))"))
+    sources = corpus.dropDuplicates(["text_id"]).join(requests, "text_id").select("data", "wanted")
+    contexts = map_rows(sources, look_around, "group_id binary, before binary, after binary").groupBy("group_id")
+    extremes = contexts.agg(*(F.array(F.min(side), F.max(side)).alias(side) for side in ("before", "after")))
+    gains = map_rows(extremes, measure, "group_id binary, before int, after int")
+    moved = named(start="start - before", length="before + length + after", gain="greatest(before, after)")
+    wider = scratch.keep(attach(places, gains, ["group_id"], "inner").select("group_id", "text_id", *moved))
+    finished, growing = (wider.where(f"gain {comparison} {reach}").drop("gain") for comparison in ("<", "="))
+    return finished if growing.isEmpty() else stack(finished, _widened(growing, corpus, reach * WIDENING, scratch))
+
+
+def _each_once(places: DataFrame) -> DataFrame:
+    """Of the groups that have grown into the same repeat, keep one."""
+    heads = places.groupBy("group_id", "length").agg(*named(head="min(struct(text_id, start))"))
+    chosen = heads.groupBy("head", "length").agg(*named(group_id="min(group_id)"))
+    return attach(places, chosen.select("group_id"), ["group_id"], "left_semi")
+
+
 def _without(text: str | None, spans: Iterable[list[int]] | None) -> tuple:
     data = (text or "").encode()
     if not spans:
