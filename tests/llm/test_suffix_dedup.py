@@ -79,7 +79,7 @@ def test_a_repeat_stays_whole_around_a_commoner_passage(spark):
     outer = f"{prose(2, 300, LETTERS)}({inner}){prose(3, 300, LETTERS)}"
     rows = [(1, f"1{outer}1"), (2, f"22{outer}2"), (3, f"333{inner}3")]
     assert tuples(repeat_groups(documents(spark, rows)), "length", "doc_id", "start") == [
-        (len(repeat), doc_id, text.index(repeat)) for repeat in (inner, outer) for doc_id, text in rows if repeat in text
+        (len(repeat), n, text.index(repeat)) for repeat in (inner, outer) for n, text in rows if repeat in text
     ]
 
 
