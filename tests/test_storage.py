@@ -8,6 +8,8 @@ from tests.support import assert_same_table, data_files, tuples
 from touchline.functions.keys import with_packed_keys
 from touchline.plans.raw_zone import RawZone
 from touchline.plans.target import Target
+from touchline.quality.checks import run_checks
+from touchline.quality.suite import mart_suite
 from touchline.scratch import free_if_scratch, scratch_path
 from touchline.session import small_frame
 from touchline.sources.parquet import ParquetTable
@@ -64,3 +66,11 @@ def test_a_path_that_leads_out_of_a_scratch_folder_is_not_freed(spark):
     free_if_scratch(str(neighbour))
     free_if_scratch(f"{own}/../{neighbour.name}")
     assert neighbour.exists()
+
+
+def test_a_uniqueness_check_shuffles_less_than_the_text_of_its_keys(spark):
+    fact = spark.range(20_003).selectExpr("md5(string(id % 20000)) AS match_key")
+    unique = [check for check in mart_suite() if check.name == "fct_match.match_key.unique"]
+    with measured(spark) as costs:
+        assert tuples(run_checks(unique, lambda name: fact), "failures") == [(3,)]
+    assert costs.shuffled_bytes < 32 * 20_000
