@@ -11,6 +11,8 @@ from touchline.schemas import GOAL_COLUMNS, ODDS_COLUMNS, SLICE, STATISTIC_COLUM
 
 SIDE_STATISTICS = ("shots", "shots_on_target", "corners", "yellows", "reds")
 
+TEAM_MATCH_KEY = surrogate_key("match_key", "team_key")
+
 
 def match_fact(staged: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Staged matches with team keys in place of names, and with league points.
@@ -55,7 +57,7 @@ def team_match_fact(
         },
     )
     return sides.selectExpr(
-        f"{surrogate_key('match_key', 'team_key')} AS team_match_key",
+        f"{TEAM_MATCH_KEY} AS team_match_key",
         "*",
         f"{result_label('points')} AS result",
     )

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
+from touchline.models.facts import TEAM_MATCH_KEY
 from touchline.operators.ranking import rank_within
 from touchline.operators.skew import find_hot_keys_by
 from touchline.operators.timelines import Timeline
@@ -53,17 +54,20 @@ def team_form(team_matches: DataFrame) -> DataFrame:
 
     outcome = ("goals_for", "goals_against", "points", "result")
     recent = {f"{name}_last_5": f"sum({name})" for name in ("points", "goals_for", "goals_against")}
-    rows = in_playing_order(team_matches, "team_match_key", *SLICE, *outcome)
-    rows = timeline.trailing(rows, FORM_MATCHES, **recent, matches_in_window="count(*)")
-    rows = timeline.running_sum(
-        rows, SLICE, season_points="points", season_gd="CAST(goals_for AS BIGINT) - goals_against", played="1"
-    )
+    so_far = {"season_points": "points", "season_gd": "CAST(goals_for AS BIGINT) - goals_against", "played": "1"}
+
+    def with_history(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        rows = timeline.trailing(rows, FORM_MATCHES, **recent, matches_in_window="count(*)")
+        return timeline.running_sum(rows, SLICE, **so_far)
+
+    # A row's own key follows from two others, so it is derived again at the end instead of being shuffled.
+    rows = timeline.apply(in_playing_order(team_matches, *SLICE, *outcome), with_history)
     if hot_days:
         # Their tally would otherwise work out all the windows above a second time.
         rows = materialize(rows)
     rows = rank_within(rows, MATCH_DAY, ("season_points", "season_gd"), "position_on_date", hot_days)
     return rows.selectExpr(
-        "team_match_key",
+        f"{TEAM_MATCH_KEY} AS team_match_key",
         "match_key",
         "team_key",
         "match_date",

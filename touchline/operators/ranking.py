@@ -9,8 +9,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from touchline.functions.keys import with_packed_keys
 from touchline.operators.dedupe import descending
-from touchline.operators.joins import attach
+from touchline.operators.joins import attach, stack
 from touchline.operators.skew import HotKeys
 from touchline.scratch import materialize
 
@@ -19,17 +20,15 @@ def rank_within(
     rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str, hot: HotKeys | None
 ) -> DataFrame:
     """Rank the rows of each group: ordinary groups by a window, `hot` ones by their tally."""
-    order = ", ".join(descending(scores))
+    rank = f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {', '.join(descending(scores))})"
+    ordinary = rows.where(f"NOT {hot.predicate}") if hot else rows
+    ranked = with_packed_keys(ordinary, lambda packed: packed.selectExpr("*", f"{rank} AS {name}"))
     if not hot:
-        rank = f"rank() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
-        return rows.selectExpr("*", f"{rank} AS {name}")
-
-    tallied = materialize(_tally_ranks(rows.where(hot.predicate), group, scores, "_tallied"))
-    # Rows that already have their rank are scattered, and pass through the window unchanged.
-    salt = f"if(_tallied IS NULL, 0, hash({', '.join(rows.columns)}))"
-    rank = f"rank() OVER (PARTITION BY {', '.join(group)}, {salt} ORDER BY {order})"
-    ranked = attach(rows, tallied, [*group, *scores])
-    return ranked.selectExpr(*rows.columns, f"coalesce(_tallied, {rank}) AS {name}")
+        return ranked
+
+    crowded = rows.where(hot.predicate)
+    tallied = materialize(_tally_ranks(crowded, group, scores, name))
+    return stack(ranked, attach(crowded, tallied, [*group, *scores]))
 
 
 def _tally_ranks(rows: DataFrame, group: Sequence[str], scores: Sequence[str], name: str) -> DataFrame:

@@ -5,13 +5,14 @@ it. A hot key's history is cut into consecutive segments that are windowed indep
 segment must know about the earlier ones is worked out from one summary row per segment.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
+from touchline.functions.keys import with_packed_keys
 from touchline.operators.dedupe import descending, top_rows
 from touchline.operators.joins import attach, stack
 from touchline.operators.skew import HotKeys, find_hot_keys
@@ -40,6 +41,16 @@ class Timeline:
         """This timeline, set up to cut the keys that are hot in `rows`. Runs one count."""
         return replace(self, hot=find_hot_keys(rows, [self.key]))
 
+    def apply(self, rows: DataFrame, steps: Callable[[Self, DataFrame], DataFrame]) -> DataFrame:
+        """The result of `steps(timeline, rows)`, where each step looks at the rows of one key only.
+
+        Ordinary and hot keys take the steps separately, so the former are shuffled just once, with
+        their keys packed, however many steps there are. `rows` should be stored.
+        """
+        ordinary = rows.where(f"NOT {self.hot.predicate}") if self.hot else rows
+        result = with_packed_keys(ordinary, lambda packed: steps(replace(self, hot=None), packed))
+        return stack(result, steps(self, rows.where(self.hot.predicate))) if self.hot else result
+
     def trailing(
         self, rows: DataFrame, length: int, *, include_current: bool = False, **aggregates: str
     ) -> DataFrame:
