@@ -3,10 +3,12 @@
 import pytest
 
 from tests.costs import measured
-from tests.rows import match, raw_frame
+from tests.rows import fixture, frame, match, raw_frame
 from tests.support import assert_same_table
+from touchline.analytics import projection
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
+from touchline.schemas import FIXTURE_SCHEMA
 
 SIDES = 2 * (2_000 + 150)
 
@@ -42,3 +44,13 @@ def shuffled_with_hot_keys(spark, configure):
 
 def test_a_hot_team_adds_no_shuffle_to_the_form_of_the_others(models, shuffled_with_hot_keys):
     assert shuffled_with_hot_keys(lambda: team_form(models.team_matches)) < 4 * SIDES
+
+
+def test_the_playings_of_ordinary_leagues_are_not_shuffled(spark, models, configure):
+    awaited = (fixture(n, f"Team {n}/0", f"Team {n}/2", div_code=f"N{n}", status="scheduled") for n in range(50))
+    fixtures = frame(spark, FIXTURE_SCHEMA, *awaited)
+    with measured(spark) as costs:
+        expected = projection.project_season(models.fact, fixtures).toArrow()
+    assert costs.shuffled_rows < 100 * projection.BLOCKS
+    configure("spark.touchline.hotKeyRows", 10)
+    assert_same_table(projection.project_season(models.fact, fixtures), expected)

@@ -1,10 +1,14 @@
 """How a running season may end, from many random playings of its remaining matches.
 
 A match's result in a playing follows from a hash of the two, so both sides agree on it without
-meeting in a task. Every step is a sum, a maximum or a minimum that Spark aggregates in parts, and
-no league or team has to fit in a task.
+meeting in a task. An ordinary league is played out within one task, so its playings are neither
+shuffled nor stored. In a hot one every step is a sum, a maximum or a minimum that Spark aggregates
+in parts, so no large league has to fit in a task.
 """
 
+from collections.abc import Callable
+from math import ceil
+
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import literal, named
@@ -13,6 +17,7 @@ from touchline.models.facts import team_match_fact
 from touchline.models.register import trimmed_fixtures
 from touchline.operators.joins import attach, stack
 from touchline.operators.sides import mirror_unpivot
+from touchline.operators.skew import find_hot_keys
 from touchline.schemas import RESULT_CODES
 from touchline.scratch import Scratch, materialize
 from touchline.settings import CURRENT_SEASON
@@ -21,6 +26,10 @@ from touchline.settings import CURRENT_SEASON
 BLOCKS = 200
 PLAYINGS = range(16)
 
+# A task holds a row for each of its teams and blocks.
+TEAMS_PER_TASK = 1000
+
+_PLACES = {"first": "max", "last": "min"}
 _TEAM = ["div_code", "team_key"]
 _PAIRING = ["div_code", "home_team_key", "away_team_key"]
 
@@ -48,7 +57,11 @@ def project_season(fact: DataFrame, fixtures: DataFrame, season: str = CURRENT_S
             *named(points="sum(points)", remaining="count(seed)"),
             *named(expected_points="sum(coalesce(points, 3 * p_win + p_draw))"),
         )
-        return materialize(outlook.join(_chances(scratch.keep(_final_points(prospects))), _TEAM))
+        hot = find_hot_keys(prospects, ["div_code"])
+        chances = _ordinary_chances(prospects.where(f"NOT {hot.predicate}") if hot else prospects)
+        if hot:
+            chances = stack(chances, _hot_chances(prospects.where(hot.predicate), scratch))
+        return materialize(outlook.join(chances, _TEAM))
 
 
 def _remaining_sides(fixtures: DataFrame, played: DataFrame, teams: DataFrame) -> DataFrame:
@@ -69,29 +82,46 @@ def _remaining_sides(fixtures: DataFrame, played: DataFrame, teams: DataFrame) -
     )
 
 
-def _final_points(prospects: DataFrame) -> DataFrame:
-    """Each team's `finals`, its points at the end of every playing of a `block`."""
+def _final_points(prospects: DataFrame, together: list[str]) -> DataFrame:
+    """Each team's `finals`, its points at the end of every playing of a `block`, partitioned by `together`."""
 
     def total(playing: int) -> str:
         luck = f"abs(winning_end - shiftrightunsigned(xxhash64(seed, block, {playing}), 11) / pow(2, 53))"
         return f"sum(coalesce(points, CASE WHEN {luck} < p_win THEN 3 WHEN {luck} < p_win + p_draw THEN 1 END))"
 
-    blocks = prospects.hint("rebalance", *_TEAM).selectExpr("*", f"explode(sequence(1, {BLOCKS})) AS block")
+    team_count = prospects.where("seed IS NULL").count()
+    tasks = max(ceil(team_count / TEAMS_PER_TASK), prospects.sparkSession.sparkContext.defaultParallelism)
+    blocks = prospects.repartition(tasks, *together).selectExpr("*", f"explode(sequence(1, {BLOCKS})) AS block")
     return blocks.groupBy(*_TEAM, "block").agg(*named(finals=f"array({', '.join(map(total, PLAYINGS))})"))
 
 
-def _chances(finals: DataFrame) -> DataFrame:
-    def each(template: str, separator: str = ", ") -> str:
-        return separator.join(template.format(n=playing) for playing in PLAYINGS)
-
-    table = ["div_code", "block"]
-    shares = []
-    for name, extreme in (("p_first", "max"), ("p_last", "min")):
-        marks = finals.groupBy(*table).agg(*named(marks=f"array({each(extreme + '(finals[{n}])')})"))
-        marked = attach(finals, marks, table, "inner")
-        ties = marked.groupBy(*table).agg(*named(ties=f"array({each('count_if(finals[{n}] = marks[{n}])')})"))
-        share = each("int(finals[{n}] = marks[{n}]) / ties[{n}]", " + ")
-        chance = named(**{name: f"sum({share}) / {BLOCKS * len(PLAYINGS)}"})
-        shares.append(attach(marked, ties, table, "inner").groupBy(*_TEAM).agg(*chance))
-    first, last = shares
-    return first.join(last, _TEAM)
+def _ordinary_chances(prospects: DataFrame) -> DataFrame:
+    def by_window(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+        table = "OVER (PARTITION BY div_code, block)"
+        arrays = {name: f"array({_each(f'{call} {table}')})" for name, call in aggregates.items()}
+        return rows.select("*", *named(**arrays))
+
+    return _chances(_final_points(prospects, ["div_code"]), by_window)
+
+
+def _hot_chances(prospects: DataFrame, scratch: Scratch) -> DataFrame:
+    def by_join(rows: DataFrame, aggregates: dict[str, str]) -> DataFrame:
+        table = ["div_code", "block"]
+        arrays = {name: f"array({_each(call)})" for name, call in aggregates.items()}
+        return attach(rows, scratch.keep(rows.groupBy(*table).agg(*named(**arrays))), table, "inner")
+
+    return _chances(scratch.keep(_final_points(prospects, _TEAM)), by_join)
+
+
+def _chances(finals: DataFrame, per_table: Callable[[DataFrame, dict[str, str]], DataFrame]) -> DataFrame:
+    """`per_table` adds aggregates over each league and block, as arrays with a value for every playing."""
+    marked = per_table(finals, {f"{place}_marks": f"{extreme}(finals[{{n}}])" for place, extreme in _PLACES.items()})
+    takes = {place: f"finals[{{n}}] = {place}_marks[{{n}}]" for place in _PLACES}
+    tied = per_table(marked, {f"{place}_ties": f"count_if({takes[place]})" for place in _PLACES})
+    shares = {place: _each(f"int({takes[place]}) / {place}_ties[{{n}}]", " + ") for place in _PLACES}
+    chances = {f"p_{place}": f"sum({share}) / {BLOCKS * len(PLAYINGS)}" for place, share in shares.items()}
+    return tied.groupBy(*_TEAM).agg(*named(**chances))
+
+
+def _each(template: str, separator: str = ", ") -> str:
+    return separator.join(template.format(n=playing) for playing in PLAYINGS)
