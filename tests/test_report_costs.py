@@ -8,6 +8,7 @@ from tests.support import assert_same_table
 from touchline.analytics import projection
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
+from touchline.quality.changes import fact_drift
 from touchline.schemas import FIXTURE_SCHEMA
 
 SIDES = 2 * (2_000 + 150)
@@ -54,3 +55,13 @@ def test_the_playings_of_ordinary_leagues_are_not_shuffled(spark, models, config
     assert costs.shuffled_rows < 100 * projection.BLOCKS
     configure("spark.touchline.hotKeyRows", 10)
     assert_same_table(projection.project_season(models.fact, fixtures), expected)
+
+
+def test_drift_is_found_on_packed_keys(spark):
+    keys = (f"md5(concat(id, '{name}')) AS {name}" for name in ("match_key", "home_team_key", "away_team_key"))
+    alike = (f"1 AS {name}" for name in ("season", "div_code", "match_date", "_loaded_at"))
+    fact = spark.range(10_000).selectExpr("id", *keys, *alike)
+    with measured(spark) as costs:
+        (drift,) = fact_drift(fact, fact.where("id > 0")).collect()
+    assert (drift.match_key, drift.issue) == (fact.first().match_key, "orphaned")
+    assert costs.shuffled_bytes < 2 * 10_000 * 3 * 32
