@@ -4,10 +4,11 @@ import pytest
 
 from tests.costs import measured
 from tests.rows import fixture, frame, match, raw_frame
-from tests.support import assert_same_table
+from tests.support import assert_same_table, tuples
 from touchline.analytics import projection
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
+from touchline.plans import target
 from touchline.quality.changes import fact_drift
 from touchline.schemas import FIXTURE_SCHEMA
 
@@ -65,3 +66,12 @@ def test_drift_is_found_on_packed_keys(spark):
         (drift,) = fact_drift(fact, fact.where("id > 0")).collect()
     assert (drift.match_key, drift.issue) == (fact.first().match_key, "orphaned")
     assert costs.shuffled_bytes < 2 * 10_000 * 3 * 32
+
+
+def test_targets_compared_in_passes_count_every_row_once(spark, monkeypatch):
+    monkeypatch.setattr(target, "COMPARED_BYTES", 1)
+    monkeypatch.setattr(target, "MODEL_KEYS", {"dim_team": ("team_key",)})
+    prod, ci = (target.Target.in_scratch(spark, name) for name in ("prod", "ci"))
+    prod.store("dim_team", spark.range(100).selectExpr("md5(string(id)) AS team_key", "false AS renamed"))
+    ci.store("dim_team", spark.range(10, 120).selectExpr("md5(string(id)) AS team_key", "id < 15 AS renamed"))
+    assert tuples(target.compare_targets(prod, ci)) == [("dim_team", 100, 110, 10, 20, 5)]
