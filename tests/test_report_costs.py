@@ -5,7 +5,7 @@ import pytest
 from tests.costs import measured
 from tests.rows import fixture, frame, match, raw_frame
 from tests.support import assert_same_table, tuples
-from touchline.analytics import projection
+from touchline.analytics import projection, schedule_strength
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
 from touchline.plans import target
@@ -75,3 +75,11 @@ def test_targets_compared_in_passes_count_every_row_once(spark, monkeypatch):
     prod.store("dim_team", spark.range(100).selectExpr("md5(string(id)) AS team_key", "false AS renamed"))
     ci.store("dim_team", spark.range(10, 120).selectExpr("md5(string(id)) AS team_key", "id < 15 AS renamed"))
     assert tuples(target.compare_targets(prod, ci)) == [("dim_team", 100, 110, 10, 20, 5)]
+
+
+def test_ordinary_slices_are_rated_without_a_step_per_iteration(spark, models, configure):
+    with measured(spark) as costs:
+        expected = schedule_strength.adjusted_ratings(models.staged).toArrow()
+    assert costs.stages < 25
+    configure("spark.touchline.hotKeyRows", 20)
+    assert_same_table(schedule_strength.adjusted_ratings(models.staged), expected)

@@ -6,15 +6,23 @@ and no value is further from the exact solution than the largest residual divide
 """
 
 from collections.abc import Sequence
+from math import ceil
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
+from touchline.operators.joins import stack
+from touchline.operators.skew import find_hot_keys
 from touchline.scratch import Scratch, materialize
 
 # The residual need not fall in every iteration, but this many without a new low mean that it is stuck.
 PATIENCE = 50
 
+# Ordinary groups are solved in batches of about this many edges.
+BATCH_EDGES = 200_000
+
 
 def solve_neighbour_system(
     edges: DataFrame, group: Sequence[str], ridge: float, tolerance: float = 1e-7
@@ -22,37 +30,102 @@ def solve_neighbour_system(
     """(group, node, value), with every value within `tolerance` of the exact solution.
 
     `edges` is a stored table of (group, node, neighbour, weight, load) that lists each link from
-    both ends with the same weight. All groups are solved at once, by conjugate gradients in the
-    form of Chronopoulos and Gear, which needs one stored table and one sum per iteration.
+    both ends with the same weight. An ordinary group is solved within a task, after one shuffle.
+    Only the hot ones take a step over the cluster for each iteration. Edges with a null key are ignored.
     """
-    node = [*group, "node"]
+    edges = edges.dropna(subset=[*group, "node", "neighbour"]).select(*group, "node", "neighbour", "weight", "load")
+    hot = find_hot_keys(edges, group)
+    with Scratch(edges.sparkSession, "linear-system") as scratch:
+        ordinary = edges.where(f"NOT {hot.predicate}") if hot else edges
+        solved = scratch.keep(_solve_in_tasks(ordinary, group, ridge, tolerance))
+        worst = solved.selectExpr("coalesce(max(abs(residual)), 0)").first()[0]
+        if not worst <= tolerance * ridge:
+            raise _stuck_at(worst)
+        if hot:
+            solved = stack(solved, _solve_across_tasks(edges.where(hot.predicate), group, ridge, tolerance, scratch))
+        return materialize(solved.select(*group, "node", "value"))
+
+
+def _solve_in_tasks(edges: DataFrame, group: Sequence[str], ridge: float, tolerance: float) -> DataFrame:
+    """(group, node, value, residual). The groups of a batch are solved together, as one system."""
+
+    def solve(batch: pa.Table) -> pa.Table:
+        def codes(*columns: str) -> np.ndarray:
+            values = pa.concat_arrays([chunk for name in columns for chunk in batch[name].chunks])
+            return values.dictionary_encode().indices.to_numpy().astype(np.int64)
+
+        ends = codes("node", "neighbour")
+        for name in group:
+            ends = np.unique(np.tile(codes(name), 2) * len(ends) + ends, return_inverse=True)[1]
+        node, neighbour = np.split(ends, 2)
+        size, weight = ends.max() + 1, batch["weight"].to_numpy()
+        diagonal = ridge + np.bincount(node, weight, size)
+        residual = np.bincount(node, batch["load"].to_numpy(), size)
+
+        value, direction = np.zeros(size), np.zeros(size)
+        energy, lowest, stalled = np.inf, np.inf, 0
+        while (worst := np.abs(residual).max()) > tolerance * ridge and stalled < PATIENCE:
+            lowest, stalled = (worst, 0) if worst < lowest else (lowest, stalled + 1)
+            earlier, energy = energy, np.sum(residual * residual / diagonal)
+            direction = residual / diagonal + energy / earlier * direction
+            response = diagonal * direction - np.bincount(node, weight * direction[neighbour], size)
+            step = energy / np.sum(direction * response)
+            value, residual = value + step * direction, residual - step * response
+
+        listed, rows = np.unique(node, return_index=True)
+        nodes = batch.select([*group, "node"]).take(rows)
+        return nodes.append_column("value", [value[listed]]).append_column("residual", [residual[listed]])
+
+    batches = max(ceil(edges.count() / BATCH_EDGES), 1)
+    numbers = named(**{name: f"coalesce(double({name}), 0D)" for name in ("weight", "load")})
+    dealt = named(_batch=f"pmod(xxhash64({', '.join(group)}), {batches})")
+    schema = edges.select(*group, "node", *named(value="0D", residual="0D")).schema.toNullable()
+    return edges.select(*group, "node", "neighbour", *numbers, *dealt).groupBy("_batch").applyInArrow(solve, schema)
+
+
+def _solve_across_tasks(
+    edges: DataFrame, group: Sequence[str], ridge: float, tolerance: float, scratch: Scratch
+) -> DataFrame:
+    """All groups at once, in the form of Chronopoulos and Gear: one stored table and one sum per iteration.
+
+    The nodes are numbered first, so that the iterations shuffle numbers and not names.
+    """
+    sums = edges.groupBy(*group, "node").agg(*named(diagonal=f"{ridge}D + sum(weight)", residual="double(sum(load))"))
+    start = scratch.keep(sums.select("*", *named(id="monotonically_increasing_id()")))
+    for end, number in (("node", "id"), ("neighbour", "source")):
+        edges = edges.join(start.select(*group, *named(**{end: "node", number: "id"})), [*group, end])
+    links = scratch.keep(edges.select("id", "source", "weight"))
 
     def with_pull(nodes: DataFrame) -> DataFrame:
-        scaled = nodes.select(*group, *named(neighbour="node", scaled="residual / diagonal"))
-        pulls = edges.join(scaled, [*group, "neighbour"]).groupBy(*node)
-        return nodes.join(pulls.agg(*named(pull="sum(weight * scaled)")), node)
+        scaled = nodes.select(*named(source="id", scaled="residual / diagonal")).hint("shuffle_hash")
+        pulls = links.join(scaled, "source").select("id", *named(pull="weight * scaled"))
+        own = {name: f"max({name})" for name in nodes.columns if name != "id"}
+        return stack(nodes, pulls).groupBy("id").agg(*named(**own, pull="sum(pull)"))
 
-    start = edges.groupBy(*node).agg(*named(diagonal=f"{ridge}D + sum(weight)", residual="double(sum(load))"))
     energy, step, lowest, stalled = float("inf"), 1.0, float("inf"), 0
-    with Scratch(edges.sparkSession, "linear-system") as scratch:
-        state = scratch.keep(with_pull(start.select("*", *named(value="0D", direction="0D", response="0D"))))
-        while stalled < PATIENCE:
-            worst, new_energy, curvature = state.selectExpr(
-                "coalesce(max(abs(residual)), 0)",
-                "sum(residual * residual / diagonal)",
-                "sum((residual - pull) * residual / diagonal)",
-            ).first()
-            if worst <= tolerance * ridge:
-                return materialize(state.select(*node, "value"))
-            lowest, stalled = (worst, 0) if worst < lowest else (lowest, stalled + 1)
+    at_rest = named(value="0D", direction="0D", response="0D")
+    state = scratch.keep(with_pull(start.select("id", "diagonal", "residual", *at_rest)))
+    while stalled < PATIENCE:
+        worst, new_energy, curvature = state.selectExpr(
+            "coalesce(max(abs(residual)), 0)",
+            "sum(residual * residual / diagonal)",
+            "sum((residual - pull) * residual / diagonal)",
+        ).first()
+        if worst <= tolerance * ridge:
+            return start.join(state.select("id", "value"), "id").select(*group, "node", "value")
+        lowest, stalled = (worst, 0) if worst < lowest else (lowest, stalled + 1)
+
+        momentum = new_energy / energy
+        energy, step = new_energy, new_energy / (curvature - momentum * new_energy / step)
+        state = scratch.supersede(state, with_pull(_advanced(state, momentum, step)))
+    raise _stuck_at(lowest)
+
 
-            momentum = new_energy / energy
-            energy, step = new_energy, new_energy / (curvature - momentum * new_energy / step)
-            state = scratch.supersede(state, with_pull(_advanced(state, node, momentum, step)))
-    raise ArithmeticError(f"the largest residual is stuck at {lowest:g}, above the tolerance")
+def _stuck_at(residual: float) -> ArithmeticError:
+    return ArithmeticError(f"the largest residual is stuck at {residual:g}, above the tolerance")
 
 
-def _advanced(state: DataFrame, node: Sequence[str], momentum: float, step: float) -> DataFrame:
+def _advanced(state: DataFrame, momentum: float, step: float) -> DataFrame:
     direction = f"(residual / diagonal + double('{momentum!r}') * direction)"
     response = f"(residual - pull + double('{momentum!r}') * response)"
     moved = named(
@@ -61,4 +134,4 @@ def _advanced(state: DataFrame, node: Sequence[str], momentum: float, step: floa
         direction=direction,
         response=response,
     )
-    return state.select(*node, "diagonal", *moved)
+    return state.select("id", "diagonal", *moved)
