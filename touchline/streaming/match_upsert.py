@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from touchline.functions.keys import with_packed_keys
 from touchline.models.facts import match_fact
 from touchline.models.staging import match_versions, precedence, with_match_key
 from touchline.operators.dedupe import latest_wins
@@ -43,4 +44,5 @@ class MatchUpsertStream(StreamJob):
 
 def _winners(versions: DataFrame) -> DataFrame:
     """One row per key. Hyphens in names can give two pairings one key, so the host is the last tie rule."""
-    return latest_wins(versions, ["match_key"], [*precedence(versions.columns), "home_team_key"])
+    order = [*precedence(versions.columns), "home_team_key"]
+    return with_packed_keys(versions, lambda packed: latest_wins(packed, ["match_key"], order))
