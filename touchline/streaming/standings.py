@@ -29,7 +29,7 @@ CONTRIBUTIONS = {
 }
 LINE = ("played", "won", "drawn", "lost", "goals_for", "goals_against", "goal_difference", "points")
 
-VERSION_LAYOUT = Layout(keys=MATCH, sort_by=MATCH, period=FACT_LAYOUT.period)
+VERSION_LAYOUT = Layout(keys=MATCH, sort_by=MATCH, period=FACT_LAYOUT.period, may_overlap=True)
 
 
 class StandingsStream(StreamJob):
