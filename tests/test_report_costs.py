@@ -5,7 +5,7 @@ import pytest
 from tests.costs import measured
 from tests.rows import fixture, frame, match, raw_frame
 from tests.support import assert_same_table, tuples
-from touchline.analytics import projection, schedule_strength
+from touchline.analytics import elo, projection, schedule_strength
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
 from touchline.plans import target
@@ -83,3 +83,15 @@ def test_ordinary_slices_are_rated_without_a_step_per_iteration(spark, models, c
     assert costs.stages < 25
     configure("spark.touchline.hotKeyRows", 20)
     assert_same_table(schedule_strength.adjusted_ratings(models.staged), expected)
+
+
+def test_elo_sends_no_ratings_through_the_driver(spark):
+    staged = spark.range(60_000).selectExpr(
+        "md5(string(id % 20000)) AS home_team",
+        "md5(string(-1 - id % 20000)) AS away_team",
+        "'H' AS full_time_result",
+        "add_months(DATE '2026-08-01', int(id DIV 20000)) AS match_date",
+    )
+    with measured(spark) as costs:
+        assert elo.monthly_ratings(staged).count() == 120_000
+    assert costs.result_bytes < 40_000 * 50

@@ -2,6 +2,7 @@
 
 Months depend on each other and must be taken in order. Each is one step over the whole cluster: its
 matches are joined to the stored ratings and summed per team, so no team or league has to fit in a task.
+Teams go through the steps as numbers, which are much cheaper to shuffle than names.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame
 from touchline.functions.columns import named
 from touchline.functions.keys import surrogate_key
 from touchline.operators.joins import stack
-from touchline.operators.sides import mirror_unpivot
+from touchline.operators.sides import appearances, mirror_unpivot
 from touchline.scratch import Scratch, materialize
 
 START_RATING = 1500.0
@@ -31,13 +32,18 @@ def monthly_ratings(staged: DataFrame) -> DataFrame:
     month = "unix_date(trunc(match_date, 'month'))"
     rated = staged.where(IS_RATED).select("home_team", "away_team", *named(score=score, month=month))
     with Scratch(staged.sparkSession, "elo") as scratch:
-        games = scratch.keep(rated, partition_by="month")
-        ratings = games.limit(0).select(*named(team_name="home_team", matches="0L", rating="0D"))
+        rated = scratch.keep(rated)
+        names = appearances(rated, ("home_team", "away_team"), "team_name").distinct()
+        teams = scratch.keep(names.select("team_name", *named(team="monotonically_increasing_id()"))).hint("merge")
+        for side in ("home", "away"):
+            rated = rated.join(teams.toDF(f"{side}_team", side), f"{side}_team")
+        games = scratch.keep(rated.select("home", "away", "score", "month"), partition_by="month")
+        ratings = games.limit(0).select(*named(team="home", matches="0L", rating="0D"))
         history = [ratings.selectExpr("*", "0 AS month")]
         for (month,) in sorted(games.select("month").distinct().collect()):
             ratings = scratch.keep(_after_month(ratings, games.where(f"month = {month}")))
             history.append(ratings.selectExpr("*", f"{month} AS month"))
-        return materialize(stack(*history).where("matches > 0")).select(
+        return materialize(stack(*history).where("matches > 0").join(teams, "team")).select(
             *named(team_key=surrogate_key("team_name")),
             "team_name",
             *named(month="date_from_unix_date(month)"),
@@ -48,13 +54,14 @@ def monthly_ratings(staged: DataFrame) -> DataFrame:
 
 def _after_month(ratings: DataFrame, games: DataFrame) -> DataFrame:
     """Every team that has played so far, with its matches in this month and its rating after it."""
-    before = ratings.select("team_name", "rating")
+    before = ratings.select("team", "rating")
     for side in ("home", "away"):
-        games = games.join(before.toDF(f"{side}_team", f"{side}_rating"), f"{side}_team", "left")
+        # A broadcast would send every team's rating through the driver once a month.
+        games = games.join(before.toDF(side, f"{side}_rating").hint("merge"), side, "left")
     lead = f"(coalesce(home_rating, {START_RATING}D) - coalesce(away_rating, {START_RATING}D))"
     surplus = f"(score - 1 / (1 + pow(10, -{lead} / {RATING_SCALE}D)))"
-    sides = mirror_unpivot(games, (), {"team_name": ("home_team", "away_team"), "surplus": (surplus, f"-{surplus}")})
+    sides = mirror_unpivot(games, (), {"team": ("home", "away"), "surplus": (surplus, f"-{surplus}")})
 
     stake = f"least({MATCH_STAKE}D, try_divide({MONTH_STAKE}D, count(surplus)))"
     updated = f"coalesce(max(rating), {START_RATING}D) + coalesce({stake} * sum(surplus), 0)"
-    return stack(before, sides).groupBy("team_name").agg(*named(matches="count(surplus)", rating=updated))
+    return stack(before, sides).groupBy("team").agg(*named(matches="count(surplus)", rating=updated))
