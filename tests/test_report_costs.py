@@ -10,6 +10,7 @@ from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
 from touchline.plans import target
 from touchline.quality.changes import fact_drift
+from touchline.quality.rules import orphaned_values
 from touchline.schemas import FIXTURE_SCHEMA
 
 SIDES = 2 * (2_000 + 150)
@@ -95,3 +96,11 @@ def test_elo_sends_no_ratings_through_the_driver(spark):
     with measured(spark) as costs:
         assert elo.monthly_ratings(staged).count() == 120_000
     assert costs.result_bytes < 40_000 * 50
+
+
+def test_rows_with_known_parents_are_not_shuffled(spark, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    rows = spark.range(20_000).selectExpr("id", "CASE WHEN id < 2 THEN -1 WHEN id > 2 THEN id % 50 END AS parent")
+    with measured(spark) as costs:
+        orphans = tuples(orphaned_values(rows, {"parent": spark.range(50)}, ["id"]))
+    assert orphans == [(0, "parent", -1), (1, "parent", -1)] and costs.shuffled_rows < 5_000

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from touchline.functions.columns import labels_where, literal, named, one_of, unpivot, within
 from touchline.operators.incremental import compare_rows
 from touchline.operators.joins import attach, stack
+from touchline.operators.sieve import sift
+from touchline.scratch import materialize
 
 
 def is_null(column: str) -> str:
@@ -72,13 +74,18 @@ def orphans(rows: DataFrame, column: str, parent: DataFrame, key: str) -> DataFr
 def orphaned_values(rows: DataFrame, parents: Mapping[str, DataFrame], keep: Sequence[str]) -> DataFrame:
     """The `keep` columns with (column_name, value) for each value that its column's parent lacks.
 
-    Each parent is a table of one column. All of them are checked in one pass over `rows`.
+    Each parent is a table of one column. `rows` is computed once. Only its distinct values are checked
+    against the parents, and only the rows that may hold a missing one are shuffled.
     """
-    used = rows.selectExpr(*keep, unpivot({"column_name": literal(name), "value": name} for name in parents))
+    stored = materialize(rows.select(*dict.fromkeys([*keep, *parents])))
+    used = stored.selectExpr(*keep, unpivot({"column_name": literal(name), "value": name} for name in parents))
     known = stack(
         *(keys.toDF("value").select("*", *named(column_name=literal(name))) for name, keys in parents.items())
     )
-    return attach(used.where("value IS NOT NULL"), known, ["column_name", "value"], "left_anti")
+    used, reference = used.where("value IS NOT NULL"), ["column_name", "value"]
+    missing = materialize(used.select(*reference).distinct().join(known, reference, "left_anti"))
+    suspects, _ = sift(used, missing, reference, missing.count())
+    return attach(suspects, missing, reference, "left_semi")
 
 
 def group_sizes(rows: DataFrame, column: str, minimum: int, exempt: str) -> DataFrame:
