@@ -8,6 +8,7 @@ from tests.support import assert_same_table, tuples
 from touchline.analytics import elo, projection, schedule_strength
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
+from touchline.models.head_to_head import head_to_head
 from touchline.plans import target
 from touchline.quality.changes import fact_drift
 from touchline.quality.rules import orphaned_values
@@ -104,3 +105,13 @@ def test_rows_with_known_parents_are_not_shuffled(spark, configure):
     with measured(spark) as costs:
         orphans = tuples(orphaned_values(rows, {"parent": spark.range(50)}, ["id"]))
     assert orphans == [(0, "parent", -1), (1, "parent", -1)] and costs.shuffled_rows < 5_000
+
+
+def test_pairs_are_totalled_and_named_on_packed_keys(spark):
+    teams = spark.range(20_000).selectExpr("md5(string(id)) AS team_key", "'Ash' AS team_name")
+    keys = ("md5(string(id)) AS team_key", "md5(string(id + 10000)) AS opponent_key")
+    win = ("'W' AS result", "1 AS goals_for", "0 AS goals_against", "3 AS points")
+    sides = spark.range(10_000).selectExpr(*keys, *win)
+    with measured(spark) as costs:
+        assert head_to_head(sides, teams).count() == 10_000
+    assert costs.shuffled_bytes < 10_000 * 2 * 32
