@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from touchline.functions.columns import named
-from touchline.functions.keys import surrogate_key
+from touchline.functions.keys import surrogate_key, with_packed_keys
 from touchline.models.form import TEAM_TIMELINE, in_playing_order, of_both_sides, of_side
 from touchline.models.register import trimmed_fixtures
 from touchline.operators.dedupe import latest_wins
@@ -20,10 +20,6 @@ def preview_matches(team_matches: DataFrame, timeline: Timeline | None = None) -
     The meetings are counted from the present home team's view, at either venue.
     """
     timeline = timeline or TEAM_TIMELINE.sized_by(team_matches)
-    rows = in_playing_order(team_matches, "opponent_key", "points", "result")
-    rows = timeline.trailing(rows, FORM_MATCHES, points_last_5="sum(points)", last_played="max(match_date)")
-    # A second match on one day has had the same rest as the first.
-    rows = timeline.running_max(rows, rested_since="nullif(last_played, match_date)")
 
     # Two teams meet at most twice a day, once at each venue, so the calendar bounds this window.
     earlier = """PARTITION BY team_key, opponent_key ORDER BY unix_date(match_date)
@@ -34,18 +30,25 @@ def preview_matches(team_matches: DataFrame, timeline: Timeline | None = None) -
         "prior_draws": f"count_if(result = 'D') OVER ({earlier})",
         "prior_losses": f"count_if(result = 'L') OVER ({earlier})",
     }
-    teams = named(
-        home_team_key="if(is_away, opponent_key, team_key)",
-        away_team_key="if(is_away, team_key, opponent_key)",
-    )
-    return (
-        rows.select("*", *named(rest_days="datediff(match_date, rested_since)", **meetings))
-        .groupBy("match_key", "match_date", *teams)
-        .agg(
+
+    def with_history(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        rows = timeline.trailing(rows, FORM_MATCHES, points_last_5="sum(points)", last_played="max(match_date)")
+        # A second match on one day has had the same rest as the first.
+        rows = timeline.running_max(rows, rested_since="nullif(last_played, match_date)")
+        return rows.select("*", *named(rest_days="datediff(match_date, rested_since)", **meetings))
+
+    def paired(sides: DataFrame) -> DataFrame:
+        return sides.groupBy("match_key", "match_date", "home_team_key", "away_team_key").agg(
             *named(**of_both_sides("points_last_5", "rest_days")),
             *named(**{name: of_side("home", name) for name in meetings}),
         )
+
+    teams = named(
+        home_team_key="if(is_away, opponent_key, team_key)",
+        away_team_key="if(is_away, team_key, opponent_key)",
     )
+    sides = timeline.apply(in_playing_order(team_matches, "opponent_key", "points", "result"), with_history)
+    return with_packed_keys(sides.select("*", *teams), paired)
 
 
 def preview_fixtures(
