@@ -59,16 +59,14 @@ def preview_fixtures(
 ) -> DataFrame:
     """Each scheduled fixture with both teams' form before that day and their league positions."""
     timeline = timeline or TEAM_TIMELINE.sized_by(team_matches)
-    after_match = timeline.trailing(
-        in_playing_order(team_matches, "points"),
-        FORM_MATCHES,
-        include_current=True,
-        recent_matches="count(*)",
-        points_last_5="sum(points)",
-    )
-    after_day = latest_wins(after_match, ("team_key", "match_date"), timeline.order).select(
-        "team_key", "match_date", "recent_matches", "points_last_5"
-    )
+
+    def form_by_day(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        form = {"recent_matches": "count(*)", "points_last_5": "sum(points)"}
+        after_match = timeline.trailing(rows, FORM_MATCHES, include_current=True, **form)
+        team_day = ("team_key", "match_date")
+        return latest_wins(after_match, team_day, timeline.order).select(*team_day, *form)
+
+    after_day = timeline.apply(in_playing_order(team_matches, "points"), form_by_day)
 
     scheduled = trimmed_fixtures(fixtures).where("status = 'scheduled'").dropna(subset=list(MATCH))
     sides = mirror_unpivot(
