@@ -5,7 +5,7 @@ import pytest
 from tests.costs import measured
 from tests.rows import fixture, frame, match, raw_frame
 from tests.support import assert_same_table, tuples
-from touchline.analytics import elo, previews, projection, schedule_strength
+from touchline.analytics import elo, leagues, previews, projection, schedule_strength
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
 from touchline.models.head_to_head import head_to_head
@@ -119,3 +119,7 @@ def test_pairs_are_totalled_and_named_on_packed_keys(spark):
 
 def test_a_hot_team_adds_no_shuffle_to_the_previews_of_the_others(models, shuffled_with_hot_keys):
     assert shuffled_with_hot_keys(lambda: previews.preview_matches(models.team_matches)) < 3.5 * SIDES
+
+
+def test_the_weekly_tables_of_ordinary_slices_are_not_shuffled(models, shuffled_with_hot_keys):
+    assert shuffled_with_hot_keys(lambda: leagues.standings_by_week(models.team_matches)) < 2 * SIDES

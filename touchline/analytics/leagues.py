@@ -15,7 +15,7 @@ from touchline.models.standings import RANKING, league_standings, standings_tota
 from touchline.operators.dedupe import first_row
 from touchline.operators.joins import attach, stack
 from touchline.operators.ranking import rank_within
-from touchline.operators.skew import find_hot_keys
+from touchline.operators.skew import HotKeys, find_hot_keys
 from touchline.schemas import SLICE
 
 
@@ -24,8 +24,17 @@ def standings_by_week(team_matches: DataFrame) -> DataFrame:
 
     `team_matches` should be stored, since it is also read for the calendar and to find hot slices.
     """
-    table = (*SLICE, "week_end")
     dated = team_matches.select("*", *named(week_end=week_end("match_date")))
+    hot = find_hot_keys(team_matches, SLICE)
+    ordinary = dated.where(f"NOT {hot.predicate}") if hot else dated
+    # An ordinary slice stays in one task for all the steps, so its many weekly rows are never shuffled.
+    tables = _weekly_tables(ordinary.repartition(*SLICE), None)
+    return stack(tables, _weekly_tables(dated.where(hot.predicate), hot)) if hot else tables
+
+
+def _weekly_tables(dated: DataFrame, hot: HotKeys | None) -> DataFrame:
+    """The tables of slices that are either all `hot` or all ordinary."""
+    table = (*SLICE, "week_end")
 
     # A team has at most one row per week here, however often it plays.
     so_far = "PARTITION BY season, div_code, team_key ORDER BY week_end"
@@ -35,8 +44,11 @@ def standings_by_week(team_matches: DataFrame) -> DataFrame:
         *SLICE, "team_key", *named(since="week_end", until=f"lead(week_end) OVER ({so_far})", **sums)
     )
 
-    calendar = dated.groupBy(*SLICE).agg(*named(weeks="collect_set(week_end)"))
-    weekly = attach(running, calendar, SLICE).selectExpr(
+    if hot:
+        running = attach(running, dated.groupBy(*SLICE).agg(*named(weeks="collect_set(week_end)")), SLICE)
+    else:
+        running = running.select("*", *named(weeks="collect_set(since) OVER (PARTITION BY season, div_code)"))
+    weekly = running.selectExpr(
         *SLICE,
         "explode(filter(weeks, week -> week >= since AND (until IS NULL OR week < until))) AS week_end",
         "team_key",
@@ -45,7 +57,6 @@ def standings_by_week(team_matches: DataFrame) -> DataFrame:
         "goals_for",
         "goals_for - goals_against AS goal_difference",
     )
-    hot = find_hot_keys(team_matches, SLICE)
     return rank_within(weekly, table, RANKING, "position", hot)
 
 
