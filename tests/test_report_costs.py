@@ -6,6 +6,7 @@ from tests.costs import measured
 from tests.rows import fixture, frame, match, raw_frame
 from tests.support import assert_same_table, tuples
 from touchline.analytics import elo, leagues, previews, projection, schedule_strength
+from touchline.learning.forecast import match_features
 from touchline.models.derived import StoredModels
 from touchline.models.form import team_form
 from touchline.models.head_to_head import head_to_head
@@ -123,3 +124,7 @@ def test_a_hot_team_adds_no_shuffle_to_the_previews_of_the_others(models, shuffl
 
 def test_the_weekly_tables_of_ordinary_slices_are_not_shuffled(models, shuffled_with_hot_keys):
     assert shuffled_with_hot_keys(lambda: leagues.standings_by_week(models.team_matches)) < 2 * SIDES
+
+
+def test_a_hot_team_adds_no_shuffle_to_the_features_of_the_others(models, shuffled_with_hot_keys):
+    assert shuffled_with_hot_keys(lambda: match_features(models.fact)) < 3.5 * SIDES

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import literal, named, one_of, within
+from touchline.functions.keys import with_packed_keys
 from touchline.models.facts import team_match_fact
 from touchline.models.form import TEAM_TIMELINE, in_playing_order, of_both_sides
 from touchline.operators.joins import stack
@@ -59,13 +60,15 @@ def match_features(fact: DataFrame, timeline: Timeline | None = None) -> DataFra
         f"if({counts}, goals_against, 0) AS conceded",
     )
     tallies = ("played", "scored", "conceded")
-    rows = timeline.trailing(rows, HISTORY_MATCHES, **{f"recent_{name}": f"sum({name})" for name in tallies})
-    rows = timeline.running_sum(rows, SLICE, **{f"season_{name}": name for name in tallies})
+
+    def with_history(timeline: Timeline, rows: DataFrame) -> DataFrame:
+        rows = timeline.trailing(rows, HISTORY_MATCHES, **{f"recent_{name}": f"sum({name})" for name in tallies})
+        return timeline.running_sum(rows, SLICE, **{f"season_{name}": name for name in tallies})
 
     def above_ordinary(goals: str, played: str) -> str:
         return f"coalesce(({goals} - {ORDINARY_GOALS}D * ({played})) / ({played} + {PRIOR_MATCHES}), 0)"
 
-    sides = rows.select(
+    sides = timeline.apply(rows, with_history).select(
         "*",
         *named(
             attack=above_ordinary("recent_scored", "recent_played"),
@@ -74,8 +77,8 @@ def match_features(fact: DataFrame, timeline: Timeline | None = None) -> DataFra
             season_leakiness=above_ordinary("season_conceded - conceded", "season_played - played"),
         ),
     )
-    matches = sides.groupBy("match_key", "match_date", *outcome)
-    return materialize(matches.agg(*named(**of_both_sides(*TEAM_FEATURES))))
+    match, features = ("match_key", "match_date", *outcome), named(**of_both_sides(*TEAM_FEATURES))
+    return materialize(with_packed_keys(sides, lambda packed: packed.groupBy(*match).agg(*features)))
 
 
 def forecast_outcomes(features: DataFrame, cutoff: date) -> DataFrame:
