@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import named
+from touchline.functions.keys import with_packed_keys
 from touchline.models import staging
 from touchline.models.facts import match_fact, team_match_fact
 from touchline.models.form import TEAM_TIMELINE, in_playing_order
@@ -35,7 +36,7 @@ class FormStream(StreamJob):
             self.apply_batch(raw, SEED_BATCH)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        recent = _most_recent(_team_matches(batch))
+        recent = with_packed_keys(_team_matches(batch), _most_recent)
         if not self.form.exists():
             self.form.overwrite(_form(recent))
             return
