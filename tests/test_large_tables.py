@@ -10,8 +10,12 @@ from tests.costs import measured
 from tests.rows import match, raw_frame
 from tests.support import assert_same_table, data_files, tuples
 from touchline.models.derived import Models
+from touchline.models.staging import stage_for_storing, stage_matches
+from touchline.plans.build import BuildOptions, build_warehouse
 from touchline.plans.target import FACT_LAYOUT, Target
 from touchline.scratch import materialize
+from touchline.sources.inputs import Inputs
+from touchline.sources.parquet import ParquetTable
 from touchline.storage import in_small_tasks
 
 MATCHES = 20_000
@@ -72,3 +76,20 @@ def test_small_tasks_last_only_for_their_block(spark, raw, configure):
     with in_small_tasks(spark):
         assert tasks() > 2 * usual
     assert tasks() == usual
+
+
+def test_a_build_stages_and_stores_its_fact_for_less_than_one_shuffle(spark, raw, tmp_path):
+    table, target = ParquetTable(spark, f"{tmp_path}/raw"), Target.in_scratch(spark)
+    table.append(raw)
+    table.append(raw.where("div_code = 'D7'").replace("D7", "E7", "div_code"))
+    with measured(spark) as costs:
+        build_warehouse(target, table, BuildOptions(models=["stg_matches", "fct_match"]))
+    assert costs.shuffled_bytes < ONE_SHUFFLE / 2
+    assert_same_table(target.fact.read(), full_fact(raw.replace("D7", "E7", "div_code")))
+    assert_sorted_files(target.fact.path, FACT_LAYOUT.sort_by)
+
+
+def test_staging_a_large_table_picks_the_same_versions(spark, odd_data):
+    nameless = raw_frame(spark, match("Ash", "Elm"), match("Elm", "Ash"), match("Ash", "Elm", loaded=5))
+    rows = Inputs(spark, odd_data).raw.union(nameless.replace("Ash", None))
+    assert_same_table(stage_for_storing(rows), stage_matches(rows))
