@@ -1,5 +1,6 @@
 """Large tables give the same results as small ones, while most of their rows are spared a shuffle."""
 
+from itertools import pairwise
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -93,3 +94,22 @@ def test_staging_a_large_table_picks_the_same_versions(spark, odd_data):
     nameless = raw_frame(spark, match("Ash", "Elm"), match("Elm", "Ash"), match("Ash", "Elm", loaded=5))
     rows = Inputs(spark, odd_data).raw.union(nameless.replace("Ash", None))
     assert_same_table(stage_for_storing(rows), stage_matches(rows))
+
+
+def assert_laid_out_by_date_and_team(team_matches: DataFrame) -> None:
+    folder = Path(team_matches.inputFiles()[0].removeprefix("file://")).parent
+    assert_sorted_files(folder, ("match_date", "team_key", "match_key"))
+    days = (pq.read_table(file)["match_date"].to_pylist() for file in data_files(folder))
+    ranges = sorted((dates[0], dates[-1]) for dates in days)
+    assert len(ranges) > 1 and all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+
+
+def test_a_build_shuffles_a_match_once_for_both_its_sides(spark, raw, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    target = Target.in_scratch(spark)
+    target.fact.overwrite(full_fact(raw))
+    with measured(spark) as costs:
+        build_warehouse(target, ParquetTable(spark, str(tmp_path)), BuildOptions(models=["fct_team_match"]))
+    assert costs.shuffled_rows < 1.1 * MATCHES
+    assert_same_table(target.read("fct_team_match"), Models(raw, with_details=True).team_matches)
+    assert_laid_out_by_date_and_team(target.read("fct_team_match"))
