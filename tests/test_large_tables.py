@@ -13,6 +13,7 @@ from tests.support import assert_same_table, data_files, tuples
 from touchline.models.derived import Models
 from touchline.models.staging import stage_for_storing, stage_matches
 from touchline.plans.build import BuildOptions, build_warehouse
+from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone
 from touchline.plans.target import FACT_LAYOUT, Target
 from touchline.scratch import materialize
 from touchline.sources.inputs import Inputs
@@ -113,3 +114,17 @@ def test_a_build_shuffles_a_match_once_for_both_its_sides(spark, raw, tmp_path,
     assert costs.shuffled_rows < 1.1 * MATCHES
     assert_same_table(target.read("fct_team_match"), Models(raw, with_details=True).team_matches)
     assert_laid_out_by_date_and_team(target.read("fct_team_match"))
+
+
+def test_a_raw_table_is_copied_without_a_shuffle(spark, raw):
+    with measured(spark) as costs:
+        zone = RawZone.in_scratch(spark, raw)
+    assert costs.shuffled_rows == 0
+    assert_same_table(zone.matches.read(), raw)
+    assert_sorted_files(zone.matches.path, SLICE_LAYOUT.sort_by)
+
+
+def test_a_raw_table_of_many_buckets_still_gets_one_file_for_each(spark, raw, configure):
+    configure("spark.touchline.bucketBytes", 20_000)
+    files = data_files(RawZone.in_scratch(spark, raw).path)
+    assert len(files) == len({file.parent for file in files}) > 8

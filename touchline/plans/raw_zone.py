@@ -39,7 +39,7 @@ class RawZone:
         """A zone in a new scratch folder, whose raw table starts as a copy of `raw` if given."""
         zone = cls(spark, scratch_path(spark, "warehouse"))
         if raw is not None:
-            zone.matches.overwrite(raw)
+            zone.matches.overwrite(raw, compact=False)
         return zone
 
     def land(self, downloads: DataFrame) -> None:
