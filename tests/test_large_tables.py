@@ -13,6 +13,7 @@ from tests.support import assert_same_table, data_files, tuples
 from touchline.models.derived import Models
 from touchline.models.staging import stage_for_storing, stage_matches
 from touchline.plans.build import BuildOptions, build_warehouse
+from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone
 from touchline.plans.target import FACT_LAYOUT, Target
 from touchline.scratch import materialize
@@ -128,3 +129,19 @@ def test_a_raw_table_of_many_buckets_still_gets_one_file_for_each(spark, raw, co
     configure("spark.touchline.bucketBytes", 20_000)
     files = data_files(RawZone.in_scratch(spark, raw).path)
     assert len(files) == len({file.parent for file in files}) > 8
+
+
+def test_a_fact_is_built_from_raw_for_less_than_one_shuffle(spark, raw):
+    target = Target.in_scratch(spark)
+    with measured(spark) as costs:
+        build_fact(target, raw)
+    assert costs.shuffled_bytes < ONE_SHUFFLE / 2
+    assert_same_table(target.fact.read(), full_fact(raw))
+
+
+def test_unreadable_goals_of_a_match_with_one_version_still_fail_the_build(spark, raw):
+    unreadable = raw_frame(spark, {**match("Ash", "Birch"), "ft_home_goals": "3.0"})
+    target = Target.in_scratch(spark)
+    with pytest.raises(Exception, match=r"3\.0"):
+        build_fact(target, raw.union(materialize(unreadable)))
+    assert not target.fact.exists()
