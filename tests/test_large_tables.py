@@ -145,3 +145,14 @@ def test_unreadable_goals_of_a_match_with_one_version_still_fail_the_build(spark
     with pytest.raises(Exception, match=r"3\.0"):
         build_fact(target, raw.union(materialize(unreadable)))
     assert not target.fact.exists()
+
+
+def test_a_logged_merge_shuffles_its_source_only_for_the_layout(spark, raw):
+    target = Target.in_scratch(spark)
+    with measured(spark) as staged_and_laid_out:
+        target.fact.overwrite(full_fact(raw))
+    target.fact.overwrite(full_fact(raw.where("div_code = 'D7'")))
+    with measured(spark) as costs:
+        assert build_fact(target, raw)[1:] == (MATCHES, MATCHES - 400, 400)
+    assert costs.shuffled_bytes < 0.8 * staged_and_laid_out.shuffled_bytes
+    assert tuples(target.run_log.read(), "row_count") == [(MATCHES,)]

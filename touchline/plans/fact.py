@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from touchline.filesystem import FileSystem
 from touchline.functions.dates import utc_date, week_end
 from touchline.models.facts import match_fact
-from touchline.models.staging import stage_for_storing, stage_matches
+from touchline.models.staging import stage_for_storing
 from touchline.operators.incremental import after_watermark, watermark
 from touchline.plans.raw_zone import RawZone
 from touchline.plans.target import Target
@@ -76,7 +76,7 @@ def stage_recent(raw: DataFrame, mark: datetime) -> DataFrame:
     The latest load of a match wins, so filtering before staging gives the same rows as filtering
     after it, and only the recent loads are typed and shuffled.
     """
-    return stage_matches(after_watermark(raw, "_loaded_at", mark))
+    return stage_for_storing(after_watermark(raw, "_loaded_at", mark))
 
 
 def catch_up(
