@@ -156,3 +156,12 @@ def test_a_logged_merge_shuffles_its_source_only_for_the_layout(spark, raw):
         assert build_fact(target, raw)[1:] == (MATCHES, MATCHES - 400, 400)
     assert costs.shuffled_bytes < 0.8 * staged_and_laid_out.shuffled_bytes
     assert tuples(target.run_log.read(), "row_count") == [(MATCHES,)]
+
+
+def test_slices_are_replaced_without_shuffling_their_rows(spark, raw):
+    zone = RawZone.in_scratch(spark, raw.where("div_code < 'D3'"))
+    with measured(spark) as costs:
+        zone.matches.upsert(raw.where("div_code >= 'D2'"))
+    assert costs.shuffled_rows < MATCHES / 20
+    assert_same_table(zone.matches.read(), raw)
+    assert_sorted_files(zone.matches.path, SLICE_LAYOUT.sort_by)

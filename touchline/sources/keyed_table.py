@@ -247,9 +247,10 @@ class KeyedTable:
             incoming = self.spark.read.schema(definition.schema).parquet(f"{change}/incoming")
             affected = self._locate(incoming)
             placed = stack(affected.stirred, self._placed(incoming, definition.buckets))
+            gather = not self.layout.bucket_by or self._needs_gathering(placed, definition)
             _, measured = run_together(
                 self.spark,
-                lambda: self._write_partitions(placed, f"{change}/rows", affected.settled),
+                lambda: self._write_partitions(placed, f"{change}/rows", affected.settled, gather),
                 lambda: measure(incoming, affected.held),
             )
             self._mark_ready(change, affected.partitions)
