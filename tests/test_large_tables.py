@@ -16,6 +16,7 @@ from touchline.plans.build import BuildOptions, build_warehouse
 from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone
 from touchline.plans.target import FACT_LAYOUT, Target
+from touchline.quality.faults import split_quarantine
 from touchline.scratch import materialize
 from touchline.sources.inputs import Inputs
 from touchline.sources.parquet import ParquetTable
@@ -165,3 +166,12 @@ def test_slices_are_replaced_without_shuffling_their_rows(spark, raw):
     assert costs.shuffled_rows < MATCHES / 20
     assert_same_table(zone.matches.read(), raw)
     assert_sorted_files(zone.matches.path, SLICE_LAYOUT.sort_by)
+
+
+def test_quarantine_shuffles_no_match_to_look_up_its_division(spark, raw, configure):
+    staged = materialize(stage_matches(raw))
+    divisions = materialize(raw.select("div_code").distinct().where("div_code != 'D7'"))
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with measured(spark) as costs:
+        assert [part.count() for part in split_quarantine(staged, divisions)] == [MATCHES - 400, 400]
+    assert costs.shuffled_rows < MATCHES / 20
