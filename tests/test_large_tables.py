@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 
 from tests.costs import measured
 from tests.rows import match, raw_frame
-from tests.support import assert_same_table, data_files, tuples
+from tests.support import assert_same_table, data_files, duckdb_rows, tuples
+from touchline.cli import ready_made_queries
 from touchline.models.derived import Models
 from touchline.models.staging import stage_for_storing, stage_matches
+from touchline.plans import sandbox
 from touchline.plans.build import BuildOptions, build_warehouse
 from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone
@@ -20,6 +22,7 @@ from touchline.quality.faults import split_quarantine
 from touchline.scratch import materialize
 from touchline.sources.inputs import Inputs
 from touchline.sources.parquet import ParquetTable
+from touchline.specs import spec_sql
 from touchline.storage import in_small_tasks
 
 MATCHES = 20_000
@@ -175,3 +178,16 @@ def test_quarantine_shuffles_no_match_to_look_up_its_division(spark, raw, config
     with measured(spark) as costs:
         assert [part.count() for part in split_quarantine(staged, divisions)] == [MATCHES - 400, 400]
     assert costs.shuffled_rows < MATCHES / 20
+
+
+def test_the_warehouse_for_scheduled_runs_is_set_up_for_less_than_one_shuffle(spark, raw, tmp_path):
+    raw.write.parquet(f"{tmp_path}/raw_matches.parquet")
+    with measured(spark) as costs:
+        zone, target = sandbox.with_fact(Inputs(spark, tmp_path))
+    assert costs.shuffled_bytes < ONE_SHUFFLE / 2
+    assert zone.matches.read().count() == target.fact.read().count() == MATCHES
+
+
+def test_a_run_that_loads_and_merges_large_tables_equals_its_sql(spark, odd_data):
+    expected = duckdb_rows(spec_sql("season_backfill"), odd_data)
+    assert_same_table(ready_made_queries()["season_backfill"](spark, odd_data), expected)
