@@ -191,3 +191,13 @@ def test_the_warehouse_for_scheduled_runs_is_set_up_for_less_than_one_shuffle(sp
 def test_a_run_that_loads_and_merges_large_tables_equals_its_sql(spark, odd_data):
     expected = duckdb_rows(spec_sql("season_backfill"), odd_data)
     assert_same_table(ready_made_queries()["season_backfill"](spark, odd_data), expected)
+
+
+def test_team_matches_are_laid_out_from_raw_without_shuffling_their_keys(spark, raw, tmp_path, configure):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    raw.write.parquet(f"{tmp_path}/raw_matches.parquet")
+    with measured(spark) as costs:
+        stored = ready_made_queries()["fct_team_match"](spark, str(tmp_path))
+    assert costs.shuffled_bytes < 1.5 * ONE_SHUFFLE
+    assert_same_table(stored, Models(raw, with_details=True).team_matches)
+    assert_laid_out_by_date_and_team(stored)

@@ -6,11 +6,15 @@ A table that the warehouse stores is written to a new scratch target and read ba
 from pyspark.sql import DataFrame, SparkSession
 
 from touchline.models.derived import Models, StoredModels
+from touchline.models.facts import match_fact
 from touchline.models.form import team_form
 from touchline.models.head_to_head import head_to_head, venue_advantage
+from touchline.models.staging import stage_for_storing, with_match_key
 from touchline.plans.fact import build_fact
 from touchline.plans.target import Target
+from touchline.schemas import MATCH
 from touchline.sources.inputs import Inputs
+from touchline.storage import in_ranges, in_small_tasks
 
 
 def stg_matches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,8 +41,10 @@ def fct_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_team_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match from both sides, laid out by date and team."""
-    models = Models(Inputs(spark, data_dir).raw, with_details=True)
-    return Target.in_scratch(spark).store("fct_team_match", models.team_matches)
+    # Names are shorter than the keys made from them, so the keys are derived after the shuffle.
+    by_date = in_ranges(stage_for_storing(Inputs(spark, data_dir).raw).drop("match_key"), MATCH)
+    with in_small_tasks(spark):
+        return Target.in_scratch(spark).store_team_matches(match_fact(with_match_key(by_date)))
 
 
 def fct_team_form(spark: SparkSession, data_dir: str) -> DataFrame:
