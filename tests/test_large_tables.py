@@ -201,3 +201,11 @@ def test_team_matches_are_laid_out_from_raw_without_shuffling_their_keys(spark,
     assert costs.shuffled_bytes < 1.5 * ONE_SHUFFLE
     assert_same_table(stored, Models(raw, with_details=True).team_matches)
     assert_laid_out_by_date_and_team(stored)
+
+
+def test_the_first_slices_are_landed_without_a_shuffle(spark, raw):
+    zone = RawZone.in_scratch(spark)
+    with measured(spark) as costs:
+        zone.landing.upsert(raw)
+    assert costs.shuffled_rows == 0
+    assert_same_table(zone.landing.read(), raw)

@@ -207,7 +207,7 @@ class KeyedTable:
             if self.exists():
                 self._upsert(rows, measure=lambda incoming, held: None)
             else:
-                self.overwrite(rows)
+                self.overwrite(rows, compact=not self.layout.bucket_by)
 
     def merge(self, rows: DataFrame) -> MergeCounts:
         """`upsert`, counted on the very rows that it writes."""
