@@ -14,7 +14,7 @@ from touchline.cli import ready_made_queries
 from touchline.models.derived import Models
 from touchline.models.staging import stage_for_storing, stage_matches
 from touchline.plans import sandbox
-from touchline.plans.build import BuildOptions, build_warehouse
+from touchline.plans.build import BuildOptions, Checks, build_warehouse
 from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone
 from touchline.plans.target import FACT_LAYOUT, Target
@@ -209,3 +209,15 @@ def test_the_first_slices_are_landed_without_a_shuffle(spark, raw):
         zone.landing.upsert(raw)
     assert costs.shuffled_rows == 0
     assert_same_table(zone.landing.read(), raw)
+
+
+def test_a_quarantined_build_stores_its_fact_for_less_than_one_shuffle(spark, raw, tmp_path, configure):
+    table, target = ParquetTable(spark, f"{tmp_path}/raw"), Target.in_scratch(spark)
+    table.append(raw)
+    checks = Checks(tables={"divisions": materialize(raw.select("div_code").distinct().where("div_code != 'D7'"))})
+    options = BuildOptions(checks, stop_on_failure=True, quarantine=True, models=["stg_matches", "fct_match"])
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with measured(spark) as costs:
+        build_warehouse(target, table, options)
+    assert costs.shuffled_bytes < ONE_SHUFFLE / 2
+    assert_same_table(target.fact.read(), full_fact(raw.where("div_code != 'D7'")))
