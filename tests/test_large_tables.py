@@ -11,7 +11,7 @@ from tests.costs import measured
 from tests.rows import match, raw_frame
 from tests.support import assert_same_table, data_files, duckdb_rows, tuples
 from touchline.cli import ready_made_queries
-from touchline.models.derived import Models
+from touchline.models.derived import Models, StoredModels
 from touchline.models.staging import stage_for_storing, stage_matches
 from touchline.plans import sandbox
 from touchline.plans.build import BuildOptions, Checks, build_warehouse
@@ -221,3 +221,10 @@ def test_a_quarantined_build_stores_its_fact_for_less_than_one_shuffle(spark, ra
         build_warehouse(target, table, options)
     assert costs.shuffled_bytes < ONE_SHUFFLE / 2
     assert_same_table(target.fact.read(), full_fact(raw.where("div_code != 'D7'")))
+
+
+def test_the_matches_behind_a_forecast_are_stored_with_a_shuffle_of_digests(spark, raw):
+    with measured(spark) as costs:
+        fact = StoredModels(raw).fact
+    assert costs.shuffled_bytes < 20 * MATCHES
+    assert_same_table(fact, Models(raw).fact)

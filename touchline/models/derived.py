@@ -11,6 +11,7 @@ from touchline.models.form import TEAM_TIMELINE
 from touchline.models.standings import league_standings
 from touchline.operators.timelines import Timeline
 from touchline.scratch import materialize
+from touchline.storage import in_small_tasks
 
 
 class Models:
@@ -55,7 +56,8 @@ class StoredModels(Models):
 
     @cached_property
     def fact(self) -> DataFrame:
-        return materialize(match_fact(self.staged))
+        with in_small_tasks(self._raw.sparkSession):
+            return materialize(match_fact(staging.stage_for_storing(self._raw, self._through)))
 
     @cached_property
     def team_timeline(self) -> Timeline:
