@@ -18,6 +18,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Far from UTC, so that a job that leans on the session's zone gives a wrong answer.
         "spark.sql.session.timeZone": "Pacific/Auckland",
         "spark.driver.memory": "6g",
+        # Costs are read from the record of stages, of which Spark by default keeps only a thousand.
+        "spark.ui.retainedStages": "1000000",
         # Thousands of tiny jobs finish sooner with small buffers and without the optimising compiler.
         "spark.buffer.pageSize": "2m",
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
