@@ -16,7 +16,7 @@ from touchline.models.staging import stage_for_storing, stage_matches
 from touchline.plans import sandbox
 from touchline.plans.build import BuildOptions, Checks, build_warehouse
 from touchline.plans.fact import build_fact
-from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone
+from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone, with_landed
 from touchline.plans.target import FACT_LAYOUT, Target
 from touchline.quality.faults import split_quarantine
 from touchline.scratch import materialize
@@ -228,3 +228,21 @@ def test_the_matches_behind_a_forecast_are_stored_with_a_shuffle_of_digests(spar
         fact = StoredModels(raw).fact
     assert costs.shuffled_bytes < 20 * MATCHES
     assert_same_table(fact, Models(raw).fact)
+
+
+def test_a_large_source_is_merged_with_a_shuffle_of_its_keys_alone(spark, raw):
+    target, source = Target.in_scratch(spark), materialize(full_fact(raw))
+    target.fact.overwrite(source.where("div_code = 'D7'").drop("referee"))
+    with measured(spark) as costs:
+        assert target.fact.merge(source) == (MATCHES, MATCHES - 400, 400)
+    assert costs.shuffled_bytes < ONE_SHUFFLE / 2
+    assert_same_table(target.fact.read().select(*source.columns), source)
+    assert_sorted_files(target.fact.path, FACT_LAYOUT.sort_by)
+
+
+def test_landed_loads_take_the_place_of_their_slices_without_a_shuffle(spark, raw, configure):
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    with measured(spark) as costs:
+        rows = materialize(with_landed(raw.where("div_code < 'D3'"), raw.where("div_code >= 'D2'")))
+    assert costs.shuffled_rows < MATCHES / 20
+    assert_same_table(rows, raw)

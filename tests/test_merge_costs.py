@@ -51,3 +51,30 @@ def test_a_table_in_ranges_keeps_them_with_one_shuffle(spark, tmp_path, configur
     files = table.read().selectExpr("input_file_name() AS file", "id AS low", "id AS high")
     ranges = tuples(files.groupBy("file").agg({"low": "min", "high": "max"}), "min(low)", "max(high)")
     assert len(ranges) > 1 and all(earlier[1] < later[0] for earlier, later in zip(ranges, ranges[1:], strict=False))
+
+
+def test_replaced_rows_are_not_shuffled_and_their_neighbours_all_stay(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/numbers", Layout(("id",), ("id",), may_overlap=True))
+    long_text = "concat(sha2(string(id), 512), sha2(string(-id), 512))"
+    table.overwrite(numbers(spark, 20_000, long_text))
+    expected = numbers(spark, 20_010, f"if(id % 2 = 0 OR id >= 20000, 'new', {long_text})")
+    with measured(spark) as costs:
+        assert table.merge(expected.where("version = 'new'")) == (10_010, 10, 10_000)
+    assert costs.shuffled_bytes < 100 * 10_000
+    assert_same_table(table.read(), expected)
+
+
+@pytest.mark.parametrize("unique", [True, False])
+def test_a_merge_counts_every_row_of_a_repeated_or_null_key(spark, tmp_path, unique):
+    table = KeyedTable(spark, f"{tmp_path}/numbers", Layout(("id",), ("id",), bucket_by="id", unique=unique))
+    table.overwrite(numbers(spark, 2, "0").union(numbers(spark, 2, "1")))
+    source = numbers(spark, 5, "2").union(numbers(spark, 5, "3"))
+    assert table.merge(source) == (10, 6, 4)
+    assert_same_table(table.read(), source)
+
+
+def test_keys_of_another_type_delete_only_the_rows_that_equal_them(spark, tmp_path):
+    table = KeyedTable(spark, f"{tmp_path}/numbers", Layout(("id",), ("id",), may_overlap=True))
+    table.overwrite(numbers(spark, 4, "0"))
+    table.delete(spark.sql("SELECT explode(array(1.0D, 2.5D, 1e30D)) AS id"))
+    assert_same_table(table.read(), numbers(spark, 4, "0").where("NOT id <=> 1"))

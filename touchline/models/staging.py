@@ -11,6 +11,7 @@ from touchline.operators.dedupe import descending, latest_wins
 from touchline.operators.joins import stack
 from touchline.operators.sieve import sift_repeated
 from touchline.schemas import LOAD_STAMP, MATCH, ODDS_COLUMNS, STATISTIC_COLUMNS
+from touchline.scratch import materialize
 from touchline.storage import in_small_tasks, is_large
 
 # Each staged column and its rule. Every table rests on the score, so unreadable full-time goals
@@ -66,15 +67,14 @@ def stage_matches(raw: DataFrame, through: str = ALL_COLUMNS) -> DataFrame:
 def stage_for_storing(raw: DataFrame, through: str = ALL_COLUMNS) -> DataFrame:
     """`stage_matches`, for a job that writes the result. Of a large table, only repeated matches are shuffled.
 
-    Finding those takes a pass over the dates and teams, which is made at once.
+    Those are found and settled at once, so that reading the result takes no shuffle at all.
     """
     if not is_large(raw):
         return stage_matches(raw, through)
     with in_small_tasks(raw.sparkSession):
         repeated, single = sift_repeated(match_versions(raw, through), MATCH)
-    # Scattered over all tasks, the few winners would give each month of the fact many tiny files.
-    winners = latest_versions(repeated).selectExpr("*", "trunc(match_date, 'month') AS _month")
-    return with_match_key(stack(single, winners.hint("rebalance", "_month").drop("_month")))
+        winners = materialize(latest_versions(repeated))
+    return with_match_key(stack(single, winners))
 
 
 def staging_view_sql(raw_path: str, admitted: str = "true") -> str:

@@ -8,6 +8,17 @@ from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
 
+# So many ids, slices or load stamps take some tens of megabytes in a broadcast.
+BROADCAST_KEYS = 500_000
+
+
+def broadcast_if_short(keys: DataFrame) -> DataFrame:
+    """A list of narrow `keys`, which a join broadcasts if they are few enough. They are counted at once.
+
+    Spark goes by the size of the list alone, and so may shuffle a wide table just to filter it.
+    """
+    return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `lookup` to `rows` on `keys`, with nulls equal. The columns of `rows` stay first.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline.functions.columns import named
+from touchline.functions.keys import with_packed_keys
 from touchline.operators.joins import stack
 from touchline.scratch import materialize
 
@@ -45,6 +46,21 @@ def sift(rows: DataFrame, keys: DataFrame, columns: Sequence[str], key_count: in
     return possible, others
 
 
+def unpaired_keys(rows: DataFrame, keys: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The values of `columns` that only one of `rows` and `keys` has, with the times they are `_listed` in `keys`.
+
+    Nulls are equal. Nothing but these columns is shuffled, and they keep their types in `rows`.
+    """
+    for name in columns:
+        if keys.schema[name].dataType != (kind := rows.schema[name].dataType):
+            typed = F.col(name).try_cast(kind)
+            keys = keys.where(typed.eqNullSafe(F.col(name))).withColumn(name, typed)
+    both = stack(rows.select(*columns, *named(_listed="0")), keys.select(*columns, *named(_listed="1")))
+    tally = named(_listed="sum(_listed)", _is_paired="min(_listed) != max(_listed)")
+    counted = with_packed_keys(both, lambda packed: packed.groupBy(*columns).agg(*tally))
+    return counted.where("NOT _is_paired").drop("_is_paired")
+
+
 def sift_repeated(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """Divide `rows` into those whose `keys` may occur again and those whose certainly do not.
 

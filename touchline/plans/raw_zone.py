@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from touchline.functions.columns import named
 from touchline.functions.seasons import is_valid_season, season_start_year
-from touchline.operators.joins import attach, stack
+from touchline.operators.joins import attach, broadcast_if_short, stack
 from touchline.schemas import RAW_SCHEMA, SLICE
 from touchline.scratch import materialize, scratch_path
 from touchline.session import run_together, small_frame
@@ -83,13 +83,12 @@ def read_slice(table: KeyedTable, season: str, div_code: str) -> DataFrame:
 
 def newest_loads(landed: DataFrame) -> DataFrame:
     """The rows of each slice's newest load. A load is a whole copy, so older ones are obsolete."""
-    return _rows_of(landed, _newest_stamps(landed))
+    return _rows_of(landed, broadcast_if_short(_newest_stamps(landed)))
 
 
 def with_landed(raw: DataFrame, landed: DataFrame) -> DataFrame:
     """The rows that the raw table would hold after `RawZone.apply_landed`."""
-    # Knowing the list's real size spares the raw rows a shuffle whenever it can be broadcast.
-    stamps = materialize(_newest_stamps(landed))
+    stamps = broadcast_if_short(materialize(_newest_stamps(landed)))
     return stack(attach(raw, stamps.select(*SLICE), SLICE, "left_anti"), _rows_of(landed, stamps))
 
 
