@@ -1,4 +1,4 @@
-"""What a block of Spark work shuffles and sends to the driver."""
+"""What a block of Spark work shuffles, writes and sends to the driver."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -12,6 +12,7 @@ class Costs:
     stages: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
+    written_rows: int = 0
     result_bytes: int = 0
 
 
@@ -27,4 +28,5 @@ def measured(spark: SparkSession) -> Iterator[Costs]:
         costs.stages += stage.numCompleteTasks() > 0
         costs.shuffled_rows += stage.shuffleWriteRecords()
         costs.shuffled_bytes += stage.shuffleWriteBytes()
+        costs.written_rows += stage.outputRecords()
         costs.result_bytes += stage.resultSize()

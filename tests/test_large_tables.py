@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.costs import measured
-from tests.rows import match, raw_frame
+from tests.rows import fixture, frame, match, raw_frame
 from tests.support import assert_same_table, data_files, duckdb_rows, tuples
 from touchline.cli import ready_made_queries
 from touchline.models.derived import Models, StoredModels
+from touchline.models.register import register_standings
 from touchline.models.staging import stage_for_storing, stage_matches
 from touchline.plans import sandbox
 from touchline.plans.build import BuildOptions, Checks, build_warehouse
@@ -19,6 +20,7 @@ from touchline.plans.fact import build_fact
 from touchline.plans.raw_zone import SLICE_LAYOUT, RawZone, with_landed
 from touchline.plans.target import FACT_LAYOUT, Target
 from touchline.quality.faults import split_quarantine
+from touchline.schemas import FIXTURE_SCHEMA
 from touchline.scratch import materialize
 from touchline.sources.inputs import Inputs
 from touchline.sources.parquet import ParquetTable
@@ -246,3 +248,33 @@ def test_landed_loads_take_the_place_of_their_slices_without_a_shuffle(spark, ra
         rows = materialize(with_landed(raw.where("div_code < 'D3'"), raw.where("div_code >= 'D2'")))
     assert costs.shuffled_rows < MATCHES / 20
     assert_same_table(rows, raw)
+
+
+def test_a_quarantined_build_writes_each_staged_match_once(spark, raw, tmp_path):
+    table, target = ParquetTable(spark, f"{tmp_path}/raw"), Target.in_scratch(spark)
+    table.append(raw)
+    table.append(raw.where("div_code = 'D7'").replace("D7", "E7", "div_code"))
+    checks = Checks(tables={"divisions": materialize(raw.select("div_code").distinct())})
+    with measured(spark) as costs:
+        build_warehouse(target, table, BuildOptions(checks, quarantine=True, models=["stg_matches"]))
+    assert costs.written_rows < 1.1 * MATCHES
+    assert_same_table(target.clean.read(), stage_matches(raw.where("div_code != 'D7'")))
+    assert tuples(target.quarantine.read(), "div_code", "reasons") == [("E7", "unknown_division")] * 400
+
+
+def test_official_tables_shuffle_only_the_matches_that_were_entered_twice(spark, configure):
+    entries = (
+        fixture(n, f"Team {n // 20}", f"Team {n // 400 * 20 + n % 20}", on=n * 7 % 300, div_code=f"D{n // 400}")
+        for n in range(MATCHES)
+    )
+    corrected = fixture(MATCHES, " Team 0", "Team 1", on=7, score=(0, 3), div_code="D0")
+    scoreless = {**corrected, "fixture_id": MATCHES + 1, "away_goals": None}
+    register = materialize(frame(spark, FIXTURE_SCHEMA, *entries, corrected, scoreless))
+    with measured(spark) as costs:
+        standings = materialize(register_standings(register))
+    configure("spark.touchline.smallTableBytes", 2**40)
+    with measured(spark) as shuffled_whole:
+        expected = materialize(register_standings(register))
+    assert costs.shuffled_bytes < 0.75 * shuffled_whole.shuffled_bytes
+    assert_same_table(standings, expected)
+    assert tuples(standings.where("points != 60"), "team_name", "points") == [("Team 0", 57), ("Team 1", 63)]
