@@ -16,9 +16,6 @@ from touchline.llm.simhash import drop_near_duplicates
 from touchline.llm.suffix_dedup import remove_repeats
 from touchline.scratch import Scratch, materialize
 
-# A repeated passage of over fifty words is cut even if its words are too short to reach the limit in bytes.
-MIN_REPEAT_WORDS = 51
-
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, short or repetitive, or that rules learned from the labels reject."""
@@ -37,7 +34,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     shortened = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         shortened = shortened.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    cut = remove_repeats(_texts_with_rows(docs), queries.MIN_REPEAT_BYTES, min_words=MIN_REPEAT_WORDS)
+    # A repeated passage of over fifty words is cut even if its words are too short to reach the limit in bytes.
+    cut = remove_repeats(_texts_with_rows(docs), queries.MIN_REPEAT_BYTES, min_words=queries.MIN_REPEAT_WORDS)
     remaining = cut.where(~was_cut | (F.col("text") != ""))
     return remaining.select(F.when(was_cut, shortened).otherwise(F.col("row")).alias("row")).select("row.*")
 

@@ -5,7 +5,8 @@ from hashlib import sha256
 import duckdb
 import pyarrow.parquet as pq
 
-from tests.llm.test_suffix_dedup import removed_by_hand
+from tests.llm.corpus import documents
+from tests.llm.test_suffix_dedup import passages_by_hand, removed_by_hand
 from tests.support import assert_same_table, tuples
 from touchline.llm import plain_sql, queries
 
@@ -30,10 +31,30 @@ def test_archived_pages_equal_their_sql(spark, sample_data, tmp_path):
 def test_removed_repeats_equal_a_count_of_all_windows(spark, sample_data):
     docs = tuples(pq.read_table(sample_data / "sf0.001/documents.parquet"), "doc_id", "text")
     removed, expected = removed_by_hand([text for _, text in docs], 400), []
+    passages = passages_by_hand([text for _, text in docs], 51)
     for doc_id, text in docs:
         kept, size = bytearray(text.encode()), len(text.encode())
         for start, end in reversed(removed[text]):
             del kept[start:end]
-        expected.append((doc_id, size, size - len(kept), len(removed[text]), sha256(kept).hexdigest()))
+        in_passages = sum(end - start for start, end in passages[text]), len(passages[text])
+        expected.append((doc_id, size, size - len(kept), len(removed[text]), sha256(kept).hexdigest(), *in_passages))
     assert any(removed.values())
     assert tuples(queries.removed_repeats(spark, f"{sample_data}/sf0.001")) == expected
+
+
+def test_repeats_of_over_fifty_words_are_reported_even_if_too_short_to_be_removed(spark, tmp_path):
+    over, fifty = (" ".join(f"{prefix}{n}" for n in range(count)) for prefix, count in (("a", 51), ("b", 50)))
+    cases = [
+        (f"één {over} two", len(over), 1),
+        (f"three {over}".replace(" ", "\n"), len(over), 1),
+        (f"four {fifty}", 0, 0),
+        (f"{fifty} five", 0, 0),
+        (None, 0, 0),
+    ]
+    documents(spark, [(n, case[0]) for n, case in enumerate(cases)]).write.parquet(f"{tmp_path}/documents.parquet")
+    expected = []
+    for doc_id, (text, *in_passages) in enumerate(cases):
+        whole = (text or "").encode()
+        expected.append((doc_id, 0, sha256(whole).hexdigest(), *in_passages))
+    report = queries.removed_repeats(spark, str(tmp_path))
+    assert tuples(report, "doc_id", "n_removed", "kept_sha256", "n_passage_bytes", "n_passages") == expected

@@ -31,6 +31,23 @@ def removed_by_hand(texts: list[str | None], min_length: int) -> dict[str | None
     return removed
 
 
+def passages_by_hand(texts: list[str | None], min_words: int) -> dict[str | None, list[tuple[int, int]]]:
+    def windows(text):
+        words = list(re.finditer(rb"[^\x20\x09-\x0D]+", (text or "").encode()))
+        runs = (words[first : first + min_words] for first in range(len(words) - min_words + 1))
+        return [(b" ".join(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs]
+
+    seen = Counter(window for text in texts for window, _, _ in windows(text))
+    passages = {}
+    for text in texts:
+        marks = bytearray(len((text or "").encode()))
+        for window, start, end in windows(text):
+            if seen[window] > 1:
+                marks[start:end] = b"x" * (end - start)
+        passages[text] = [run.span() for run in re.finditer(b"x+", marks)]
+    return passages
+
+
 def tricky_texts(min_length: int) -> list[str]:
     chance = random.Random(min_length)
     passage = prose(1, 4 * min_length, LETTERS)
@@ -66,6 +83,22 @@ def test_removal_equals_a_count_of_all_windows(spark, min_length, max_bucket):
         assert row["text"] == original or expected[original]
 
 
+@pytest.mark.parametrize("max_bucket", [2048, 1], ids=["usual", "crowded"])
+def test_repeated_runs_of_words_can_be_listed_without_being_cut(spark, max_bucket):
+    rows = [*enumerate(tricky_texts(20)), *odd_documents()]
+    texts = [text for _, text in rows]
+    removed, passages = removed_by_hand(texts, 400), passages_by_hand(texts, 12)
+    assert any(passages[text] and not removed[text] for text in texts)
+    docs = documents(spark, rows).withColumn("word_spans", F.col("text"))
+    result = records(remove_repeats(docs, 400, max_bucket, min_words=12, cut_words=False))
+    assert Counter((row["doc_id"], row["word_spans"]) for row in result) == Counter(rows)
+    for row in result:
+        original = row["word_spans"]
+        assert [(span["start"], span["end"]) for span in row["passages"]] == passages[original]
+        assert [(span["start"], span["end"]) for span in row["removed"]] == removed[original]
+        assert row["text"] == original or removed[original]
+
+
 def test_a_passage_is_one_group_with_all_its_occurrences(spark):
     passage = prose(1, 500, LETTERS)
     rows = [(1, f"1{passage}1"), (2, f"22{passage}2"), (3, f"333{passage}34{passage}"), (4, prose(2, 500))]

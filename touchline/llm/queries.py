@@ -35,6 +35,7 @@ END_OF_DOCUMENT = 2
 SHINGLE_WORDS = 3
 SIMHASH_RADIUS = 2
 MIN_REPEAT_BYTES = 400
+MIN_REPEAT_WORDS = 51
 MIN_COSINE = 0.93
 TOXIC_FROM = 0.7
 
@@ -108,10 +109,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def removed_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeated passages, with a digest of what remains."""
-    remaining = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"), MIN_REPEAT_BYTES)
+    """How much of each document is removed as repeats of 400 bytes or more, with a digest of what remains.
+
+    `n_passage_bytes` and `n_passages` measure the input's repeated passages of over fifty words,
+    including those that stay because they have too few bytes or are spaced differently.
+    """
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    remaining = remove_repeats(docs, MIN_REPEAT_BYTES, min_words=MIN_REPEAT_WORDS, cut_words=False)
     measures = named(
-        n_removed="n_bytes - length(kept_bytes)", n_spans="bigint(size(removed))", kept_sha256="sha2(kept_bytes, 256)"
+        n_removed="n_bytes - length(kept_bytes)",
+        n_spans="bigint(size(removed))",
+        kept_sha256="sha2(kept_bytes, 256)",
+        n_passage_bytes="aggregate(passages, 0L, (total, passage) -> total + passage.end - passage.start)",
+        n_passages="bigint(size(passages))",
     )
     return remaining.select("doc_id", "n_bytes", *measures)
 

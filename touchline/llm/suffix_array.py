@@ -49,20 +49,25 @@ class Subtree(NamedTuple):
     repeats: list[Interval]
 
 
-def segment_bounds(data: bytes, min_length: int, anchor_length: int) -> Iterator[tuple[int, int, int]]:
-    """(start, end, anchor) of the segments of a text that has at least `min_length` bytes."""
-    n_suffixes = len(data) - min_length + 1
+def segment_bounds(data: bytes, min_length: int, anchor_length: int, width: int = 1) -> Iterator[tuple[int, int, int]]:
+    """(start, end, anchor) of the segments of a text; one of fewer than `min_length` bytes has none.
+
+    The text consists of symbols of `width` bytes, and suffixes and anchors start only where a symbol does.
+    """
+    symbols, window = np.frombuffer(data, f"<u{width}"), min_length // width
+    n_suffixes = len(symbols) - window + 1
     start, anchor = 0, -1
     for first in range(0, n_suffixes, SUFFIXES_AT_ONCE):
-        block = np.frombuffer(data, np.uint8)[first : first + SUFFIXES_AT_ONCE + min_length - 1]
-        anchors = _anchors(block, min_length, anchor_length)
+        block = symbols[first : first + SUFFIXES_AT_ONCE + window - 1]
+        anchors = _anchors(block, window, anchor_length // width)
         changes = [0, *(np.flatnonzero(anchors[1:] != anchors[:-1]) + 1).tolist()]
         for change, following in zip(changes, anchors[changes].tolist(), strict=True):
             if first + following != anchor:
                 if anchor >= 0:
-                    yield start, first + change - 1 + min_length, anchor
+                    yield start * width, (first + change - 1 + window) * width, anchor * width
                 start, anchor = first + change, first + following
-    yield start, len(data), anchor
+    if anchor >= 0:
+        yield start * width, len(data), anchor * width
 
 
 def maximal_repeats(bucket: Sequence[Segment], min_length: int) -> Iterator[Subtree]:

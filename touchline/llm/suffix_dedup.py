@@ -10,14 +10,14 @@
    long as the shortest repeat, a bucket has just one segment, so every bucket ends up bounded.
 """
 
-import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import groupby
 from math import ceil
 from operator import itemgetter
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
@@ -38,16 +38,20 @@ BUCKET = "xxhash64(substring(segment_id, 1, 8))"
 # A group is first widened by up to this many bytes, and by this many times more in each further pass.
 WIDENING = 32
 
-WORD = re.compile(rb"\S+")
+IN_WORD = np.array([not bytes([value]).isspace() for value in range(256)])
 WORD_DIGEST_BYTES = 8
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 REMOVAL_SCHEMA = "text string, kept_bytes binary, n_bytes long, removed array<struct<start:int,end:int>>"
+PASSAGE_SCHEMA = f"{REMOVAL_SCHEMA}, passages array<struct<start:int,end:int>>"
+
+# Turns a text's bytes into the equally wide symbols that are searched.
+Encode = Callable[[bytes], bytes]
 
 
 def remove_repeats(
-    docs: DataFrame, min_length: int = 400, max_bucket: int = 2048, min_words: int | None = None
+    docs: DataFrame, min_length: int = 400, max_bucket: int = 2048, min_words: int | None = None, cut_words: bool = True
 ) -> DataFrame:
     """`docs` without any byte of `text` that lies in a repeat of at least `min_length` UTF-8 bytes.
 
@@ -57,18 +61,22 @@ def remove_repeats(
 
     With `min_words`, every repeated run of at least that many words goes too, however few bytes it
     has and whatever ASCII white space parts them. That takes a second search, over the words' digests.
+    If `cut_words` is false, `min_length` alone decides what goes, and these runs are listed instead:
+    `passages` has the maximal byte ranges of the input that they cover, whether removed or not.
 
     A null text has no bytes and stays null. Every row is a document, whatever its id, so repeated
     rows repeat each other. Other columns pass through, unless one of the added columns has their name.
     """
     key = spare_name(docs, "text_id")
-    searches = {spare_name(docs, "spans"): (_corpus(docs), min_length)}
+    searches = {spare_name(docs, "spans"): (min_length, 1, bytes)}
     if min_words:
-        searches[spare_name(docs, "word_spans")] = _word_corpus(docs), min_words * WORD_DIGEST_BYTES
+        searches[spare_name(docs, "word_spans")] = min_words, WORD_DIGEST_BYTES, _word_digests
     marked = docs.withColumn(key, text_digest(F.col("text")))
-    for spans, (corpus, length) in searches.items():
-        marked = marked.join(_covered(corpus, length, max_bucket).toDF(key, spans), key, "left")
-    return with_computed(marked.drop(key), ["text", *searches], _without, REMOVAL_SCHEMA).drop(*searches)
+    for spans, (min_symbols, width, encode) in searches.items():
+        covered = _covered(_corpus(docs), min_symbols, width, encode, max_bucket)
+        marked = marked.join(covered.toDF(key, spans), key, "left")
+    compute, schema = (_without, REMOVAL_SCHEMA) if cut_words else (_removal_and_passages, PASSAGE_SCHEMA)
+    return with_computed(marked.drop(key), ["text", *searches], compute, schema).drop(*searches)
 
 
 def repeat_groups(docs: DataFrame, min_length: int = 400, max_bucket: int = 2048) -> DataFrame:
@@ -95,32 +103,37 @@ class _Search:
     max_bucket: int
     listing: bool
     scratch: Scratch
-
-    def run(self, corpus: DataFrame, anchor_shares: Sequence[float]) -> DataFrame:
-        """(text_id, start, length, group_id) for the texts (text_id, data, copies)."""
-        corpus = corpus.where(F.length("data") >= self.min_length)
-        runs = self._runs_with_shared_anchors(corpus, max(round(anchor_shares[0] * self.min_length), 1))
-        segments = self._distinct_segments(runs, corpus)
+    width: int
+
+    def run(self, corpus: DataFrame, anchor_shares: Sequence[float], encode: Encode = bytes) -> DataFrame:
+        """(text_id, start, length, group_id) for the texts (text_id, data, copies), in bytes of their symbols."""
+        min_symbols = self.min_length // self.width
+        corpus = corpus.where(F.length("data") >= min_symbols)
+        anchor_length = max(round(anchor_shares[0] * min_symbols), 1) * self.width
+        runs = self._runs_with_shared_anchors(corpus, anchor_length, encode)
+        segments = self._distinct_segments(runs, corpus, encode)
         found = self._scan(segments.where("NOT crowded"))
         crowded = segments.where("crowded").select(F.col("segment_id").alias("text_id"), "data", "copies")
         if not crowded.isEmpty():
             found = stack(found, self.run(crowded, anchor_shares[1:]).withColumnRenamed("text_id", "segment_id"))
 
-        # Each segment of a run starts one byte after the last suffix of the one before it.
-        placed = attach(runs, found, ["segment_id"], "inner").withColumn("stride", F.col("size") - self.min_length + 1)
+        # Each segment of a run starts one symbol after the last suffix of the one before it.
+        stride = F.col("size") - self.min_length + self.width
+        placed = attach(runs, found, ["segment_id"], "inner").withColumn("stride", stride)
         if self.listing:
             placed = placed.withColumn("first", F.expr("explode(sequence(first, first + (n - 1) * stride, stride))"))
         else:
             placed = placed.withColumn("length", F.expr("length + (n - 1) * stride"))
         return placed.select("text_id", *named(start="first + start"), "length", "group_id")
 
-    def _runs_with_shared_anchors(self, corpus: DataFrame, anchor_length: int) -> DataFrame:
+    def _runs_with_shared_anchors(self, corpus: DataFrame, anchor_length: int, encode: Encode) -> DataFrame:
         """A row for each run of `n` equal segments in a text, which is longer than one in periodic text."""
-        min_length = self.min_length
+        min_length, width = self.min_length, self.width
 
         def cut(rows):
-            for text_id, data, copies in rows:
-                bounds = segment_bounds(data, min_length, anchor_length)
+            for text_id, text, copies in rows:
+                data = encode(text)
+                bounds = segment_bounds(data, min_length, anchor_length, width)
                 segments = ((data[start:end], start, at) for start, end, at in bounds)
                 for content, run in groupby(segments, key=itemgetter(0)):
                     _, first, at = next(run)
@@ -134,11 +147,12 @@ class _Search:
         shared = runs.groupBy("bucket").agg(F.sum("copies").alias("total")).where("total > 1")
         return self.scratch.supersede(stored, attach(runs, shared, ["bucket"], "left_semi"))
 
-    def _distinct_segments(self, runs: DataFrame, corpus: DataFrame) -> DataFrame:
+    def _distinct_segments(self, runs: DataFrame, corpus: DataFrame, encode: Encode) -> DataFrame:
         """Each different segment once, with its bytes and whether its bucket is crowded."""
 
         def fetch(rows):
-            for data, wanted in rows:
+            for text, wanted in rows:
+                data = encode(text)
                 for first, size, *description in map(dict.values, wanted):
                     yield data[first : first + size], *description
 
@@ -166,13 +180,13 @@ class _Search:
 
 
 @contextmanager
-def _search(spark: SparkSession, min_length: int, max_bucket: int, listing: bool) -> Iterator[_Search]:
+def _search(spark: SparkSession, min_length: int, max_bucket: int, listing: bool, width: int = 1) -> Iterator[_Search]:
     """Every step of a search ends in a stored table, so its shuffle files can go as soon as it is done."""
     earlier = spark.conf.get(SHUFFLE_CLEANUP)
     spark.conf.set(SHUFFLE_CLEANUP, "true")
     try:
         with Scratch(spark, "repeats") as scratch:
-            yield _Search(min_length, max_bucket, listing, scratch)
+            yield _Search(min_length, max_bucket, listing, scratch, width)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, earlier)
 
@@ -181,20 +195,15 @@ def _corpus(docs: DataFrame) -> DataFrame:
     return docs.select(text_digest(F.col("text")).alias("text_id"), *named(data="binary(text)", copies="1L"))
 
 
-def _word_corpus(docs: DataFrame) -> DataFrame:
-    """The corpus with each text as the digests of its words, in which all words are equally long."""
-
-    def encode(rows):
-        for text_id, data, copies in rows:
-            yield text_id, b"".join(map(xxh3_64_digest, (data or b"").split())), copies
-
-    return map_rows(_corpus(docs), encode, "text_id binary, data binary, copies long")
+def _word_digests(data: bytes) -> bytes:
+    """A text as the digests of its words, in which all words are equally long."""
+    return b"".join(map(xxh3_64_digest, data.split()))
 
 
-def _covered(corpus: DataFrame, min_length: int, max_bucket: int) -> DataFrame:
-    """Each text that has repeats, with the ranges of its data that they cover."""
-    with _search(corpus.sparkSession, min_length, max_bucket, listing=False) as search:
-        found = search.run(corpus, ANCHOR_SHARES).groupBy("text_id")
+def _covered(corpus: DataFrame, min_symbols: int, width: int, encode: Encode, max_bucket: int) -> DataFrame:
+    """Each text that has repeats, with the ranges of its encoded data that they cover."""
+    with _search(corpus.sparkSession, min_symbols * width, max_bucket, listing=False, width=width) as search:
+        found = search.run(corpus, ANCHOR_SHARES, encode).groupBy("text_id")
         return materialize(found.agg(*named(spans="collect_set(array(start, start + length))")))
 
 
@@ -272,11 +281,22 @@ def _each_once(places: DataFrame) -> DataFrame:
 
 def _in_text(data: bytes, word_spans: Iterable[list[int]]) -> Iterator[list[int]]:
     """The bytes from the first to the last word whose whole digest lies in each span."""
-    words = [word.span() for word in WORD.finditer(data)]
+    in_word = IN_WORD[np.frombuffer(data, np.uint8)]
+    words = np.flatnonzero(np.diff(in_word, prepend=False, append=False)).reshape(-1, 2)
     for start, end in word_spans:
         first, last = ceil(start / WORD_DIGEST_BYTES), end // WORD_DIGEST_BYTES - 1
         if first <= last:
-            yield [words[first][0], words[last][1]]
+            yield [words.item(first, 0), words.item(last, 1)]
+
+
+def _merged(spans: Iterable[list[int]]) -> list[tuple[int, int]]:
+    merged = []
+    for start, end in sorted(spans):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
 
 
 def _without(
@@ -287,12 +307,14 @@ def _without(
         spans = [*(spans or ()), *_in_text(data, word_spans)]
     if not spans:
         return text, data, len(data), []
-    removed = []
-    for start, end in sorted(spans):
-        if removed and start <= removed[-1][1]:
-            removed[-1] = removed[-1][0], max(removed[-1][1], end)
-        else:
-            removed.append((start, end))
+    removed = _merged(spans)
     edges = [0, *(edge for span in removed for edge in span), len(data)]
     kept = [data[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True)]
     return "".join(part.decode(errors="ignore") for part in kept), b"".join(kept), len(data), removed
+
+
+def _removal_and_passages(
+    text: str | None, spans: Iterable[list[int]] | None, word_spans: Iterable[list[int]] | None = None
+) -> tuple:
+    passages = _merged(_in_text(text.encode(), word_spans)) if word_spans else []
+    return *_without(text, spans), passages
